@@ -29,13 +29,13 @@ class DateList:
 
     def snapshot(self, events: DataFrame, day: date) -> DataFrame:
         """The snapshot of ``day``, straight from all events through that day."""
-        days = self._active_days(events, through_day(self.timestamp, day))
-        lists = days.groupBy(*self.keys).agg(F.sort_array(F.collect_list("_day")).alias(self.dates))
+        days = self._event_days(events, through_day(self.timestamp, day))
+        lists = days.groupBy(*self.keys).agg(F.sort_array(F.collect_set("_day")).alias(self.dates))
         return lists.withColumn("date", F.lit(day))
 
     def advance(self, previous: DataFrame, events: DataFrame, day: date) -> DataFrame:
         """The snapshot of ``day``, from the one before and only that day's events."""
-        today = self._active_days(events, on_day(self.timestamp, day))
+        today = self._event_days(events, on_day(self.timestamp, day)).distinct()
         both = previous.select(*self.keys, self.dates).join(today, list(self.keys), "full")
         earlier = F.coalesce(self.dates, F.array())
         extended = F.when(F.col("_day").isNotNull(), F.array_append(earlier, F.col("_day")))
@@ -66,6 +66,6 @@ class DateList:
         folded = snapshot.groupBy(*others, "date").agg(F.map_from_entries(entries).alias(self.dates))
         return folded.select(*others, self.dates, "date")
 
-    def _active_days(self, events: DataFrame, in_range: Column) -> DataFrame:
+    def _event_days(self, events: DataFrame, in_range: Column) -> DataFrame:
         known = events.where(in_range).dropna(subset=list(self.keys))
-        return known.select(*self.keys, F.to_date(self.timestamp).alias("_day")).distinct()
+        return known.select(*self.keys, F.to_date(self.timestamp).alias("_day"))

@@ -1,6 +1,5 @@
 """Matches of an online game: bucketed tables, the star join, rankings and the dashboard."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,66 +37,72 @@ MATCH_DASHBOARD = Table(
 )
 
 
-@dataclass(frozen=True)
-class MatchTables:
-    """Matches, player lines and medal awards as catalog tables bucketed alike on ``match_id``.
-
-    Attributes:
-        spark: the session whose catalog holds them.
-        database: the database they are in.
-        bucket_limit_bytes: the most that one task should read. A join bucket by bucket has one task
-            per bucket; tables that have outgrown their buckets are joined by a shuffle instead.
+def store_match_tables(
+    online_matches: DataFrame,
+    match_details: DataFrame,
+    database: str,
+    match_medals: DataFrame | None = None,
+    buckets: int = MATCH_BUCKETS,
+    by_month: bool = False,
+) -> None:
+    """Replace the catalog tables of matches, player lines and medals, bucketed alike by match.
+
+    With ``by_month``, matches are also partitioned by the month of their completion.
     """
+    catalog.create_database(online_matches.sparkSession, database)
+    matches = online_matches.withColumn("completion_month", F.trunc("completion_date", "month"))
+    partition_by = ["completion_month"] if by_month else []
+    catalog.write_bucketed(matches, f"{database}.matches", "match_id", buckets, partition_by)
+    catalog.write_bucketed(match_details, f"{database}.match_details", "match_id", buckets)
+    if match_medals is not None:
+        catalog.write_bucketed(match_medals, f"{database}.match_medals", "match_id", buckets)
+
+
+def match_lines(
+    spark: SparkSession,
+    database: str,
+    day: date | None = None,
+    bucket_limit_bytes: int = BUCKET_LIMIT_BYTES,
+) -> DataFrame:
+    """Each stored player line with its match. For one day, only that month's matches are read.
 
-    spark: SparkSession
-    database: str
-    bucket_limit_bytes: int = BUCKET_LIMIT_BYTES
-
-    def store(
-        self,
-        online_matches: DataFrame,
-        match_details: DataFrame,
-        match_medals: DataFrame | None = None,
-        buckets: int = MATCH_BUCKETS,
-        by_month: bool = False,
-    ) -> None:
-        """Replace the tables. With ``by_month``, matches are also partitioned by completion."""
-        catalog.create_database(self.spark, self.database)
-        matches = online_matches.withColumn("completion_month", F.trunc("completion_date", "month"))
-        partition_by = ["completion_month"] if by_month else []
-        catalog.write_bucketed(matches, self._name("matches"), "match_id", buckets, partition_by)
-        catalog.write_bucketed(match_details, self._name("match_details"), "match_id", buckets)
-        if match_medals is not None:
-            catalog.write_bucketed(match_medals, self._name("match_medals"), "match_id", buckets)
-
-    def lines(self, day: date | None = None) -> DataFrame:
-        """Each player line with its match. For one ``day``, only that month's matches are read."""
-        matches, details = self._read("matches"), self._read("match_details")
-        if day is not None:
-            in_month = F.col("completion_month") == day.replace(day=1)
-            matches = matches.where(in_month & on_day("completion_date", day))
-        if self._buckets_fit("match_details"):
-            return details.join(matches.hint("merge"), "match_id")
-        return lookup_join(details, matches, ["match_id"])
-
-    def star(self, match_catalog: DataFrame) -> DataFrame:
-        """Each line with its match, once per medal it won or once without, and their names."""
-        awards = self._read("match_medals")
-        lines = with_names(self.lines(), match_catalog, "map", "mapid")
-        awards = with_names(awards, match_catalog, "medal", "medal_id")
-        return lines.join(awards, ["match_id", "player_gamertag"], "left")
-
-    def _buckets_fit(self, table: str) -> bool:
-        return (
-            estimated_bytes(self._read(table)) <= self.bucket_limit_bytes
-            or catalog.largest_bucket_bytes(self.spark, self._name(table)) <= self.bucket_limit_bytes
-        )
-
-    def _name(self, table: str) -> str:
-        return f"{self.database}.{table}"
-
-    def _read(self, table: str) -> DataFrame:
-        return self.spark.table(self._name(table))
+    Joining bucket by bucket needs no shuffle, but it has one task per bucket. Once a bucket has
+    outgrown ``bucket_limit_bytes``, through volume or a hot match, the join is spread out instead.
+    """
+    matches, lines = spark.table(f"{database}.matches"), f"{database}.match_details"
+    if day is not None:
+        in_month = F.col("completion_month") == day.replace(day=1)
+        matches = matches.where(in_month & on_day("completion_date", day))
+    if (
+        estimated_bytes(spark.table(lines)) <= bucket_limit_bytes
+        or catalog.largest_bucket_bytes(spark, lines) <= bucket_limit_bytes
+    ):
+        return spark.table(lines).join(matches.hint("merge"), "match_id")
+    return lookup_join(spark.table(lines), matches, ["match_id"])
+
+
+def match_star(match_catalog: DataFrame, database: str) -> DataFrame:
+    """Each stored line with its match, once per medal it won or once without, and their names.
+
+    Medals meet their lines on the whole key of a line, which spreads even one match over tasks.
+    """
+    spark = match_catalog.sparkSession
+    awards = spark.table(f"{database}.match_medals")
+    star = match_lines(spark, database).join(awards, ["match_id", "player_gamertag"], "left")
+    star = with_names(star, match_catalog, "map", "mapid")
+    return with_names(star, match_catalog, "medal", "medal_id").select(
+        "match_id",
+        "player_gamertag",
+        "medal_id",
+        "playlist_id",
+        "mapid",
+        "map_name",
+        "completion_date",
+        "player_total_kills",
+        "player_total_deaths",
+        "medal_name",
+        "medal_count",
+    )
 
 
 def with_names(rows: DataFrame, match_catalog: DataFrame, kind: str, id_column: str) -> DataFrame:
@@ -186,36 +191,26 @@ def build_match_dashboard(
 
 def match_bucketed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player line with its match, joined bucket by bucket without a shuffle."""
-    tables = MatchTables(spark, catalog.new_database(spark, "matches"))
-    tables.store(*_read(spark, data_dir, "online_matches", "match_details"))
-    return tables.lines().select(*LINE_COLUMNS, *MATCH_COLUMNS)
+    database = catalog.new_database(spark, "matches")
+    store_match_tables(*_read(spark, data_dir, "online_matches", "match_details"), database)
+    return match_lines(spark, database).select(*LINE_COLUMNS, *MATCH_COLUMNS)
 
 
 def match_day_join(spark: SparkSession, data_dir: str, day: date = BUSIEST_DAY) -> DataFrame:
     """One day's player lines, from matches that are stored by month and bucket."""
-    tables = MatchTables(spark, catalog.new_database(spark, "matches"))
-    tables.store(*_read(spark, data_dir, "online_matches", "match_details"), by_month=True)
+    database = catalog.new_database(spark, "matches")
+    matches, details = _read(spark, data_dir, "online_matches", "match_details")
+    store_match_tables(matches, details, database, by_month=True)
     ds = F.lit(day.isoformat()).alias("ds")
-    return tables.lines(day).select(*LINE_COLUMNS, *MATCH_COLUMNS, ds)
+    return match_lines(spark, database, day).select(*LINE_COLUMNS, *MATCH_COLUMNS, ds)
 
 
 def match_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches, player lines and medal awards in one table, with map and medal names."""
-    tables = MatchTables(spark, catalog.new_database(spark, "matches"))
-    tables.store(*_read(spark, data_dir, "online_matches", "match_details", "match_medals"))
-    return tables.star(read_raw(spark, data_dir, "match_catalog")).select(
-        "match_id",
-        "player_gamertag",
-        "medal_id",
-        "playlist_id",
-        "mapid",
-        "map_name",
-        "completion_date",
-        "player_total_kills",
-        "player_total_deaths",
-        "medal_name",
-        "medal_count",
-    )
+    database = catalog.new_database(spark, "matches")
+    matches, details = _read(spark, data_dir, "online_matches", "match_details")
+    store_match_tables(matches, details, database, read_raw(spark, data_dir, "match_medals"))
+    return match_star(read_raw(spark, data_dir, "match_catalog"), database)
 
 
 def match_aggregate_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
