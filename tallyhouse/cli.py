@@ -34,6 +34,7 @@ from tallyhouse.plans import (
     traffic,
 )
 from tallyhouse.session import build_session
+from tallyhouse.sources.catalog import read_table
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.streaming import counts, host_activity
 from tallyhouse.streaming import events as stream_events
@@ -71,6 +72,7 @@ JOBS = (
     traffic.estimate_visitors,
     graph.rebuild_team_vertices,
     graph.load_game_vertices,
+    graph.upsert_game_vertices,
     graph.load_player_vertices,
     graph.load_player_game_edges,
     graph.load_player_team_edges,
@@ -173,6 +175,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--checkpoint", required=True, help="the job's saved progress")
         command.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.LIVE)
         command.add_argument("--batch-limit", type=int, help="files or records per micro-batch")
+        command.add_argument("--state-partitions", type=int, help="fixed by the job's first run")
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif kind is not SparkSession:
@@ -199,10 +202,9 @@ def _argument(
         return spark
     if kind is Feed:
         source = _endpoint(options.source, logins, options.batch_limit)
-        return Feed(spark, source, options.checkpoint, options.mode)
+        return Feed(spark, source, options.checkpoint, options.mode, options.state_partitions)
     if kind in (DataFrame, DataFrame | None) and value is not None:
-        name = value.removeprefix("table:")
-        return spark.read.parquet(value) if name == value else spark.table(name)
+        return read_table(spark, value)
     if kind is Database:
         return Database(value, logins.get("database", {}))
     if kind == Endpoint:

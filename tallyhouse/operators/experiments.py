@@ -88,6 +88,26 @@ class Analysis:
         first = shown.groupBy(self.unit).agg(F.min(self.timestamp).alias("first_exposure"))
         return first.withColumn("variant", self.experiment.variant(F.col(self.unit)))
 
+    def allocation(self, events: DataFrame) -> DataFrame:
+        """Per declared cell, its exposed units against the number that its weight promises.
+
+        A ``z_score`` far from 0 means that assignment or logging is broken, and that no comparison
+        of the cells can be trusted.
+        """
+        tallies = [
+            F.struct(
+                F.lit(cell.name).alias("variant"),
+                F.lit(float(cell.weight)).alias("weight"),
+                F.count_if(F.col("variant") == cell.name).alias("num_users"),
+                (F.count("*") * float(cell.weight)).alias("expected_users"),
+            )
+            for cell in self.experiment.cells
+        ]
+        cells = self.exposures(events).agg(F.array(*tallies).alias("all")).select(F.inline("all"))
+        error = F.sqrt(F.col("expected_users") * (1 - F.col("weight")))
+        surplus = F.col("num_users") - F.col("expected_users")
+        return cells.withColumn("z_score", F.try_divide(surplus, error))
+
     def conversion(self, events: DataFrame, goal: Column) -> DataFrame:
         """Per cell, the share of exposed units that reach ``goal`` later, against the control's.
 
@@ -119,7 +139,8 @@ class Analysis:
     def within(self, horizon: timedelta) -> Column:
         """Whether an event lies strictly after its unit's exposure and at most ``horizon`` later."""
         time, exposed = F.col(self.timestamp), F.col("first_exposure")
-        return (time > exposed) & (time <= exposed + F.make_dt_interval(secs=F.lit(horizon.total_seconds())))
+        length = F.make_dt_interval(secs=F.lit(horizon.total_seconds()))
+        return (time > exposed) & (time <= exposed + length)
 
     def compare_means(
         self, exposures: DataFrame, events: DataFrame, metrics: Mapping[str, Column]

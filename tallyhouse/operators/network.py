@@ -1,20 +1,18 @@
-"""Graph algorithms on the network in which members of a common group are linked.
+"""Components and distances in the network where members of a common group are linked.
 
 The input is *memberships*: distinct, non-null rows of ``group`` and a whole-numbered ``member``.
-A group of n members stands for n * (n - 1) / 2 links, which are never written out: values travel
-from members to their groups and back, so an iteration is linear in the memberships. Iterations
-are written to the shared folder, which keeps plans short and survives lost executors.
+They are read many times, so they should come from a stored table. A group of n members stands for
+n * (n - 1) / 2 links, which are never written out. Every iteration is stored in the shared folder,
+which keeps plans short and survives lost executors; only the result stays there afterwards.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.workspace import materialize, new_folder, scratch_folder
-
-ITERATIONS_PER_WRITE = 4
+from tallyhouse.workspace import keep, materialize, new_folder, scratch_folder
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -25,56 +23,27 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     only logarithmically many iterations (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020).
     """
-    folder = new_folder(memberships.sparkSession, "components")
-    memberships = materialize(memberships, f"{folder}/memberships")
+    # Linking each member to the smallest one connects a group as well as all of its links do.
     anchors = memberships.groupBy("group").agg(F.min("member").alias("b"))
     stars = lookup_join(memberships, anchors, ["group"]).select(F.col("member").alias("a"), "b")
-    links = materialize(_simplified(stars), f"{folder}/links")
-
-    merges = []
-    while not links.isEmpty():
-        step = len(merges)
-        merges.append(materialize(_lowest_neighbors(links, seed=step), f"{folder}/merge_{step}"))
-        contracted = _relabeled(_relabeled(links, merges[-1], "a"), merges[-1], "b", links)
-        links = materialize(_simplified(contracted), f"{folder}/links_{step}")
-
     labels = memberships.select("member").distinct().withColumn("root", F.col("member"))
-    if merges:
-        roots = merges.pop()
-        while merges:
-            followed = _relabeled(merges.pop(), roots, "into")
-            roots = materialize(followed, f"{folder}/roots_{len(merges)}")
-        labels = _relabeled(labels, roots, "root")
-    labels = materialize(labels, f"{folder}/labels")
+    with scratch_folder(memberships.sparkSession, "components") as folder:
+        links, roots = materialize(_simplified(stars), f"{folder}/links"), labels
+        for step in count():
+            if links.isEmpty():
+                break
+            merge = materialize(_lowest_neighbors(links, seed=step), f"{folder}/merge_{step}")
+            contracted = _relabeled(_relabeled(links, merge, "a", links), merge, "b", links)
+            links = materialize(_simplified(contracted), f"{folder}/links_{step}")
+            labels = _relabeled(labels, merge, "root", roots)
+            roots = merge.select(F.col("into").alias("root"))
+        labels = keep(labels, "component_labels")
     components = labels.groupBy("root").agg(
         F.min("member").alias("component_id"), F.count("*").alias("component_size")
     )
     return lookup_join(labels, components, ["root"]).drop("root")
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
-
-
-def _lowest_neighbors(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked ``node``, the node it merges ``into``, which may be itself."""
-    rank_a, rank_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    lower = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
-    offers = links.select(lower.alias("into"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(
-        F.min_by("into", F.xxhash64(F.lit(seed), "into")).alias("into")
-    )
-
-
-def _relabeled(
-    rows: DataFrame, merge: DataFrame, column: str, key_source: DataFrame | None = None
-) -> DataFrame:
-    targets = merge.select(F.col("node").alias(column), F.col("into").alias("_target"))
-    joined = lookup_join(rows, targets, [column], "left", key_source)
-    return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")
-
-
 def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Per ``member``, the least number of links to one of ``sources``; null if there is no chain.
 
@@ -83,77 +52,39 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     needed to tell the new ones, and an iteration does not get dearer as the search goes on.
     """
     spark = memberships.sparkSession
-    folder = new_folder(spark, "hops")
-    memberships = materialize(memberships, f"{folder}/memberships")
-    frontier = materialize(sources.select("member"), f"{folder}/levels/hops=0")
-    behind = frontier
+    folder = new_folder(spark, "levels")
+    behind = frontier = materialize(sources.select("member").distinct(), f"{folder}/hops=0")
     for hops in count(1):
         if frontier.isEmpty():
             break
         groups = lookup_join(memberships, frontier, ["member"]).select("group").distinct()
-        reached = lookup_join(memberships, groups, ["group"]).select("member").distinct()
-        unseen = reached.join(frontier.union(behind), "member", "left_anti")
-        behind, frontier = frontier, materialize(unseen, f"{folder}/levels/hops={hops}")
-    levels = spark.read.parquet(f"{folder}/levels")
+        reached = lookup_join(memberships, groups, ["group"]).select("member")
+        seen = frontier.union(behind).withColumn("seen", F.lit(True))
+        members = reached.unionByName(seen, allowMissingColumns=True).groupBy("member")
+        unseen = members.agg(F.count("seen").alias("times")).where("times = 0").select("member")
+        behind, frontier = frontier, materialize(unseen, f"{folder}/hops={hops}")
+    levels = spark.read.schema(frontier.schema).parquet(folder)
     return memberships.select("member").distinct().join(levels, "member", "left")
 
 
-def page_rank(memberships: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """Per ``member``, its PageRank ``score``, a link weighing the number of shared groups.
+def _simplified(links: DataFrame) -> DataFrame:
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
-    A member puts an equal share of its score into a group for each other member there, and takes
-    out of each of its groups what the others put in. Members without links spread their score
-    evenly over everyone.
-    """
-    folder = new_folder(memberships.sparkSession, "page_rank")
-    memberships = materialize(memberships, f"{folder}/memberships")
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    members = lookup_join(memberships, sizes, ["group"]).groupBy("member")
-    members = members.agg(F.count("*").alias("groups"), F.sum(F.col("size") - 1).alias("weight"))
-    members = materialize(members, f"{folder}/members")
-    everyone, unlinked = members.agg(F.count("*"), F.count_if(F.col("weight") == 0)).first()
-
-    # What everyone gets regardless of links is also the whole score of the members without any.
-    everyone = max(everyone, 1)
-    base = 1 / everyone
-    scores = members.withColumn("score", F.lit(base))
-    share = F.coalesce(F.try_divide("score", "weight"), F.lit(0.0))
-    for iteration in range(iterations):
-        base = (1 - damping + damping * unlinked * base) / everyone
-        shares = scores.select("member", share.alias("share"))
-        pots = lookup_join(memberships, shares, ["member"]).groupBy("group")
-        pots = pots.agg(F.sum("share").alias("pot"))
-        takings = lookup_join(memberships, pots, ["group"]).groupBy("member")
-        takings = takings.agg(F.sum("pot").alias("taken"))
-        received = F.col("taken") - share * F.col("groups")
-        updated = scores.join(takings, "member").withColumn("score", base + damping * received)
-        scores = materialize(updated.drop("taken"), f"{folder}/scores_{iteration}")
-    return scores.select("member", "score")
-
-
-def neighbor_counts(memberships: DataFrame) -> DataFrame:
-    """Per ``member``, the exact number of others it shares a group with, as ``num_neighbors``.
-
-    A group is held as 64-bit words with one bit per member, and a member's neighbors are the union
-    of its groups' words. Its largest group is not unrolled at all but counted by its size, so one
-    giant group costs no more than its rows.
-    """
-    member = F.col("member").cast("bigint")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), member.bitwiseAND(63).cast("int"))
-    words = memberships.groupBy("group", F.shiftright(member, 6).alias("word"))
-    words = words.agg(F.bit_or(bit).alias("bits"))
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    largest = (
-        lookup_join(memberships, sizes, ["group"])
-        .groupBy("member")
-        .agg(F.max(F.struct("size", F.col("group").alias("largest"))).alias("_best"))
-        .select("member", "_best.*")
-    )
-    lesser = lookup_join(memberships, largest, ["member"]).where(F.col("group") != F.col("largest"))
-    met = lookup_join(lesser, words, ["group"], key_source=memberships)
-    met = met.groupBy("member", "largest", "word").agg(F.bit_or("bits").alias("bits"))
-    counted = words.select(F.col("group").alias("largest"), "word", F.col("bits").alias("counted"))
-    further = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("counted", F.lit(0))))
-    parts = met.join(counted, ["largest", "word"], "left").select("member", F.bit_count(further))
-    parts = largest.select("member", (F.col("size") - 1).alias("neighbors")).union(parts)
-    return parts.groupBy("member").agg(F.sum("neighbors").alias("num_neighbors"))
+
+def _lowest_neighbors(links: DataFrame, seed: int) -> DataFrame:
+    """For each linked ``node``, the node it merges ``into``, which may be itself."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    lower = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
+    offers = links.select(lower.alias("into"), F.explode(F.array("a", "b")).alias("node"))
+    return offers.groupBy("node").agg(F.min_by("into", rank("into")).alias("into"))
+
+
+def _relabeled(rows: DataFrame, merge: DataFrame, column: str, key_source: DataFrame) -> DataFrame:
+    """``rows`` with each merged node in ``column`` replaced by the node it went into."""
+    targets = merge.select(F.col("node").alias(column), F.col("into").alias("_target"))
+    joined = lookup_join(rows, targets, [column], "left", key_source)
+    return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")

@@ -23,7 +23,8 @@ def meetings(
     ``attendance`` has one row per non-null event and member. The subject is the greater member.
     An event's members are hashed into blocks of bounded size, and each combination of two blocks
     is a tile that one task works through. An ordinary event is a single tile and its rows are not
-    copied, while an oversized one is spread over the cluster.
+    copied, while an oversized one is spread over the cluster. Tiles with similar members are sent
+    to the same task, so that totals per pair mostly add up before they are shuffled.
 
     Args:
         size_source: rows to estimate each event's members from, if some are cheaper to compute
@@ -46,9 +47,12 @@ def meetings(
     tiles = copies.groupBy(event, F.least(own, other), F.greatest(own, other)).agg(
         F.collect_list(F.struct("_row", "_own", "_other")).alias("_tile")
     )
+    min_hash = F.array_min(F.transform("_tile", lambda entry: F.xxhash64(entry["_row"][member])))
     left, right = F.col("_left"), F.col("_right")
     return (
-        tiles.select("_tile", F.explode("_tile").alias("_left"))
+        tiles.withColumn("_min_hash", min_hash)
+        .hint("rebalance", "_min_hash")
+        .select("_tile", F.explode("_tile").alias("_left"))
         .select("_left", F.explode("_tile").alias("_right"))
         .where((left["_own"] == right["_other"]) & (left["_row"][member] > right["_row"][member]))
         .select(left["_row"].alias("subject"), right["_row"].alias("object"))

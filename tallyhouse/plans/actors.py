@@ -77,7 +77,7 @@ def actor_snapshots(actor_films: DataFrame, first: int, last: int) -> DataFrame:
 def backfill_actors(actor_films: DataFrame, first: int, last: int, location: str) -> DataFrame:
     """Store the actors snapshots of a range of years, replacing those years."""
     snapshots = actor_snapshots(actor_films, first, last)
-    return ACTORS.replace_partitions(snapshots, location, range(first, last + 1))
+    return ACTORS.backfill(snapshots, location, range(first, last + 1))
 
 
 def load_year(actor_films: DataFrame, year: int, location: str) -> DataFrame:

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.experiments import Analysis, Cell, Experiment
+from tallyhouse.operators.growth import growth_report
+from tallyhouse.operators.joins import union_all
+from tallyhouse.plans.activity import USER_DATES
+from tallyhouse.plans.growth import RUN_DATE
 from tallyhouse.sources.raw import read_raw
 
 EXPERIMENT_URL = "/tasks"
@@ -62,6 +66,15 @@ def experiment_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("experiment", "user_id", "variant")
 
 
+def experiment_allocation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each cell of each experiment got its share of the exposed users."""
+    hits = read_raw(spark, data_dir, "web_events")
+    return union_all(
+        on_site(each).allocation(hits).select(F.lit(each.name).alias("experiment"), "*")
+        for each in EXPERIMENTS
+    )
+
+
 def experiment_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exposed user's button color and text, and the tasks that go with that color."""
     exposed = on_site(BUTTON_COLOR).exposures(read_raw(spark, data_dir, "web_events"))
@@ -82,6 +95,13 @@ def experiment_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_engagement(read_raw(spark, data_dir, "web_events"), SIGNUP_OFFER)
 
 
+def experiment_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, resurrected, churned and stale users per day and cell of the sign-up offer."""
+    snapshot = USER_DATES.snapshot(read_raw(spark, data_dir, "web_events"), RUN_DATE)
+    assigned = snapshot.withColumn("variant", SIGNUP_OFFER.variant(F.col("user_id")))
+    return growth_report(assigned, by=["variant"])
+
+
 def experiment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sign-up offer's effect on revenue per exposed user."""
     return compare_revenue(read_raw(spark, data_dir, "events"), SIGNUP_OFFER)

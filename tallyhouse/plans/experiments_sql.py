@@ -1,5 +1,7 @@
 """The results of :mod:`tallyhouse.plans.experiments`, stated in plain DuckDB SQL."""
 
+from tallyhouse.plans.growth_sql import GROWTH_ACCOUNTING_BACKFILL, STATE_COUNTS
+
 _BUTTON_COLOR = """['Blue', 'Green', 'Red', 'Orange'][
     1 + (('0x' || md5('button_color_v3:' || user_id)[:8])::BIGINT >> 30)]"""
 _SIGNUP_OFFER = """['control', 'treatment'][
@@ -19,6 +21,27 @@ UNION ALL
 SELECT 'signup_offer', user_id, {_SIGNUP_OFFER} FROM users
 """
 
+EXPERIMENT_ALLOCATION_CHECK = f"""
+WITH cells AS (
+    SELECT 'button_color_v3' AS experiment, unnest(['Blue', 'Green', 'Red', 'Orange']) AS variant,
+           0.25::DOUBLE AS weight
+    UNION ALL
+    SELECT 'signup_offer', unnest(['control', 'treatment']), 0.5
+),
+exposed AS (SELECT * FROM ({EXPERIMENT_ASSIGNMENT}) JOIN ({_EXPOSED}) USING (user_id))
+SELECT *, (num_users - expected_users) / nullif(sqrt(expected_users * (1 - weight)), 0) AS z_score
+FROM (SELECT experiment, variant, weight, count(user_id) AS num_users,
+             sum(count(user_id)) OVER (PARTITION BY experiment) * weight AS expected_users
+      FROM cells LEFT JOIN exposed USING (experiment, variant)
+      GROUP BY experiment, variant, weight)
+"""
+
+EXPERIMENT_DAILY_GROWTH = f"""
+SELECT {_SIGNUP_OFFER} AS variant, date, {STATE_COUNTS}
+FROM ({GROWTH_ACCOUNTING_BACKFILL})
+GROUP BY variant, date
+"""
+
 EXPERIMENT_PARAMETERS = f"""
 SELECT *, {_BUTTON_COLOR} AS variant, if(variant = 'Blue', 'blue', variant) AS button_color,
        if(variant IN ('Red', 'Orange'), 'Start today', 'Welcome') AS paragraph_text,

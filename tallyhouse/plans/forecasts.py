@@ -14,7 +14,7 @@ from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.regression import fit_linear, fit_logistic
 from tallyhouse.plans.activity import USER_DATES
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.workspace import materialize, new_folder
+from tallyhouse.workspace import keep
 
 CHURN_CUTOFF = date(2023, 3, 17)
 CHURN_DAYS = 14
@@ -38,7 +38,7 @@ def predict_churn(web_events: DataFrame, cutoff: date, days: int = CHURN_DAYS) -
     cutoffs = F.array(F.lit(cutoff - horizon), F.lit(cutoff))
     lists = USER_DATES.snapshot(web_events, cutoff + horizon)
     examples = _churn_examples(lists.withColumn("cutoff", F.explode(cutoffs)), days)
-    examples = materialize(examples, new_folder(web_events.sparkSession, "churn_examples"))
+    examples = keep(examples, "churn_examples")
     training = examples.where(F.col("cutoff") < cutoff)
     model = fit_logistic(training, CHURN_FEATURES, "churned", CHURN_PENALTY)
     return examples.where(F.col("cutoff") == cutoff).select(
@@ -58,7 +58,7 @@ def forecast_points(
     whose own and previous points are known, so that forecast and outcome stand side by side.
     """
     examples = _points_examples(player_seasons.where(F.col("season") <= last_season))
-    examples = materialize(examples, new_folder(player_seasons.sparkSession, "points_examples"))
+    examples = keep(examples, "points_examples")
     training = examples.where(F.col("season") <= last_training_season)
     model = fit_linear(training, POINTS_FEATURES, "change", POINTS_PENALTY)
     forecast = F.greatest(finite(F.col("previous_pts") + model.score()), F.lit(0.0))

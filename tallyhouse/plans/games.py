@@ -99,15 +99,19 @@ def scoring_streaks(game_details: DataFrame, games: DataFrame, points: float = 1
 
 
 def points_by_prior_class(
-    game_details: DataFrame, games: DataFrame, player_history: DataFrame
+    game_details: DataFrame, games: DataFrame, player_history: DataFrame, as_of: int
 ) -> DataFrame:
-    """Each season's points by the class and activity that the scorer had the season before."""
+    """Each season's points by the class and activity that the scorer had the season before.
+
+    ``player_history`` is the type-2 history as of the season ``as_of``, whose states last on.
+    """
     lines = _with_games(game_lines(game_details, "pts", "player_name"), game_details, games)
     scored = lines.where(F.col("season").isNotNull() & F.col("pts").isNotNull())
     scorers = scored.groupBy("player_name", "season").agg(
         F.count("*").alias("lines"), F.sum("pts").alias("points")
     )
-    classed = STATUS_HISTORY.join_at(scorers, player_history, F.col("season").cast("bigint") - 1)
+    season_before = F.least(F.col("season").cast("bigint") - 1, F.lit(as_of))
+    classed = STATUS_HISTORY.join_at(scorers, player_history, season_before)
     classes = classed.groupBy(
         "season",
         F.coalesce("scoring_class", F.lit(NO_PRIOR_CLASS)).alias("prior_class"),
@@ -144,10 +148,10 @@ def player_scoring_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_by_prior_scoring_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per season by last season's scoring class, through the type-2 player history."""
-    game_details, games = _inputs(spark, data_dir)
-    season = games.agg(F.max("season")).first()[0] or FIRST_SEASON
-    snapshots = player_snapshots(read_raw(spark, data_dir, "player_seasons"), FIRST_SEASON, season)
-    return points_by_prior_class(game_details, games, STATUS_HISTORY.runs(snapshots))
+    seasons = read_raw(spark, data_dir, "player_seasons")
+    all_retired = (seasons.agg(F.max("season")).first()[0] or FIRST_SEASON) + 1
+    history = STATUS_HISTORY.runs(player_snapshots(seasons, FIRST_SEASON, all_retired))
+    return points_by_prior_class(*_inputs(spark, data_dir), history, all_retired)
 
 
 def _with_games(rows: DataFrame, game_details: DataFrame, games: DataFrame) -> DataFrame:

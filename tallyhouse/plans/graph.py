@@ -18,10 +18,11 @@ from tallyhouse.operators.graph import (
     to_vertices,
     with_properties,
 )
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import lookup_join, union_all, upsert
 from tallyhouse.operators.pairs import meetings
 from tallyhouse.operators.quality import domain_violations, key_violations, require_none
 from tallyhouse.plans.games import game_lines, merged_games
+from tallyhouse.plans.players import LAST_SEASON
 from tallyhouse.sources import catalog
 from tallyhouse.sources.raw import read_raw, register_raw
 from tallyhouse.sources.tables import Table
@@ -165,6 +166,16 @@ def load_game_vertices(games: DataFrame, location: str) -> DataFrame:
     return VERTICES.replace_partitions(game_vertices(games), location, [GAME.type])
 
 
+def upsert_game_vertices(games: DataFrame, season: int, location: str) -> DataFrame:
+    """Add or replace the vertices of one season's games and keep all other stored vertices."""
+    in_season = games.where(F.col("season") == season).select("game_id").distinct()
+    updates = game_vertices(lookup_join(games, in_season, ["game_id"], "left_semi"))
+    is_game = F.col("type") == GAME.type
+    return VERTICES.merge(
+        games.sparkSession, location, is_game, lambda stored: upsert(stored, updates, VERTEX_KEY)
+    ).where(is_game)
+
+
 def load_player_vertices(game_details: DataFrame, location: str) -> DataFrame:
     """Replace the player vertices in the vertices table."""
     return VERTICES.replace_partitions(player_vertices(game_details), location, [PLAYER.type])
@@ -251,6 +262,13 @@ def game_vertices_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_properties(stored, GAME_PROPERTIES)
 
 
+def game_vertices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The game vertices after the latest season was upserted into the stored other seasons."""
+    games, location = read_raw(spark, data_dir, "games"), VERTICES.new_location(spark)
+    load_game_vertices(games.where(~F.col("season").eqNullSafe(LAST_SEASON)), location)
+    return with_properties(upsert_game_vertices(games, LAST_SEASON, location), GAME_PROPERTIES)
+
+
 def player_vertices_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored player vertices with career totals and teams."""
     stored = load_player_vertices(_details(spark, data_dir), VERTICES.new_location(spark))

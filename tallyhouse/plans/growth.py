@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import ONE_DAY
+from tallyhouse.functions.days import ONE_DAY, days_between
 from tallyhouse.functions.histories import first_entry
 from tallyhouse.operators.growth import engagement, growth_report, growth_states, retention
 from tallyhouse.plans.activity import USER_DATES
@@ -28,7 +28,8 @@ def backfill_growth(
 ) -> DataFrame:
     """Store users' growth states for all days up to a date, or for a range, replacing those days."""
     snapshots = USER_DATES.earlier_snapshots(USER_DATES.snapshot(web_events, last), since=first)
-    return GROWTH_ACCOUNTING.replace_partitions(growth_states(snapshots), location)
+    days = days_between(first, last) if first else []
+    return GROWTH_ACCOUNTING.backfill(growth_states(snapshots), location, days)
 
 
 def load_growth(web_events: DataFrame, day: date, location: str) -> DataFrame:

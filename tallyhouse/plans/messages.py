@@ -11,7 +11,7 @@ from tallyhouse.streaming.counts import EVENT_TIME, SESSION_KEY
 from tallyhouse.streaming.feed import LATENESS_ALLOWANCE
 from tallyhouse.streaming.messages import valid_messages
 from tallyhouse.streaming.windows import SESSION_GAP, WINDOW_LENGTH
-from tallyhouse.workspace import materialize, new_folder
+from tallyhouse.workspace import keep, materialize, scratch_folder
 
 PLATFORM_DOMAIN = "kurstav.example"
 SESSION_PERCENTILES = (50, 90, 99)
@@ -37,14 +37,16 @@ def session_quantiles(sessions: DataFrame) -> DataFrame:
 
 def audit_lateness(traffic_messages: DataFrame) -> DataFrame:
     """Per window and host, the messages on time and those lost if handled in order of arrival."""
-    events = valid_messages(traffic_messages).select(*ARRIVAL_ORDER, "host", EVENT_TIME)
-    # The audit passes over the events more than once, and parsing is the dear part.
-    events = materialize(events, new_folder(events.sparkSession, "arrivals"))
-    flagged = flag_late(events, EVENT_TIME, ARRIVAL_ORDER, WINDOW_LENGTH, LATENESS_ALLOWANCE)
-    return flagged.groupBy("window_start", "host").agg(
-        F.count_if(~F.col("is_late")).alias("on_time_messages"),
-        F.count_if("is_late").alias("late_messages"),
-    )
+    events = valid_messages(traffic_messages, ["host"]).select(*ARRIVAL_ORDER, "host", EVENT_TIME)
+    with scratch_folder(events.sparkSession, "arrivals") as folder:
+        # The audit passes over the events more than once, and parsing is the dear part.
+        events = materialize(events, f"{folder}/events")
+        flagged = flag_late(events, EVENT_TIME, ARRIVAL_ORDER, WINDOW_LENGTH, LATENESS_ALLOWANCE)
+        audit = flagged.groupBy("window_start", "host").agg(
+            F.count_if(~F.col("is_late")).alias("on_time_messages"),
+            F.count_if("is_late").alias("late_messages"),
+        )
+        return keep(audit, "late_message_audit")
 
 
 def session_host_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +65,5 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = valid_messages(read_raw(spark, data_dir, "traffic_messages"))
+    events = valid_messages(read_raw(spark, data_dir, "traffic_messages"), SESSION_KEY)
     return sessionize(events.dropna(subset=list(SESSION_KEY)), SESSION_KEY, EVENT_TIME, SESSION_GAP)

@@ -54,7 +54,7 @@ def backfill_site_hits(web_events: DataFrame, through: date, location: str) -> D
     months = USER_HIT_ARRAYS.pack(daily, through)
     months = months.withColumn("first_found_date", first_filled_day("hit_array"))
     days = month_to_date(months, "hit_array", since="first_found_date", day="date_partition")
-    return MONTHLY_USER_SITE_HITS.replace_partitions(days, location)
+    return MONTHLY_USER_SITE_HITS.backfill(days, location)
 
 
 def load_site_hits(web_events: DataFrame, day: date, location: str) -> DataFrame:

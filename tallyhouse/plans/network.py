@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.network import (
-    connected_components,
-    hops_from,
-    neighbor_counts,
-    page_rank,
-)
+from tallyhouse.operators.centrality import neighbor_counts, page_rank
+from tallyhouse.operators.network import connected_components, hops_from
 from tallyhouse.plans.games import game_lines
 from tallyhouse.sources.raw import read_raw
+from tallyhouse.workspace import keep
 
 
 def teammate_groups(game_details: DataFrame) -> DataFrame:
@@ -20,7 +17,7 @@ def teammate_groups(game_details: DataFrame) -> DataFrame:
     loner = F.when(F.col("team_abbreviation").isNull(), F.col("player_id"))
     side = F.struct("game_id", "team_abbreviation", loner.alias("loner"))
     sides = lines.select(side.alias("group"), F.col("player_id").alias("member"))
-    return connected_components(sides).withColumnRenamed("member", "player_id")
+    return connected_components(keep(sides, "sides")).withColumnRenamed("member", "player_id")
 
 
 def degrees_of_separation(game_details: DataFrame, source_id: int | None = None) -> DataFrame:
@@ -30,8 +27,7 @@ def degrees_of_separation(game_details: DataFrame, source_id: int | None = None)
         veteran = appearances.groupBy("member").count().orderBy(F.desc("count"), "member").first()
         source_id = veteran and veteran["member"]
     source = F.lit(source_id).cast("bigint")
-    sources = appearances.where(F.col("member") == source).select("member").distinct()
-    return hops_from(appearances, sources).select(
+    return hops_from(appearances, appearances.where(F.col("member") == source)).select(
         F.col("member").alias("player_id"), source.alias("source_id"), "hops"
     )
 
@@ -59,4 +55,4 @@ def player_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _appearances(game_details: DataFrame) -> DataFrame:
-    return game_lines(game_details).toDF("group", "member")
+    return keep(game_lines(game_details).toDF("group", "member"), "appearances")

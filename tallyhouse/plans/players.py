@@ -112,7 +112,7 @@ def backfill_players(
     loading season by season gives.
     """
     snapshots = player_snapshots(player_seasons, first, last, keep)
-    return PLAYERS.replace_partitions(snapshots, location, range(first, last + 1))
+    return PLAYERS.backfill(snapshots, location, range(first, last + 1))
 
 
 def load_season(player_seasons: DataFrame, season: int, location: str) -> DataFrame:

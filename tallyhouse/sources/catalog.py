@@ -12,6 +12,12 @@ from tallyhouse.workspace import new_folder, unique_name
 BUCKET_NUMBER = r"_(\d+)\.c\d+[^/]*$"
 
 
+def read_table(spark: SparkSession, source: str) -> DataFrame:
+    """The catalog table or view named after the prefix ``table:``, or else a Parquet path."""
+    name = source.removeprefix("table:")
+    return spark.read.parquet(source) if name == source else spark.table(name)
+
+
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the database unless it exists, at ``location`` or in the session's warehouse."""
     statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"

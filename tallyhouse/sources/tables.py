@@ -6,6 +6,7 @@ A table is expected to have one writer at a time.
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,7 @@ class Table:
     columns: str
     partition_by: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         """The declared columns."""
         return StructType.fromDDL(self.columns)
@@ -115,6 +116,18 @@ class Table:
                 nothing.write.parquet(folder, mode="overwrite")
         return self.read_partition(spark, location, *values) if values else self.read(spark, location)
 
+    def backfill(
+        self, rows: DataFrame, location: str, values: Collection[PartitionValue] = ()
+    ) -> DataFrame:
+        """Like :meth:`replace_partitions`, for rows that were unrolled over many periods.
+
+        They are gathered by period first. Otherwise every task would write a file per period, and
+        the few tasks that suffice for the compact input would write all of the output.
+        """
+        if len(values) != 1:
+            rows = self.conform(rows).hint("rebalance", *self.partition_by)
+        return self.replace_partitions(rows, location, values)
+
     def write_partitions(self, rows: DataFrame, location: str) -> None:
         """Replace the partitions that occur in ``rows``, without looking at any of the others."""
         self._write(rows, location, "dynamic")

@@ -60,7 +60,7 @@ def track_sessions(feed: Feed, sessions: Sink) -> StreamingQuery:
     def write(closed: DataFrame, batch: str) -> None:
         sessions.append(SESSIONS, closed, batch)
 
-    events = valid_messages(feed.messages()).select(*SESSION_KEY, EVENT_TIME).dropna()
+    events = valid_messages(feed.messages(), SESSION_KEY).select(*SESSION_KEY, EVENT_TIME).dropna()
     timed = feed.with_event_time(events, EVENT_TIME)
     return feed.run(each_batch(session_windows(timed, EVENT_TIME, SESSION_KEY), write))
 
@@ -87,6 +87,6 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _window_hits(feed: Feed, *keys: str) -> DataFrame:
-    events = valid_messages(feed.messages()).select(*keys, EVENT_TIME)
+    events = valid_messages(feed.messages(), keys).select(*keys, EVENT_TIME)
     timed = feed.with_event_time(events, EVENT_TIME)
     return tumbling(timed, EVENT_TIME, keys, F.count("host").alias("num_hits"))

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.functions.days import interval_text
-from tallyhouse.session import overridden
+from tallyhouse.operators.joins import estimated_bytes
+from tallyhouse.session import overridden, shuffle_partitions
 from tallyhouse.sources import files
-from tallyhouse.sources.raw import raw_path
+from tallyhouse.sources.raw import raw_path, read_raw
 from tallyhouse.streaming.endpoints import Endpoint, Folder
 from tallyhouse.workspace import new_folder
 
 LIVE_TRIGGER = "10 seconds"
 LATENESS_ALLOWANCE = timedelta(seconds=15)
+INPUT_BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
 
 # Seconds since 1970 of an instant past the year 9999, which no message can name.
 END_OF_TIME = 300_000_000_000
@@ -53,12 +55,15 @@ class Feed:
         checkpoint: a shared folder for offsets and state. Each job needs its own, and resumes
             from it when run again.
         mode: how long to run.
+        state_partitions: how many partitions hold the state, if not the session's number of
+            shuffle partitions. Spark cannot adapt it, and a checkpoint keeps its first value.
     """
 
     spark: SparkSession
     source: Endpoint
     checkpoint: str
     mode: Mode = Mode.LIVE
+    state_partitions: int | None = None
 
     def messages(self) -> DataFrame:
         """The stream of raw messages."""
@@ -104,11 +109,19 @@ class Feed:
         return query
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        with overridden(self.spark, STREAM_SETTINGS):
+        settings = dict(STREAM_SETTINGS)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with overridden(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
 
 
 def stored_feed(spark: SparkSession, data_dir: str) -> Feed:
-    """A new feed that replays the raw table of delivered messages to its end."""
-    source = Folder(raw_path(data_dir, "traffic_messages"))
-    return Feed(spark, source, new_folder(spark, "stream"), Mode.FINAL)
+    """A new feed that replays the raw table of delivered messages to its end.
+
+    The size of that input is known, so the state gets no more partitions than it can use.
+    """
+    size = estimated_bytes(read_raw(spark, data_dir, "traffic_messages"))
+    useful = max(size // INPUT_BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    source, checkpoint = Folder(raw_path(data_dir, "traffic_messages")), new_folder(spark, "stream")
+    return Feed(spark, source, checkpoint, Mode.FINAL, min(useful, shuffle_partitions(spark)))

@@ -39,6 +39,6 @@ def maintain_host_activity(feed: Feed, location: str, visits_location: str) -> S
         touched = F.col(MONTH).isin({day.replace(day=1) for day in days})
         HOST_ACTIVITY.merge(spark, location, touched, lambda rows: HOST_ARRAYS.set_days(rows, daily))
 
-    hosted = valid_messages(feed.messages()).dropna(subset=["host"])
+    hosted = valid_messages(feed.messages(), ["host", "ip"]).dropna(subset=["host"])
     events = hosted.select(utc_day(F.col("event_timestamp")).alias("day"), "host", "ip")
     return feed.run(each_batch(events, write))

@@ -1,38 +1,45 @@
 """The JSON messages of the web traffic topic, stored or streaming."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import parse_json_object, parse_utc_time
 
-PAYLOAD_SCHEMA = """url string, referrer string, user_agent string, host string, ip string,
-    headers string, event_time string"""
+# The text fields that a payload has beside its event_time.
+PAYLOAD_FIELDS = ("url", "referrer", "user_agent", "host", "ip", "headers")
 
 OK = "ok"
 BAD_JSON = "bad_json"
 BAD_TIME = "bad_time"
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the payload's fields, ``event_timestamp`` and a ``status`` to every message.
+def parse_messages(messages: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
+    """Add the payload's ``fields``, its time and a ``status`` to every message.
 
     The status is ``bad_json`` unless the payload is one whole JSON object, ``bad_time`` unless
-    its ``event_time`` is a real time in the topic's format, and otherwise ``ok``.
+    its ``event_time`` is a real time in the topic's format, and otherwise ``ok``. Only then is
+    there an ``event_timestamp``.
     """
-    # Later filters are not pushed through a generator, so each payload is parsed only once.
-    fields = F.explode(F.array(parse_json_object(F.col("payload"), PAYLOAD_SCHEMA)))
+    schema = ", ".join(f"{name} string" for name in [*fields, "event_time"])
     status = (
         F.when(F.col("_fields").isNull(), BAD_JSON)
         .when(F.col("event_timestamp").isNull(), BAD_TIME)
         .otherwise(OK)
     )
     return (
-        messages.withColumn("_fields", fields)
-        .withColumn("event_timestamp", parse_utc_time(F.col("_fields.event_time")))
+        messages.withColumn("_fields", _once(parse_json_object(F.col("payload"), schema)))
+        .withColumn("event_timestamp", _once(parse_utc_time(F.col("_fields.event_time"))))
         .select(*messages.columns, status.alias("status"), "_fields.*", "event_timestamp")
     )
 
 
-def valid_messages(messages: DataFrame) -> DataFrame:
+def valid_messages(messages: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
     """The parsed messages that can be used."""
-    return parse_messages(messages).where(F.col("event_timestamp").isNotNull())
+    return parse_messages(messages, fields).where(F.col("event_timestamp").isNotNull())
+
+
+def _once(value: Column) -> Column:
+    """The value behind a generator, so that later filters use it instead of computing it again."""
+    return F.explode(F.array(value))

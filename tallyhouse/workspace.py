@@ -62,6 +62,11 @@ def materialize(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def keep(rows: DataFrame, label: str) -> DataFrame:
+    """Materialize ``rows`` in the shared folder, for results that are read after the call ends."""
+    return materialize(rows, new_folder(rows.sparkSession, label))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Lost parts are recomputed."""

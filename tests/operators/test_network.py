@@ -3,12 +3,8 @@ from itertools import combinations
 
 import pytest
 
-from tallyhouse.operators.network import (
-    connected_components,
-    hops_from,
-    neighbor_counts,
-    page_rank,
-)
+from tallyhouse.operators.centrality import neighbor_counts, page_rank
+from tallyhouse.operators.network import connected_components, hops_from
 from tallyhouse.operators.pairs import meetings
 from tests import graphs
 from tests.support import rows
@@ -49,8 +45,9 @@ def test_hops(frame, memberships, network):
     assert rows(found) == [(member, expected.get(member)) for member in sorted(weights)]
 
 
-def test_page_rank(memberships, network):
-    scores = dict(rows(page_rank(memberships, iterations=6)))
+@pytest.mark.parametrize("ids_per_list", [2, 1000])
+def test_page_rank(memberships, network, ids_per_list):
+    scores = dict(rows(page_rank(memberships, iterations=6, ids_per_list=ids_per_list)))
     assert scores == pytest.approx(graphs.page_rank(graphs.links(network), iterations=6), rel=1e-10)
 
 

@@ -10,6 +10,8 @@ from tests.support import assert_matches_sql, query_name, rows
     ("query", "statement"),
     [
         (experiments.experiment_assignment, experiments_sql.EXPERIMENT_ASSIGNMENT),
+        (experiments.experiment_allocation_check, experiments_sql.EXPERIMENT_ALLOCATION_CHECK),
+        (experiments.experiment_daily_growth, experiments_sql.EXPERIMENT_DAILY_GROWTH),
         (experiments.experiment_parameters, experiments_sql.EXPERIMENT_PARAMETERS),
         (experiments.experiment_signup_conversion, experiments_sql.EXPERIMENT_SIGNUP_CONVERSION),
         (experiments.experiment_engagement, experiments_sql.EXPERIMENT_ENGAGEMENT),

@@ -47,10 +47,10 @@ def test_bad_records_are_set_aside_with_every_reason(spark, folders, damaged):
     accepted = ingest_events_csv(spark, *folders)
     assert rows(accepted) == [("/", None, 1, None, "a", datetime(2023, 1, 1, 10))]
     assert rows(REJECTED_EVENTS.read(spark, folders[2]), "reject_reason") == [
-        ("host is missing; url is missing; event_time is not timestamp_ntz",),
-        ("user_id is not bigint; device_id is not bigint",),
-        ("wrong number of fields",),
-        ("wrong number of fields",),
+        ("host: required; url: required; event_time: must be timestamp_ntz",),
+        ("record: wrong number of fields",),
+        ("record: wrong number of fields; event_time: required",),
+        ("user_id: must be bigint; device_id: must be bigint",),
     ]
 
 
