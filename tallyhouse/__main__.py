@@ -1,4 +1,4 @@
-"""Run the command line with ``python -m tallyhouse`` or by handing this file to ``spark-submit``."""
+"""The command line, for ``python -m tallyhouse`` and for ``spark-submit``."""
 
 from tallyhouse.cli import main
 

@@ -67,8 +67,11 @@ JOBS = (
     events.load_enriched_events,
     events.compare_event_layouts,
     events.stage_device_activity,
+    events.list_devices,
+    events.list_users,
     traffic.build_device_dashboard,
-    traffic.store_visitor_sketches,
+    traffic.backfill_visitor_sketches,
+    traffic.upsert_visitor_sketches,
     traffic.estimate_visitors,
     graph.rebuild_team_vertices,
     graph.load_game_vertices,
@@ -184,7 +187,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             flag,
             type=kind if is_choice else VALUE_PARSERS.get(kind, str),
             choices=list(kind) if is_choice else None,
-            nargs="+" if kind == list[str] else None,
+            nargs="+" if kind == Sequence[str] else None,
             required=parameter.default is parameter.empty,
             default=parameter.default,
         )

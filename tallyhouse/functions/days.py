@@ -4,7 +4,7 @@ The filters compare the stored column with constants instead of truncating it, s
 pushed down to the scan.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ def days_between(first: date, last: date) -> list[date]:
 
 
 def through_day(timestamp: str, day: date) -> Column:
-    """Whether the timestamp lies before the end of ``day``."""
-    return F.col(timestamp) < (day + ONE_DAY).isoformat()
+    """Whether the timestamp lies on or before ``day``."""
+    return F.col(timestamp) <= datetime.combine(day, time.max).isoformat()
 
 
 def on_day(timestamp: str, day: date) -> Column:
@@ -38,7 +38,7 @@ def interval_text(length: timedelta) -> str:
 
 
 def floor_to(micros: Column, length: timedelta) -> Column:
-    """Round microseconds since 1970 down to a multiple of ``length``, also before 1970."""
+    """The greatest multiple of ``length`` that is not above ``micros``, also for negative ones."""
     return micros - F.pmod(micros, F.lit(microseconds(length)))
 
 

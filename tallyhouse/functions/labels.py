@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def classify_tier(score: Column, bands: Sequence[tuple[float, str]], default: str) -> Column:
-    """The label of the highest threshold that ``score`` exceeds; ``default`` if none, or if null."""
+    """The label of the highest threshold that ``score`` exceeds; else, or if null, ``default``."""
     labels = [F.when(score > threshold, label) for threshold, label in sorted(bands, reverse=True)]
     return F.coalesce(*labels, F.lit(default))
 

@@ -88,8 +88,8 @@ def page_rank(
             if done and done % ITERATIONS_PER_WRITE == 0:
                 scores = materialize(scores, f"{folder}/scores_{done}")
             base = (1 - damping + damping * unlinked * base) * even_share
-            score = base + damping * F.col("received")
-            scores = _passed_on(scores, groups_of, members_of).select("member", score.alias("score"))
+            score = (base + damping * F.col("received")).alias("score")
+            scores = _passed_on(scores, groups_of, members_of).select("member", score)
         return keep(scores, "page_rank")
 
 

@@ -62,8 +62,8 @@ class DateList:
     def as_map(self, snapshot: DataFrame, dimension: str) -> DataFrame:
         """Fold one of the keys into a map from its values to their date lists."""
         others = [key for key in self.keys if key != dimension]
-        entries = F.sort_array(F.collect_list(F.struct(dimension, self.dates)))
-        folded = snapshot.groupBy(*others, "date").agg(F.map_from_entries(entries).alias(self.dates))
+        lists = F.map_from_entries(F.sort_array(F.collect_list(F.struct(dimension, self.dates))))
+        folded = snapshot.groupBy(*others, "date").agg(lists.alias(self.dates))
         return folded.select(*others, self.dates, "date")
 
     def _event_days(self, events: DataFrame, in_range: Column) -> DataFrame:

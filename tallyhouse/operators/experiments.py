@@ -137,7 +137,7 @@ class Analysis:
         )
 
     def within(self, horizon: timedelta) -> Column:
-        """Whether an event lies strictly after its unit's exposure and at most ``horizon`` later."""
+        """Whether an event lies strictly after its unit's exposure, by ``horizon`` at most."""
         time, exposed = F.col(self.timestamp), F.col("first_exposure")
         length = F.make_dt_interval(secs=F.lit(horizon.total_seconds()))
         return (time > exposed) & (time <= exposed + length)

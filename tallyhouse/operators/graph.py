@@ -74,14 +74,16 @@ def inventory(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         known = vertices.select(*VERTEX_KEY).toDF(*end).withColumn(flag, F.lit(True))
         checked = lookup_join(checked, known, end, "left", key_source=edges)
     dangling = F.col("_has_subject").isNull() | F.col("_has_object").isNull()
-    elements = checked.select(
-        F.lit("edge").alias("element"), F.col("edge_type").alias("type"), dangling.alias("_dangling")
-    ).union(vertices.select(F.lit("vertex"), "type", F.lit(False)))
+    elements = (
+        checked.select(F.lit("edge"), "edge_type", dangling)
+        .union(vertices.select(F.lit("vertex"), "type", F.lit(False)))
+        .toDF("element", "type", "_dangling")
+    )
     return elements.groupBy("element", "type").agg(
         F.count("*").alias("row_count"), F.count_if("_dangling").alias("dangling")
     )
 
 
 def _end(entity: Entity, names: tuple[str, str]) -> list[Column]:
-    identifier, kind = names
-    return [F.col(entity.id_column).cast("string").alias(identifier), F.lit(entity.type).alias(kind)]
+    identifier = F.col(entity.id_column).cast("string")
+    return [identifier.alias(names[0]), F.lit(entity.type).alias(names[1])]

@@ -34,8 +34,9 @@ def flag_late(
     )
     windows = mentions.groupBy("_window").agg(F.min("_closer").alias("_closer"))
     age = -F.col("_window")
-    windows = windows.withColumns({"_slice": floor_to(age, window * WINDOWS_PER_SLICE), "_age": age})
-    closings = running_min(windows, [], ["_slice", "_age"], F.col("_closer"), "_closed_by")
+    newest_first = {"_slice": floor_to(age, window * WINDOWS_PER_SLICE), "_age": age}
+    windows = windows.withColumns(newest_first)
+    closings = running_min(windows, [], list(newest_first), F.col("_closer"), "_closed_by")
     placed = lookup_join(
         messages.withColumn("_window", own), closings.select("_window", "_closed_by"), ["_window"]
     )

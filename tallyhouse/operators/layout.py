@@ -36,3 +36,12 @@ def compare_layouts(layouts: Mapping[str, DataFrame], location: str, *checks: Co
         report = contents.select(F.lit(name).alias("layout"), "*", stored.alias("_files"))
         reports.append(report.select("*", "_files.*").drop("_files"))
     return union_all(reports)
+
+
+def flag_smallest(report: DataFrame) -> DataFrame:
+    """Add ``is_smallest`` to the few rows of a layout report."""
+    gathered = report.agg(
+        F.collect_list(F.struct("*")).alias("_layouts"), F.min("size_bytes").alias("_least")
+    )
+    layouts = gathered.select(F.inline("_layouts"), "_least")
+    return layouts.withColumn("is_smallest", F.col("size_bytes") == F.col("_least")).drop("_least")

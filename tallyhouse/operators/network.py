@@ -3,12 +3,12 @@
 The input is *memberships*: distinct, non-null rows of ``group`` and a whole-numbered ``member``.
 They are read many times, so they should come from a stored table. A group of n members stands for
 n * (n - 1) / 2 links, which are never written out. Every iteration is stored in the shared folder,
-which keeps plans short and survives lost executors; only the result stays there afterwards.
+which keeps plans short and survives lost executors.
 """
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
@@ -18,10 +18,10 @@ from tallyhouse.workspace import keep, materialize, new_folder, scratch_folder
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Per ``member``, the smallest member it is connected to and the number of such members.
 
-    Every node is merged into the neighbor that ranks lowest in a fresh pseudo-random order, until
-    no link is left. The graph shrinks by a constant factor each time, so even long chains need
-    only logarithmically many iterations (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    Nodes are ranked in a fresh pseudo-random order and each is merged into the lowest one nearby,
+    until no link is left. The graph shrinks by a constant factor each time, so even long chains
+    need only logarithmically many iterations (Łącki, Mirrokni and Włodarczyk, "Connected
+    components at scale via local contractions", 2018).
     """
     # Linking each member to the smallest one connects a group as well as all of its links do.
     anchors = memberships.groupBy("group").agg(F.min("member").alias("b"))
@@ -32,7 +32,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         for step in count():
             if links.isEmpty():
                 break
-            merge = materialize(_lowest_neighbors(links, seed=step), f"{folder}/merge_{step}")
+            merge = materialize(_lowest_nearby(links, seed=step), f"{folder}/merge_{step}")
             contracted = _relabeled(_relabeled(links, merge, "a", links), merge, "b", links)
             links = materialize(_simplified(contracted), f"{folder}/links_{step}")
             labels = _relabeled(labels, merge, "root", roots)
@@ -72,15 +72,16 @@ def _simplified(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _lowest_neighbors(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked ``node``, the node it merges ``into``, which may be itself."""
+def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
+    """For each linked ``node``, the lowest-ranking node at most two links away, as ``into``."""
 
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+    def lowest(offers: DataFrame, taker: str) -> DataFrame:
+        rank = F.xxhash64(F.lit(seed), "into")
+        return offers.groupBy(taker).agg(F.min_by("into", rank).alias("into"))
 
-    lower = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(lower.alias("into"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min_by("into", rank("into")).alias("into"))
+    arcs = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)")
+    beside = lowest(arcs.withColumn("into", F.explode(F.array("node", "neighbor"))), "neighbor")
+    return lowest(lookup_join(arcs, beside, ["neighbor"]), "node")
 
 
 def _relabeled(rows: DataFrame, merge: DataFrame, column: str, key_source: DataFrame) -> DataFrame:

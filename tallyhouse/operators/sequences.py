@@ -17,9 +17,7 @@ def running_sum(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: Column, name: str
 ) -> DataFrame:
     """Add the sum of the non-null ``value`` over the key's rows up to and including each."""
-    return _running(
-        rows, keys, order_by, value, name, F.sum, lambda a, b: F.coalesce(a + b, a, b)
-    )
+    return _running(rows, keys, order_by, value, name, F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
 
 def running_min(
@@ -43,7 +41,7 @@ def _running(
     earlier = Window.partitionBy(*keys).orderBy(order_by[0])
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     slices = rows.groupBy(*slice_keys).agg(aggregate(value).alias("_subtotal"))
-    carried = slices.select(*slice_keys, aggregate(F.col("_subtotal")).over(earlier).alias("_before"))
+    carried = slices.withColumn("_before", aggregate(F.col("_subtotal")).over(earlier))
     local = rows.withColumn(name, aggregate(value).over(within))
     joined = local.join(carried, slice_keys)
     return joined.select(*rows.columns, combine(F.col("_before"), F.col(name)).alias(name))

@@ -103,8 +103,8 @@ FROM (SELECT user_id,
 
 _USER_REVENUE = """
 SELECT user_id, 'revenue' AS metric,
-       coalesce(sum(value) FILTER (event_type = 'purchase' AND isfinite(value)
-                                   AND ts > exposed AND ts <= exposed + INTERVAL 14 DAY), 0) AS value
+       coalesce(sum(value) FILTER (event_type = 'purchase' AND isfinite(value) AND ts > exposed
+                                   AND ts <= exposed + INTERVAL 14 DAY), 0) AS value
 FROM (SELECT *, min(ts) FILTER (event_type = 'view') OVER (PARTITION BY user_id) AS exposed
       FROM events)
 WHERE user_id IS NOT NULL AND exposed IS NOT NULL

@@ -96,12 +96,13 @@ def _churn_examples(lists: DataFrame, days: int) -> DataFrame:
     # How many visits the user's earlier pace would have brought since the last one.
     missed_visits = idle * visits / (tenure - idle + 7)
     amounts = (idle, tenure, visits, habit(7), habit(28), missed_visits)
+    features = zip(CHURN_FEATURES, amounts, strict=True)
     return split.where(visits > 0).select(
         "user_id",
         "cutoff",
         "churned",
         idle.alias("days_since_last_active"),
-        *[F.log1p(amount).alias(name) for name, amount in zip(CHURN_FEATURES, amounts, strict=True)],
+        *[F.log1p(amount).alias(name) for name, amount in features],
     )
 
 

@@ -232,7 +232,7 @@ def max_points_by_name(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def compare_with_neighbors(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each edge between players with the subject's career games per point beside its own figures."""
+    """The figures of each edge between players beside its subject's career games per point."""
     pairs = edges.where(F.col("object_type") == PLAYER.type)
     pairs = with_properties(pairs, "subject_points double, num_games bigint")
     games_per_point = ratio_or_numerator(F.col("number_of_games"), F.col("total_points"))

@@ -26,7 +26,7 @@ GROWTH_ACCOUNTING = Table(
 def backfill_growth(
     web_events: DataFrame, last: date, location: str, first: date | None = None
 ) -> DataFrame:
-    """Store users' growth states for all days up to a date, or for a range, replacing those days."""
+    """Store users' growth states of all days up to a date, or of a range, replacing those days."""
     snapshots = USER_DATES.earlier_snapshots(USER_DATES.snapshot(web_events, last), since=first)
     days = days_between(first, last) if first else []
     return GROWTH_ACCOUNTING.backfill(growth_states(snapshots), location, days)
@@ -49,7 +49,7 @@ def growth_accounting_daily_load(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def growth_accounting_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's growth states on every day since their first hit, built and stored in one run."""
+    """Each user's growth states on every day since their first hit, stored in one run."""
     hits = read_raw(spark, data_dir, "web_events")
     return backfill_growth(hits, RUN_DATE, GROWTH_ACCOUNTING.new_location(spark))
 

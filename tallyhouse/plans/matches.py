@@ -9,12 +9,12 @@ from tallyhouse.functions.days import on_day
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.grouping import LEVEL, OVERALL, aggregate_levels
 from tallyhouse.operators.joins import estimated_bytes, lookup_join
-from tallyhouse.operators.layout import compare_layouts
+from tallyhouse.operators.layout import compare_layouts, flag_smallest
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.sources import catalog
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.tables import Table
-from tallyhouse.workspace import cached, new_folder
+from tallyhouse.workspace import materialize, new_folder, scratch_folder
 
 MATCH_BUCKETS = 16
 BUCKET_LIMIT_BYTES = 1024**3
@@ -155,12 +155,11 @@ def compare_match_layouts(
         F.sum("player_total_kills").alias("kills"),
         F.sum("player_total_deaths").alias("deaths"),
     )
-    with cached(totals):
+    with scratch_folder(totals.sparkSession, "match_totals") as folder:
+        totals = materialize(totals, f"{folder}/totals")
         layouts = {name: totals.sortWithinPartitions(*by) for name, by in SORT_ORDERS.items()}
         report = compare_layouts(layouts, location, total("kills").alias("total_kills"))
-    gathered = report.agg(F.collect_list(F.struct("*")).alias("all"), F.min("size_bytes").alias("min"))
-    compared = gathered.select(F.inline("all"), "min")
-    return compared.withColumn("is_smallest", F.col("size_bytes") == F.col("min")).drop("min")
+    return flag_smallest(report)
 
 
 def build_match_dashboard(

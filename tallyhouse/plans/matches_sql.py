@@ -27,6 +27,13 @@ LEFT JOIN ({_MAPS}) USING (mapid)
 LEFT JOIN ({_MEDALS}) USING (medal_id)
 """
 
+# What every copy in the comparison of layouts must hold.
+LAYOUT_CONTENTS = """
+SELECT count(DISTINCT (player_gamertag, playlist_id, mapid)) AS row_count,
+       coalesce(sum(player_total_kills), 0)::BIGINT AS total_kills
+FROM match_details JOIN online_matches USING (match_id)
+"""
+
 MATCH_DASHBOARD = """
 WITH grouped AS (
     SELECT match_id, unnest(['day', 'playlist', 'map', 'overall']) AS aggregation_level,

@@ -76,8 +76,8 @@ def total_opening_days(
     site_hits: DataFrame, location: str, first: date, last: date | None = None
 ) -> DataFrame:
     """Replace the totals of each month's first three days, for one run date or a range of them."""
-    partitions = site_hits.where(F.col("date_partition").between(first, last or first))
-    runs = partitions.withColumnRenamed("date_partition", "ds")
+    in_range = F.col("date_partition").between(first.isoformat(), (last or first).isoformat())
+    runs = site_hits.where(in_range).withColumnRenamed("date_partition", "ds")
     totals = sum_positions(runs, ["ds", MONTH], "hit_array", OPENING_DAYS)
     return MONTHLY_SITE_HITS_AGG.replace(totals, location)
 

@@ -1,8 +1,11 @@
 """Reports on web traffic: where it comes from, what it runs on and what it leads to."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.days import on_day
 from tallyhouse.functions.labels import classify_referrer
 from tallyhouse.operators.funnels import same_day_conversion
 from tallyhouse.operators.grouping import LEVEL, OVERALL, aggregate_levels
@@ -83,14 +86,29 @@ def build_device_dashboard(web_events: DataFrame, devices: DataFrame, location:
     return DEVICE_DASHBOARD.replace(totals.fillna(OVERALL, DEVICE_TYPES), location)
 
 
-def store_visitor_sketches(web_events: DataFrame, location: str) -> DataFrame:
-    """Store a mergeable sketch of each host's visitors per day, replacing the months of the hits."""
+def visitor_sketches(web_events: DataFrame) -> DataFrame:
+    """Per host and day, the hits of known users and a mergeable sketch of who they were."""
     visits = web_events.dropna(subset=["host", "user_id", "event_time"])
     days = visits.groupBy("host", F.to_date("event_time").alias("day")).agg(
         F.count("*").alias("num_hits"), distinct_sketch("user_id").alias("visitors")
     )
-    sketches = days.withColumn("month_start", F.trunc("day", "month"))
-    return VISITOR_SKETCHES.replace_partitions(sketches, location)
+    return days.withColumn("month_start", F.trunc("day", "month"))
+
+
+def backfill_visitor_sketches(web_events: DataFrame, location: str) -> DataFrame:
+    """Replace the table of daily visitor sketches."""
+    return VISITOR_SKETCHES.replace(visitor_sketches(web_events), location)
+
+
+def upsert_visitor_sketches(web_events: DataFrame, day: date, location: str) -> DataFrame:
+    """Replace one day's visitor sketches in the stored table."""
+    sketches = visitor_sketches(web_events.where(on_day("event_time", day)))
+    return VISITOR_SKETCHES.merge(
+        web_events.sparkSession,
+        location,
+        F.col("month_start") == day.replace(day=1),
+        lambda stored: stored.where(F.col("day") != day).unionByName(sketches),
+    )
 
 
 def estimate_visitors(sketches: DataFrame) -> DataFrame:
@@ -151,4 +169,4 @@ def device_hits_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_host_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated unique visitors per host and period, merged from stored daily sketches."""
     hits = read_raw(spark, data_dir, "web_events")
-    return estimate_visitors(store_visitor_sketches(hits, VISITOR_SKETCHES.new_location(spark)))
+    return estimate_visitors(backfill_visitor_sketches(hits, VISITOR_SKETCHES.new_location(spark)))

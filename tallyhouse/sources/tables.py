@@ -80,10 +80,12 @@ class Table:
         """
         parse = date.fromisoformat if isinstance(period, date) else int
         stored = map(parse, self._partition_folders(spark, location))
-        usable = [value for value in stored if (restarted or value) <= value <= period]
-        if usable and period not in usable:
+        newest = max((value for value in stored if value <= period), default=None)
+        if newest is None or (restarted is not None and newest < restarted):
+            return _no_rows(spark, self.schema)
+        if newest != period:
             raise MissingSnapshotError(f"{self.name} has no snapshot of {period}; load that first")
-        return self.read_partition(spark, location, *([period] if usable else []))
+        return self.read_partition(spark, location, period)
 
     def replace(self, rows: DataFrame, location: str) -> DataFrame:
         """Create the table or replace all of its contents, and return what is stored."""
@@ -106,6 +108,7 @@ class Table:
             The stored rows of ``values``, or of the whole table if none are named.
         """
         spark = rows.sparkSession
+        self._finish_merges(spark, location)
         stored = self._partition_folders(spark, location)
         folders = [stored[str(value)] for value in values if str(value) in stored]
         old_files = {folder: files.list_names(spark, folder) for folder in folders}
@@ -114,7 +117,9 @@ class Table:
             if files.list_names(spark, folder) == names:
                 nothing = _no_rows(spark, self.schema).drop(*self.partition_by)
                 nothing.write.parquet(folder, mode="overwrite")
-        return self.read_partition(spark, location, *values) if values else self.read(spark, location)
+        if values:
+            return self.read_partition(spark, location, *values)
+        return self.read(spark, location)
 
     def backfill(
         self, rows: DataFrame, location: str, values: Collection[PartitionValue] = ()
@@ -142,19 +147,22 @@ class Table:
         """Rewrite the ``partitions`` as ``change(their stored rows)``, losing nothing on a stop.
 
         Swapping a partition's folder is not atomic, and these rows cannot be rebuilt from the
-        day's input alone. So the new contents are staged in full first, and a later merge
-        finishes publishing whatever an interrupted one had staged. Returns the whole table.
+        day's input alone. So the new contents are staged in full first, and the next load
+        first publishes whatever an interrupted merge had staged. Returns the whole table.
         """
-        staging = f"{location}/{STAGING_FOLDER}"
-        for leftover in files.list_names(spark, staging):
-            self._publish(spark, f"{staging}/{leftover}", location)
+        self._finish_merges(spark, location)
         merged = change(self.read(spark, location).where(partitions))
-        with scratch_folder(spark, "merge", parent=staging) as stage:
+        with scratch_folder(spark, "merge", parent=f"{location}/{STAGING_FOLDER}") as stage:
             self.conform(merged).write.parquet(f"{stage}/rows")
             files.write_text(spark, f"{stage}/{STAGED_MARKER}")
             self._publish(spark, stage, location)
         return self.read(spark, location)
 
+    def _finish_merges(self, spark: SparkSession, location: str) -> None:
+        staging = f"{location}/{STAGING_FOLDER}"
+        for leftover in files.list_names(spark, staging):
+            self._publish(spark, f"{staging}/{leftover}", location)
+
     def _publish(self, spark: SparkSession, stage: str, location: str) -> None:
         markers = files.list_names(spark, stage)
         if STAGED_MARKER in markers and PUBLISHED_MARKER not in markers:

@@ -22,7 +22,8 @@ places AS (
     JOIN ip_ranges ON address BETWEEN ip_from AND ip_to
     ORDER BY ip_from DESC
 )
-SELECT *, if(country IS NULL, '{{}}', to_json(struct_pack(country, state, city))::VARCHAR) AS geodata
+SELECT *,
+       if(country IS NULL, '{{}}', to_json(struct_pack(country, state, city))::VARCHAR) AS geodata
 FROM valid LEFT JOIN places USING (ip)
 """
 

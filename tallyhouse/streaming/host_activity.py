@@ -1,5 +1,7 @@
 """Keeping the hosts' monthly arrays of hits and visitors current from the stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +39,7 @@ def maintain_host_activity(feed: Feed, location: str, visits_location: str) -> S
             .agg(F.sum("hits").alias("hit_array"), F.count_distinct("ip").alias("unique_visitors"))
         )
         touched = F.col(MONTH).isin({day.replace(day=1) for day in days})
-        HOST_ACTIVITY.merge(spark, location, touched, lambda rows: HOST_ARRAYS.set_days(rows, daily))
+        HOST_ACTIVITY.merge(spark, location, touched, partial(HOST_ARRAYS.set_days, daily=daily))
 
     hosted = valid_messages(feed.messages(), ["host", "ip"]).dropna(subset=["host"])
     events = hosted.select(utc_day(F.col("event_timestamp")).alias("day"), "host", "ip")

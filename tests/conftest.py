@@ -93,7 +93,8 @@ def rough_dir(sample_dir, tmp_path_factory):
 
     def roughen(name, table):
         if name not in UNIQUELY_KEYED:
-            table = pa.concat_tables([table, table.filter(random.random(len(table)) < REPEAT_SHARE)])
+            repeats = table.filter(random.random(len(table)) < REPEAT_SHARE)
+            table = pa.concat_tables([table, repeats])
         columns = [
             values
             if column in NEVER_NULL.get(name, [])

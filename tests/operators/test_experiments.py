@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.experiments import Analysis, Cell, Experiment
 from tests.support import hit, rows
 
-TRIAL = Experiment("trial", (Cell("old", 0.7), Cell("new", 0.3, {"size": "big"})), {"size": "small"})
+CELLS = Cell("old", 0.7), Cell("new", 0.3, {"size": "big"})
+TRIAL = Experiment("trial", CELLS, defaults={"size": "small"})
 
 
 def cell_of(user):
@@ -43,7 +44,8 @@ def test_unsound_experiments_are_refused(cells):
 
 
 def test_only_a_goal_after_exposure_converts(frame, analysis):
-    times = {OLD[0]: "2024-01-01", OLD[1]: "2023-01-01 12:00", NEW[0]: "2023-01-02", 99: "2023-01-02"}
+    times = {OLD[0]: "2024-01-01", OLD[1]: "2023-01-01 12:00"}
+    times |= {NEW[0]: "2023-01-02", NEW[1]: "2023-01-02"}
     goals = [hit(user, time, url="/goal") for user, time in times.items()]
     events = frame("web_events", shown([*OLD[:2], NEW[0]]) + goals)
     assert rows(analysis.conversion(events, F.col("url") == "/goal")) == [

@@ -34,7 +34,7 @@ def test_the_range_that_starts_last_wins(request, frame, join):
     chance = random.Random(5)
     starts = chance.sample(range(2**31 - 2**23, 2**31 + 2**23), 150)
     ranges = [(start, start + 2 ** chance.randint(0, 23), str(start)) for start in starts]
-    edges = {edge + step for first, last, _ in ranges for edge in (first, last) for step in (-1, 0, 1)}
+    edges = {edge + step for entry in ranges for edge in entry[:2] for step in (-1, 0, 1)}
     located = locate(frame, ranges, [str(IPv4Address(number)) for number in edges])
     assert len(located) == len(edges)
     for address, place in located:

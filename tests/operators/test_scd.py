@@ -23,7 +23,8 @@ def test_neither_a_gap_nor_a_carried_column_breaks_a_run(frame):
 
 def test_merging_extends_closes_opens_and_keeps(frame):
     before = [("same", 1, None), ("changed", 1, "A"), ("missing", 1, "A")]
-    snapshots = frame(SNAPSHOTS, [*before, ("same", 2, None), ("changed", 2, None), ("new", 2, "B")])
+    after = [("same", 2, None), ("changed", 2, None), ("new", 2, "B")]
+    snapshots = frame(SNAPSHOTS, before + after)
     merged = HISTORY.advance(HISTORY.as_of(snapshots, 1), snapshots, 2)
     assert rows(merged, "id", "start", "end", "tier", "period") == [
         ("changed", 1, 1, "A", 2),

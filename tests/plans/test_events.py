@@ -41,7 +41,8 @@ def sort_keys(file):
 
 
 def test_every_load_leaves_one_copy_in_sorted_files_by_year(inputs, sample_dir):
-    database, expected = unique_name("events"), sql_rows(events_sql.EVENTS_ENRICHED_LOAD, sample_dir)
+    database = unique_name("events")
+    expected = sql_rows(events_sql.EVENTS_ENRICHED_LOAD, sample_dir)
     for _ in range(2):
         stored = events.load_enriched_events(*inputs, database)
         assert stored.count() == len(expected)

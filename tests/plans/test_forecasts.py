@@ -4,25 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import forecasts
+from tallyhouse.plans.forecasts_sql import CHURN_OUTCOMES, CONSECUTIVE_SEASONS
 from tallyhouse.sources.raw import read_raw
 from tests.support import assert_matches_sql, hit, rows
 
-CHURN_OUTCOMES = """
-SELECT user_id, min(age) FILTER (age >= 0) AS days_since_last_active,
-       NOT bool_or(age BETWEEN -14 AND -1) AS churned
-FROM (SELECT user_id, DATE '2023-03-17' - event_time::DATE AS age FROM web_events)
-WHERE user_id IS NOT NULL
-GROUP BY user_id
-HAVING max(age) >= 0
-"""
-
-CONSECUTIVE_SEASONS = """
-WITH points AS (SELECT player_name, season, max(pts) AS pts FROM player_seasons GROUP BY ALL)
-SELECT a.player_name, b.season, a.pts AS previous_pts, b.pts AS actual_pts
-FROM points a JOIN points b ON a.player_name = b.player_name AND a.season + 1 = b.season
-WHERE b.season BETWEEN 2018 AND 2022 AND a.pts + b.pts IS NOT NULL
-"""
-
 
 @pytest.fixture
 def large_dir(data_root):
@@ -47,7 +32,8 @@ def test_churn_is_predicted_well_on_later_weeks(spark, large_dir):
 def test_later_hits_do_not_change_the_probabilities(spark, sample_dir):
     hits = read_raw(spark, sample_dir, "web_events")
     known = hits.where(F.col("event_time") < "2023-03-18").repartition(5)
-    first, second = (forecasts.predict_churn(each, forecasts.CHURN_CUTOFF) for each in (hits, known))
+    first = forecasts.predict_churn(hits, forecasts.CHURN_CUTOFF)
+    second = forecasts.predict_churn(known, forecasts.CHURN_CUTOFF)
     assert rows(first.drop("churned")) == rows(second.drop("churned"))
 
 

@@ -29,8 +29,8 @@ def damaged(tmp_path):
 
 
 def test_any_text_survives_the_files(spark, frame, folders):
-    texts = [" padded ", " ", "a,b", '"', '""', '"a","b"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n"]
-    texts += ["#hash", "null", "\\N", "検索🎬", "a\tb", "a\x00b", "x" * 50_000]
+    texts = [" padded ", " ", "a,b", '"', '""', '"a","b"', "\\", '\\"', "a\nb", "a\r\nb"]
+    texts += ["\r", "\n", "#hash", "null", "\\N", "検索🎬", "a\tb", "a\x00b", "x" * 50_000]
     moments = [datetime(2023, 3, 26, 2, 30, 0, 1), datetime(1500, 1, 1), datetime(9999, 12, 31)]
     hits = [(text, text, 2**63 - 1, -(2**63), text, moment) for text in texts for moment in moments]
     write_csv(frame("web_events", hits * 2), folders[0])

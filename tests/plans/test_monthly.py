@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.operators.monthly_arrays import length_profile, sum_positions
 from tallyhouse.plans import monthly, monthly_sql
+from tallyhouse.sources.raw import raw_path
 from tests.support import assert_matches_sql, hit, query_name, rows, stored_files
 
 FEBRUARY, MARCH = date(2023, 2, 1), date(2023, 3, 1)
@@ -73,6 +74,15 @@ def test_anonymous_hits_are_hits_but_not_visitors(hits, location):
     ]
 
 
+def test_the_ends_of_the_calendar_are_ordinary_days(spark, frame, tmp_path):
+    placeholders = [hit(1, "0001-01-31", host="a"), hit(1, "9999-12-31 23:59:59.999999", host="a")]
+    frame("web_events", placeholders).write.parquet(raw_path(str(tmp_path), "web_events"))
+    months = [date(1, 1, 1), date(9999, 12, 1)]
+    assert rows(monthly.array_length_profile(spark, str(tmp_path))) == [(m, 31, 1) for m in months]
+    runs = monthly.monthly_site_hits_agg_job(spark, str(tmp_path))
+    assert rows(runs, "ds") == [(month.replace(day=31),) for month in months]
+
+
 def test_null_empty_and_short_arrays_add_nothing(frame, location):
     arrays = [(MARCH, [4, None, 3]), (MARCH, [1, 2]), (FEBRUARY, []), (FEBRUARY, None)]
     partition = [(*row, DAYS[3]) for row in arrays]

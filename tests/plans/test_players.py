@@ -70,7 +70,8 @@ def test_a_merge_can_be_repeated_and_keeps_the_earlier_history(seasons, location
 
 def test_class_history_from_a_catalog_table(spark, frame):
     database = catalog.new_database(spark, "players")
-    classes = [("Ada", 2001, "good"), ("Ada", 2002, "good"), ("Ada", 2003, "bad"), ("Bo", 2003, "bad")]
+    classes = [("Ada", 2001, "good"), ("Ada", 2002, "good")]
+    classes += [("Ada", 2003, "bad"), ("Bo", 2003, "bad")]
     snapshots = frame("player_name string, current_season int, scoring_class string", classes)
     catalog.overwrite_table(snapshots, f"{database}.players")
     history = players.rebuild_class_history(spark, f"{database}.players", f"{database}.history")

@@ -1,7 +1,9 @@
+from datetime import date
+
 import pytest
 
 from tallyhouse.plans import traffic, traffic_sql
-from tests.support import assert_matches_sql, query_name, rows, sql_rows
+from tests.support import assert_matches_sql, hit, query_name, rows, sql_rows
 
 
 @pytest.mark.parametrize(
@@ -29,6 +31,14 @@ def test_visitor_estimates_are_close_and_hits_exact(spark, data_dir):
         assert estimate == pytest.approx(visitors, rel=0.05, abs=2)
 
 
+def test_a_visitor_of_two_upserted_days_counts_once_overall(frame, location):
+    visits = [(1, "2023-01-02"), (1, "2023-01-03"), (2, "2023-01-03")]
+    hits = frame("web_events", [hit(*visit, host="a") for visit in visits])
+    for day in 2, 3, 3:
+        sketches = traffic.upsert_visitor_sketches(hits, date(2023, 1, day), location)
+    assert rows(traffic.estimate_visitors(sketches))[0] == ("a", "all", date(2023, 1, 2), 3, 2)
+
+
 def test_a_null_type_is_unknown_and_each_description_counts(frame, location):
     hits = frame("web_events", [{"device_id": 1}, {"device_id": 2}, {"device_id": None}])
     described = [{"device_id": 1}, {"device_id": 1}, {"device_id": 1, "os_type": "unknown"}, {}]
