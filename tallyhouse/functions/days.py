@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 ONE_DAY = timedelta(days=1)
 
 
-def days_between(first: date, last: date) -> list[date]:
-    """The dates from ``first`` through ``last``."""
-    return [first + offset * ONE_DAY for offset in range((last - first).days + 1)]
-
-
 def through_day(timestamp: str, day: date) -> Column:
     """Whether the timestamp lies on or before ``day``."""
     return F.col(timestamp) <= datetime.combine(day, time.max).isoformat()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import closed_range, on_day, through_day
+from tallyhouse.functions.nulls import filled
 
 
 @dataclass(frozen=True)
@@ -67,5 +68,5 @@ class DateList:
         return folded.select(*others, self.dates, "date")
 
     def _event_days(self, events: DataFrame, in_range: Column) -> DataFrame:
-        known = events.where(in_range).dropna(subset=list(self.keys))
+        known = events.where(in_range).where(filled(*self.keys))
         return known.select(*self.keys, F.to_date(self.timestamp).alias("_day"))

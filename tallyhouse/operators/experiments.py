@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import filled
 from tallyhouse.operators.joins import lookup_join
 
 HASH_RANGE = 2**32
@@ -84,7 +85,7 @@ class Analysis:
 
     def exposures(self, events: DataFrame) -> DataFrame:
         """One row per exposed unit, with ``first_exposure`` and ``variant``."""
-        shown = events.where(self.exposing).dropna(subset=[self.unit, self.timestamp])
+        shown = events.where(self.exposing).where(filled(self.unit, self.timestamp))
         first = shown.groupBy(self.unit).agg(F.min(self.timestamp).alias("first_exposure"))
         return first.withColumn("variant", self.experiment.variant(F.col(self.unit)))
 
@@ -115,14 +116,14 @@ class Analysis:
         ``z_score`` is the two-proportion z with pooled rate. Anything undefined is null.
         """
         time = F.col(self.timestamp)
-        relevant = events.where(self.exposing | goal).dropna(subset=[self.unit, self.timestamp])
+        relevant = events.where(self.exposing | goal).where(filled(self.unit, self.timestamp))
         units = relevant.groupBy(self.unit).agg(
             F.min(F.when(self.exposing, time)).alias("_exposed"),
             F.max(F.when(goal, time)).alias("_reached"),
         )
         converted = F.count_if(F.col("_reached") > F.col("_exposed"))
         cells = (
-            units.dropna(subset=["_exposed"])
+            units.where(filled("_exposed"))
             .groupBy(self.experiment.variant(F.col(self.unit)).alias("variant"))
             .agg(F.count("*").alias("num_users"), converted.alias("num_converted"))
             .withColumn("conversion_rate", F.col("num_converted") / F.col("num_users"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import filled
 from tallyhouse.operators.joins import lookup_join
 
 
@@ -24,7 +25,7 @@ def same_day_conversion(
         include_exits: also count visits after which the user did nothing more that day.
     """
     time = F.col(timestamp)
-    known = events.dropna(subset=[user, timestamp]).select(user, timestamp, step)
+    known = events.where(filled(user, timestamp)).select(user, timestamp, step)
     dated = known.withColumn("_day", F.to_date(time))
     day_ends = dated.groupBy(user, "_day").agg(
         F.max(time).alias("_last_event"),

@@ -61,14 +61,14 @@ class MonthlyArrays:
         return stored.select(*on, *self.arrays).join(self._by_month(daily), on, "full")
 
     def _fill(self, rows: DataFrame, length: Column, cleared: int = 0) -> DataFrame:
-        def filled(name: str) -> Column:
+        def array(name: str) -> Column:
             def element(day: Column) -> Column:
                 kept = F.when(day != cleared, F.get(name, day - 1))
                 return F.coalesce(F.try_element_at("_days", day)[name], kept, F.lit(self.idle))
 
             return F.transform(F.sequence(F.lit(1), length), element).alias(name)
 
-        return rows.select(*self.keys, MONTH, *map(filled, self.arrays))
+        return rows.select(*self.keys, MONTH, *map(array, self.arrays))
 
 
 def first_filled_day(array: str) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.session import shuffle_partitions
 
-MEMBERS_PER_BLOCK = 512
+MEMBERS_PER_BLOCK = 256
 
 
 def meetings(
@@ -23,8 +24,7 @@ def meetings(
     ``attendance`` has one row per non-null event and member. The subject is the greater member.
     An event's members are hashed into blocks of bounded size, and each combination of two blocks
     is a tile that one task works through. An ordinary event is a single tile and its rows are not
-    copied, while an oversized one is spread over the cluster. Tiles with similar members are sent
-    to the same task, so that totals per pair mostly add up before they are shuffled.
+    copied, while an oversized one is spread over the cluster.
 
     Args:
         size_source: rows to estimate each event's members from, if some are cheaper to compute
@@ -44,16 +44,17 @@ def meetings(
         F.pmod(F.xxhash64(member), blocks).alias("_own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
     )
-    tiles = copies.groupBy(event, F.least(own, other), F.greatest(own, other)).agg(
-        F.collect_list(F.struct("_row", "_own", "_other")).alias("_tile")
-    )
-    min_hash = F.array_min(F.transform("_tile", lambda entry: F.xxhash64(entry["_row"][member])))
+    # A tile is small to shuffle but dear to unroll, so partitions must not be merged by size.
+    partitions = shuffle_partitions(attendance.sparkSession)
+    tile = F.struct(event, F.least(own, other), F.greatest(own, other))
+    spread = copies.withColumn("_tile", tile).repartition(partitions, "_tile")
+    entries = F.collect_list(F.struct("_row", "_own", "_other"))
     left, right = F.col("_left"), F.col("_right")
     return (
-        tiles.withColumn("_min_hash", min_hash)
-        .hint("rebalance", "_min_hash")
-        .select("_tile", F.explode("_tile").alias("_left"))
-        .select("_left", F.explode("_tile").alias("_right"))
+        spread.groupBy("_tile")
+        .agg(entries.alias("_entries"))
+        .select("_entries", F.explode("_entries").alias("_left"))
+        .select("_left", F.explode("_entries").alias("_right"))
         .where((left["_own"] == right["_other"]) & (left["_row"][member] > right["_row"][member]))
         .select(left["_row"].alias("subject"), right["_row"].alias("object"))
     )

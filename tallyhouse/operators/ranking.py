@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import filled
+
 
 def top_k(rows: DataFrame, score: str, ties: Sequence[str], k: int) -> DataFrame:
     """The ``k`` rows with the highest non-null score, numbered by ``place`` from 1.
 
     Equal scores are ordered by the columns ``ties``, ascending.
     """
-    best = rows.dropna(subset=[score]).orderBy(F.desc(score), *ties).limit(k)
+    best = rows.where(filled(score)).orderBy(F.desc(score), *ties).limit(k)
     entry = F.struct(-F.col(score), F.struct(*ties), F.struct("*").alias("row"))
     ranking = best.agg(F.sort_array(F.collect_list(entry)).alias("_ranking"))
     places = ranking.select(F.posexplode("_ranking").alias("_index", "_entry"))
@@ -23,6 +25,6 @@ def top_k_per_group(
 ) -> DataFrame:
     """Like :func:`top_k`, with a ranking of its own for each group."""
     ranking = Window.partitionBy(*group).orderBy(F.desc(score), *ties)
-    placed = rows.dropna(subset=[score]).withColumn("place", F.row_number().over(ranking))
+    placed = rows.where(filled(score)).withColumn("place", F.row_number().over(ranking))
     others = [name for name in rows.columns if name not in group]
     return placed.where(F.col("place") <= k).select(*group, "place", *others)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import floor_to, microseconds
+from tallyhouse.functions.nulls import filled
 
 
 def sessionize(
@@ -19,7 +20,7 @@ def sessionize(
     one row before anything is sorted. The busiest key then has one row per cell at most.
     """
     micros = F.unix_micros(timestamp)
-    cells = events.dropna(subset=[timestamp]).groupBy(*keys, floor_to(micros, gap))
+    cells = events.where(filled(timestamp)).groupBy(*keys, floor_to(micros, gap))
     cells = cells.agg(
         F.min(micros).alias("_first"), F.max(micros).alias("_last"), F.count("*").alias("_events")
     )

@@ -55,10 +55,15 @@ DATE_TABLES = {
 }
 
 
-def browser_hits(web_events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Hits once for each ``browser_type`` listed for their device; unlisted devices drop out."""
+def browser_days(web_events: DataFrame, devices: DataFrame) -> DataFrame:
+    """The days on which users came with each ``browser_type`` listed for their devices.
+
+    Hits are reduced to days first, so a device with many descriptions does not multiply them.
+    """
+    day = F.col("event_time").cast("date").alias("event_time")
+    visits = web_events.select("user_id", "device_id", day).distinct()
     browsers = devices.select("device_id", "browser_type").fillna({"browser_type": UNKNOWN})
-    return lookup_join(web_events, browsers.distinct(), ["device_id"])
+    return lookup_join(visits, browsers.distinct(), ["device_id"], key_source=web_events)
 
 
 def backfill_dates(
@@ -89,7 +94,7 @@ def load_dates(
     The table of users' devices also needs the device descriptions.
     """
     table, dates = DATE_TABLES[subject]
-    previous = table.read_previous(web_events.sparkSession, location, day - ONE_DAY)
+    previous = table.build_on(web_events.sparkSession, location, day - ONE_DAY)
     snapshot = dates.advance(previous, _hits_of(subject, web_events, devices), day)
     return table.replace_partitions(snapshot, location, [day])
 
@@ -159,7 +164,7 @@ def _hits_of(subject: Subject, web_events: DataFrame, devices: DataFrame | None)
         return web_events
     if devices is None:
         raise ValueError("Dates per browser cannot be loaded without the devices table")
-    return browser_hits(web_events, devices)
+    return browser_days(web_events, devices)
 
 
 def _backfill_and_load(subject: Subject, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,4 +177,4 @@ def _backfill_and_load(subject: Subject, spark: SparkSession, data_dir: str) ->
 
 def _browser_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     hits, devices = read_raw(spark, data_dir, "web_events"), read_raw(spark, data_dir, "devices")
-    return BROWSER_DATES.snapshot(browser_hits(hits, devices), SNAPSHOT_DATE)
+    return BROWSER_DATES.snapshot(browser_days(hits, devices), SNAPSHOT_DATE)

@@ -77,12 +77,12 @@ def actor_snapshots(actor_films: DataFrame, first: int, last: int) -> DataFrame:
 def backfill_actors(actor_films: DataFrame, first: int, last: int, location: str) -> DataFrame:
     """Store the actors snapshots of a range of years, replacing those years."""
     snapshots = actor_snapshots(actor_films, first, last)
-    return ACTORS.backfill(snapshots, location, range(first, last + 1))
+    return ACTORS.backfill(snapshots, location, first, last)
 
 
 def load_year(actor_films: DataFrame, year: int, location: str) -> DataFrame:
     """Add one year to the actors table, from the stored snapshot before it."""
-    previous = ACTORS.read_previous(actor_films.sparkSession, location, year - 1)
+    previous = ACTORS.build_on(actor_films.sparkSession, location, year - 1)
     snapshot = FILMOGRAPHIES.advance(previous, observe_years(actor_films), year)
     return ACTORS.replace_partitions(snapshot, location, [year])
 
@@ -95,7 +95,7 @@ def backfill_actor_history(snapshots: DataFrame, year: int, location: str) -> Da
 
 def merge_actor_history(snapshots: DataFrame, year: int, location: str) -> DataFrame:
     """Store a year's type-2 history, from its snapshot and the stored history before it."""
-    previous = ACTORS_HISTORY.read_previous(snapshots.sparkSession, location, year - 1)
+    previous = ACTORS_HISTORY.build_on(snapshots.sparkSession, location, year - 1)
     history = QUALITY_HISTORY.advance(previous, snapshots, year)
     return ACTORS_HISTORY.replace_partitions(history, location, [year])
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.text import unicode_upper
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.layout import clustered, compare_layouts, globally_sorted
@@ -47,7 +48,7 @@ def identify_events(
     """The hits of known users on listed devices, with the browser in upper case."""
     described = device_descriptions(devices)
     described = described.withColumn("browser_type", unicode_upper(F.col("browser_type")))
-    hits = web_events.dropna(subset=["user_id", "device_id"]).fillna({"referrer": missing_referrer})
+    hits = web_events.where(filled("user_id", "device_id")).fillna({"referrer": missing_referrer})
     return lookup_join(hits, described, ["device_id"]).select(
         "user_id", *described.columns, "referrer", "host", "url", "event_time"
     )
@@ -55,7 +56,7 @@ def identify_events(
 
 def device_activity(web_events: DataFrame) -> DataFrame:
     """Per user and device, the number of hits and the distinct hosts. Both reports start here."""
-    hosts = web_events.dropna(subset=["user_id"]).groupBy("user_id", "device_id", "host").count()
+    hosts = web_events.where(filled("user_id")).groupBy("user_id", "device_id", "host").count()
     return hosts.groupBy("user_id", "device_id").agg(
         F.sum("count").alias("event_counts"),
         F.sort_array(F.collect_list("host")).alias("host_array"),
@@ -73,7 +74,7 @@ def list_devices(activity: DataFrame) -> DataFrame:
 
 def list_users(activity: DataFrame, devices: DataFrame) -> DataFrame:
     """Per listed device and its type, all of its users."""
-    used = activity.dropna(subset=["device_id"]).groupBy("device_id")
+    used = activity.where(filled("device_id")).groupBy("device_id")
     users = used.agg(
         F.sort_array(F.collect_list("user_id")).alias("users"), F.count("*").alias("num_users")
     )

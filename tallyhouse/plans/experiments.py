@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.experiments import Analysis, Cell, Experiment
 from tallyhouse.operators.growth import growth_report
@@ -60,7 +61,8 @@ def compare_revenue(
 
 def experiment_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's cell in each experiment."""
-    users = read_raw(spark, data_dir, "web_events").select("user_id").dropna().distinct()
+    hits = read_raw(spark, data_dir, "web_events")
+    users = hits.where(filled("user_id")).select("user_id").distinct()
     variants = [each.variant(F.col("user_id")).alias(each.name) for each in EXPERIMENTS]
     assigned = users.unpivot("user_id", variants, "experiment", "variant")
     return assigned.select("experiment", "user_id", "variant")

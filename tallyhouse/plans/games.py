@@ -7,6 +7,7 @@ games more than once, so every report first settles on one row for each.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.dedupe import deduplicate
 from tallyhouse.operators.grouping import LEVEL, aggregate_levels
@@ -29,7 +30,7 @@ NO_PRIOR_CLASS = "unknown"
 
 def game_lines(game_details: DataFrame, *columns: str) -> DataFrame:
     """One line per known game and player: the greatest by ``columns``, which are all it keeps."""
-    known = game_details.dropna(subset=list(LINE_KEY))
+    known = game_details.where(filled(*LINE_KEY))
     return deduplicate(known.select(*LINE_KEY, *columns), LINE_KEY)
 
 
@@ -68,19 +69,17 @@ def game_totals(game_details: DataFrame, games: DataFrame) -> DataFrame:
 
 def rank_leaders(totals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best of each level of :func:`game_totals`: players by points, teams by wins."""
-    complete = [
-        F.when(F.col(LEVEL) == level, F.forall(F.array(*keys), lambda key: key.isNotNull()))
-        for level, keys in TOTALS_LEVELS.items()
-    ]
-    score = F.when(F.col(LEVEL) == "team", F.col("num_wins")).otherwise(F.col("total_points"))
+    level = F.col(LEVEL)
+    complete = [F.when(level == name, filled(*keys)) for name, keys in TOTALS_LEVELS.items()]
+    score = F.when(level == "team", F.col("num_wins")).otherwise(F.col("total_points"))
     scored = totals.where(F.coalesce(*complete)).select(LEVEL, *TOTALS_KEY, score.alias("score"))
     return top_k_per_group(scored, [LEVEL], "score", TOTALS_KEY, k)
 
 
 def best_team_stretches(game_details: DataFrame, games: DataFrame, length: int = 90) -> DataFrame:
     """The most wins of each team in ``length`` consecutive games, and when it first got them."""
-    played = game_details.select("team_id", "game_id").dropna().distinct()
-    dated = _with_games(played, game_details, games).dropna(subset=["game_date_est"])
+    played = game_details.where(filled("team_id", "game_id")).select("team_id", "game_id")
+    dated = _with_games(played.distinct(), game_details, games).where(filled("game_date_est"))
     won = F.col("winner").eqNullSafe(F.col("team_id")).cast("int")
     return best_stretch(dated, ["team_id"], GAME_ORDER, won, length).select(
         "team_id",
@@ -93,7 +92,7 @@ def best_team_stretches(game_details: DataFrame, games: DataFrame, length: int =
 def scoring_streaks(game_details: DataFrame, games: DataFrame, points: float = 10) -> DataFrame:
     """Each player's longest run of games with more than ``points`` points."""
     lines = _with_games(game_lines(game_details, "pts"), game_details, games)
-    dated = lines.dropna(subset=["game_date_est"])
+    dated = lines.where(filled("game_date_est"))
     streaks = longest_streak(dated, ["player_id"], GAME_ORDER, F.col("pts") > points)
     return streaks.withColumnRenamed("num_rows", "num_games")
 
@@ -106,7 +105,7 @@ def points_by_prior_class(
     ``player_history`` is the type-2 history as of the season ``as_of``, whose states last on.
     """
     lines = _with_games(game_lines(game_details, "pts", "player_name"), game_details, games)
-    scored = lines.where(F.col("season").isNotNull() & F.col("pts").isNotNull())
+    scored = lines.where(filled("season", "pts"))
     scorers = scored.groupBy("player_name", "season").agg(
         F.count("*").alias("lines"), F.sum("pts").alias("points")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.numbers import ratio_or_numerator
 from tallyhouse.functions.text import text_map
 from tallyhouse.operators.dedupe import deduplicate
@@ -65,7 +66,7 @@ TEAM_RECORD = {
 
 def team_records(games: DataFrame) -> DataFrame:
     """One whole record per team: the one in its home game with the lowest id."""
-    records = games.dropna(subset=["home_team_id"]).select(
+    records = games.where(filled("home_team_id")).select(
         F.col("home_team_id").alias("team_id"),
         F.bitwise_not("game_id").alias("earliness"),
         *[F.col(source).alias(name) for name, source in TEAM_RECORD.items()],
@@ -89,7 +90,7 @@ def game_vertices(games: DataFrame) -> DataFrame:
 def player_vertices(game_details: DataFrame) -> DataFrame:
     """One vertex per player with career totals over all given rows, repeated ones included."""
     stints = (
-        game_details.dropna(subset=["player_id"])
+        game_details.where(filled("player_id"))
         .groupBy("player_id", "player_name", "team_id")
         .agg(F.count("*").alias("rows"), F.sum("pts").alias("points"))
     )
@@ -111,7 +112,7 @@ def player_game_edges(game_details: DataFrame) -> DataFrame:
 
 def player_team_edges(game_details: DataFrame) -> DataFrame:
     """One ``plays_on`` edge per player and team they were listed for."""
-    listed = game_details.dropna(subset=["player_id", "team_id"]).groupBy("player_id", "team_id")
+    listed = game_details.where(filled("player_id", "team_id")).groupBy("player_id", "team_id")
     stints = listed.agg(F.count_distinct("game_id").alias("num_games"))
     return to_edges(stints, PLAYER, TEAM, F.lit("plays_on"), columns_as_properties("num_games"))
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import ONE_DAY, days_between
+from tallyhouse.functions.days import ONE_DAY
 from tallyhouse.functions.histories import first_entry
 from tallyhouse.operators.growth import engagement, growth_report, growth_states, retention
 from tallyhouse.plans.activity import USER_DATES
@@ -28,13 +28,12 @@ def backfill_growth(
 ) -> DataFrame:
     """Store users' growth states of all days up to a date, or of a range, replacing those days."""
     snapshots = USER_DATES.earlier_snapshots(USER_DATES.snapshot(web_events, last), since=first)
-    days = days_between(first, last) if first else []
-    return GROWTH_ACCOUNTING.backfill(growth_states(snapshots), location, days)
+    return GROWTH_ACCOUNTING.backfill(growth_states(snapshots), location, first, last)
 
 
 def load_growth(web_events: DataFrame, day: date, location: str) -> DataFrame:
     """Add one day of users' growth states, from the stored snapshot before it."""
-    previous = GROWTH_ACCOUNTING.read_previous(web_events.sparkSession, location, day - ONE_DAY)
+    previous = GROWTH_ACCOUNTING.build_on(web_events.sparkSession, location, day - ONE_DAY)
     hits = web_events.withColumn("user_id", F.col("user_id").cast("string"))
     snapshot = growth_states(USER_DATES.advance(previous, hits, day))
     return GROWTH_ACCOUNTING.replace_partitions(snapshot, location, [day])

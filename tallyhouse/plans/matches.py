@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import on_day
+from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.grouping import LEVEL, OVERALL, aggregate_levels
 from tallyhouse.operators.joins import estimated_bytes, lookup_join
@@ -114,7 +115,7 @@ def with_names(rows: DataFrame, match_catalog: DataFrame, kind: str, id_column:
 
 def rank_killers(match_details: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` players with the most kills per match in which their kills are known."""
-    players = match_details.dropna(subset=["player_total_kills"]).groupBy("player_gamertag")
+    players = match_details.where(filled("player_total_kills")).groupBy("player_gamertag")
     kills = players.agg(
         F.count("*").alias("num_matches"), F.sum("player_total_kills").alias("total_kills")
     )
@@ -124,7 +125,7 @@ def rank_killers(match_details: DataFrame, k: int = 10) -> DataFrame:
 
 def rank_by_matches(online_matches: DataFrame, column: str, k: int = 10) -> DataFrame:
     """The ``k`` non-null values of ``column`` with the most matches."""
-    groups = online_matches.dropna(subset=[column]).groupBy(column)
+    groups = online_matches.where(filled(column)).groupBy(column)
     return top_k(groups.agg(F.count("*").alias("num_matches")), "num_matches", [column], k)
 
 
@@ -139,7 +140,7 @@ def rank_maps_for_medal(
     named = with_names(match_medals, match_catalog, "medal", "medal_id")
     per_match = named.where(F.col("medal_name") == medal_name).groupBy("match_id")
     awards = per_match.agg(total("medal_count").alias("medals"))
-    maps = awards.join(online_matches.dropna(subset=["mapid"]), "match_id").groupBy("mapid")
+    maps = awards.join(online_matches.where(filled("mapid")), "match_id").groupBy("mapid")
     ranking = top_k(maps.agg(F.sum("medals").alias("num_medals")), "num_medals", ["mapid"], k)
     return _with_map_names(ranking, match_catalog, "num_medals")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import filled
 from tallyhouse.operators.lateness import flag_late
 from tallyhouse.operators.sessions import session_stats, sessionize
 from tallyhouse.operators.sketches import quantiles
@@ -23,7 +24,7 @@ def compare_hosts(sessions: DataFrame, family: str = PLATFORM_DOMAIN) -> DataFra
     host = F.col("host")
     in_family = (host == family) | host.endswith(f".{family}")
     scopes = F.stack(F.lit(2), F.lit("host"), host, F.lit("family"), F.when(in_family, family))
-    scoped = sessions.select(scopes.alias("scope", "host"), "num_events").dropna(subset=["host"])
+    scoped = sessions.select(scopes.alias("scope", "host"), "num_events").where(filled("host"))
     return session_stats(scoped, ["scope", "host"])
 
 
@@ -66,4 +67,4 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     events = valid_messages(read_raw(spark, data_dir, "traffic_messages"), SESSION_KEY)
-    return sessionize(events.dropna(subset=list(SESSION_KEY)), SESSION_KEY, EVENT_TIME, SESSION_GAP)
+    return sessionize(events.where(filled(*SESSION_KEY)), SESSION_KEY, EVENT_TIME, SESSION_GAP)

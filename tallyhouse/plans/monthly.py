@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import ONE_DAY, on_day, through_day
+from tallyhouse.functions.nulls import filled
 from tallyhouse.operators.monthly_arrays import (
     MONTH,
     MonthlyArrays,
@@ -54,7 +55,7 @@ def backfill_site_hits(web_events: DataFrame, through: date, location: str) -> D
     months = USER_HIT_ARRAYS.pack(daily, through)
     months = months.withColumn("first_found_date", first_filled_day("hit_array"))
     days = month_to_date(months, "hit_array", since="first_found_date", day="date_partition")
-    return MONTHLY_USER_SITE_HITS.backfill(days, location)
+    return MONTHLY_USER_SITE_HITS.backfill(days, location, first=None, last=through)
 
 
 def load_site_hits(web_events: DataFrame, day: date, location: str) -> DataFrame:
@@ -62,11 +63,10 @@ def load_site_hits(web_events: DataFrame, day: date, location: str) -> DataFrame
 
     Days without hits are null, and each month starts afresh.
     """
-    previous = MONTHLY_USER_SITE_HITS.read_previous(
-        web_events.sparkSession, location, day - ONE_DAY, restarted=day.replace(day=1)
-    )
+    previous = MONTHLY_USER_SITE_HITS.build_on(web_events.sparkSession, location, day - ONE_DAY)
+    this_month = previous.where(F.col(MONTH) == day.replace(day=1))
     daily = _user_days(web_events.where(on_day("event_time", day)), "hit_array")
-    rows = USER_HIT_ARRAYS.set_day(previous, daily, day).withColumns(
+    rows = USER_HIT_ARRAYS.set_day(this_month, daily, day).withColumns(
         {"first_found_date": first_filled_day("hit_array"), "date_partition": F.lit(day)}
     )
     return MONTHLY_USER_SITE_HITS.replace_partitions(rows, location, [day])
@@ -186,13 +186,13 @@ def array_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _user_days(web_events: DataFrame, name: str) -> DataFrame:
-    users = web_events.dropna(subset=["user_id"])
+    users = web_events.where(filled("user_id"))
     days = users.groupBy("user_id", F.to_date("event_time").alias("day"))
     return days.agg(F.count("*").alias(name))
 
 
 def _host_days(web_events: DataFrame) -> DataFrame:
-    days = web_events.dropna(subset=["host"]).groupBy("host", F.to_date("event_time").alias("day"))
+    days = web_events.where(filled("host")).groupBy("host", F.to_date("event_time").alias("day"))
     return days.agg(
         F.count("*").alias("hit_array"), F.count_distinct("user_id").alias("unique_visitors")
     )

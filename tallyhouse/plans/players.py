@@ -112,12 +112,12 @@ def backfill_players(
     loading season by season gives.
     """
     snapshots = player_snapshots(player_seasons, first, last, keep)
-    return PLAYERS.backfill(snapshots, location, range(first, last + 1))
+    return PLAYERS.backfill(snapshots, location, first, last)
 
 
 def load_season(player_seasons: DataFrame, season: int, location: str) -> DataFrame:
     """Add one season to the players table, from the stored snapshot before it."""
-    previous = PLAYERS.read_previous(player_seasons.sparkSession, location, season - 1)
+    previous = PLAYERS.build_on(player_seasons.sparkSession, location, season - 1)
     snapshot = CAREERS.advance(previous, observe_seasons(player_seasons), season)
     return PLAYERS.replace_partitions(snapshot, location, [season])
 
@@ -135,7 +135,7 @@ def backfill_player_history(snapshots: DataFrame, season: int, location: str) ->
 
 def merge_player_history(snapshots: DataFrame, season: int, location: str) -> DataFrame:
     """Store a season's type-2 history, from its snapshot and the stored history before it."""
-    previous = PLAYERS_HISTORY.read_previous(snapshots.sparkSession, location, season - 1)
+    previous = PLAYERS_HISTORY.build_on(snapshots.sparkSession, location, season - 1)
     history = STATUS_HISTORY.advance(previous, snapshots, season)
     return PLAYERS_HISTORY.replace_partitions(history, location, [season])
 

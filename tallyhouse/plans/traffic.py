@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import on_day
 from tallyhouse.functions.labels import classify_referrer
+from tallyhouse.functions.nulls import filled
 from tallyhouse.operators.funnels import same_day_conversion
 from tallyhouse.operators.grouping import LEVEL, OVERALL, aggregate_levels
 from tallyhouse.operators.joins import lookup_join
@@ -68,7 +69,7 @@ def traffic_trends(
     calendar: bool = False,
 ) -> DataFrame:
     """Daily and rolling hits from listed devices, for each busy pair of source and page."""
-    referred = with_traffic_source(web_events.dropna(subset=["referrer", "event_time"]))
+    referred = with_traffic_source(web_events.where(filled("referrer", "event_time")))
     hits = lookup_join(referred, devices.select("device_id").distinct(), ["device_id"], "left_semi")
     dated = hits.withColumn("event_date", F.to_date("event_time"))
     return rolling_counts(dated, ["referrer", "url"], "event_date", min_hits, calendar)
@@ -88,7 +89,7 @@ def build_device_dashboard(web_events: DataFrame, devices: DataFrame, location:
 
 def visitor_sketches(web_events: DataFrame) -> DataFrame:
     """Per host and day, the hits of known users and a mergeable sketch of who they were."""
-    visits = web_events.dropna(subset=["host", "user_id", "event_time"])
+    visits = web_events.where(filled("host", "user_id", "event_time"))
     days = visits.groupBy("host", F.to_date("event_time").alias("day")).agg(
         F.count("*").alias("num_hits"), distinct_sketch("user_id").alias("visitors")
     )

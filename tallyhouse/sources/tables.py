@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingSnapshotError
+from tallyhouse.functions.days import ONE_DAY
 from tallyhouse.sources import files
 from tallyhouse.workspace import new_folder, scratch_folder
 
@@ -66,24 +67,17 @@ class Table:
         folders = [stored[str(value)] for value in values if str(value) in stored]
         return self._read(spark, location, folders)
 
-    def read_previous(
-        self, spark: SparkSession, location: str, period: Period, restarted: Period | None = None
-    ) -> DataFrame:
-        """The snapshot of ``period``, for a load to build on. It is empty for a new table.
-
-        Args:
-            restarted: the period in which histories begin anew; older snapshots do not count.
+    def build_on(self, spark: SparkSession, location: str, period: Period) -> DataFrame:
+        """The snapshot of ``period``, for the next load. A new table is started with an empty one.
 
         Raises:
-            MissingSnapshotError: if the period is missing although an older one is stored.
-                Going on would silently drop every history.
+            MissingSnapshotError: if the table has snapshots, but not this one. Going on would
+                silently drop every history.
         """
-        parse = date.fromisoformat if isinstance(period, date) else int
-        stored = map(parse, self._partition_folders(spark, location))
-        newest = max((value for value in stored if value <= period), default=None)
-        if newest is None or (restarted is not None and newest < restarted):
-            return _no_rows(spark, self.schema)
-        if newest != period:
+        stored = self._partition_folders(spark, location)
+        if not stored:
+            files.make_folder(spark, self._folder_of(location, period))
+        elif str(period) not in stored:
             raise MissingSnapshotError(f"{self.name} has no snapshot of {period}; load that first")
         return self.read_partition(spark, location, period)
 
@@ -107,31 +101,35 @@ class Table:
         Returns:
             The stored rows of ``values``, or of the whole table if none are named.
         """
-        spark = rows.sparkSession
-        self._finish_merges(spark, location)
-        stored = self._partition_folders(spark, location)
-        folders = [stored[str(value)] for value in values if str(value) in stored]
-        old_files = {folder: files.list_names(spark, folder) for folder in folders}
-        self.write_partitions(rows, location)
-        for folder, names in old_files.items():
-            if files.list_names(spark, folder) == names:
-                nothing = _no_rows(spark, self.schema).drop(*self.partition_by)
-                nothing.write.parquet(folder, mode="overwrite")
+        self._replace_partitions(rows, location, values)
         if values:
-            return self.read_partition(spark, location, *values)
-        return self.read(spark, location)
+            return self.read_partition(rows.sparkSession, location, *values)
+        return self.read(rows.sparkSession, location)
 
     def backfill(
-        self, rows: DataFrame, location: str, values: Collection[PartitionValue] = ()
+        self, rows: DataFrame, location: str, first: Period | None, last: Period
     ) -> DataFrame:
-        """Like :meth:`replace_partitions`, for rows that were unrolled over many periods.
+        """Replace the periods from ``first``, or from the beginning, through ``last``.
+
+        Rows of many periods are gathered by period first. Otherwise every task would write a file
+        per period, and the few tasks that suffice for a compact input would write all the output.
 
-        They are gathered by period first. Otherwise every task would write a file per period, and
-        the few tasks that suffice for the compact input would write all of the output.
+        Returns:
+            The stored rows of those periods.
         """
-        if len(values) != 1:
-            rows = self.conform(rows).hint("rebalance", *self.partition_by)
-        return self.replace_partitions(rows, location, values)
+        (column,) = self.partition_by
+        if first is None:
+            parse = date.fromisoformat if isinstance(last, date) else int
+            stored = map(parse, self._partition_folders(rows.sparkSession, location))
+            periods = [*(period for period in stored if period < last), last]
+        else:
+            step = ONE_DAY if isinstance(last, date) else 1
+            periods = [first + n * step for n in range((last - first) // step + 1)]
+        if first != last:
+            rows = self.conform(rows).hint("rebalance", column)
+        self._replace_partitions(rows, location, periods)
+        loaded = self.read(rows.sparkSession, location).where(F.col(column) <= last)
+        return loaded if first is None else loaded.where(F.col(column) >= first)
 
     def write_partitions(self, rows: DataFrame, location: str) -> None:
         """Replace the partitions that occur in ``rows``, without looking at any of the others."""
@@ -147,8 +145,8 @@ class Table:
         """Rewrite the ``partitions`` as ``change(their stored rows)``, losing nothing on a stop.
 
         Swapping a partition's folder is not atomic, and these rows cannot be rebuilt from the
-        day's input alone. So the new contents are staged in full first, and the next load
-        first publishes whatever an interrupted merge had staged. Returns the whole table.
+        day's input alone. So the new contents are staged in full, and the next load first
+        publishes whatever an interrupted merge had staged. Returns the whole table.
         """
         self._finish_merges(spark, location)
         merged = change(self.read(spark, location).where(partitions))
@@ -158,6 +156,24 @@ class Table:
             self._publish(spark, stage, location)
         return self.read(spark, location)
 
+    def _replace_partitions(
+        self, rows: DataFrame, location: str, values: Collection[PartitionValue]
+    ) -> None:
+        spark = rows.sparkSession
+        self._finish_merges(spark, location)
+        stored = self._partition_folders(spark, location)
+        folders = [stored[str(value)] for value in values if str(value) in stored]
+        old_files = {folder: files.list_names(spark, folder) for folder in folders}
+        self.write_partitions(rows, location)
+        for folder, names in old_files.items():
+            if names and files.list_names(spark, folder) == names:
+                nothing = _no_rows(spark, self.schema).drop(*self.partition_by)
+                nothing.write.parquet(folder, mode="overwrite")
+        # A period's folder records that it was loaded, even if it got no rows.
+        for value in values:
+            if isinstance(value, Period):
+                files.make_folder(spark, self._folder_of(location, value))
+
     def _finish_merges(self, spark: SparkSession, location: str) -> None:
         staging = f"{location}/{STAGING_FOLDER}"
         for leftover in files.list_names(spark, staging):
@@ -180,6 +196,9 @@ class Table:
         stored = spark.read.schema(schema).option("basePath", location).parquet(*folders)
         return stored.selectExpr(*_quoted(schema.names))
 
+    def _folder_of(self, location: str, period: Period) -> str:
+        return f"{location}/{self.partition_by[0]}={period}"
+
     def _partition_folders(self, spark: SparkSession, location: str) -> dict[str, str]:
         prefix = f"{self.partition_by[0]}="
         return {

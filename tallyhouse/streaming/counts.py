@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.nulls import filled
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.feed import Feed, stored_feed
 from tallyhouse.streaming.messages import valid_messages
@@ -60,8 +61,8 @@ def track_sessions(feed: Feed, sessions: Sink) -> StreamingQuery:
     def write(closed: DataFrame, batch: str) -> None:
         sessions.append(SESSIONS, closed, batch)
 
-    events = valid_messages(feed.messages(), SESSION_KEY).select(*SESSION_KEY, EVENT_TIME).dropna()
-    timed = feed.with_event_time(events, EVENT_TIME)
+    events = valid_messages(feed.messages(), SESSION_KEY).where(filled(*SESSION_KEY))
+    timed = feed.with_event_time(events.select(*SESSION_KEY, EVENT_TIME), EVENT_TIME)
     return feed.run(each_batch(session_windows(timed, EVENT_TIME, SESSION_KEY), write))
 
 

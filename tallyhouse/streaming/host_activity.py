@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.days import utc_day
+from tallyhouse.functions.nulls import filled
 from tallyhouse.operators.monthly_arrays import MONTH
 from tallyhouse.plans.monthly import HOST_ACTIVITY, HOST_ARRAYS
 from tallyhouse.sources.tables import Table
@@ -41,6 +42,6 @@ def maintain_host_activity(feed: Feed, location: str, visits_location: str) -> S
         touched = F.col(MONTH).isin({day.replace(day=1) for day in days})
         HOST_ACTIVITY.merge(spark, location, touched, partial(HOST_ARRAYS.set_days, daily=daily))
 
-    hosted = valid_messages(feed.messages(), ["host", "ip"]).dropna(subset=["host"])
+    hosted = valid_messages(feed.messages(), ["host", "ip"]).where(filled("host"))
     events = hosted.select(utc_day(F.col("event_timestamp")).alias("day"), "host", "ip")
     return feed.run(each_batch(events, write))

@@ -8,14 +8,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
-from tallyhouse.session import overridden
+from tallyhouse.session import build_session, overridden
 from tallyhouse.sources.raw import RAW_SCHEMAS
 
+# Tests run many tiny jobs, whose time goes into planning and starting rather than into rows.
+SMALL_DATA_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 NULL_SHARE = 0.03
 REPEAT_SHARE = 0.1
 
@@ -38,15 +49,12 @@ UNIQUELY_KEYED = set(NEVER_NULL) - {"events", "player_seasons", "games"}
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.driver.memory": "4g",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = build_session("tests", settings | SMALL_DATA_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -26,7 +26,7 @@ def add_one(figures):
 
 def test_a_table_that_was_never_written_is_empty(spark, location):
     assert TABLE.read(spark, location).dtypes == [("period", "int"), ("value", "bigint")]
-    assert rows(TABLE.read_previous(spark, location, 5)) == []
+    assert rows(TABLE.build_on(spark, location, 5)) == []
 
 
 def test_columns_are_matched_by_name(frame, location):
@@ -67,9 +67,22 @@ def test_a_failed_load_keeps_the_old_partition(spark, stored):
     assert rows(TABLE.read(spark, stored)) == [(1, 10), (2, 20)]
 
 
-def test_a_skipped_period_is_an_error(spark, stored):
-    with pytest.raises(MissingSnapshotError, match="3"):
-        TABLE.read_previous(spark, stored, 3)
+@pytest.mark.parametrize("period", [0, 3])
+def test_a_load_cannot_build_on_a_missing_period(spark, stored, period):
+    with pytest.raises(MissingSnapshotError, match=str(period)):
+        TABLE.build_on(spark, stored, period)
+
+
+def test_a_period_without_rows_counts_as_loaded(spark, frame, location):
+    for period in 1, 2, 1:
+        TABLE.replace_partitions(TABLE.build_on(spark, location, period - 1), location, [period])
+    assert rows(TABLE.read(spark, location)) == []
+
+
+def test_a_backfill_from_the_beginning_replaces_all_earlier_periods(spark, frame, stored):
+    TABLE.replace_partitions(frame(COLUMNS, [(9, 90)]), stored)
+    assert rows(TABLE.backfill(frame(COLUMNS, [(2, 21)]), stored, None, 3)) == [(2, 21)]
+    assert rows(TABLE.read(spark, stored)) == [(2, 21), (9, 90)]
 
 
 def test_a_merge_rewrites_its_partitions_and_cleans_up(spark, stored):
