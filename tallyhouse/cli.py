@@ -1,7 +1,7 @@
 """Run one of the warehouse's jobs or reports.
 
-A command's options are the parameters of the function it runs. Inputs are Parquet paths or
-table:NAME, streams are folders or kafka://SERVERS/TOPIC, and sinks are folders or JDBC_URL#TABLE.
+A command's options are the parameters of the function it runs. Inputs are Parquet paths, csv:PATH
+or table:NAME. Streams are folders or kafka://SERVERS/TOPIC. Sinks are folders or JDBC_URL#TABLE.
 """
 
 import argparse
@@ -34,7 +34,7 @@ from tallyhouse.plans import (
     traffic,
 )
 from tallyhouse.session import build_session
-from tallyhouse.sources.catalog import read_table
+from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.streaming import counts, host_activity
 from tallyhouse.streaming import events as stream_events

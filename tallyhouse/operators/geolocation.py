@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ipv4_number, json_object
 from tallyhouse.operators.dedupe import deduplicate
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import dimension_join
 
 GEODATA_SCHEMA = "country string, state string, city string"
 GEODATA_SOURCES = {"country": "country_code", "state": "region_name", "city": "city_name"}
@@ -56,5 +56,5 @@ def add_geodata(events: DataFrame, place_index: DataFrame, ip: str = "ip") -> Da
     index = place_index.select(F.col("block").alias("_block"), F.col("ranges").alias("_ranges"))
     matches = F.filter("_ranges", lambda entry: address.between(entry["first"], entry["last"]))
     geodata = F.coalesce(F.get(matches, 0)["geodata"], F.lit(UNKNOWN_PLACE))
-    joined = lookup_join(numbered, index, ["_block"], "left")
+    joined = dimension_join(numbered, index, ["_block"], "left")
     return joined.select(*events.columns, geodata.alias("geodata"))

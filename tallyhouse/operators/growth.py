@@ -6,6 +6,7 @@ calendar, so their cost follows the number of active days, not users times days.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,22 +17,35 @@ from tallyhouse.functions.numbers import total
 DAY, WEEK, MONTH = 1, 7, 30
 
 
-def growth_states(snapshots: DataFrame) -> DataFrame:
-    """Add the first and last active date and the daily and weekly growth state.
+class Cadence(NamedTuple):
+    """How often a user is expected back, in days since the last visit.
 
-    A user churns daily on the first idle day, and weekly on the day after a full idle week.
+    Attributes:
+        retained_within: a visit after more days than this is a resurrection.
+        churns_after: on this day an idle user churns; until then they still count as retained.
     """
+
+    retained_within: int
+    churns_after: int
+
+
+DAILY = Cadence(retained_within=1, churns_after=1)
+WEEKLY = Cadence(retained_within=7, churns_after=8)
+
+
+def growth_states(snapshots: DataFrame) -> DataFrame:
+    """Add the first and last active date and the daily and weekly growth state."""
     dates = F.col("dates_active")
     active = latest_entry(dates) == F.col("date")
     previous = F.when(active, latest_entry(dates, back=1)).otherwise(latest_entry(dates))
     gap = F.datediff("date", previous)
 
-    def state(window: int, churn_gap: int) -> Column:
+    def state(cadence: Cadence) -> Column:
         return (
             F.when(gap.isNull(), "New")
-            .when(active & (gap > window), "Resurrected")
-            .when(active | (gap < churn_gap), "Retained")
-            .when(gap == churn_gap, "Churned")
+            .when(active & (gap > cadence.retained_within), "Resurrected")
+            .when(active | (gap < cadence.churns_after), "Retained")
+            .when(gap == cadence.churns_after, "Churned")
             .otherwise("Stale")
         )
 
@@ -39,8 +53,8 @@ def growth_states(snapshots: DataFrame) -> DataFrame:
         {
             "first_active_date": first_entry(dates),
             "last_active_date": latest_entry(dates),
-            "daily_active_state": state(DAY, churn_gap=1),
-            "weekly_active_state": state(WEEK, churn_gap=WEEK + 1),
+            "daily_active_state": state(DAILY),
+            "weekly_active_state": state(WEEKLY),
         }
     )
 
@@ -72,18 +86,25 @@ def retention(snapshot: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def growth_report(snapshot: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of users in each daily growth state, for every date up to the snapshot's."""
+def growth_report(
+    snapshot: DataFrame, by: Sequence[str] = (), cadence: Cadence = DAILY
+) -> DataFrame:
+    """The number of users in each growth state, for every date up to the snapshot's.
+
+    Active users are the new, retained and resurrected ones. Users churn if they came exactly
+    ``cadence.churns_after`` days ago and not since.
+    """
     gap, today = F.col("_gap"), F.col("_offset") == 0
-    new, retained = _users(today & gap.isNull()), _users(today & (gap == 1))
-    resurrected, active = _users(today & (gap > 1)), _users(today)
-    churned = _users(F.col("_offset") == 1) - retained
+    new = _users(today & gap.isNull())
+    resurrected = _users(today & (gap > cadence.retained_within))
+    active = _seen_within(cadence.churns_after)
+    churned = _seen_within(cadence.churns_after + 1) - active
     return (
-        _days_after_visits(snapshot, by, days=2)
+        _days_after_visits(snapshot, by, days=cadence.churns_after + 1)
         .groupBy(*by, "date")
         .agg(
             new.alias("new_users"),
-            retained.alias("retained_users"),
+            (active - new - resurrected).alias("retained_users"),
             resurrected.alias("resurrected_users"),
             churned.alias("churned_users"),
             (_users(gap.isNull()) - active - churned).alias("stale_users"),
@@ -95,19 +116,13 @@ def growth_report(snapshot: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def engagement(snapshot: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact daily, weekly and monthly active users, for every date up to the snapshot's."""
-
-    def active_within(window: int) -> Column:
-        # A visit counts for the days of its window that the visit before no longer covers.
-        offset, gap = F.col("_offset"), F.coalesce("_gap", F.lit(window))
-        return _users((offset < window) & (offset + gap >= window))
-
     return (
         _days_after_visits(snapshot, by, days=MONTH)
         .groupBy(*by, "date")
         .agg(
-            active_within(DAY).alias("dau"),
-            active_within(WEEK).alias("wau"),
-            active_within(MONTH).alias("mau"),
+            _seen_within(DAY).alias("dau"),
+            _seen_within(WEEK).alias("wau"),
+            _seen_within(MONTH).alias("mau"),
         )
         .withColumn("stickiness", F.try_divide("dau", "mau"))
     )
@@ -130,5 +145,11 @@ def _days_after_visits(snapshot: DataFrame, by: Sequence[str], days: int) -> Dat
     return unrolled.withColumn("date", F.date_add("_day", "_offset"))
 
 
+def _seen_within(days: int) -> Column:
+    """The distinct users of the last ``days`` days: each counts for their first visit in them."""
+    offset, gap = F.col("_offset"), F.coalesce("_gap", F.lit(days))
+    return _users((offset < days) & (offset + gap >= days))
+
+
 def _users(condition: Column) -> Column:
     return total(F.when(condition, F.col("_users")))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
 
-BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
+DIMENSION_LIMIT_BYTES = 10 * 1024 * 1024
 
 # A key is hot if it alone would fill more than this fraction of an average shuffle partition.
 HOT_KEY_SHARE = 0.25
@@ -22,12 +21,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.tallyhouse.broadcastLimitBytes``. Runs no job."""
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(rows) <= int(limit)
-
-
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -35,12 +28,30 @@ def lookup_join(
     how: str = "inner",
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts to a table with few rows per key: by broadcast if it fits, else with salts."""
-    if fits_broadcast(lookup):
+    """Join facts to a table that has few rows per key but grows with the data.
+
+    The lookup is broadcast while it is within the session's ``autoBroadcastJoinThreshold``, and
+    joined with salts beyond that. The check runs no job.
+    """
+    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if estimated_bytes(lookup) <= limit:
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how, key_source)
 
 
+def dimension_join(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join facts to a list that does not grow with them, such as devices or maps.
+
+    The list is broadcast even where automatic broadcasts are off. Should it ever exceed
+    ``DIMENSION_LIMIT_BYTES``, it is treated like any other lookup.
+    """
+    if estimated_bytes(dimension) <= DIMENSION_LIMIT_BYTES:
+        return facts.join(F.broadcast(dimension), list(on), how)
+    return lookup_join(facts, dimension, on, how)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

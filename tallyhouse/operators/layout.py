@@ -1,11 +1,13 @@
 """How rows are arranged in files, which decides how well they compress and can be skipped."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import table_file_stats
 
 
@@ -26,16 +28,18 @@ def compare_layouts(layouts: Mapping[str, DataFrame], location: str, *checks: Co
     Returns per ``layout`` the ``row_count`` and the aggregates ``checks`` as read back, and the
     ``num_files`` and ``size_bytes`` of its data files. Earlier copies are replaced.
     """
-    reports = []
-    for name, rows in layouts.items():
-        spark, folder = rows.sparkSession, f"{location}/{name}"
+    spark = next(iter(layouts.values())).sparkSession
+
+    def write_and_measure(name: str) -> DataFrame:
+        rows, folder = layouts[name], f"{location}/{name}"
         rows.write.parquet(folder, mode="overwrite")
         contents = spark.read.schema(rows.schema).parquet(folder)
         contents = contents.agg(F.count("*").alias("row_count"), *checks)
         stored = table_file_stats(spark, folder).select(F.struct("*")).scalar()
         report = contents.select(F.lit(name).alias("layout"), "*", stored.alias("_files"))
-        reports.append(report.select("*", "_files.*").drop("_files"))
-    return union_all(reports)
+        return report.select("*", "_files.*").drop("_files")
+
+    return union_all(side_by_side(spark, *[partial(write_and_measure, name) for name in layouts]))
 
 
 def flag_smallest(report: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.functions.bitmaps import (
 )
 from tallyhouse.functions.days import ONE_DAY
 from tallyhouse.operators.datelists import DateList
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import dimension_join
 from tallyhouse.plans.events import UNKNOWN
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.tables import Table
@@ -63,7 +63,7 @@ def browser_days(web_events: DataFrame, devices: DataFrame) -> DataFrame:
     day = F.col("event_time").cast("date").alias("event_time")
     visits = web_events.select("user_id", "device_id", day).distinct()
     browsers = devices.select("device_id", "browser_type").fillna({"browser_type": UNKNOWN})
-    return lookup_join(visits, browsers.distinct(), ["device_id"], key_source=web_events)
+    return dimension_join(visits, browsers.distinct(), ["device_id"])
 
 
 def backfill_dates(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.text import unicode_upper
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import dimension_join
 from tallyhouse.operators.layout import clustered, compare_layouts, globally_sorted
 from tallyhouse.sources import catalog
 from tallyhouse.sources.raw import read_raw
@@ -30,7 +30,7 @@ def device_descriptions(devices: DataFrame) -> DataFrame:
 
 def enrich_events(web_events: DataFrame, devices: DataFrame) -> DataFrame:
     """Every hit with its date, once per description of its device or once without any."""
-    return lookup_join(web_events, device_descriptions(devices), ["device_id"], "left").select(
+    return dimension_join(web_events, device_descriptions(devices), ["device_id"], "left").select(
         "url",
         "referrer",
         F.col("browser_type").alias("browser_family"),
@@ -49,7 +49,7 @@ def identify_events(
     described = device_descriptions(devices)
     described = described.withColumn("browser_type", unicode_upper(F.col("browser_type")))
     hits = web_events.where(filled("user_id", "device_id")).fillna({"referrer": missing_referrer})
-    return lookup_join(hits, described, ["device_id"]).select(
+    return dimension_join(hits, described, ["device_id"]).select(
         "user_id", *described.columns, "referrer", "host", "url", "event_time"
     )
 

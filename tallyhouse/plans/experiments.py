@@ -1,10 +1,11 @@
 """The site's experiments: who is in which cell, what they see, and how the cells compare."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.days import through_day
 from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.experiments import Analysis, Cell, Experiment
@@ -18,6 +19,7 @@ EXPERIMENT_URL = "/tasks"
 SIGNUP_URL = "/signup"
 TASK_IDS = (1, 2)
 EVEN_TASK_COLORS = ("Red", "Orange")
+RETENTION_WEEKS = (1, 2, 4)
 
 BUTTON_COLOR = Experiment(
     "button_color_v3",
@@ -49,6 +51,21 @@ def compare_engagement(web_events: DataFrame, experiment: Experiment) -> DataFra
     return analysis.compare_means(analysis.exposures(web_events), web_events, metrics)
 
 
+def compare_retention(web_events: DataFrame, experiment: Experiment, as_of: date) -> DataFrame:
+    """Compare cells on the share of users who are back in given weeks after their exposure.
+
+    Only users whose last such week is over by ``as_of`` count.
+    """
+    analysis, week = on_site(experiment), timedelta(weeks=1)
+    observed = through_day("first_exposure", as_of - max(RETENTION_WEEKS) * week)
+    metrics = {}
+    for number in RETENTION_WEEKS:
+        in_week = analysis.within(number * week) & ~analysis.within((number - 1) * week)
+        metrics[f"back_in_week_{number}"] = F.max(in_week.cast("int"))
+    exposures = analysis.exposures(web_events).where(observed)
+    return analysis.compare_means(exposures, web_events, metrics)
+
+
 def compare_revenue(
     events: DataFrame, experiment: Experiment, horizon: timedelta = timedelta(days=14)
 ) -> DataFrame:
@@ -97,6 +114,11 @@ def experiment_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_engagement(read_raw(spark, data_dir, "web_events"), SIGNUP_OFFER)
 
 
+def experiment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sign-up offer's effect on who is back one, two and four weeks later."""
+    return compare_retention(read_raw(spark, data_dir, "web_events"), SIGNUP_OFFER, RUN_DATE)
+
+
 def experiment_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, retained, resurrected, churned and stale users per day and cell of the sign-up offer."""
     snapshot = USER_DATES.snapshot(read_raw(spark, data_dir, "web_events"), RUN_DATE)

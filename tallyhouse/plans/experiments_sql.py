@@ -1,6 +1,6 @@
 """The results of :mod:`tallyhouse.plans.experiments`, stated in plain DuckDB SQL."""
 
-from tallyhouse.plans.growth_sql import GROWTH_ACCOUNTING_BACKFILL, STATE_COUNTS
+from tallyhouse.plans.growth_sql import GROWTH_ACCOUNTING_BACKFILL, state_counts
 
 _BUTTON_COLOR = """['Blue', 'Green', 'Red', 'Orange'][
     1 + (('0x' || md5('button_color_v3:' || user_id)[:8])::BIGINT >> 30)]"""
@@ -37,7 +37,7 @@ FROM (SELECT experiment, variant, weight, count(user_id) AS num_users,
 """
 
 EXPERIMENT_DAILY_GROWTH = f"""
-SELECT {_SIGNUP_OFFER} AS variant, date, {STATE_COUNTS}
+SELECT {_SIGNUP_OFFER} AS variant, date, {state_counts("daily_active_state")}
 FROM ({GROWTH_ACCOUNTING_BACKFILL})
 GROUP BY variant, date
 """
@@ -101,6 +101,15 @@ FROM (SELECT user_id,
       GROUP BY user_id)
 """
 
+_USER_RETURNS = f"""
+SELECT user_id, 'back_in_week_' || week AS metric,
+       max((event_time > first_exposure + to_days(7 * (week - 1))
+            AND event_time <= first_exposure + to_days(7 * week))::INT) AS value
+FROM (SELECT *, unnest([1, 2, 4]) AS week FROM ({_EXPOSED})) JOIN web_events USING (user_id)
+WHERE first_exposure::DATE <= DATE '2023-04-02' - 28
+GROUP BY user_id, week
+"""
+
 _USER_REVENUE = """
 SELECT user_id, 'revenue' AS metric,
        coalesce(sum(value) FILTER (event_type = 'purchase' AND isfinite(value) AND ts > exposed
@@ -112,4 +121,5 @@ GROUP BY user_id
 """
 
 EXPERIMENT_ENGAGEMENT = _compared_means(_USER_ENGAGEMENT)
+EXPERIMENT_RETENTION = _compared_means(_USER_RETURNS)
 EXPERIMENT_REVENUE = f"SELECT * EXCLUDE metric FROM ({_compared_means(_USER_REVENUE)})"

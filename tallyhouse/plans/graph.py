@@ -23,7 +23,7 @@ from tallyhouse.operators.joins import lookup_join, union_all, upsert
 from tallyhouse.operators.pairs import meetings
 from tallyhouse.operators.quality import domain_violations, key_violations, require_none
 from tallyhouse.plans.games import game_lines, merged_games
-from tallyhouse.plans.players import LAST_SEASON
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import catalog
 from tallyhouse.sources.raw import read_raw, register_raw
 from tallyhouse.sources.tables import Table
@@ -203,8 +203,11 @@ def build_graph(
     """Replace the whole graph, validate what was written and count it by type."""
     vertices = [game_vertices(games), team_vertices(games), player_vertices(game_details)]
     edges = [player_game_edges(game_details), player_pair_edges(game_details)]
-    stored_vertices = VERTICES.replace(union_all(vertices), vertices_location)
-    stored_edges = EDGES.replace(union_all(edges), edges_location)
+    stored_vertices, stored_edges = side_by_side(
+        games.sparkSession,
+        lambda: VERTICES.replace(union_all(vertices), vertices_location),
+        lambda: EDGES.replace(union_all(edges), edges_location),
+    )
     validate_graph(stored_vertices, stored_edges)
     return inventory(stored_vertices, stored_edges)
 
@@ -263,13 +266,6 @@ def game_vertices_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_properties(stored, GAME_PROPERTIES)
 
 
-def game_vertices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The game vertices after the latest season was upserted into the stored other seasons."""
-    games, location = read_raw(spark, data_dir, "games"), VERTICES.new_location(spark)
-    load_game_vertices(games.where(~F.col("season").eqNullSafe(LAST_SEASON)), location)
-    return with_properties(upsert_game_vertices(games, LAST_SEASON, location), GAME_PROPERTIES)
-
-
 def player_vertices_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored player vertices with career totals and teams."""
     stored = load_player_vertices(_details(spark, data_dir), VERTICES.new_location(spark))

@@ -21,8 +21,6 @@ SELECT game_id::VARCHAR AS identifier, 'game' AS type, pts_home, pts_away,
 FROM ({MERGED_GAMES})
 """
 
-GAME_VERTICES_UPSERT = GAME_VERTICES_LOAD
-
 PLAYER_VERTICES_LOAD = """
 SELECT player_id::VARCHAR AS identifier, 'player' AS type, max(player_name) AS player_name,
        count(*) AS number_of_games, sum(pts) AS total_points,

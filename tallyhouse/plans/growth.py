@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import ONE_DAY
 from tallyhouse.functions.histories import first_entry
-from tallyhouse.operators.growth import engagement, growth_report, growth_states, retention
+from tallyhouse.operators.growth import WEEKLY, engagement, growth_report, growth_states, retention
 from tallyhouse.plans.activity import USER_DATES
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.tables import Table
@@ -70,6 +70,11 @@ def daily_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth_report(_latest_snapshot(spark, data_dir))
 
 
+def weekly_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users in each weekly growth state for every day, which smooths out the weekends."""
+    return growth_report(_latest_snapshot(spark, data_dir), cadence=WEEKLY)
+
+
 def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, weekly and monthly active users and stickiness for every day."""
     return engagement(_latest_snapshot(spark, data_dir))

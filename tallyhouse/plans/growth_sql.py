@@ -45,18 +45,26 @@ FROM ({GROWTH_ACCOUNTING_BACKFILL})
 GROUP BY ALL
 """
 
-STATE_COUNTS = """
-count(*) FILTER (daily_active_state = 'New') AS new_users,
-count(*) FILTER (daily_active_state = 'Retained') AS retained_users,
-count(*) FILTER (daily_active_state = 'Resurrected') AS resurrected_users,
-count(*) FILTER (daily_active_state = 'Churned') AS churned_users,
-count(*) FILTER (daily_active_state = 'Stale') AS stale_users,
+
+def state_counts(state: str) -> str:
+    """The columns of a growth report on the daily or the weekly ``state``."""
+    return f"""
+count(*) FILTER ({state} = 'New') AS new_users,
+count(*) FILTER ({state} = 'Retained') AS retained_users,
+count(*) FILTER ({state} = 'Resurrected') AS resurrected_users,
+count(*) FILTER ({state} = 'Churned') AS churned_users,
+count(*) FILTER ({state} = 'Stale') AS stale_users,
 new_users + retained_users + resurrected_users AS active_users,
 new_users + resurrected_users - churned_users AS net_growth
 """
 
+
 DAILY_GROWTH_REPORT = f"""
-SELECT date, {STATE_COUNTS} FROM ({GROWTH_ACCOUNTING_BACKFILL}) GROUP BY date
+SELECT date, {state_counts("daily_active_state")} FROM ({GROWTH_ACCOUNTING_BACKFILL}) GROUP BY date
+"""
+
+WEEKLY_GROWTH_REPORT = f"""
+SELECT date, {state_counts("weekly_active_state")} FROM ({GROWTH_ACCOUNTING_BACKFILL}) GROUP BY date
 """
 
 ENGAGEMENT_REPORT = f"""

@@ -1,6 +1,8 @@
 """Matches of an online game: bucketed tables, the star join, rankings and the dashboard."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +11,10 @@ from tallyhouse.functions.days import on_day
 from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.grouping import LEVEL, OVERALL, aggregate_levels
-from tallyhouse.operators.joins import estimated_bytes, lookup_join
+from tallyhouse.operators.joins import dimension_join, estimated_bytes, lookup_join
 from tallyhouse.operators.layout import compare_layouts, flag_smallest
 from tallyhouse.operators.ranking import top_k
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import catalog
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.tables import Table
@@ -50,13 +53,20 @@ def store_match_tables(
 
     With ``by_month``, matches are also partitioned by the month of their completion.
     """
-    catalog.create_database(online_matches.sparkSession, database)
+    spark = online_matches.sparkSession
+    catalog.create_database(spark, database)
+
+    def write(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+        catalog.write_bucketed(rows, f"{database}.{name}", "match_id", buckets, partition_by)
+
     matches = online_matches.withColumn("completion_month", F.trunc("completion_date", "month"))
-    partition_by = ["completion_month"] if by_month else []
-    catalog.write_bucketed(matches, f"{database}.matches", "match_id", buckets, partition_by)
-    catalog.write_bucketed(match_details, f"{database}.match_details", "match_id", buckets)
+    writes = [
+        partial(write, matches, "matches", ["completion_month"] if by_month else []),
+        partial(write, match_details, "match_details"),
+    ]
     if match_medals is not None:
-        catalog.write_bucketed(match_medals, f"{database}.match_medals", "match_id", buckets)
+        writes.append(partial(write, match_medals, "match_medals"))
+    side_by_side(spark, *writes)
 
 
 def match_lines(
@@ -110,7 +120,7 @@ def with_names(rows: DataFrame, match_catalog: DataFrame, kind: str, id_column:
     """Add ``map_name`` or ``medal_name`` from the catalog; null for an id it does not list."""
     entries = match_catalog.where(F.col("kind") == kind)
     names = entries.select("entry_id", "entry_name").toDF(id_column, f"{kind}_name")
-    return lookup_join(rows, names, [id_column], "left")
+    return dimension_join(rows, names, [id_column], "left")
 
 
 def rank_killers(match_details: DataFrame, k: int = 10) -> DataFrame:

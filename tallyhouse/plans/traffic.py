@@ -10,7 +10,7 @@ from tallyhouse.functions.labels import classify_referrer
 from tallyhouse.functions.nulls import filled
 from tallyhouse.operators.funnels import same_day_conversion
 from tallyhouse.operators.grouping import LEVEL, OVERALL, aggregate_levels
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import dimension_join
 from tallyhouse.operators.rolling import rolling_counts
 from tallyhouse.operators.sketches import distinct_sketch, merged_estimate
 from tallyhouse.plans.events import UNKNOWN, device_descriptions
@@ -70,7 +70,8 @@ def traffic_trends(
 ) -> DataFrame:
     """Daily and rolling hits from listed devices, for each busy pair of source and page."""
     referred = with_traffic_source(web_events.where(filled("referrer", "event_time")))
-    hits = lookup_join(referred, devices.select("device_id").distinct(), ["device_id"], "left_semi")
+    listed = devices.select("device_id").distinct()
+    hits = dimension_join(referred, listed, ["device_id"], "left_semi")
     dated = hits.withColumn("event_date", F.to_date("event_time"))
     return rolling_counts(dated, ["referrer", "url"], "event_date", min_hits, calendar)
 

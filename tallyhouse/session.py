@@ -1,8 +1,11 @@
-"""Spark sessions for the command line, and short-lived changes of settings."""
+"""Starting a Spark session, changing its settings for a moment, and running jobs in parallel."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -38,6 +41,17 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that one fills the cores that another leaves idle.
+
+    They belong to the caller's job group. All are waited for before the first error is raised.
+    """
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        runs = [pool.submit(inheriting(action)) for action in actions]
+    return [run.result() for run in runs]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.files import data_files
 from tallyhouse.workspace import new_folder, unique_name
 
+MAX_FILES_PER_TASK = 16
+
 # Spark ends the name of a bucket's file with its number, as in "part-00000-..._00007.c000".
 BUCKET_NUMBER = r"_(\d+)\.c\d+[^/]*$"
 
 
-def read_table(spark: SparkSession, source: str) -> DataFrame:
-    """The catalog table or view named after the prefix ``table:``, or else a Parquet path."""
-    name = source.removeprefix("table:")
-    return spark.read.parquet(source) if name == source else spark.table(name)
-
-
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the database unless it exists, at ``location`` or in the session's warehouse."""
     statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
@@ -54,9 +50,13 @@ def write_bucketed(
 ) -> None:
     """Replace the table with one that is hash-bucketed and sorted on ``key``.
 
-    Every task writes its own share of each bucket. The write therefore needs no shuffle, is not
-    limited to one task per bucket, and does not mind a hot key.
+    With few buckets, every task writes its own share of each and nothing is shuffled. With many,
+    that would make tiny files, so rows are gathered by bucket first. Either way a large bucket is
+    written by many tasks.
     """
+    if buckets > MAX_FILES_PER_TASK:
+        numbered = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
+        rows = numbered.hint("rebalance", "_bucket").drop("_bucket")
     writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
     writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
 

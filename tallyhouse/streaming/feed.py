@@ -19,6 +19,7 @@ from tallyhouse.workspace import new_folder
 LIVE_TRIGGER = "10 seconds"
 LATENESS_ALLOWANCE = timedelta(seconds=15)
 INPUT_BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
+FILES_PER_CORE = 4
 
 # Seconds since 1970 of an instant past the year 9999, which no message can name.
 END_OF_TIME = 300_000_000_000
@@ -117,7 +118,7 @@ class Feed:
 
 
 def stored_feed(spark: SparkSession, data_dir: str) -> Feed:
-    """A new feed that replays the raw table of delivered messages to its end.
+    """A new feed that replays the raw table of messages as one batch, in which none is late.
 
     The size of that input is known, so the state gets no more partitions than it can use.
     """
@@ -125,3 +126,10 @@ def stored_feed(spark: SparkSession, data_dir: str) -> Feed:
     useful = max(size // INPUT_BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
     source, checkpoint = Folder(raw_path(data_dir, "traffic_messages")), new_folder(spark, "stream")
     return Feed(spark, source, checkpoint, Mode.FINAL, min(useful, shuffle_partitions(spark)))
+
+
+def paced_feed(spark: SparkSession, data_dir: str) -> Feed:
+    """A new feed that replays the raw table a few files per core at a time, for stateless jobs."""
+    batch_limit = FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    source = Folder(raw_path(data_dir, "traffic_messages"), batch_limit)
+    return Feed(spark, source, new_folder(spark, "stream"), Mode.CATCH_UP)

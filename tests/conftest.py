@@ -1,6 +1,7 @@
 """Fixtures: one Spark session, small hand-made frames, and folders of raw tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,6 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyhouse.session import build_session, overridden
 from tallyhouse.sources.raw import RAW_SCHEMAS
 
@@ -27,6 +27,7 @@ SMALL_DATA_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+CONCURRENT_REPORTS = 6
 NULL_SHARE = 0.03
 REPEAT_SHARE = 0.1
 
@@ -77,10 +78,10 @@ def location(tmp_path):
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def no_broadcast(spark, monkeypatch):
     """Make joins take the path they take when neither side fits in memory."""
-    settings = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with overridden(spark, settings):
+    monkeypatch.setattr("tallyhouse.operators.joins.DIMENSION_LIMIT_BYTES", -1)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
@@ -124,6 +125,27 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def report_runs():
+    return {}
+
+
+@pytest.fixture
+def result(request, spark, report_runs, query, data_dir):
+    """The result of the test's ``query`` as an Arrow table.
+
+    Small jobs leave most cores idle, so the first case of a test runs the queries of all its
+    selected cases side by side.
+    """
+    if (query, data_dir) not in report_runs:
+        cases = [item for item in request.session.items if item.function is request.function]
+        with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
+            for each in {case.callspec.params["query"] for case in cases}:
+                run = pool.submit(lambda report: report(spark, data_dir).toArrow(), each)
+                report_runs[each, data_dir] = run
+    return report_runs[query, data_dir].result()
+
+
 def _derive(source, target, change):
     for name in RAW_SCHEMAS:
         table = pq.read_table(f"{source}/{name}.parquet")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join, salted_join, upsert
+from tallyhouse.operators.joins import dimension_join, lookup_join, salted_join, upsert
 from tallyhouse.session import overridden
 from tests.support import physical_plan, rows
 
@@ -40,11 +40,17 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, facts, lookup,
     assert max(sizes)[0] < 0.4 * sum(size for (size,) in sizes)
 
 
-def test_only_a_small_lookup_is_broadcast(spark, facts, lookup):
+@pytest.mark.parametrize("join", [lookup_join, dimension_join])
+def test_only_a_small_table_is_broadcast(spark, facts, lookup, join):
     large = spark.range(10**9).select(F.col("id").alias("key"))
+    assert "SortMergeJoin" not in physical_plan(join(facts, lookup, ["key"], "left"))
+    assert "SortMergeJoin" in physical_plan(join(facts, large, ["key"], "left"))
+
+
+def test_only_a_dimension_is_broadcast_against_the_sessions_wish(spark, facts, lookup):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "SortMergeJoin" not in physical_plan(lookup_join(facts, lookup, ["key"]))
-        assert "SortMergeJoin" in physical_plan(lookup_join(facts, large, ["key"]))
+        assert "SortMergeJoin" in physical_plan(lookup_join(facts, lookup, ["key"]))
+        assert "SortMergeJoin" not in physical_plan(dimension_join(facts, lookup, ["key"]))
 
 
 def test_joins_that_would_show_the_copies_are_refused(facts, lookup):

@@ -23,8 +23,8 @@ DAYS = [date(2023, 1, day) for day in (1, 2, 3)]
     ],
     ids=query_name,
 )
-def test_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+def test_matches_sql(result, statement, data_dir):
+    assert_matches_sql(result, statement, data_dir)
 
 
 @pytest.fixture

@@ -14,8 +14,8 @@ from tests.support import assert_matches_sql, physical_plan, query_name, rows
     ],
     ids=query_name,
 )
-def test_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+def test_matches_sql(result, statement, data_dir):
+    assert_matches_sql(result, statement, data_dir)
 
 
 @pytest.fixture

@@ -15,12 +15,13 @@ from tests.support import assert_matches_sql, query_name, rows
         (experiments.experiment_parameters, experiments_sql.EXPERIMENT_PARAMETERS),
         (experiments.experiment_signup_conversion, experiments_sql.EXPERIMENT_SIGNUP_CONVERSION),
         (experiments.experiment_engagement, experiments_sql.EXPERIMENT_ENGAGEMENT),
+        (experiments.experiment_retention, experiments_sql.EXPERIMENT_RETENTION),
         (experiments.experiment_revenue, experiments_sql.EXPERIMENT_REVENUE),
     ],
     ids=query_name,
 )
-def test_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+def test_matches_sql(result, statement, data_dir):
+    assert_matches_sql(result, statement, data_dir)
 
 
 def test_revenue_counts_finite_purchases_inside_the_horizon(frame):

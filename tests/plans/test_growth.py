@@ -15,12 +15,13 @@ from tests.support import assert_matches_sql, hit, query_name, rows
         (growth.retention_curve, growth_sql.RETENTION_CURVE),
         (growth.retention_by_cohort, growth_sql.RETENTION_BY_COHORT),
         (growth.daily_growth_report, growth_sql.DAILY_GROWTH_REPORT),
+        (growth.weekly_growth_report, growth_sql.WEEKLY_GROWTH_REPORT),
         (growth.engagement_report, growth_sql.ENGAGEMENT_REPORT),
     ],
     ids=query_name,
 )
-def test_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+def test_matches_sql(result, statement, data_dir):
+    assert_matches_sql(result, statement, data_dir)
 
 
 def test_a_user_churns_daily_after_a_day_and_weekly_after_a_week(frame, location):

@@ -5,6 +5,7 @@ import pytest
 from tallyhouse.errors import DataQualityError
 from tallyhouse.plans.ingest import REJECTED_EVENTS, TYPED_EVENTS, ingest_events_csv
 from tallyhouse.sources.csv_files import read_csv, write_csv
+from tallyhouse.sources.inputs import read_table
 from tests.support import in_order, rows
 
 # The damaged records are made up for the test.
@@ -70,4 +71,4 @@ def test_a_file_with_other_columns_is_refused(spark, folders, damaged, tmp_path)
 def test_types_are_inferred_only_on_request(spark, frame, folders):
     write_csv(frame("n int, name string", [(1, "a")]), folders[0])
     assert read_csv(spark, folders[0]).dtypes == [("n", "string"), ("name", "string")]
-    assert rows(read_csv(spark, folders[0], infer_types=True)) == [(1, "a")]
+    assert rows(read_table(spark, f"csv:{folders[0]}")) == [(1, "a")]

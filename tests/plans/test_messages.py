@@ -17,8 +17,8 @@ from tests.support import assert_matches_sql, query_name, rows, sql_rows
     ],
     ids=query_name,
 )
-def test_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+def test_matches_sql(result, statement, data_dir):
+    assert_matches_sql(result, statement, data_dir)
 
 
 def test_quantile_estimates_have_about_the_right_rank(spark, data_dir):

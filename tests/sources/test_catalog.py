@@ -28,6 +28,11 @@ def test_old_partitions_go_whatever_the_session_says(spark, frame, table):
     assert rows(replaced) == [(2, 2023)]
 
 
+def test_many_buckets_do_not_multiply_the_files(spark, table, location):
+    catalog.write_bucketed(spark.range(1000, numPartitions=3), table, "id", buckets=20)
+    assert len(stored_files(location)) == 20
+
+
 def test_a_bucket_is_measured_over_all_its_files(spark, table, location):
     catalog.write_bucketed(spark.range(1000, numPartitions=3), table, "id", buckets=4)
     sizes = Counter()

@@ -6,6 +6,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import DataFrame
 
 from tallyhouse.sources.raw import RAW_SCHEMAS, raw_path
 
@@ -23,10 +24,11 @@ def in_order(records):
     return sorted(records, key=_sort_key)
 
 
-def assert_matches_sql(frame, statement, data_dir):
-    """The frame has the statement's columns and rows; sums may differ in their last digits."""
-    assert frame.columns == _database(data_dir).sql(statement).columns
-    actual, expected = rows(frame), sql_rows(statement, data_dir)
+def assert_matches_sql(result, statement, data_dir):
+    """A DataFrame or Arrow table has the statement's columns and rows, but for rounding in sums."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    assert table.column_names == _database(data_dir).sql(statement).columns
+    actual, expected = _sorted_rows(table), sql_rows(statement, data_dir)
     assert len(actual) == len(expected)
     for actual_row, expected_row in zip(actual, expected):
         assert _alike(actual_row, expected_row), f"{actual_row} != {expected_row}"
