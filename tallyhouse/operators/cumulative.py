@@ -70,6 +70,21 @@ class CumulativeDimension:
         one. An entity has at most one observation per period, so no window is large. With
         ``Keep.GREATEST`` attributes are taken from all given observations, later ones included.
         """
+        periods = closed_range(F.greatest("_observed", F.lit(first)), F.col("_until"))
+        return self._snapshots(observations, periods, last)
+
+    def turning_points(self, observations: DataFrame, last: int) -> DataFrame:
+        """Only the active snapshots through ``last``, and those at both ends of each idle spell.
+
+        These give the same type-2 history as all snapshots, however long the spells are.
+        """
+        observed, until = F.col("_observed"), F.col("_until")
+        with_spell = F.array_distinct(F.array(observed, observed + 1, until))
+        periods = F.when(observed < until, with_spell).when(observed == until, F.array(observed))
+        return self._snapshots(observations, periods, last)
+
+    def _snapshots(self, observations: DataFrame, periods: Column, last: int) -> DataFrame:
+        """The snapshots for the ``periods`` chosen between each ``_observed`` and ``_until``."""
         in_order = Window.partitionBy(*self.keys).orderBy(self.period)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         states = observations.select(
@@ -80,7 +95,6 @@ class CumulativeDimension:
             F.col(self.period).alias("_observed"),
             F.least(F.lead(self.period).over(in_order) - 1, F.lit(last)).alias("_until"),
         )
-        periods = closed_range(F.greatest("_observed", F.lit(first)), F.col("_until"))
         snapshots = states.withColumn(self.period, F.explode(periods))
         idle = F.col(self.period) - F.col("_observed")
         if self.idle_periods:

@@ -115,13 +115,18 @@ def actors_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actors_scd_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 actor history as of 2020."""
-    snapshots = actor_snapshots(read_raw(spark, data_dir, "actor_films"), FIRST_YEAR, HISTORY_YEAR)
-    return backfill_actor_history(snapshots, HISTORY_YEAR, ACTORS_HISTORY.new_location(spark))
+    films = read_raw(spark, data_dir, "actor_films")
+    return _store_first_history(films, ACTORS_HISTORY.new_location(spark))
 
 
 def actors_scd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 actor history of 2021, merged into the stored one of 2020."""
     films, location = read_raw(spark, data_dir, "actor_films"), ACTORS_HISTORY.new_location(spark)
-    backfill_actor_history(actor_snapshots(films, FIRST_YEAR, HISTORY_YEAR), HISTORY_YEAR, location)
+    _store_first_history(films, location)
     year = HISTORY_YEAR + 1
     return merge_actor_history(actor_snapshots(films, year, year), year, location)
+
+
+def _store_first_history(actor_films: DataFrame, location: str) -> DataFrame:
+    snapshots = FILMOGRAPHIES.turning_points(observe_years(actor_films), HISTORY_YEAR)
+    return backfill_actor_history(snapshots, HISTORY_YEAR, location)

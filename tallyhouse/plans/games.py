@@ -14,7 +14,7 @@ from tallyhouse.operators.grouping import LEVEL, aggregate_levels
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import top_k_per_group
 from tallyhouse.operators.sequences import best_stretch, longest_streak
-from tallyhouse.plans.players import FIRST_SEASON, STATUS_HISTORY, player_snapshots
+from tallyhouse.plans.players import STATUS_HISTORY, status_changes
 from tallyhouse.sources.raw import read_raw
 
 LINE_KEY = ("game_id", "player_id")
@@ -27,6 +27,9 @@ TOTALS_LEVELS = {
 }
 NO_PRIOR_CLASS = "unknown"
 
+# A history that reaches to this season has a state for any season of a game.
+FOREVER = 2**31 - 1
+
 
 def game_lines(game_details: DataFrame, *columns: str) -> DataFrame:
     """One line per known game and player: the greatest by ``columns``, which are all it keeps."""
@@ -98,19 +101,15 @@ def scoring_streaks(game_details: DataFrame, games: DataFrame, points: float = 1
 
 
 def points_by_prior_class(
-    game_details: DataFrame, games: DataFrame, player_history: DataFrame, as_of: int
+    game_details: DataFrame, games: DataFrame, player_history: DataFrame
 ) -> DataFrame:
-    """Each season's points by the class and activity that the scorer had the season before.
-
-    ``player_history`` is the type-2 history as of the season ``as_of``, whose states last on.
-    """
+    """Each season's points by the class and activity that the scorer had the season before."""
     lines = _with_games(game_lines(game_details, "pts", "player_name"), game_details, games)
     scored = lines.where(filled("season", "pts"))
     scorers = scored.groupBy("player_name", "season").agg(
         F.count("*").alias("lines"), F.sum("pts").alias("points")
     )
-    season_before = F.least(F.col("season").cast("bigint") - 1, F.lit(as_of))
-    classed = STATUS_HISTORY.join_at(scorers, player_history, season_before)
+    classed = STATUS_HISTORY.join_at(scorers, player_history, F.col("season").cast("bigint") - 1)
     classes = classed.groupBy(
         "season",
         F.coalesce("scoring_class", F.lit(NO_PRIOR_CLASS)).alias("prior_class"),
@@ -147,10 +146,8 @@ def player_scoring_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_by_prior_scoring_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per season by last season's scoring class, through the type-2 player history."""
-    seasons = read_raw(spark, data_dir, "player_seasons")
-    all_retired = (seasons.agg(F.max("season")).first()[0] or FIRST_SEASON) + 1
-    history = STATUS_HISTORY.runs(player_snapshots(seasons, FIRST_SEASON, all_retired))
-    return points_by_prior_class(*_inputs(spark, data_dir), history, all_retired)
+    snapshots = status_changes(read_raw(spark, data_dir, "player_seasons"), FOREVER)
+    return points_by_prior_class(*_inputs(spark, data_dir), STATUS_HISTORY.runs(snapshots))
 
 
 def _with_games(rows: DataFrame, game_details: DataFrame, games: DataFrame) -> DataFrame:

@@ -103,6 +103,11 @@ def player_snapshots(
     return replace(CAREERS, keep=keep).backfill(observations, first, last)
 
 
+def status_changes(player_seasons: DataFrame, last: int) -> DataFrame:
+    """The few snapshots through the season ``last`` that a type-2 history is made of."""
+    return CAREERS.turning_points(observe_seasons(player_seasons), last)
+
+
 def backfill_players(
     player_seasons: DataFrame, first: int, last: int, location: str, keep: Keep = Keep.GREATEST
 ) -> DataFrame:
@@ -162,14 +167,14 @@ def players_scd_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def players_scd_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 player history as it stood one season before the latest."""
-    snapshots = _snapshots_since(spark, data_dir, FIRST_SEASON)
+    snapshots = status_changes(read_raw(spark, data_dir, "player_seasons"), LAST_SEASON - 1)
     return backfill_player_history(snapshots, LAST_SEASON - 1, PLAYERS_HISTORY.new_location(spark))
 
 
 def players_scd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest type-2 player history, merged into the stored one before it."""
     location = PLAYERS_HISTORY.new_location(spark)
-    earlier = _snapshots_since(spark, data_dir, FIRST_SEASON)
+    earlier = status_changes(read_raw(spark, data_dir, "player_seasons"), LAST_SEASON - 1)
     backfill_player_history(earlier, LAST_SEASON - 1, location)
     latest = _snapshots_since(spark, data_dir, LAST_SEASON)
     return merge_player_history(latest, LAST_SEASON, location)

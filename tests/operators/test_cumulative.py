@@ -50,6 +50,14 @@ def test_advancing_from_nothing_equals_the_backfill(frame, keep):
     assert rows(snapshot) == rows(expected)
 
 
+def test_turning_points_skip_the_middle_of_idle_spells(frame):
+    end = 2**31 - 1
+    observed = frame(OBSERVATIONS, [(7, period, [period]) for period in (1, 2, 4, end)])
+    snapshots = dimension(Keep.FIRST).turning_points(observed, end)
+    idle = {1: 0, 2: 0, 3: 1, 4: 0, 5: 1, end - 1: end - 5, end: 0}
+    assert rows(snapshots, "period", "idle") == list(idle.items())
+
+
 def test_null_and_empty_histories_unnest_to_nothing(frame):
     snapshot = frame("id int, h array<struct<x: int>>", [(1, [(5,), (None,)]), (2, []), (3, None)])
     assert rows(unnest_history(snapshot, ["id"], "h")) == [(1, 1, 5), (1, 2, None)]
