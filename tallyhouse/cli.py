@@ -144,15 +144,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             function.__name__, help=manual.splitlines()[0], description=manual
         )
-        command.set_defaults(function=function)
-        for parameter in inspect.signature(function).parameters.values():
+        command.set_defaults(function=function, credentials=None)
+        signature = inspect.signature(function)
+        for parameter in signature.parameters.values():
             _add_option(command, parameter)
-        command.add_argument("--output", help="a new Parquet folder for the resulting rows")
-        command.add_argument(
-            "--credentials",
-            type=Path,
-            help='a JSON file with "user" and "password" under "database" and under "kafka"',
-        )
+        if signature.return_annotation is DataFrame:
+            command.add_argument("--output", help="a new Parquet folder for the resulting rows")
     return parser
 
 
@@ -173,6 +170,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, flag = parameter.annotation, f"--{parameter.name.replace('_', '-')}"
+    if kind in (Feed, Database):
+        command.add_argument(
+            "--credentials",
+            type=Path,
+            help='a JSON file with "user" and "password" under "database" and under "kafka"',
+        )
     if kind is Feed:
         command.add_argument("--source", required=True, help="the folder or topic to read")
         command.add_argument("--checkpoint", required=True, help="the job's saved progress")
@@ -183,6 +186,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif kind is not SparkSession:
         is_choice = inspect.isclass(kind) and issubclass(kind, StrEnum)
+        has_value = parameter.default not in (parameter.empty, None, ())
         command.add_argument(
             flag,
             type=kind if is_choice else VALUE_PARSERS.get(kind, str),
@@ -190,6 +194,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             nargs="+" if kind == Sequence[str] else None,
             required=parameter.default is parameter.empty,
             default=parameter.default,
+            help="default: %(default)s" if has_value else None,
         )
 
 

@@ -1,9 +1,9 @@
 """What a lateness allowance costs, worked out from stored messages."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import floor_to, microseconds
@@ -13,35 +13,49 @@ from tallyhouse.operators.sequences import running_min
 WINDOWS_PER_SLICE = 10_000
 
 
-def flag_late(
-    messages: DataFrame,
-    timestamp: str,
-    arrival_order: Sequence[str],
-    window: timedelta,
-    allowance: timedelta,
-) -> DataFrame:
-    """Add ``window_start``, and ``is_late`` for messages that arrive after their window closed.
+@dataclass(frozen=True)
+class LatenessRule:
+    """When a message is too late for its window, if messages are handled one by one.
 
     A window is closed by the first message to arrive whose time is at least ``allowance`` past the
-    window's end. Messages are not sorted to find it: each names the newest window it closes, and
-    the earliest arrival is then handed down from newer windows to older ones.
+    window's end.
+
+    Attributes:
+        timestamp: the messages' non-null event time.
+        arrival_order: the columns that order messages by arrival.
+        window: the length of a window.
+        allowance: how long a window stays open after its end.
     """
-    micros, arrival = F.unix_micros(timestamp), F.struct(*arrival_order)
-    own = floor_to(micros, window)
-    newest_closed = floor_to(micros - microseconds(allowance + window), window)
-    mentions = messages.select(
-        F.stack(F.lit(2), newest_closed, arrival, own, F.lit(None)).alias("_window", "_closer")
-    )
-    windows = mentions.groupBy("_window").agg(F.min("_closer").alias("_closer"))
-    age = -F.col("_window")
-    newest_first = {"_slice": floor_to(age, window * WINDOWS_PER_SLICE), "_age": age}
-    windows = windows.withColumns(newest_first)
-    closings = running_min(windows, [], list(newest_first), F.col("_closer"), "_closed_by")
-    placed = lookup_join(
-        messages.withColumn("_window", own), closings.select("_window", "_closed_by"), ["_window"]
-    )
-    return placed.select(
-        *messages.columns,
-        F.timestamp_micros("_window").alias("window_start"),
-        F.coalesce(arrival > F.col("_closed_by"), F.lit(False)).alias("is_late"),
-    )
+
+    timestamp: str
+    arrival_order: tuple[str, ...]
+    window: timedelta
+    allowance: timedelta
+
+    def closings(self, messages: DataFrame) -> DataFrame:
+        """Per ``window_start``, the arrival that it was ``closed_by``; null if it stayed open.
+
+        Messages are not sorted to find it. Each names the newest window that it closes, and the
+        earliest arrival is then handed down from newer windows to older ones.
+        """
+        closes = [self._start(self.allowance + self.window), F.struct(*self.arrival_order)]
+        lies_in = [self._start(), F.lit(None)]
+        mentions = messages.select(F.stack(F.lit(2), *closes, *lies_in).alias("start", "closer"))
+        windows = mentions.groupBy("start").agg(F.min("closer").alias("closer"))
+        age = -F.unix_micros("start")
+        newest_first = {"slice": floor_to(age, self.window * WINDOWS_PER_SLICE), "age": age}
+        windows = windows.withColumns(newest_first)
+        closed = running_min(windows, [], list(newest_first), F.col("closer"), "closed_by")
+        return closed.select(F.col("start").alias("window_start"), "closed_by")
+
+    def flag(self, messages: DataFrame, closings: DataFrame) -> DataFrame:
+        """Add ``window_start``, and ``is_late`` for messages that came after it was closed."""
+        placed = messages.withColumn("window_start", self._start())
+        late = F.coalesce(F.struct(*self.arrival_order) > F.col("closed_by"), F.lit(False))
+        joined = lookup_join(placed, closings, ["window_start"])
+        return joined.select(*placed.columns, late.alias("is_late"))
+
+    def _start(self, earlier_by: timedelta = timedelta(0)) -> Column:
+        """The start of the window that holds a message's time, or a time that much earlier."""
+        micros = F.unix_micros(self.timestamp) - microseconds(earlier_by)
+        return F.timestamp_micros(floor_to(micros, self.window))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.workspace import keep, materialize, new_folder, scratch_folder
+from tallyhouse.workspace import keep, materialize, scratch_folder
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -52,19 +52,26 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     needed to tell the new ones, and an iteration does not get dearer as the search goes on.
     """
     spark = memberships.sparkSession
-    folder = new_folder(spark, "levels")
-    behind = frontier = materialize(sources.select("member").distinct(), f"{folder}/hops=0")
-    for hops in count(1):
-        if frontier.isEmpty():
-            break
-        groups = lookup_join(memberships, frontier, ["member"]).select("group").distinct()
-        reached = lookup_join(memberships, groups, ["group"]).select("member")
-        seen = frontier.union(behind).withColumn("seen", F.lit(True))
-        members = reached.unionByName(seen, allowMissingColumns=True).groupBy("member")
-        unseen = members.agg(F.count("seen").alias("times")).where("times = 0").select("member")
-        behind, frontier = frontier, materialize(unseen, f"{folder}/hops={hops}")
-    levels = spark.read.schema(frontier.schema).parquet(folder)
-    return memberships.select("member").distinct().join(levels, "member", "left")
+    with scratch_folder(spark, "search") as folder:
+        frontier = materialize(sources.select("member").distinct(), f"{folder}/levels/hops=0")
+        behind = frontier
+        for hops in count(1):
+            if frontier.isEmpty():
+                break
+            groups = lookup_join(memberships, frontier, ["member"]).select("group").distinct()
+            groups = materialize(groups, f"{folder}/groups_{hops}")
+            reached = lookup_join(memberships, groups, ["group"]).select("member")
+            unseen = _without(reached, frontier.union(behind))
+            behind, frontier = frontier, materialize(unseen, f"{folder}/levels/hops={hops}")
+        levels = spark.read.schema(frontier.schema).parquet(f"{folder}/levels")
+        return keep(memberships.select("member").distinct().join(levels, "member", "left"), "hops")
+
+
+def _without(reached: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct members that were not seen. Unlike a join, this collapses repeats at once."""
+    marked = reached.withColumn("seen", F.lit(False)).union(seen.withColumn("seen", F.lit(True)))
+    members = marked.groupBy("member").agg(F.bool_or("seen").alias("seen"))
+    return members.where(~F.col("seen")).select("member")
 
 
 def _simplified(links: DataFrame) -> DataFrame:

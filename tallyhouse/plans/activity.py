@@ -135,21 +135,25 @@ def user_datelist_int_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_datelist_int(spark, lists, SNAPSHOT_DATE, USER_DATELIST_INT.new_location(spark))
 
 
-def user_activity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_flags(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
     """Each user's activity in the last month, the last week and the week before."""
-    snapshot = USER_DATES.snapshot(read_raw(spark, data_dir, "web_events"), SNAPSHOT_DATE)
+    snapshot = USER_DATES.snapshot(read_raw(spark, data_dir, "web_events"), day)
     bitmaps = to_bitmaps(snapshot, USER_DATES)
     return bitmaps.select("user_id", "datelist_int", *bitmap_activity(F.col("datelist_int")))
 
 
-def user_devices_datelist_int(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_devices_datelist_int(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE
+) -> DataFrame:
     """The last 31 days of each user and browser as one number."""
-    return to_bitmaps(_browser_snapshot(spark, data_dir), BROWSER_DATES)
+    return to_bitmaps(_browser_snapshot(spark, data_dir, day), BROWSER_DATES)
 
 
-def user_browser_activity_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_browser_activity_map(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE
+) -> DataFrame:
     """One row per user, with JSON objects from browser to active dates and to activity number."""
-    users = BROWSER_DATES.as_map(_browser_snapshot(spark, data_dir), "browser_type")
+    users = BROWSER_DATES.as_map(_browser_snapshot(spark, data_dir, day), "browser_type")
     lists = F.col(BROWSER_DATES.dates)
     return users.select(
         "user_id",
@@ -175,6 +179,6 @@ def _backfill_and_load(subject: Subject, spark: SparkSession, data_dir: str) ->
     return load_dates(subject, hits, SNAPSHOT_DATE, location, devices)
 
 
-def _browser_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def _browser_snapshot(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
     hits, devices = read_raw(spark, data_dir, "web_events"), read_raw(spark, data_dir, "devices")
-    return BROWSER_DATES.snapshot(browser_days(hits, devices), SNAPSHOT_DATE)
+    return BROWSER_DATES.snapshot(browser_days(hits, devices), day)

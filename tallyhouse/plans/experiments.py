@@ -114,14 +114,14 @@ def experiment_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_engagement(read_raw(spark, data_dir, "web_events"), SIGNUP_OFFER)
 
 
-def experiment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_retention(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The sign-up offer's effect on who is back one, two and four weeks later."""
-    return compare_retention(read_raw(spark, data_dir, "web_events"), SIGNUP_OFFER, RUN_DATE)
+    return compare_retention(read_raw(spark, data_dir, "web_events"), SIGNUP_OFFER, day)
 
 
-def experiment_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_daily_growth(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """New, retained, resurrected, churned and stale users per day and cell of the sign-up offer."""
-    snapshot = USER_DATES.snapshot(read_raw(spark, data_dir, "web_events"), RUN_DATE)
+    snapshot = USER_DATES.snapshot(read_raw(spark, data_dir, "web_events"), day)
     assigned = snapshot.withColumn("variant", SIGNUP_OFFER.variant(F.col("user_id")))
     return growth_report(assigned, by=["variant"])
 

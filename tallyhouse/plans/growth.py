@@ -53,32 +53,32 @@ def growth_accounting_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_growth(hits, RUN_DATE, GROWTH_ACCOUNTING.new_location(spark))
 
 
-def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_curve(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The share of all users who are active n days after their first hit."""
-    return retention(_latest_snapshot(spark, data_dir))
+    return retention(_snapshot(spark, data_dir, day))
 
 
-def retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_by_cohort(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """A retention curve for the new users of each week, named by its Monday."""
     week = F.trunc(first_entry(F.col("dates_active")), "week")
-    cohorts = _latest_snapshot(spark, data_dir).withColumn("cohort_week", week)
+    cohorts = _snapshot(spark, data_dir, day).withColumn("cohort_week", week)
     return retention(cohorts, by=["cohort_week"])
 
 
-def daily_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_growth_report(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """New, retained, resurrected, churned and stale users for every day."""
-    return growth_report(_latest_snapshot(spark, data_dir))
+    return growth_report(_snapshot(spark, data_dir, day))
 
 
-def weekly_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_growth_report(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The users in each weekly growth state for every day, which smooths out the weekends."""
-    return growth_report(_latest_snapshot(spark, data_dir), cadence=WEEKLY)
+    return growth_report(_snapshot(spark, data_dir, day), cadence=WEEKLY)
 
 
-def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_report(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Exact daily, weekly and monthly active users and stickiness for every day."""
-    return engagement(_latest_snapshot(spark, data_dir))
+    return engagement(_snapshot(spark, data_dir, day))
 
 
-def _latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return USER_DATES.snapshot(read_raw(spark, data_dir, "web_events"), RUN_DATE)
+def _snapshot(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    return USER_DATES.snapshot(read_raw(spark, data_dir, "web_events"), day)

@@ -251,10 +251,12 @@ def top_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_map_names(rank_by_matches(matches, "mapid"), names, "num_matches")
 
 
-def top_maps_for_medal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten maps with the most Killing Spree medals."""
+def top_maps_for_medal(
+    spark: SparkSession, data_dir: str, medal: str = FEATURED_MEDAL
+) -> DataFrame:
+    """The ten maps on which a medal, by default Killing Spree, was awarded most."""
     inputs = _read(spark, data_dir, "match_medals", "online_matches", "match_catalog")
-    return rank_maps_for_medal(*inputs, FEATURED_MEDAL)
+    return rank_maps_for_medal(*inputs, medal)
 
 
 def _with_map_names(ranking: DataFrame, match_catalog: DataFrame, score: str) -> DataFrame:

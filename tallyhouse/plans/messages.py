@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import filled
-from tallyhouse.operators.lateness import flag_late
+from tallyhouse.operators.lateness import LatenessRule
 from tallyhouse.operators.sessions import session_stats, sessionize
 from tallyhouse.operators.sketches import quantiles
 from tallyhouse.sources.raw import read_raw
@@ -17,6 +17,7 @@ from tallyhouse.workspace import keep, materialize, scratch_folder
 PLATFORM_DOMAIN = "kurstav.example"
 SESSION_PERCENTILES = (50, 90, 99)
 ARRIVAL_ORDER = ("arrived_at", "message_id")
+LATENESS = LatenessRule(EVENT_TIME, ARRIVAL_ORDER, WINDOW_LENGTH, LATENESS_ALLOWANCE)
 
 
 def compare_hosts(sessions: DataFrame, family: str = PLATFORM_DOMAIN) -> DataFrame:
@@ -42,7 +43,8 @@ def audit_lateness(traffic_messages: DataFrame) -> DataFrame:
     with scratch_folder(events.sparkSession, "arrivals") as folder:
         # The audit passes over the events more than once, and parsing is the dear part.
         events = materialize(events, f"{folder}/events")
-        flagged = flag_late(events, EVENT_TIME, ARRIVAL_ORDER, WINDOW_LENGTH, LATENESS_ALLOWANCE)
+        closings = materialize(LATENESS.closings(events), f"{folder}/closings")
+        flagged = LATENESS.flag(events, closings)
         audit = flagged.groupBy("window_start", "host").agg(
             F.count_if(~F.col("is_late")).alias("on_time_messages"),
             F.count_if("is_late").alias("late_messages"),
@@ -50,9 +52,11 @@ def audit_lateness(traffic_messages: DataFrame) -> DataFrame:
         return keep(audit, "late_message_audit")
 
 
-def session_host_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_host_stats(
+    spark: SparkSession, data_dir: str, family: str = PLATFORM_DOMAIN
+) -> DataFrame:
     """The mean number of events per session of each host and of the platform's family of hosts."""
-    return compare_hosts(_sessions(spark, data_dir))
+    return compare_hosts(_sessions(spark, data_dir), family)
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

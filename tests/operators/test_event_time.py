@@ -3,13 +3,13 @@
 import random
 from datetime import UTC, datetime, timedelta
 
-from tallyhouse.operators.lateness import flag_late
+from tallyhouse.operators.lateness import LatenessRule
 from tallyhouse.operators.sessions import sessionize
 from tallyhouse.streaming.windows import session_windows
 from tests.support import rows
 
 FIVE_MINUTES = timedelta(minutes=5)
-ALLOWANCE = timedelta(seconds=15)
+RULE = LatenessRule("time", ("n",), FIVE_MINUTES, allowance=timedelta(seconds=15))
 
 
 def at(seconds):
@@ -18,7 +18,7 @@ def at(seconds):
 
 def late_flags(frame, times):
     messages = frame("n int, time timestamp", [(n, at(time)) for n, time in enumerate(times)])
-    flagged = flag_late(messages, "time", ["n"], FIVE_MINUTES, ALLOWANCE)
+    flagged = RULE.flag(messages, RULE.closings(messages))
     return [late for _, late in rows(flagged, "n", "is_late")]
 
 
