@@ -63,7 +63,8 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
             reached = lookup_join(memberships, groups, ["group"]).select("member")
             unseen = _without(reached, frontier.union(behind))
             behind, frontier = frontier, materialize(unseen, f"{folder}/levels/hops={hops}")
-        levels = spark.read.schema(frontier.schema).parquet(f"{folder}/levels")
+        schema = frontier.withColumn("hops", F.lit(0)).schema
+        levels = spark.read.schema(schema).parquet(f"{folder}/levels")
         return keep(memberships.select("member").distinct().join(levels, "member", "left"), "hops")
 
 

@@ -1,7 +1,7 @@
 """The rows of :mod:`tallyhouse.plans.forecasts` without the predictions, in plain DuckDB SQL."""
 
 CHURN_OUTCOMES = """
-SELECT user_id, min(age) FILTER (age >= 0) AS days_since_last_active,
+SELECT user_id, min(age) FILTER (age >= 0)::INT AS days_since_last_active,
        NOT bool_or(age BETWEEN -14 AND -1) AS churned
 FROM (SELECT user_id, DATE '2023-03-17' - event_time::DATE AS age FROM web_events)
 WHERE user_id IS NOT NULL

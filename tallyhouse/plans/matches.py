@@ -11,7 +11,7 @@ from tallyhouse.functions.days import on_day
 from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.grouping import LEVEL, OVERALL, aggregate_levels
-from tallyhouse.operators.joins import dimension_join, estimated_bytes, lookup_join
+from tallyhouse.operators.joins import dimension_join, lookup_join
 from tallyhouse.operators.layout import compare_layouts, flag_smallest
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.session import side_by_side
@@ -21,7 +21,6 @@ from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import materialize, new_folder, scratch_folder
 
 MATCH_BUCKETS = 16
-BUCKET_LIMIT_BYTES = 1024**3
 BUSIEST_DAY = date(2016, 1, 1)
 FEATURED_MEDAL = "Killing Spree"
 
@@ -69,25 +68,17 @@ def store_match_tables(
     side_by_side(spark, *writes)
 
 
-def match_lines(
-    spark: SparkSession,
-    database: str,
-    day: date | None = None,
-    bucket_limit_bytes: int = BUCKET_LIMIT_BYTES,
-) -> DataFrame:
+def match_lines(spark: SparkSession, database: str, day: date | None = None) -> DataFrame:
     """Each stored player line with its match. For one day, only that month's matches are read.
 
     Joining bucket by bucket needs no shuffle, but it has one task per bucket. Once a bucket has
-    outgrown ``bucket_limit_bytes``, through volume or a hot match, the join is spread out instead.
+    outgrown that, through volume or a hot match, the join is spread out instead.
     """
     matches, lines = spark.table(f"{database}.matches"), f"{database}.match_details"
     if day is not None:
         in_month = F.col("completion_month") == day.replace(day=1)
         matches = matches.where(in_month & on_day("completion_date", day))
-    if (
-        estimated_bytes(spark.table(lines)) <= bucket_limit_bytes
-        or catalog.largest_bucket_bytes(spark, lines) <= bucket_limit_bytes
-    ):
+    if catalog.buckets_suit_tasks(spark, lines):
         return spark.table(lines).join(matches.hint("merge"), "match_id")
     return lookup_join(spark.table(lines), matches, ["match_id"])
 

@@ -46,9 +46,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     They belong to the caller's job group. All are waited for before the first error is raised.
     """
-    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        runs = [pool.submit(inheriting(action)) for action in actions]
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [run.result() for run in runs]
 
 

@@ -9,6 +9,8 @@ from tallyhouse.sources.files import data_files
 from tallyhouse.workspace import new_folder, unique_name
 
 MAX_FILES_PER_TASK = 16
+BUCKET_LIMIT_BYTES = 1024**3
+BUCKET_SKEW_LIMIT = 2
 
 # Spark ends the name of a bucket's file with its number, as in "part-00000-..._00007.c000".
 BUCKET_NUMBER = r"_(\d+)\.c\d+[^/]*$"
@@ -61,9 +63,15 @@ def write_bucketed(
     writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
 
 
-def largest_bucket_bytes(spark: SparkSession, name: str) -> int:
-    """The stored size of the table's largest bucket."""
+def bucket_sizes(spark: SparkSession, name: str) -> DataFrame:
+    """The stored ``size_bytes`` of each ``bucket`` that has files, from the listing alone."""
     details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
-    location = details.where(F.col("col_name") == "Location").first()["data_type"]
-    buckets = data_files(spark, location).groupBy(F.regexp_extract("path", BUCKET_NUMBER, 1))
-    return buckets.agg(F.sum("length").alias("size")).agg(F.max("size")).first()[0] or 0
+    location = {row.col_name: row.data_type for row in details.collect()}["Location"]
+    bucket = F.regexp_extract("path", BUCKET_NUMBER, 1).alias("bucket")
+    return data_files(spark, location).groupBy(bucket).agg(F.sum("length").alias("size_bytes"))
+
+
+def buckets_suit_tasks(spark: SparkSession, name: str) -> bool:
+    """Whether one task per bucket will do: no bucket is too large, or far larger than the rest."""
+    largest, mean = bucket_sizes(spark, name).agg(F.max("size_bytes"), F.avg("size_bytes")).first()
+    return largest is None or largest <= min(BUCKET_LIMIT_BYTES, BUCKET_SKEW_LIMIT * mean)

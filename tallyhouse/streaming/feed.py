@@ -14,7 +14,7 @@ from tallyhouse.session import overridden, shuffle_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.raw import raw_path, read_raw
 from tallyhouse.streaming.endpoints import Endpoint, Folder
-from tallyhouse.workspace import new_folder
+from tallyhouse.workspace import new_folder, unique_name
 
 LIVE_TRIGGER = "10 seconds"
 LATENESS_ALLOWANCE = timedelta(seconds=15)
@@ -87,17 +87,16 @@ class Feed:
 
     def run(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start the stream. Unless it is live, wait for its end and raise whatever made it fail."""
-        marker = f"{self._end_folder}/marker"
-        ended = files.exists(self.spark, marker)
-        if ended and self.mode != Mode.FINAL:
+        if self.mode != Mode.FINAL and files.list_names(self.spark, self._end_folder):
             raise ValueError("This checkpoint's input was declared ended; start from a new one")
         if self.mode == Mode.LIVE:
             return self._start(writer.trigger(processingTime=LIVE_TRIGGER))
-        if self.mode == Mode.FINAL and not ended:
+        if self.mode == Mode.FINAL:
             if self.source.batch_limit:
                 # The marker must not overtake messages that are left for later batches.
                 self._catch_up(writer)
-            files.write_text(self.spark, marker, "end of input")
+            # A resumed stream runs no batch without new input, so each run sends its own marker.
+            files.write_text(self.spark, f"{self._end_folder}/{unique_name('marker')}", "end")
         return self._catch_up(writer)
 
     @property

@@ -1,6 +1,6 @@
 """The results of :mod:`tallyhouse.streaming.messages`, stated in plain DuckDB SQL.
 
-This and the other statements on streams expect a DuckDB session in UTC.
+This and the other statements on streams give instants as their time in UTC, without a zone.
 """
 
 PARSED_MESSAGES = """
@@ -14,7 +14,7 @@ fields AS (
            body ->> 'user_agent' AS user_agent, body ->> 'host' AS host, body ->> 'ip' AS ip,
            body ->> 'headers' AS headers, body ->> 'event_time' AS event_time,
            try_strptime(event_time, '%Y-%m-%dT%H:%M:%S.%gZ') AS moment,
-           if(strftime(moment, '%Y-%m-%dT%H:%M:%S.%gZ') = event_time, moment, NULL)::TIMESTAMPTZ
+           if(strftime(moment, '%Y-%m-%dT%H:%M:%S.%gZ') = event_time, moment, NULL)
                AS event_timestamp
     FROM objects
 )

@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.plans import activity, activity_sql
 from tallyhouse.plans.activity import Subject
+from tallyhouse.sources import catalog
 from tallyhouse.sources.raw import read_raw
 from tests.support import assert_matches_sql, hit, physical_plan, query_name, rows, stored_files
 
@@ -50,6 +51,15 @@ def test_a_daily_load_asks_the_scan_for_one_day(spark, frame, sample_dir):
     assert "ReadSchema: struct<user_id:bigint,event_time:timestamp_ntz>" in physical_plan(step)
 
 
+def test_a_bucketed_snapshot_is_advanced_without_being_shuffled(spark, hits):
+    table = f"{catalog.new_database(spark, 'activity')}.users"
+    catalog.write_bucketed(activity.USER_DATES.snapshot(hits, DAYS[0]), table, "user_id", 8)
+    step = activity.USER_DATES.advance(spark.table(table), hits, DAYS[1])
+    above_the_snapshot, _, below = physical_plan(step).partition("FileScan")
+    assert "Exchange" not in above_the_snapshot
+    assert "Bucketed: true" in below
+
+
 def test_bitmaps_from_stored_lists_need_no_shuffle(hits, location):
     stored = activity.backfill_dates(Subject.USERS, hits, DAYS[2], location)
     assert "Exchange" not in physical_plan(activity.to_bitmaps(stored, activity.USER_DATES))

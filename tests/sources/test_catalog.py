@@ -37,6 +37,12 @@ def test_a_bucket_is_measured_over_all_its_files(spark, table, location):
     catalog.write_bucketed(spark.range(1000, numPartitions=3), table, "id", buckets=4)
     sizes = Counter()
     for file in stored_files(location):
-        sizes[file.name.rpartition("_")[2]] += file.stat().st_size
-    assert len(sizes) == 4
-    assert catalog.largest_bucket_bytes(spark, table) == max(sizes.values())
+        sizes[file.name.rpartition("_")[2].partition(".")[0]] += file.stat().st_size
+    assert dict(rows(catalog.bucket_sizes(spark, table))) == sizes
+    assert catalog.buckets_suit_tasks(spark, table)
+
+
+def test_a_hot_key_makes_buckets_unsuitable(spark, table):
+    skewed = spark.range(90_000, numPartitions=1).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    catalog.write_bucketed(skewed, table, "key", buckets=16)
+    assert not catalog.buckets_suit_tasks(spark, table)

@@ -3,7 +3,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.sources.jdbc import embedded_database
 from tallyhouse.streaming import counts, counts_sql
-from tallyhouse.streaming.feed import Mode
+from tallyhouse.streaming.feed import STREAM_SETTINGS, Mode
 from tallyhouse.streaming.sinks import DatabaseSink, FolderSink
 from tests.streaming.traffic import StoppingSink, at, visit
 from tests.support import assert_matches_sql, query_name, rows
@@ -46,6 +46,18 @@ def test_the_end_of_input_waits_for_all_batches_and_is_final(spark, inbox, locat
         counts.count_host_hits(inbox.feed(), FolderSink(location))
 
 
+def test_a_final_run_that_stopped_before_its_last_batch_is_completed(
+    spark, inbox, location, monkeypatch
+):
+    inbox.deliver(visit("00:01:00"))
+    with monkeypatch.context() as patch:
+        patch.setitem(STREAM_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled", "false")
+        counts.count_host_hits(inbox.feed(Mode.FINAL), FolderSink(location))
+    assert rows(counts.HOST_HITS.read(spark, location)) == []
+    counts.count_host_hits(inbox.feed(Mode.FINAL), FolderSink(location))
+    assert rows(counts.HOST_HITS.read(spark, location)) == [(at("00:00"), "a", 1)]
+
+
 def test_a_live_job_keeps_running(spark, inbox, location, monkeypatch):
     monkeypatch.setattr("tallyhouse.streaming.feed.LIVE_TRIGGER", "100 milliseconds")
     inbox.deliver(visit("00:01:00"), visit("00:06:00"))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.sources.raw import RAW_SCHEMAS, raw_path
 
@@ -27,8 +28,9 @@ def in_order(records):
 def assert_matches_sql(result, statement, data_dir):
     """A DataFrame or Arrow table has the statement's columns and rows, but for rounding in sums."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    assert table.column_names == _database(data_dir).sql(statement).columns
-    actual, expected = _sorted_rows(table), sql_rows(statement, data_dir)
+    stated = _database(data_dir).sql(statement).to_arrow_table()
+    assert _column_types(table) == _column_types(stated)
+    actual, expected = _sorted_rows(table.cast(stated.schema)), _sorted_rows(stated)
     assert len(actual) == len(expected)
     for actual_row, expected_row in zip(actual, expected):
         assert _alike(actual_row, expected_row), f"{actual_row} != {expected_row}"
@@ -63,6 +65,10 @@ def _database(data_dir):
     return database
 
 
+def _column_types(table):
+    return from_arrow_schema(table.schema).simpleString()
+
+
 def _sorted_rows(table):
     return in_order(_plain(record) for record in table.to_pylist())
 

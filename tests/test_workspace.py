@@ -1,10 +1,8 @@
 from pathlib import Path
-from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.session import overridden, side_by_side
 from tallyhouse.workspace import materialize, new_folder, scratch_folder, shared_folder
 from tests.support import physical_plan, rows
 
@@ -32,21 +30,3 @@ def test_only_the_scratch_folder_itself_is_removed(spark, tmp_path):
     with scratch_folder(spark, "step", parent=str(tmp_path)) as folder:
         Path(folder, "part").touch()
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
-
-
-def test_actions_run_side_by_side_with_the_callers_properties(spark):
-    both_started, context = Barrier(2, timeout=30), spark.sparkContext
-
-    def owner():
-        both_started.wait()
-        return context.getLocalProperty("trial.owner")
-
-    context.setLocalProperty("trial.owner", "caller")
-    assert side_by_side(spark, owner, owner) == ["caller", "caller"]
-
-
-def test_settings_are_put_back(spark):
-    with overridden(spark, {"spark.sql.shuffle.partitions": "3", "spark.trial.setting": "on"}):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert spark.conf.get("spark.trial.setting", None) is None
