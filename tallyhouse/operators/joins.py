@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, IntegralType, StringType
 
 from tallyhouse.session import shuffle_partitions
 
@@ -13,6 +14,7 @@ DIMENSION_LIMIT_BYTES = 10 * 1024 * 1024
 # A key is hot if it alone would fill more than this fraction of an average shuffle partition.
 HOT_KEY_SHARE = 0.25
 STREAM_SALTS = 16
+EXACT_TYPES = (IntegralType, StringType, DatetimeType)
 FACT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -61,9 +63,8 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``facts`` over tasks in line with its size.
 
-    Only the lookup rows of hot keys are copied. A fact's salt comes from the partition it is read
-    in, which spreads even identical rows and stays the same when a lost task is run again.
-    Streams cannot be counted in advance, so there all keys get the same number of salts.
+    Only the lookup rows of hot keys are copied. Streams cannot be counted in advance, so there all
+    keys get the same number of salts. The salt reads the facts' columns; pass only those needed.
 
     Args:
         key_source: rows to count the keys in, if some are cheaper to compute than ``facts``.
@@ -78,11 +79,21 @@ def salted_join(
         hot = F.broadcast(_hot_keys(facts if key_source is None else key_source, on))
         facts, lookup = facts.join(hot, on, "left"), lookup.join(hot, on, "left")
         salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
+    spread = facts.withColumn("_salt", F.pmod(_scatter(facts), salts)).drop("_salts")
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A hash that differs between rows and is the same when a lost task runs again.
+
+    The row's partition takes part, which also spreads identical rows. Fractions and collections
+    do not: computed again, they may differ in their last digits or their order.
+    """
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, EXACT_TYPES)]
+    return F.hash(F.spark_partition_id(), *exact)
+
+
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     """The keys that need several salts.
 

@@ -48,7 +48,7 @@ def compare_engagement(web_events: DataFrame, experiment: Experiment) -> DataFra
         "hits_7d": F.count_if(analysis.within(timedelta(days=7))),
         "active_days_28d": F.count_distinct(active_day),
     }
-    return analysis.compare_means(analysis.exposures(web_events), web_events, metrics)
+    return analysis.compare_means(analysis.exposures(web_events), _visits(web_events), metrics)
 
 
 def compare_retention(web_events: DataFrame, experiment: Experiment, as_of: date) -> DataFrame:
@@ -63,7 +63,7 @@ def compare_retention(web_events: DataFrame, experiment: Experiment, as_of: date
         in_week = analysis.within(number * week) & ~analysis.within((number - 1) * week)
         metrics[f"back_in_week_{number}"] = F.max(in_week.cast("int"))
     exposures = analysis.exposures(web_events).where(observed)
-    return analysis.compare_means(exposures, web_events, metrics)
+    return analysis.compare_means(exposures, _visits(web_events), metrics)
 
 
 def compare_revenue(
@@ -71,7 +71,7 @@ def compare_revenue(
 ) -> DataFrame:
     """Compare cells on what users buy within ``horizon`` of their first view."""
     analysis = Analysis(experiment, "user_id", "ts", F.col("event_type") == "view")
-    purchases = events.where(F.col("event_type") == "purchase")
+    purchases = events.where(F.col("event_type") == "purchase").select("user_id", "ts", "value")
     metrics = {"revenue": F.sum(F.when(analysis.within(horizon), finite(F.col("value"))))}
     return analysis.compare_means(analysis.exposures(events), purchases, metrics).drop("metric")
 
@@ -129,3 +129,7 @@ def experiment_daily_growth(spark: SparkSession, data_dir: str, day: date = RUN_
 def experiment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sign-up offer's effect on revenue per exposed user."""
     return compare_revenue(read_raw(spark, data_dir, "events"), SIGNUP_OFFER)
+
+
+def _visits(web_events: DataFrame) -> DataFrame:
+    return web_events.select("user_id", "event_time")

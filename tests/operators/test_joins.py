@@ -33,7 +33,10 @@ def test_a_misleading_key_source_does_not_change_the_result(frame, facts, lookup
         assert rows(joined) == rows(facts.join(lookup, "key"))
 
 
-def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, facts, lookup, no_broadcast):
+@pytest.mark.parametrize("kind", ["identical rows", "different rows in one partition"])
+def test_a_hot_key_is_spread_over_tasks(spark, facts, lookup, no_broadcast, kind):
+    if kind != "identical rows":
+        facts = facts.coalesce(1).withColumn("n", F.monotonically_increasing_id())
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = lookup_join(facts, lookup, ["key"]).withColumn("task", F.spark_partition_id())
         sizes = rows(joined.where(F.col("key") == HOT_KEY).groupBy("task").count(), "count")
