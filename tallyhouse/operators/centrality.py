@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.workspace import keep, materialize, scratch_folder
+from tallyhouse.workspace import keep, materialize, scratch_folder, temporary
 
 ITERATIONS_PER_WRITE = 4
 IDS_PER_LIST = 10_000
@@ -119,27 +119,35 @@ def neighbor_counts(memberships: DataFrame) -> DataFrame:
     """Per ``member``, the exact number of others it shares a group with, as ``num_neighbors``.
 
     A member's largest group is counted by its size, so one giant group costs no more than its
-    rows. To that come those whom the member met only in lesser groups. Groups are held as 64-bit
-    words with a bit per member, which makes the union and the difference bit operations.
+    rows. To that come those whom the member met only in lesser groups.
     """
-    words = memberships.groupBy("group", F.expr("shiftright(member, 6) AS word"))
-    words = words.agg(F.expr("bit_or(shiftleft(1L, int(member & 63))) AS bits"))
     largest = (
         _with_group_size(memberships)
         .groupBy("member")
         .agg(F.max(F.struct("size", F.col("group").alias("largest"))).alias("best"))
         .select("member", "best.*")
     )
-    largest = keep(largest, "largest_groups")
+    with temporary(largest, "largest_groups") as stored:
+        near = stored.selectExpr("member", "size - 1 AS neighbors")
+        both = near.unionByName(_met_elsewhere(memberships, stored.drop("size"))).groupBy("member")
+        return keep(both.agg(F.sum("neighbors").alias("num_neighbors")), "neighbor_counts")
+
+
+def _met_elsewhere(memberships: DataFrame, largest: DataFrame) -> DataFrame:
+    """Partial counts of each member's ``neighbors`` who are not in its ``largest`` group.
+
+    Groups are held as 64-bit words with a bit per member, which makes the union of a member's
+    groups and the difference from its largest bit operations.
+    """
+    words = memberships.groupBy("group", F.expr("shiftright(member, 6) AS word"))
+    words = words.agg(F.expr("bit_or(shiftleft(1L, int(member & 63))) AS bits"))
     lesser = lookup_join(memberships, largest, ["member"]).where(F.col("group") != F.col("largest"))
     met = lookup_join(lesser, words, ["group"], key_source=memberships)
     met = met.groupBy("member", "largest", "word").agg(F.bit_or("bits").alias("bits"))
     counted = words.withColumnsRenamed({"group": "largest", "bits": "counted"})
-    further = met.join(counted, ["largest", "word"], "left").selectExpr(
+    return met.join(counted, ["largest", "word"], "left").selectExpr(
         "member", "bit_count(bits & ~coalesce(counted, 0)) AS neighbors"
     )
-    both = largest.selectExpr("member", "size - 1 AS neighbors").unionByName(further)
-    return both.groupBy("member").agg(F.sum("neighbors").alias("num_neighbors"))
 
 
 def _with_group_size(memberships: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources import catalog
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.tables import Table
-from tallyhouse.workspace import materialize, new_folder, scratch_folder
+from tallyhouse.workspace import new_folder, temporary
 
 MATCH_BUCKETS = 16
 BUSIEST_DAY = date(2016, 1, 1)
@@ -157,9 +157,8 @@ def compare_match_layouts(
         F.sum("player_total_kills").alias("kills"),
         F.sum("player_total_deaths").alias("deaths"),
     )
-    with scratch_folder(totals.sparkSession, "match_totals") as folder:
-        totals = materialize(totals, f"{folder}/totals")
-        layouts = {name: totals.sortWithinPartitions(*by) for name, by in SORT_ORDERS.items()}
+    with temporary(totals, "match_totals") as stored:
+        layouts = {name: stored.sortWithinPartitions(*by) for name, by in SORT_ORDERS.items()}
         report = compare_layouts(layouts, location, total("kills").alias("total_kills"))
     return flag_smallest(report)
 

@@ -12,7 +12,7 @@ from tallyhouse.streaming.counts import EVENT_TIME, SESSION_KEY
 from tallyhouse.streaming.feed import LATENESS_ALLOWANCE
 from tallyhouse.streaming.messages import valid_messages
 from tallyhouse.streaming.windows import SESSION_GAP, WINDOW_LENGTH
-from tallyhouse.workspace import keep, materialize, scratch_folder
+from tallyhouse.workspace import keep, temporary
 
 PLATFORM_DOMAIN = "kurstav.example"
 SESSION_PERCENTILES = (50, 90, 99)
@@ -39,11 +39,12 @@ def session_quantiles(sessions: DataFrame) -> DataFrame:
 
 def audit_lateness(traffic_messages: DataFrame) -> DataFrame:
     """Per window and host, the messages on time and those lost if handled in order of arrival."""
-    events = valid_messages(traffic_messages, ["host"]).select(*ARRIVAL_ORDER, "host", EVENT_TIME)
-    with scratch_folder(events.sparkSession, "arrivals") as folder:
-        # The audit passes over the events more than once, and parsing is the dear part.
-        events = materialize(events, f"{folder}/events")
-        closings = materialize(LATENESS.closings(events), f"{folder}/closings")
+    parsed = valid_messages(traffic_messages, ["host"]).select(*ARRIVAL_ORDER, "host", EVENT_TIME)
+    # The audit passes over the events twice, and parsing is the dear part.
+    with (
+        temporary(parsed, "arrivals") as events,
+        temporary(LATENESS.closings(events), "closings") as closings,
+    ):
         flagged = LATENESS.flag(events, closings)
         audit = flagged.groupBy("window_start", "host").agg(
             F.count_if(~F.col("is_late")).alias("on_time_messages"),

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.centrality import neighbor_counts, page_rank
 from tallyhouse.operators.network import connected_components, hops_from
 from tallyhouse.plans.games import game_lines
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.workspace import keep
+from tallyhouse.workspace import temporary
 
 
 def teammate_groups(game_details: DataFrame) -> DataFrame:
@@ -17,26 +18,27 @@ def teammate_groups(game_details: DataFrame) -> DataFrame:
     loner = F.when(F.col("team_abbreviation").isNull(), F.col("player_id"))
     side = F.struct("game_id", "team_abbreviation", loner.alias("loner"))
     sides = lines.select(side.alias("group"), F.col("player_id").alias("member"))
-    return connected_components(keep(sides, "sides")).withColumnRenamed("member", "player_id")
+    with temporary(sides, "sides") as stored:
+        return connected_components(stored).withColumnRenamed("member", "player_id")
 
 
 def degrees_of_separation(game_details: DataFrame, source_id: int | None = None) -> DataFrame:
     """Each player's distance in shared games from a source, by default the one with most games."""
-    appearances = _appearances(game_details)
-    if source_id is None:
-        veteran = appearances.groupBy("member").count().orderBy(F.desc("count"), "member").first()
-        source_id = veteran and veteran["member"]
-    source = F.lit(source_id).cast("bigint")
-    return hops_from(appearances, appearances.where(F.col("member") == source)).select(
-        F.col("member").alias("player_id"), source.alias("source_id"), "hops"
-    )
+    with temporary(_appearances(game_details), "appearances") as appearances:
+        source = F.lit(_veteran(appearances) if source_id is None else source_id).cast("bigint")
+        hops = hops_from(appearances, appearances.where(F.col("member") == source))
+    return hops.select(F.col("member").alias("player_id"), source.alias("source_id"), "hops")
 
 
 def centrality(game_details: DataFrame) -> DataFrame:
     """Each player's number of teammates and opponents, and PageRank weighted by shared games."""
-    appearances = _appearances(game_details)
-    players = neighbor_counts(appearances).join(page_rank(appearances), "member")
-    return players.withColumnRenamed("member", "player_id")
+    with temporary(_appearances(game_details), "appearances") as appearances:
+        neighbors, scores = side_by_side(
+            game_details.sparkSession,
+            lambda: neighbor_counts(appearances),
+            lambda: page_rank(appearances),
+        )
+    return neighbors.join(scores, "member").withColumnRenamed("member", "player_id")
 
 
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +57,10 @@ def player_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _appearances(game_details: DataFrame) -> DataFrame:
-    return keep(game_lines(game_details).toDF("group", "member"), "appearances")
+    return game_lines(game_details).toDF("group", "member")
+
+
+def _veteran(appearances: DataFrame) -> int | None:
+    """The player with the most games, the smallest id on a tie; None without any players."""
+    most = appearances.groupBy("member").count().orderBy(F.desc("count"), "member").first()
+    return None if most is None else most["member"]

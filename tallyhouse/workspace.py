@@ -67,6 +67,13 @@ def keep(rows: DataFrame, label: str) -> DataFrame:
     return materialize(rows, new_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def temporary(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Materialize ``rows`` in the shared folder for the actions inside the block."""
+    with scratch_folder(rows.sparkSession, label) as folder:
+        yield materialize(rows, f"{folder}/rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Lost parts are recomputed."""
