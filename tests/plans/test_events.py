@@ -7,6 +7,7 @@ from tallyhouse.sources.raw import read_raw
 from tallyhouse.workspace import unique_name
 from tests.support import (
     assert_matches_sql,
+    hit,
     in_order,
     query_name,
     rows,
@@ -68,3 +69,13 @@ def test_the_layout_report_is_true_of_the_files(spark, inputs, location):
     assert all(file == in_order(file) for file in keys["sorted"])
     across_files = [key for file in keys["globally_sorted"] for key in file]
     assert across_files == in_order(across_files)
+
+
+def test_every_layout_holds_the_same_odd_rows(spark, frame, location):
+    hits = frame("web_events", [{}, {}, hit(1, "2023-01-01", device_id=1, host="")])
+    devices = frame("devices", [(1, "a"), (1, "a"), (1, "b"), (None, "c")])
+    events.compare_event_layouts(hits, devices, location)
+    expected = rows(events.enrich_events(hits, devices))
+    assert len(expected) == 4
+    for layout in "unsorted", "sorted", "globally_sorted":
+        assert rows(spark.read.parquet(f"{location}/{layout}")) == expected

@@ -64,3 +64,14 @@ def test_a_forecast_ignores_its_own_and_later_seasons(spark, sample_dir):
         for each in (seasons, altered)
     )
     assert rows(first) == rows(second)
+
+
+def test_a_steady_trend_is_learned_despite_odd_rows(frame):
+    halving = [(str(n), 2016 + step, n / 2**step) for n in range(40) for step in range(3)]
+    odd = [("gap", 2016, 9), ("gap", 2018, 9), ("null", 2017, None), ("null", 2018, 9)]
+    odd += [("nan", 2016, float("nan")), ("nan", 2017, float("inf")), ("8", 2017, 0)]
+    columns = ("player_name", "season", "pts")
+    seasons = frame("player_seasons", [dict(zip(columns, row)) for row in halving * 2 + odd])
+    predicted = rows(forecasts.forecast_points(seasons, 2017, 2018), "actual_pts", "predicted_pts")
+    assert [actual for actual, _ in predicted] == [n / 4 for n in range(40)]
+    assert all(0 <= forecast <= 2 * actual + 0.1 for actual, forecast in predicted)

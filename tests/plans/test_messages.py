@@ -40,6 +40,21 @@ def test_quantile_estimates_have_about_the_right_rank(spark, data_dir):
             assert bisect_right(values, estimate) >= target - slack
 
 
+def test_quantiles_of_a_busy_host_and_of_one_with_a_single_session(spark):
+    sessions = spark.range(100_001, numPartitions=7).selectExpr(
+        "if(id = 0, '', 'busy') AS host",
+        "timestamp_millis(0) AS session_start",
+        "timestamp_millis(300000 + id) AS session_end",
+        "if(id > 95000, 9L, 1L) AS num_events",
+    )
+    assert rows(messages.session_quantiles(sessions)) == [
+        *[("", percentile, 1, 1, 0) for percentile in (50, 90, 99)],
+        ("busy", 50, 100_000, 1, pytest.approx(50_000, abs=50)),
+        ("busy", 90, 100_000, 1, pytest.approx(90_000, abs=50)),
+        ("busy", 99, 100_000, 9, pytest.approx(99_000, abs=50)),
+    ]
+
+
 def test_the_family_is_the_domain_and_its_subdomains(frame):
     hosts = [("a.example", 1), ("www.a.example", 4), ("nota.example", 9), ("www.A.example", 9)]
     stats = messages.compare_hosts(frame("host string, num_events bigint", hosts), "a.example")
