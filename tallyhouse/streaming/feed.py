@@ -1,5 +1,6 @@
 """A source of messages together with a job's saved progress on it."""
 
+import logging
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import StrEnum
@@ -16,6 +17,8 @@ from tallyhouse.sources.raw import raw_path, read_raw
 from tallyhouse.streaming.endpoints import Endpoint, Folder
 from tallyhouse.workspace import new_folder, unique_name
 
+logger = logging.getLogger(__name__)
+
 LIVE_TRIGGER = "10 seconds"
 LATENESS_ALLOWANCE = timedelta(seconds=15)
 INPUT_BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
@@ -106,6 +109,9 @@ class Feed:
     def _catch_up(self, writer: DataStreamWriter) -> StreamingQuery:
         query = self._start(writer.trigger(availableNow=True))
         query.awaitTermination()
+        states = [state for batch in query.recentProgress for state in batch.stateOperators]
+        if any(state.numRowsDroppedByWatermark for state in states):
+            logger.warning("The stream at %s dropped messages for closed windows", self.checkpoint)
         return query
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:

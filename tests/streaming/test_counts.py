@@ -22,13 +22,14 @@ def test_matches_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)
 
 
-def test_a_window_closes_at_the_allowance_and_drops_later_messages(spark, inbox, location):
+def test_a_window_closes_at_the_allowance_and_drops_later_messages(spark, inbox, location, caplog):
     inbox.deliver(visit("00:01:00"), visit("00:05:14"))
     inbox.deliver(visit("00:02:00"), visit("00:05:15"))
     inbox.deliver(visit("00:03:00"), visit("00:05:00"))
     query = counts.count_host_hits(inbox.feed(batch_limit=1), FolderSink(location))
     assert rows(counts.HOST_HITS.read(spark, location)) == [(at("00:00"), "a", 2)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert "dropped messages" in caplog.text
 
     counts.count_host_hits(inbox.feed(Mode.FINAL), FolderSink(location))
     stored = rows(counts.HOST_HITS.read(spark, location))
