@@ -30,3 +30,12 @@ def sorted_distinct(values: Column) -> Column:
         F.sort_array(values),
         lambda run: F.filter(run, lambda value, i: ~value.eqNullSafe(F.get(run, i - 1))),
     )
+
+
+def prefix_sums(numbers: Column) -> Column:
+    """The sum before each element of a short array, and then the sum of all."""
+    return F.aggregate(
+        numbers,
+        F.array(F.lit(0).cast("long")),
+        lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number),
+    )

@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.boosting import Forest
 from tallyhouse.llm.decontamination import benchmark_matches, covered_words
+from tallyhouse.llm.entities import KINDS
+from tallyhouse.llm.licenses import find_licenses
+from tallyhouse.llm.minhash import Similarity
+from tallyhouse.llm.near_duplicates import near_duplicate_groups
 from tallyhouse.llm.packing import place_pieces, token_pieces
 from tallyhouse.llm.quality import KEEP_FROM_SCORE, fit_quality_model, quality_score
+from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.secret_scan import PLAIN_PATTERNS, find_secrets
+from tallyhouse.llm.surrogates import replace_entities
 from tallyhouse.llm.tables import read_table
 
+SURROGATE_KEY_SETTING = "spark.tallyhouse.surrogate.secret"
+TRIAL_SURROGATE_KEY = "a public key for trial runs"
+
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words repeat a benchmark item, and which items."""
@@ -31,6 +40,21 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text with surrogates for personal data, and their number by kind.
+
+    Set ``SURROGATE_KEY_SETTING`` for output that leaves the house. With the public trial key,
+    anyone can test guesses at the originals.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
+    return replace_entities(read_table(spark, data_dir, "documents"), key).select(
+        "doc_id",
+        "text",
+        _count("surrogates").alias("n_entities"),
+        *(_count(_of_kinds("surrogates", kind)).alias(f"n_{kind}") for kind in KINDS),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its quality score, and whether its label was held out of training."""
     documents = read_table(spark, data_dir, "documents")
@@ -46,6 +70,17 @@ def corpus_quality_model(documents: DataFrame, labels: DataFrame) -> Forest:
     return fit_quality_model(documents, labels.where(~_held_out()))
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the licenses it names, and each notice with its changed wording as JSON."""
+    return find_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.array_join(F.sort_array(F.array_distinct("notices.license")), ",").alias("licenses"),
+        _count("notices").alias("n_notices"),
+        _count(F.filter("notices.differences", lambda each: F.size(each) > 0)).alias("n_reworded"),
+        F.to_json("notices").alias("notices"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the secrets that the plain patterns find, and all secrets with their places."""
 
@@ -53,13 +88,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(written, ",")
 
-    def of_kind(*kinds: str) -> Column:
-        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
-
     return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in PLAIN_PATTERNS),
-        F.sha2(listed(of_kind(*PLAIN_PATTERNS)), 256).alias("base_sha256"),
+        *(_count(_of_kinds("secrets", kind)).alias(f"n_{kind}") for kind in PLAIN_PATTERNS),
+        F.sha2(listed(_of_kinds("secrets", *PLAIN_PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
 
@@ -70,6 +102,27 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of near duplicates by four-word shingles, and whether it leads it."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, Similarity(shingle_words=4, percent=80))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much of it lies in passages that occur twice, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), keep_first=False).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        _count("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _of_kinds(findings: str, *kinds: str) -> Column:
+    return F.filter(findings, lambda finding: finding.kind.isin(*kinds))
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 

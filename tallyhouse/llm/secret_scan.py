@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.key_formats import decode_base64, is_signed_token, private_key
-from tallyhouse.llm.tables import with_text
+from tallyhouse.llm.tables import text_columns
 from tallyhouse.llm.texts import offsets, text_function
 
 Span = tuple[str, int, int]
@@ -66,10 +66,11 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 def redact_secrets(documents: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
     """All rows and columns, with each stretch of secrets in ``text`` replaced by ``placeholder``.
 
-    Other texts, null and empty ones included, stay as they are. ``n_chars`` follows the text.
+    Their ``n_chars`` is counted again. Other rows stay as they are, null and empty texts included.
     """
     redact = text_function(partial(_redact_secrets, placeholder=placeholder), "string")
-    return with_text(documents, F.coalesce(redact("text"), "text"))
+    changes = text_columns(documents, redact("text"))
+    return documents.withColumns({name: F.coalesce(new, name) for name, new in changes.items()})
 
 
 def secrets_in(text: str) -> list[Span]:

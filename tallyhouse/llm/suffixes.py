@@ -61,7 +61,9 @@ def sorted_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[n
     heads = heads[order]
     differs = heads[1:] != heads[:-1]
     first = differs.argmax(axis=1)
-    return order, np.r_[0, np.where(differs[np.arange(len(first)), first], first, depth)]
+    shared = np.zeros(len(starts), np.int64)
+    shared[1:] = np.where(differs[np.arange(len(first)), first], first, depth)
+    return order, shared
 
 
 def longest_previous_factors(positions: np.ndarray, shared: np.ndarray, least: int) -> np.ndarray:

@@ -21,10 +21,30 @@ def text_key(text: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(or_empty(text), 256)), 1, 16)
 
 
-def with_text(documents: DataFrame, text: Column) -> DataFrame:
-    """The documents with a new ``text``, and ``n_chars`` counted again if they have it."""
-    rewritten = documents.withColumn("text", text)
+def text_columns(documents: DataFrame, text: Column) -> dict[str, Column]:
+    """The columns that a new text changes: ``text``, and ``n_chars`` if the documents have it."""
     if "n_chars" not in documents.columns:
-        return rewritten
-    length = F.length("text").cast(documents.schema["n_chars"].dataType)
-    return rewritten.withColumn("n_chars", F.coalesce(length, "n_chars"))
+        return {"text": text}
+    return {"text": text, "n_chars": F.length(text).cast(documents.schema["n_chars"].dataType)}
+
+
+def distinct_texts(documents: DataFrame, **summaries: Column) -> DataFrame:
+    """Per text ``key``: its least id as ``first_id``, its ``copies``, and ``summaries`` of the text.
+
+    Copies are merged before the shuffle, and the texts themselves are not shuffled.
+    """
+    named = (summary.alias(name) for name, summary in summaries.items())
+    keyed = documents.select(text_key("text").alias("key"), "doc_id", *named)
+    return keyed.groupBy("key").agg(
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("copies"),
+        *(F.first(name).alias(name) for name in summaries),
+    )
+
+
+def with_first_text(wanted: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add ``text`` to rows of ``distinct_texts``, once for each row with that text and id."""
+    texts = documents.select(text_key("text").alias("text_key"), "doc_id", "text")
+    same_text = F.col("key") == F.col("text_key")
+    joined = texts.join(wanted, same_text & F.col("first_id").eqNullSafe(F.col("doc_id")))
+    return joined.drop("text_key", "doc_id")

@@ -110,3 +110,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All of ``range(start, start + length)`` for each pair, end to end."""
     bounds = offsets(lengths)
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+
+
+def mix(hashes: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values one to one, so that adding more to them depends on order."""
+    mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(32)
+    return mixed
