@@ -36,17 +36,21 @@ def parse_json_object(text: Column, schema: str) -> Column:
     """The fields in ``schema`` if the text is exactly one JSON object, otherwise null.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the first element of an array, and counts only if a closing element comes right after it.
+    the first element of an array, and counts only if a closing element comes right after it. That
+    element holds the text's own digest, which no text can contain.
     """
-    element = StructType.fromDDL(schema).add("_closing", "boolean")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_closing":true}]'))
-    values = F.from_json(wrapped, ArrayType(element), STRICT_JSON)
+    element, seal = StructType.fromDDL(schema).add("_closing", "string"), F.sha2(text, 256)
 
-    def only_value(parsed: Column) -> Column:
-        whole = (F.array_size(parsed) == 2) & F.get(parsed, 1)["_closing"]
-        return F.when(whole, F.get(parsed, 0).dropFields("_closing"))
+    def only_value(mark: Column) -> Column:
+        def if_whole(parsed: Column) -> Column:
+            whole = (F.array_size(parsed) == 2) & (F.get(parsed, 1)["_closing"] == mark)
+            return F.when(whole, F.get(parsed, 0).dropFields("_closing"))
 
-    return F.transform(F.array(values), only_value)[0]
+        wrapped = F.concat(F.lit("["), text, F.lit(',{"_closing":"'), mark, F.lit('"}]'))
+        values = F.from_json(wrapped, ArrayType(element), STRICT_JSON)
+        return F.transform(F.array(values), if_whole)[0]
+
+    return F.transform(F.array(seal), only_value)[0]
 
 
 def json_object(fields: Mapping[str, Column]) -> Column:

@@ -92,11 +92,13 @@ def growth_report(
     """The number of users in each growth state, for every date up to the snapshot's.
 
     Active users are the new, retained and resurrected ones. Users churn if they came exactly
-    ``cadence.churns_after`` days ago and not since.
+    ``cadence.churns_after`` days ago and not since. ``net_growth`` is the change in active users,
+    so it leaves out those who are resurrected on the very day on which they would have churned.
     """
     gap, today = F.col("_gap"), F.col("_offset") == 0
     new = _users(today & gap.isNull())
     resurrected = _users(today & (gap > cadence.retained_within))
+    won_back = _users(today & (gap > cadence.churns_after))
     active = _seen_within(cadence.churns_after)
     churned = _seen_within(cadence.churns_after + 1) - active
     return (
@@ -109,7 +111,7 @@ def growth_report(
             churned.alias("churned_users"),
             (_users(gap.isNull()) - active - churned).alias("stale_users"),
             active.alias("active_users"),
-            (new + resurrected - churned).alias("net_growth"),
+            (new + won_back - churned).alias("net_growth"),
         )
     )
 

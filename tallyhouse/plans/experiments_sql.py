@@ -37,7 +37,7 @@ FROM (SELECT experiment, variant, weight, count(user_id) AS num_users,
 """
 
 EXPERIMENT_DAILY_GROWTH = f"""
-SELECT {_SIGNUP_OFFER} AS variant, date, {state_counts("daily_active_state")}
+SELECT {_SIGNUP_OFFER} AS variant, date, {state_counts("daily_active_state", by="variant")}
 FROM ({GROWTH_ACCOUNTING_BACKFILL})
 GROUP BY variant, date
 """

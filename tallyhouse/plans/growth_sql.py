@@ -46,7 +46,7 @@ GROUP BY ALL
 """
 
 
-def state_counts(state: str) -> str:
+def state_counts(state: str, by: str = "NULL") -> str:
     """The columns of a growth report on the daily or the weekly ``state``."""
     return f"""
 count(*) FILTER ({state} = 'New') AS new_users,
@@ -55,7 +55,7 @@ count(*) FILTER ({state} = 'Resurrected') AS resurrected_users,
 count(*) FILTER ({state} = 'Churned') AS churned_users,
 count(*) FILTER ({state} = 'Stale') AS stale_users,
 new_users + retained_users + resurrected_users AS active_users,
-new_users + resurrected_users - churned_users AS net_growth
+active_users - lag(active_users, 1, 0) OVER (PARTITION BY {by} ORDER BY date) AS net_growth
 """
 
 

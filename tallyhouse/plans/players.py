@@ -98,9 +98,13 @@ def observe_seasons(player_seasons: DataFrame) -> DataFrame:
 def player_snapshots(
     player_seasons: DataFrame, first: int, last: int, keep: Keep = Keep.FIRST
 ) -> DataFrame:
-    """The snapshots of the seasons ``first`` through ``last``, without storing them."""
-    observations = observe_seasons(player_seasons.where(F.col("season") <= last))
-    return replace(CAREERS, keep=keep).backfill(observations, first, last)
+    """The snapshots of the seasons ``first`` through ``last``, without storing them.
+
+    They do not depend on the range: the greatest personal facts come from later seasons too.
+    """
+    if keep != Keep.GREATEST:
+        player_seasons = player_seasons.where(F.col("season") <= last)
+    return replace(CAREERS, keep=keep).backfill(observe_seasons(player_seasons), first, last)
 
 
 def status_changes(player_seasons: DataFrame, last: int) -> DataFrame:

@@ -90,8 +90,9 @@ def test_only_one_whole_object_is_parsed(check):
     # The broken texts are made up for the test.
     broken = ['{"a":"x"', '{"a":"x"} x', '{"a":"x"}]', '{"a":"x"},{}', '{"a":"x"}{}', "{'a':'x'}"]
     broken += ['[{"a":"x"}]', '{"a":"x",}', '{"b":NaN}', '"{}"', '""', "[]", "42", "null", "", None]
+    broken += ['{"a":"x"},{"_closing":true}] junk', '{"a":"x"},{"_closing":"0"}]']
     cases = [(' {"a":"\\u00e9\\n", "b":[{"a":1}]}\n', ("é\n",)), ("{}", (None,))]
-    cases += [(value, None) for value in broken]
+    cases += [('{"a":"x","_closing":[1]}', ("x",)), *((value, None) for value in broken)]
     check(lambda value: text.parse_json_object(value, "a string"), "string", cases)
 
 

@@ -2,8 +2,9 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.operators.growth import engagement, growth_report
+from tallyhouse.operators.growth import WEEKLY, engagement, growth_report
 from tallyhouse.plans import growth, growth_sql
+from tallyhouse.plans.activity import USER_DATES
 from tests.support import assert_matches_sql, hit, query_name, rows
 
 
@@ -52,3 +53,30 @@ def test_reports_from_one_stored_snapshot_include_quiet_days(frame, location):
         (0, 0, 0, 1, 0, 0, -1),
         *[(0, 0, 0, 0, 1, 0, 0)] * 29,
     ]
+
+
+@pytest.mark.parametrize(
+    ("gap", "changes"), [(7, [1, *[0] * 9]), (8, [1, *[0] * 9]), (9, [1, *[0] * 7, -1, 1])]
+)
+def test_weekly_net_growth_is_the_change_in_active_users(frame, gap, changes):
+    hits = frame("web_events", [hit(1, "2023-01-01"), hit(1, f"2023-01-{1 + gap:02}")])
+    report = growth_report(USER_DATES.snapshot(hits, date(2023, 1, 10)), cadence=WEEKLY)
+    _, active, net = zip(*rows(report, "date", "active_users", "net_growth"))
+    assert list(net) == changes == [now - was for was, now in zip((0, *active), active)]
+
+
+def test_retention_counts_only_users_whose_day_has_come(spark, frame, tmp_path):
+    sunday_starters = [hit(1, "2023-01-01"), hit(1, "2023-01-03"), hit(2, "2023-01-01")]
+    monday_starter = [hit(3, "2023-01-02"), hit(3, "2023-01-03"), hit(3, "2023-01-04")]
+    hits = frame("web_events", sunday_starters + monday_starter)
+    hits.write.parquet(str(tmp_path / "web_events.parquet"))
+    arguments = spark, str(tmp_path), date(2023, 1, 3)
+    assert rows(growth.retention_curve(*arguments)) == [(0, 3, 3, 1), (1, 3, 1, 1 / 3), (2, 2, 1, 0.5)]
+    earlier, later = date(2022, 12, 26), date(2023, 1, 2)
+    assert rows(growth.retention_by_cohort(*arguments)) == [
+        (earlier, 0, 2, 2, 1),
+        (earlier, 1, 2, 0, 0),
+        (earlier, 2, 2, 1, 0.5),
+        (later, 0, 1, 1, 1),
+        (later, 1, 1, 1, 1),
+    ]

@@ -86,3 +86,23 @@ def test_growth_from_a_stored_snapshot_needs_no_shuffle(seasons, location):
     growth = players.points_growth(players.backfill_players(seasons, 1998, 1998, location))
     assert "Exchange" not in physical_plan(growth)
     assert rows(growth, "ratio_most_recent_to_first") == [(None,), (10 / 21,)]
+
+
+def test_rebuilding_early_seasons_changes_no_row(spark, seasons, location):
+    whole = rows(players.backfill_players(seasons, 1996, 1998, location))
+    rebuilt = players.backfill_players(seasons, 1996, 1996, location)
+    assert rows(rebuilt, "college") == [("South",)]
+    assert rows(players.PLAYERS.read(spark, location)) == whole
+
+
+def test_a_career_passes_through_every_state(spark, frame, tmp_path):
+    played = [{"player_name": "Ada", "season": season} for season in (2018, 2019, 2022)]
+    frame("player_seasons", played).write.parquet(str(tmp_path / "player_seasons.parquet"))
+    states = players.player_lifecycle_states(spark, str(tmp_path))
+    assert [row[-1] for row in rows(states)] == [
+        "New",
+        "Continued Playing",
+        "Retired",
+        "Stayed Retired",
+        "Returned from Retirement",
+    ]
