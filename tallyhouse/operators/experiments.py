@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import filled
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import single_pass_join
 
 HASH_RANGE = 2**32
 
@@ -151,8 +151,10 @@ class Analysis:
         A metric is an aggregate over one unit's ``events``, usually limited by :meth:`within`.
         Units without a value count as 0. ``t_score`` is Welch's t. Anything undefined is null.
         """
+        # Both uses below now need the same columns, so Spark computes the exposures only once.
+        exposures = exposures.where(filled("first_exposure"))
         times = exposures.select(self.unit, "first_exposure")
-        per_unit = lookup_join(events, times, [self.unit]).groupBy(self.unit)
+        per_unit = single_pass_join(events, times, [self.unit]).groupBy(self.unit)
         per_unit = per_unit.agg(*[metric.alias(name) for name, metric in metrics.items()])
         values = exposures.join(per_unit, self.unit, "left").select(
             "variant", *[F.coalesce(name, F.lit(0)).cast("double").alias(name) for name in metrics]

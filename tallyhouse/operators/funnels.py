@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import filled
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import single_pass_join
 
 
 def same_day_conversion(
@@ -32,7 +32,7 @@ def same_day_conversion(
         F.max(F.when(F.col(step) == goal, time)).alias("_last_goal"),
     )
     visits = known.distinct().withColumn("_day", F.to_date(time))
-    visits = lookup_join(visits, day_ends, [user, "_day"], key_source=dated)
+    visits = single_pass_join(visits, day_ends, [user, "_day"])
     if not include_exits:
         visits = visits.where(time < F.col("_last_event"))
     counts = visits.groupBy(step).agg(

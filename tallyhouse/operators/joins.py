@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, IntegralType, StringType
@@ -16,6 +17,7 @@ HOT_KEY_SHARE = 0.25
 STREAM_SALTS = 16
 EXACT_TYPES = (IntegralType, StringType, DatetimeType)
 FACT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
+SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -35,12 +37,29 @@ def lookup_join(
     The lookup is broadcast while it is within the session's ``autoBroadcastJoinThreshold``, and
     joined with salts beyond that. The check runs no job.
     """
-    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(lookup) <= limit:
+    if estimated_bytes(lookup) <= _settings(facts).autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how, key_source)
 
 
+def single_pass_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup_join` for facts that are too dear to read again just to count their keys.
+
+    Hot keys are left to adaptive execution, which measures the shuffle and splits what is too
+    large. It can do so only where both sides are shuffled for the join alone, so a hash of the key
+    joins in: no aggregation before or after can then share the join's partitioning. In a session
+    that does not split skewed joins, salts are counted after all.
+    """
+    settings = _settings(facts)
+    splits_skew = all(settings.getConfString(name).lower() == "true" for name in SKEW_SETTINGS)
+    if not splits_skew or estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold():
+        return lookup_join(facts, lookup, on, how)
+    facts, lookup = (side.withColumn("_hash", F.xxhash64(*on)) for side in (facts, lookup))
+    return facts.join(lookup, ["_hash", *on], how).drop("_hash")
+
+
 def dimension_join(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -84,6 +103,10 @@ def salted_join(
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
 def _scatter(rows: DataFrame) -> Column:
     """A hash that differs between rows and is the same when a lost task runs again.
 

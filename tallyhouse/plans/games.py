@@ -11,7 +11,7 @@ from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.dedupe import deduplicate
 from tallyhouse.operators.grouping import LEVEL, aggregate_levels
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import single_pass_join
 from tallyhouse.operators.ranking import top_k_per_group
 from tallyhouse.operators.sequences import best_stretch, longest_streak
 from tallyhouse.plans.players import STATUS_HISTORY, status_changes
@@ -54,7 +54,7 @@ def game_totals(game_details: DataFrame, games: DataFrame) -> DataFrame:
     A player has one line per game, but a team has many. So the team level is first grouped by game
     too, which counts distinct games without a distinct aggregate.
     """
-    lines = _with_games(game_lines(game_details, "pts", "team_id"), game_details, games)
+    lines = _with_games(game_lines(game_details, "pts", "team_id"), games)
     parts = aggregate_levels(
         lines.withColumn("won", F.col("team_id") == F.col("winner")),
         {**TOTALS_LEVELS, "team": ("team_id", "game_id")},
@@ -82,7 +82,7 @@ def rank_leaders(totals: DataFrame, k: int = 10) -> DataFrame:
 def best_team_stretches(game_details: DataFrame, games: DataFrame, length: int = 90) -> DataFrame:
     """The most wins of each team in ``length`` consecutive games, and when it first got them."""
     played = game_details.where(filled("team_id", "game_id")).select("team_id", "game_id")
-    dated = _with_games(played.distinct(), game_details, games).where(filled("game_date_est"))
+    dated = _with_games(played.distinct(), games).where(filled("game_date_est"))
     won = F.col("winner").eqNullSafe(F.col("team_id")).cast("int")
     return best_stretch(dated, ["team_id"], GAME_ORDER, won, length).select(
         "team_id",
@@ -94,7 +94,7 @@ def best_team_stretches(game_details: DataFrame, games: DataFrame, length: int =
 
 def scoring_streaks(game_details: DataFrame, games: DataFrame, points: float = 10) -> DataFrame:
     """Each player's longest run of games with more than ``points`` points."""
-    lines = _with_games(game_lines(game_details, "pts"), game_details, games)
+    lines = _with_games(game_lines(game_details, "pts"), games)
     dated = lines.where(filled("game_date_est"))
     streaks = longest_streak(dated, ["player_id"], GAME_ORDER, F.col("pts") > points)
     return streaks.withColumnRenamed("num_rows", "num_games")
@@ -104,7 +104,7 @@ def points_by_prior_class(
     game_details: DataFrame, games: DataFrame, player_history: DataFrame
 ) -> DataFrame:
     """Each season's points by the class and activity that the scorer had the season before."""
-    lines = _with_games(game_lines(game_details, "pts", "player_name"), game_details, games)
+    lines = _with_games(game_lines(game_details, "pts", "player_name"), games)
     scored = lines.where(filled("season", "pts"))
     scorers = scored.groupBy("player_name", "season").agg(
         F.count("*").alias("lines"), F.sum("pts").alias("points")
@@ -150,10 +150,10 @@ def points_by_prior_scoring_class(spark: SparkSession, data_dir: str) -> DataFra
     return points_by_prior_class(*_inputs(spark, data_dir), STATUS_HISTORY.runs(snapshots))
 
 
-def _with_games(rows: DataFrame, game_details: DataFrame, games: DataFrame) -> DataFrame:
-    """Rows derived from ``game_details`` with their listed game's date, season and winner."""
+def _with_games(rows: DataFrame, games: DataFrame) -> DataFrame:
+    """The rows with their listed game's date, season and winner."""
     results = merged_games(games).select("game_id", "game_date_est", "season", "winner")
-    return lookup_join(rows, results, ["game_id"], key_source=game_details)
+    return single_pass_join(rows, results, ["game_id"])
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

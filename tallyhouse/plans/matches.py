@@ -11,7 +11,7 @@ from tallyhouse.functions.days import on_day
 from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.grouping import LEVEL, OVERALL, aggregate_levels
-from tallyhouse.operators.joins import dimension_join, lookup_join
+from tallyhouse.operators.joins import dimension_join, single_pass_join
 from tallyhouse.operators.layout import compare_layouts, flag_smallest
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.session import side_by_side
@@ -80,7 +80,7 @@ def match_lines(spark: SparkSession, database: str, day: date | None = None) ->
         matches = matches.where(in_month & on_day("completion_date", day))
     if catalog.buckets_suit_tasks(spark, lines):
         return spark.table(lines).join(matches.hint("merge"), "match_id")
-    return lookup_join(spark.table(lines), matches, ["match_id"])
+    return single_pass_join(spark.table(lines), matches, ["match_id"])
 
 
 def match_star(match_catalog: DataFrame, database: str) -> DataFrame:
@@ -151,7 +151,7 @@ def compare_match_layouts(
 ) -> DataFrame:
     """Write the totals per player, playlist and map in four sort orders, and find the smallest."""
     settings = online_matches.select("match_id", "playlist_id", "mapid")
-    lines = lookup_join(match_details, settings, ["match_id"])
+    lines = single_pass_join(match_details, settings, ["match_id"])
     totals = lines.groupBy("player_gamertag", "playlist_id", "mapid").agg(
         F.count("*").alias("num_matches"),
         F.sum("player_total_kills").alias("kills"),
@@ -175,7 +175,7 @@ def build_match_dashboard(
     )
     medals = match_medals.groupBy("match_id").agg(F.sum("medal_count").alias("medals"))
     matches = settings.join(medals, "match_id", "left").withColumn("matches", F.lit(1))
-    lines = lookup_join(match_details, settings, ["match_id"])
+    lines = single_pass_join(match_details, settings, ["match_id"])
     totals = aggregate_levels(
         matches.unionByName(lines, allowMissingColumns=True),
         {"day": ["day"], "playlist": ["playlist_id"], "map": ["mapid"], "overall": []},

@@ -1,10 +1,11 @@
-from datetime import timedelta
+from datetime import date, timedelta
 from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.experiments import Analysis, Cell, Experiment
+from tallyhouse.plans.experiments import EXPERIMENT_URL, compare_retention
 from tests.support import hit, rows
 
 CELLS = Cell("old", 0.7), Cell("new", 0.3, {"size": "big"})
@@ -69,3 +70,27 @@ def test_the_horizon_is_inclusive_and_idle_users_count_as_zero(frame, analysis):
         ("hits", "new", 2, 1.5, 4.5, 2.0, pytest.approx(1 / 2.5**0.5)),
         ("hits", "old", 2, 0.5, 0.5, None, None),
     ]
+
+
+def test_allocation_shows_a_cell_with_more_than_its_share(frame, analysis):
+    cells = analysis.allocation(frame("web_events", shown([*OLD[:5], *NEW[:5], NEW[0]])))
+    surplus = 2 / (10 * 0.3 * 0.7) ** 0.5
+    assert rows(cells) == [
+        ("new", 0.3, 5, 3, pytest.approx(surplus)),
+        ("old", 0.7, 5, 7, pytest.approx(-surplus)),
+    ]
+
+
+def test_retention_counts_returns_per_week_of_users_observed_long_enough(frame):
+    exposed = {OLD[0]: "2023-01-01", OLD[1]: "2023-01-01", NEW[0]: "2023-01-01", NEW[1]: "2023-01-09"}
+    back = [hit(OLD[0], "2023-01-08"), hit(NEW[0], "2023-01-08 00:01"), hit(NEW[1], "2023-01-10")]
+    hits = [hit(user, time, url=EXPERIMENT_URL) for user, time in exposed.items()] + back
+    cells = compare_retention(frame("web_events", hits), TRIAL, as_of=date(2023, 2, 1))
+    assert rows(cells, "metric", "variant", "num_users", "mean") == [
+        ("back_in_week_1", "new", 1, 0),
+        ("back_in_week_1", "old", 2, 0.5),
+        ("back_in_week_2", "new", 1, 1),
+        ("back_in_week_2", "old", 2, 0),
+        ("back_in_week_4", "new", 1, 0),
+        ("back_in_week_4", "old", 2, 0),
+    ]

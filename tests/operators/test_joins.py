@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import dimension_join, lookup_join, salted_join, upsert
+from tallyhouse.operators.joins import (
+    dimension_join,
+    lookup_join,
+    salted_join,
+    single_pass_join,
+    upsert,
+)
 from tallyhouse.session import overridden
 from tests.support import physical_plan, rows
 
@@ -66,3 +72,13 @@ def test_upsert_replaces_equal_keys_and_adds_new_ones(frame):
     updates = frame("key int, value string", [(None, "new"), (2, None), (3, "new")])
     merged = upsert(stored, updates, ["key"])
     assert rows(merged) == [(None, "new"), (1, "old"), (2, None), (3, "new")]
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_single_pass_join_salts_only_where_spark_will_not_split(
+    spark, facts, lookup, no_broadcast, adaptive
+):
+    with overridden(spark, {"spark.sql.adaptive.skewJoin.enabled": adaptive}):
+        joined = single_pass_join(facts, lookup, ["key"], "left")
+        assert ("_salt" in physical_plan(joined)) == (adaptive == "false")
+        assert rows(joined) == rows(facts.join(lookup, "key", "left"))

@@ -36,3 +36,41 @@ def test_a_team_wins_a_game_once_however_many_played(frame):
     listings = [{"game_id": 1, "visitor_team_id": 5}, {"game_id": 1, "home_team_wins": 0}]
     totals = games.game_totals(frame("game_details", lines), frame("games", listings))
     assert rows(totals)[-1] == ("team", None, 5, None, 0, 1, 1)
+
+
+@pytest.fixture
+def two_games(frame):
+    """Team 5 wins in 2020 and in 2021, and Ada plays for it only in the first."""
+    columns = "game_id", "team_id", "player_id", "player_name", "pts"
+    lines = [(1, 5, 1, "Ada", 30), (1, 6, 2, "Bo", 10), (2, 6, 1, "Ada", 8), (2, 6, 2, "Bo", 20)]
+    lines.append((2, 5, 3, "Cy", None))
+    listed = [{"game_id": n, "season": 2019 + n, "home_team_id": 5} for n in (1, 2)]
+    return (
+        frame("game_details", [dict(zip(columns, line)) for line in lines]),
+        frame("games", [game | {"home_team_wins": 1} for game in listed]),
+    )
+
+
+def test_leaders_of_each_level_with_ties_to_the_smaller_id(two_games):
+    assert rows(games.rank_leaders(games.game_totals(*two_games), k=2)) == [
+        ("player_season", 1, 1, None, 2020, 30),
+        ("player_season", 2, 2, None, 2021, 20),
+        ("player_team", 1, 1, 5, None, 30),
+        ("player_team", 2, 2, 6, None, 30),
+        ("team", 1, None, 5, None, 2),
+        ("team", 2, None, 6, None, 0),
+    ]
+
+
+def test_points_go_to_the_class_of_the_season_before(frame, two_games):
+    history = frame(
+        """player_name string, scoring_class string, is_active boolean, start_season int,
+        end_season int""",
+        [("Ada", "star", True, 2018, 2019), ("Ada", "good", False, 2020, 2021)],
+    )
+    assert rows(games.points_by_prior_class(*two_games, history)) == [
+        (2020, "star", True, 1, 30, 30),
+        (2020, "unknown", False, 1, 10, 10),
+        (2021, "good", False, 1, 8, 8),
+        (2021, "unknown", False, 1, 20, 20),
+    ]

@@ -45,6 +45,30 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_steps(frame):
+    """Run the frame, and give the nodes of the plan that ran. A reused shuffle counts once."""
+
+    def below(node):
+        yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            children = [node.executedPlan()]
+        elif node.nodeName().endswith("QueryStage"):
+            children = [node.plan()]
+        else:
+            children = _elements(node.children())
+        for child in [*children, *_elements(node.subqueries())]:
+            yield from below(child)
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan()))
+
+
+def metric(steps, node_name, name):
+    """The sum of a metric over the executed nodes whose names begin with ``node_name``."""
+    metrics = [step.metrics() for step in steps if step.nodeName().startswith(node_name)]
+    return sum(each.apply(name).value() for each in metrics if each.contains(name))
+
+
 def stored_files(folder):
     """The Parquet files below a folder. Rewriting a partition changes their names."""
     return sorted(Path(folder.removeprefix("file:")).rglob("*.parquet"))
@@ -56,6 +80,10 @@ def hit(user_id, event_time, **others):
     return {"user_id": user_id, "event_time": moment, **others}
 
 
+def _elements(sequence):
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
 @cache
 def _database(data_dir):
     database = duckdb.connect()
