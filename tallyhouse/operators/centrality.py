@@ -7,14 +7,16 @@ groups too. Links between members are never written out.
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.workspace import keep, materialize, scratch_folder, temporary
+from tallyhouse.operators.joins import lookup_join, single_pass_join, union_all
+from tallyhouse.operators.ranking import numbered
+from tallyhouse.workspace import keep, materialize, scratch_folder
 
 ITERATIONS_PER_WRITE = 4
 IDS_PER_LIST = 10_000
+SMALL_GROUP = 64
 
 
 @dataclass(frozen=True)
@@ -115,39 +117,63 @@ def _passed_on(
     return takings.groupBy("member").agg(F.sum("pot").alias("received"))
 
 
-def neighbor_counts(memberships: DataFrame) -> DataFrame:
+def neighbor_counts(memberships: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
     """Per ``member``, the exact number of others it shares a group with, as ``num_neighbors``.
 
-    A member's largest group is counted by its size, so one giant group costs no more than its
-    rows. To that come those whom the member met only in lesser groups.
-    """
-    largest = (
-        _with_group_size(memberships)
-        .groupBy("member")
-        .agg(F.max(F.struct("size", F.col("group").alias("largest"))).alias("best"))
-        .select("member", "best.*")
-    )
-    with temporary(largest, "largest_groups") as stored:
-        near = stored.selectExpr("member", "size - 1 AS neighbors")
-        both = near.unionByName(_met_elsewhere(memberships, stored.drop("size"))).groupBy("member")
-        return keep(both.agg(F.sum("neighbors").alias("num_neighbors")), "neighbor_counts")
-
+    The count has three parts. A member's largest group counts by its size. Its other large groups
+    are united once for its whole ``circle``, which is everyone with the same large groups. Its
+    groups of at most ``small_group`` members are united for it alone.
 
-def _met_elsewhere(memberships: DataFrame, largest: DataFrame) -> DataFrame:
-    """Partial counts of each member's ``neighbors`` who are not in its ``largest`` group.
-
-    Groups are held as 64-bit words with a bit per member, which makes the union of a member's
-    groups and the difference from its largest bit operations.
+    For those unions, groups are held as 64-bit words with a bit per member. Members are numbered
+    densely by their largest group, so that those who meet tend to share words.
     """
-    words = memberships.groupBy("group", F.expr("shiftright(member, 6) AS word"))
-    words = words.agg(F.expr("bit_or(shiftleft(1L, int(member & 63))) AS bits"))
-    lesser = lookup_join(memberships, largest, ["member"]).where(F.col("group") != F.col("largest"))
-    met = lookup_join(lesser, words, ["group"], key_source=memberships)
-    met = met.groupBy("member", "largest", "word").agg(F.bit_or("bits").alias("bits"))
-    counted = words.withColumnsRenamed({"group": "largest", "bits": "counted"})
-    return met.join(counted, ["largest", "word"], "left").selectExpr(
-        "member", "bit_count(bits & ~coalesce(counted, 0)) AS neighbors"
-    )
+    with scratch_folder(memberships.sparkSession, "neighbors") as folder:
+        sized = materialize(_with_group_size(memberships), f"{folder}/sized")
+        is_large = F.col("size") > small_group
+        members = numbered(_circles(sized, is_large), ["largest", "member"], f"{folder}/members")
+        placed = materialize(single_pass_join(sized, members, ["member"]), f"{folder}/placed")
+        words = placed.groupBy("group", F.expr("shiftright(position, 6) AS word"))
+        words = words.agg(F.expr("bit_or(shiftleft(1L, int(position & 63))) AS bits"))
+        words = materialize(words, f"{folder}/words")
+
+        lesser = placed.where(F.col("group") != F.col("largest"))
+        shared = lesser.where(is_large).select("circle", "largest", "group").distinct()
+        in_large = materialize(_beyond_largest(shared, words), f"{folder}/in_large")
+        own = lesser.where(~is_large).select("member", "circle", "largest", "group")
+        in_small = _without_bits(_beyond_largest(own, words), in_large, "circle")
+
+        found = F.bit_count("bits").cast("bigint")
+        per_circle = in_large.groupBy("circle").agg(F.sum(found).alias("neighbors"))
+        parts = [
+            members.withColumn("neighbors", F.col("largest_size") - 1),
+            single_pass_join(members, per_circle, ["circle"]),
+            in_small.withColumn("neighbors", found),
+        ]
+        counts = union_all(part.select("member", "neighbors") for part in parts).groupBy("member")
+        return keep(counts.agg(F.sum("neighbors").alias("num_neighbors")), "neighbor_counts")
+
+
+def _circles(sized: DataFrame, is_large: Column) -> DataFrame:
+    """Each member's ``largest`` group, and a 128-bit name for the set of its large groups."""
+    hashes = [F.bit_xor(F.when(is_large, F.xxhash64(F.lit(seed), "group"))) for seed in (1, 2)]
+    best = F.max(F.struct(F.col("size").alias("largest_size"), F.col("group").alias("largest")))
+    members = sized.groupBy("member").agg(best.alias("best"), F.struct(*hashes).alias("circle"))
+    return members.select("member", "circle", "best.*")
+
+
+def _beyond_largest(lesser: DataFrame, words: DataFrame) -> DataFrame:
+    """The union of the groups in ``lesser``, per its other columns, less the ``largest`` group."""
+    owners = lesser.drop("group").columns
+    met = single_pass_join(lesser, words, ["group"]).groupBy(*owners, "word")
+    united = met.agg(F.bit_or("bits").alias("bits"))
+    return _without_bits(united, words.withColumnRenamed("group", "largest"), "largest")
+
+
+def _without_bits(words: DataFrame, counted: DataFrame, owner: str) -> DataFrame:
+    counted = counted.select(owner, "word", F.col("bits").alias("counted"))
+    both = single_pass_join(words, counted, [owner, "word"], "left")
+    rest = both.withColumn("bits", F.expr("bits & ~coalesce(counted, 0)")).drop("counted")
+    return rest.where(F.col("bits") != 0)
 
 
 def _with_group_size(memberships: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Top-k reports. Every task keeps only its own best rows, so nothing is sorted as a whole."""
+"""Rankings in which no task sorts more than its own share of the rows."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import filled
+from tallyhouse.sources.inputs import small_table
+from tallyhouse.workspace import materialize
+
+# monotonically_increasing_id counts the rows of a partition in this many low bits.
+ROW_NUMBER_BITS = 33
 
 
 def top_k(rows: DataFrame, score: str, ties: Sequence[str], k: int) -> DataFrame:
@@ -28,3 +33,21 @@ def top_k_per_group(
     placed = rows.where(filled(score)).withColumn("place", F.row_number().over(ranking))
     others = [name for name in rows.columns if name not in group]
     return placed.where(F.col("place") <= k).select(*group, "place", *others)
+
+
+def numbered(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
+    """Add each row's ``position`` from 0 in ``order``.
+
+    Rows are sorted in ranges and stored in the new ``folder``, which fixes their numbers whatever
+    is computed again. Only the size of each range is gathered.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(ranged.withColumn("position", F.monotonically_increasing_id()), folder)
+    stored = stored.withColumn("_range", F.shiftright("position", ROW_NUMBER_BITS))
+    shifts, earlier = [], 0
+    for number, size in sorted(stored.groupBy("_range").count().collect()):
+        shifts.append((number, earlier - (number << ROW_NUMBER_BITS)))
+        earlier += size
+    by_range = F.broadcast(small_table(rows.sparkSession, shifts, ("_range", "_shift")))
+    shifted = stored.join(by_range, "_range").withColumn("position", F.expr("position + _shift"))
+    return shifted.drop("_range", "_shift")

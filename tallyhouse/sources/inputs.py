@@ -1,5 +1,8 @@
-"""Opening an input by the way a user names it."""
+"""Opening an input by the way a user names it, or from a few rows at hand."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.csv_files import read_csv
@@ -13,3 +16,9 @@ def read_table(spark: SparkSession, source: str) -> DataFrame:
     if kind == "csv":
         return read_csv(spark, name, infer_types=True)
     return spark.read.parquet(source)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
+    """A local table of whole numbers, read without Python workers."""
+    columns = [pa.array([row[i] for row in rows], pa.int64()) for i in range(len(names))]
+    return spark.createDataFrame(pa.table(columns, names=list(names)))

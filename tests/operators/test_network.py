@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from tallyhouse.operators.centrality import neighbor_counts, page_rank
+from tallyhouse.operators.joins import single_pass_join
 from tallyhouse.operators.network import connected_components, hops_from
 from tallyhouse.operators.pairs import meetings
 from tests import graphs
@@ -51,9 +52,27 @@ def test_page_rank(memberships, network, ids_per_list):
     assert scores == pytest.approx(graphs.page_rank(graphs.links(network), iterations=6), rel=1e-10)
 
 
-def test_neighbor_counts(memberships, network):
+@pytest.mark.parametrize("small_group", [2, 64])
+def test_neighbor_counts(memberships, network, small_group):
     expected = {member: len(others) for member, others in graphs.links(network).items()}
-    assert dict(rows(neighbor_counts(memberships))) == expected
+    assert dict(rows(neighbor_counts(memberships, small_group))) == expected
+
+
+def test_counting_neighbors_in_two_large_groups_is_linear(frame, monkeypatch):
+    def joined_rows(size):
+        def counted_join(*arguments):
+            joined = single_pass_join(*arguments)
+            counts.append(joined.count())
+            return joined
+
+        counts = []
+        monkeypatch.setattr("tallyhouse.operators.centrality.single_pass_join", counted_join)
+        groups = [(group, n * 1_000_003) for n in range(size) for group in (-1, -2, n // 2)]
+        found = neighbor_counts(frame(MEMBERSHIPS, groups))
+        assert rows(found, "num_neighbors") == [(size - 1,)] * size
+        return sum(counts)
+
+    assert joined_rows(4000) <= 2.05 * joined_rows(2000) < 30_000
 
 
 @pytest.mark.parametrize("members_per_block", [7, 512])
