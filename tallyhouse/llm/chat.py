@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import indices, let, prefix_sums, record
-from tallyhouse.llm.storage import numbered, store
+from tallyhouse.llm.storage import store
 from tallyhouse.llm.tables import or_empty
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.ranking import numbered
+from tallyhouse.workspace import new_folder
 
 TURN_MARK, TEXT_MARK, END_MARK = "<turn>", "<text>", "</turn>"
 SYSTEM_ROLE, TARGET_ROLE = "system", "assistant"
@@ -113,7 +115,8 @@ def _sections(turns: DataFrame, history_turns: int) -> DataFrame:
     if long_ones.isEmpty():
         return _placed(rows, F.lit(0), is_new=True)
 
-    ranked = numbered(rows.join(long_ones, "conversation"), ["conversation", "turn"], "long_turns")
+    folder = new_folder(turns.sparkSession, "long_turns")
+    ranked = numbered(rows.join(long_ones, "conversation"), ["conversation", "turn"], folder)
     starts = ranked.groupBy("conversation").agg(F.min("position").alias("start"))
     ranked = ranked.join(store(starts, "conversation_starts"), "conversation")
     index = F.col("position") - F.col("start")

@@ -14,10 +14,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.storage import small_table, store
+from tallyhouse.llm.storage import store
 from tallyhouse.llm.texts import text_function
 from tallyhouse.llm.tokens import ID_TYPE, Encoder, default_tokenizer_file
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.inputs import small_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
