@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.workspace import keep
 
 MEMBERS_PER_BLOCK = 256
+FEW_EVENTS = 10_000
 
 
 def meetings(
@@ -34,8 +34,10 @@ def meetings(
     counted = attendance if size_source is None else size_source
     needed = F.ceil(F.approx_count_distinct(member, rsd=0.2) / members_per_block)
     oversized = counted.groupBy(event).agg(needed.alias("_blocks")).where(F.col("_blocks") > 1)
-    # There are few such events or none. Storing them shows that, so that they can be broadcast.
-    oversized = keep(oversized, "oversized_events")
+    # There are usually few such events or none. A list shows that, so that they can be broadcast.
+    listed = oversized.limit(FEW_EVENTS + 1).toArrow()
+    if len(listed) <= FEW_EVENTS:
+        oversized = attendance.sparkSession.createDataFrame(listed, oversized.schema)
     sized = lookup_join(attendance, oversized, [event], "left", key_source=counted)
 
     blocks = F.coalesce("_blocks", F.lit(1))

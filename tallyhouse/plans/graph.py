@@ -27,6 +27,7 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources import catalog
 from tallyhouse.sources.raw import read_raw, register_raw
 from tallyhouse.sources.tables import Table
+from tallyhouse.workspace import scratch_folder
 
 VERTEX_TYPES = ("player", "team", "game")
 PAIR_EDGE_TYPES = ("plays_against", "shares_team")
@@ -200,16 +201,18 @@ def load_player_pair_edges(game_details: DataFrame, location: str) -> DataFrame:
 def build_graph(
     games: DataFrame, game_details: DataFrame, vertices_location: str, edges_location: str
 ) -> DataFrame:
-    """Replace the whole graph, validate what was written and count it by type."""
+    """Replace the whole graph and count it by type.
+
+    Raises:
+        DataQualityError: if the new graph is invalid. The stored one is then left as it was.
+    """
+    spark = games.sparkSession
     vertices = [game_vertices(games), team_vertices(games), player_vertices(game_details)]
     edges = [player_game_edges(game_details), player_pair_edges(game_details)]
-    stored_vertices, stored_edges = side_by_side(
-        games.sparkSession,
-        lambda: VERTICES.replace(union_all(vertices), vertices_location),
-        lambda: EDGES.replace(union_all(edges), edges_location),
-    )
-    validate_graph(stored_vertices, stored_edges)
-    return inventory(stored_vertices, stored_edges)
+    with scratch_folder(spark, "graph") as stage:
+        staged = _store(union_all(vertices), union_all(edges), f"{stage}/vertices", f"{stage}/edges")
+        validate_graph(*staged)
+        return inventory(*_store(*staged, vertices_location, edges_location))
 
 
 def validate_graph(vertices: DataFrame, edges: DataFrame) -> None:
@@ -308,5 +311,15 @@ def graph_player_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_neighbors(player_vertices(details), player_pair_edges(details))
 
 
+def _store(
+    vertices: DataFrame, edges: DataFrame, vertices_location: str, edges_location: str
+) -> list[DataFrame]:
+    return side_by_side(
+        vertices.sparkSession,
+        lambda: VERTICES.replace(vertices, vertices_location),
+        lambda: EDGES.replace(edges, edges_location),
+    )
+
+
 def _details(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "game_details")

@@ -67,6 +67,20 @@ class Table:
         folders = [stored[str(value)] for value in values if str(value) in stored]
         return self._read(spark, location, folders)
 
+    def read_snapshot(self, spark: SparkSession, location: str, period: Period) -> DataFrame:
+        """The rows of a period that was loaded, though perhaps without any.
+
+        Raises:
+            MissingSnapshotError: if it was not, or if there is no table at ``location``.
+        """
+        if str(period) not in self._partition_folders(spark, location):
+            raise MissingSnapshotError(f"{self.name} has no snapshot of {period}; load that first")
+        return self.read_partition(spark, location, period)
+
+    def loaded_days(self, spark: SparkSession, location: str) -> list[date]:
+        """The dates for which a table that is partitioned by date was loaded, in order."""
+        return [date.fromisoformat(name) for name in self._partition_folders(spark, location)]
+
     def build_on(self, spark: SparkSession, location: str, period: Period) -> DataFrame:
         """The snapshot of ``period``, for the next load. A new table is started with an empty one.
 
@@ -74,12 +88,9 @@ class Table:
             MissingSnapshotError: if the table has snapshots, but not this one. Going on would
                 silently drop every history.
         """
-        stored = self._partition_folders(spark, location)
-        if not stored:
+        if not self._partition_folders(spark, location):
             files.make_folder(spark, self._folder_of(location, period))
-        elif str(period) not in stored:
-            raise MissingSnapshotError(f"{self.name} has no snapshot of {period}; load that first")
-        return self.read_partition(spark, location, period)
+        return self.read_snapshot(spark, location, period)
 
     def replace(self, rows: DataFrame, location: str) -> DataFrame:
         """Create the table or replace all of its contents, and return what is stored."""
@@ -148,7 +159,7 @@ class Table:
         day's input alone. So the new contents are staged in full, and the next load first
         publishes whatever an interrupted merge had staged. Returns the whole table.
         """
-        self._finish_merges(spark, location)
+        self.finish_merges(spark, location)
         merged = change(self.read(spark, location).where(partitions))
         with scratch_folder(spark, "merge", parent=f"{location}/{STAGING_FOLDER}") as stage:
             self.conform(merged).write.parquet(f"{stage}/rows")
@@ -156,11 +167,17 @@ class Table:
             self._publish(spark, stage, location)
         return self.read(spark, location)
 
+    def finish_merges(self, spark: SparkSession, location: str) -> None:
+        """Publish what an interrupted merge had staged, so that the table is whole again."""
+        staging = f"{location}/{STAGING_FOLDER}"
+        for leftover in files.list_names(spark, staging):
+            self._publish(spark, f"{staging}/{leftover}", location)
+
     def _replace_partitions(
         self, rows: DataFrame, location: str, values: Collection[PartitionValue]
     ) -> None:
         spark = rows.sparkSession
-        self._finish_merges(spark, location)
+        self.finish_merges(spark, location)
         stored = self._partition_folders(spark, location)
         folders = [stored[str(value)] for value in values if str(value) in stored]
         old_files = {folder: files.list_names(spark, folder) for folder in folders}
@@ -174,11 +191,6 @@ class Table:
             if isinstance(value, Period):
                 files.make_folder(spark, self._folder_of(location, value))
 
-    def _finish_merges(self, spark: SparkSession, location: str) -> None:
-        staging = f"{location}/{STAGING_FOLDER}"
-        for leftover in files.list_names(spark, staging):
-            self._publish(spark, f"{staging}/{leftover}", location)
-
     def _publish(self, spark: SparkSession, stage: str, location: str) -> None:
         markers = files.list_names(spark, stage)
         if STAGED_MARKER in markers and PUBLISHED_MARKER not in markers:
