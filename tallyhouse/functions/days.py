@@ -1,7 +1,7 @@
 """Calendar days of timestamps.
 
-The filters compare the stored column with constants instead of truncating it, so that they can be
-pushed down to the scan.
+The filters compare the stored column with constants instead of truncating it, so that a source can
+use them. Parquet scans do so only for timestamps with a zone; others need a partition to skip by.
 """
 
 from datetime import date, datetime, time, timedelta

@@ -14,7 +14,7 @@ from tallyhouse.functions.bitmaps import (
 from tallyhouse.functions.days import ONE_DAY
 from tallyhouse.operators.datelists import DateList
 from tallyhouse.operators.joins import dimension_join
-from tallyhouse.plans.events import UNKNOWN
+from tallyhouse.plans.events import UNKNOWN, hits_on
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.tables import Table
 
@@ -88,22 +88,28 @@ def load_dates(
     day: date,
     location: str,
     devices: DataFrame | None = None,
+    partition_column: str | None = None,
 ) -> DataFrame:
     """Add one day to a table of active dates, from the stored snapshot before it.
 
-    The table of users' devices also needs the device descriptions.
+    The table of users' devices also needs the device descriptions. Of hits that are partitioned by
+    date, in ``partition_column`` or ``event_date``, only that day is read.
     """
     table, dates = DATE_TABLES[subject]
     previous = table.build_on(web_events.sparkSession, location, day - ONE_DAY)
-    snapshot = dates.advance(previous, _hits_of(subject, web_events, devices), day)
-    return table.replace_partitions(snapshot, location, [day])
+    hits = _hits_of(subject, hits_on(web_events, day, partition_column), devices)
+    return table.replace_partitions(dates.advance(previous, hits, day), location, [day])
 
 
 def load_datelist_int(
     spark: SparkSession, dates_location: str, day: date, location: str
 ) -> DataFrame:
-    """Store one day's 32-bit activity numbers, from the users' stored date lists."""
-    snapshot = USERS_CUMULATED.read_partition(spark, dates_location, day)
+    """Store one day's 32-bit activity numbers, from the users' stored date lists.
+
+    Raises:
+        MissingSnapshotError: if the lists of that day were never loaded. Nothing is changed then.
+    """
+    snapshot = USERS_CUMULATED.read_snapshot(spark, dates_location, day)
     return USER_DATELIST_INT.replace_partitions(to_bitmaps(snapshot, USER_DATES), location, [day])
 
 

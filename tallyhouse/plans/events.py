@@ -1,21 +1,28 @@
 """Web hits with their devices: the enriched events table, its layout, and who uses what."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.days import on_day
 from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.text import unicode_upper
 from tallyhouse.operators.joins import dimension_join
 from tallyhouse.operators.layout import clustered, compare_layouts, globally_sorted
 from tallyhouse.sources import catalog
-from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.raw import RAW_SCHEMAS, read_raw
 from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import new_folder
 
 UNKNOWN = "unknown"
 STAGING_LABEL = "2023-01-01"
-FILE_ORDER = ("event_date", "host")
+EVENT_DATE = "event_date"
+FILE_ORDER = (EVENT_DATE, "host")
 
+EVENTS_BY_DATE = Table(
+    "events_by_date", f"{RAW_SCHEMAS['web_events']}, {EVENT_DATE} date", partition_by=(EVENT_DATE,)
+)
 DEVICE_ACTIVITY = Table(
     "events_aggregated_staging",
     "user_id bigint, device_id bigint, event_counts bigint, host_array array<string>, ds string",
@@ -23,6 +30,26 @@ DEVICE_ACTIVITY = Table(
 )
 
 
+def partition_events(web_events: DataFrame, location: str) -> DataFrame:
+    """Replace the table of hits with a folder per date, from which a daily load reads only one.
+
+    Hits without a time get a folder of their own, and a busy day is written by many tasks.
+    """
+    dated = web_events.withColumn(EVENT_DATE, F.to_date("event_time"))
+    return EVENTS_BY_DATE.replace(dated.hint("rebalance", EVENT_DATE), location)
+
+
+def hits_on(web_events: DataFrame, day: date, partition_column: str | None = None) -> DataFrame:
+    """The hits of one day.
+
+    Spark skips no Parquet data for a filter on a timestamp without zone, so the source's date is
+    filtered too: ``partition_column``, or ``event_date`` if the source has that.
+    """
+    if partition_column or EVENT_DATE in web_events.columns:
+        web_events = web_events.where(F.col(partition_column or EVENT_DATE) == day.isoformat())
+    return web_events.where(on_day("event_time", day))
+
+
 def device_descriptions(devices: DataFrame) -> DataFrame:
     """The distinct types of each device. An id that is described in two ways has two rows."""
     return devices.select("device_id", "browser_type", "os_type", "device_type").distinct()
@@ -55,7 +82,7 @@ def identify_events(
 
 
 def device_activity(web_events: DataFrame) -> DataFrame:
-    """Per user and device, the number of hits and the distinct hosts. Both reports start here."""
+    """Per user and device, the number of hits and the distinct hosts."""
     hosts = web_events.where(filled("user_id")).groupBy("user_id", "device_id", "host").count()
     return hosts.groupBy("user_id", "device_id").agg(
         F.sum("count").alias("event_counts"),
@@ -73,12 +100,20 @@ def list_devices(activity: DataFrame) -> DataFrame:
 
 
 def list_users(activity: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per listed device and its type, all of its users."""
-    used = activity.where(filled("device_id")).groupBy("device_id")
-    users = used.agg(
-        F.sort_array(F.collect_list("user_id")).alias("users"), F.count("*").alias("num_users")
-    )
-    return devices.select("device_id", "device_type").distinct().join(users, "device_id")
+    """Per listed device and its type, all of its users, from hits or from their staged counts.
+
+    A device's users are sorted in ranges of their ids, so a popular device is shared among tasks.
+    Only joining those ranges end to end is left to one of them.
+    """
+    types = devices.select("device_id", "device_type").distinct()
+    uses = activity.where(filled("user_id")).select("device_id", "user_id")
+    listed = dimension_join(uses, types, ["device_id"], "left_semi").distinct()
+    ranged = listed.repartitionByRange("device_id", "user_id")
+    ranges = ranged.withColumn("_range", F.spark_partition_id()).groupBy("device_id", "_range")
+    parts = ranges.agg(F.sort_array(F.collect_list("user_id")).alias("users"))
+    in_order = F.flatten(F.sort_array(F.collect_list("users")))
+    users = parts.groupBy("device_id").agg(in_order.alias("users"))
+    return types.join(users, "device_id").withColumn("num_users", F.size("users").cast("bigint"))
 
 
 def load_enriched_events(
@@ -141,8 +176,7 @@ def devices_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users seen on each listed device."""
-    hits, devices = _inputs(spark, data_dir)
-    return list_users(device_activity(hits), devices)
+    return list_users(*_inputs(spark, data_dir))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -9,6 +9,7 @@ from tallyhouse.functions.days import ONE_DAY
 from tallyhouse.functions.histories import first_entry
 from tallyhouse.operators.growth import WEEKLY, engagement, growth_report, growth_states, retention
 from tallyhouse.plans.activity import USER_DATES
+from tallyhouse.plans.events import hits_on
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.tables import Table
 
@@ -31,10 +32,13 @@ def backfill_growth(
     return GROWTH_ACCOUNTING.backfill(growth_states(snapshots), location, first, last)
 
 
-def load_growth(web_events: DataFrame, day: date, location: str) -> DataFrame:
+def load_growth(
+    web_events: DataFrame, day: date, location: str, partition_column: str | None = None
+) -> DataFrame:
     """Add one day of users' growth states, from the stored snapshot before it."""
     previous = GROWTH_ACCOUNTING.build_on(web_events.sparkSession, location, day - ONE_DAY)
-    hits = web_events.withColumn("user_id", F.col("user_id").cast("string"))
+    hits = hits_on(web_events, day, partition_column)
+    hits = hits.withColumn("user_id", F.col("user_id").cast("string"))
     snapshot = growth_states(USER_DATES.advance(previous, hits, day))
     return GROWTH_ACCOUNTING.replace_partitions(snapshot, location, [day])
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import ONE_DAY, on_day, through_day
+from tallyhouse.functions.days import ONE_DAY, through_day
 from tallyhouse.functions.nulls import filled
 from tallyhouse.operators.monthly_arrays import (
     MONTH,
@@ -16,6 +16,7 @@ from tallyhouse.operators.monthly_arrays import (
     month_to_date,
     sum_positions,
 )
+from tallyhouse.plans.events import hits_on
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.tables import Table
 
@@ -49,23 +50,29 @@ USER_METRIC_ARRAYS = MonthlyArrays(("user_id",), ("metric_array",))
 HOST_ARRAYS = MonthlyArrays(("host",), ("hit_array", "unique_visitors"))
 
 
-def backfill_site_hits(web_events: DataFrame, through: date, location: str) -> DataFrame:
-    """Store every day's partition of users' month-to-date hits, up to a date."""
+def backfill_site_hits(
+    web_events: DataFrame, through: date, location: str, first: date | None = None
+) -> DataFrame:
+    """Store every day's partition of users' month-to-date hits, up to a date or for a range."""
     daily = _user_days(web_events.where(through_day("event_time", through)), "hit_array")
     months = USER_HIT_ARRAYS.pack(daily, through)
     months = months.withColumn("first_found_date", first_filled_day("hit_array"))
     days = month_to_date(months, "hit_array", since="first_found_date", day="date_partition")
-    return MONTHLY_USER_SITE_HITS.backfill(days, location, first=None, last=through)
+    if first:
+        days = days.where((F.col(MONTH) >= first.replace(day=1)) & (F.col("date_partition") >= first))
+    return MONTHLY_USER_SITE_HITS.backfill(days, location, first, through)
 
 
-def load_site_hits(web_events: DataFrame, day: date, location: str) -> DataFrame:
+def load_site_hits(
+    web_events: DataFrame, day: date, location: str, partition_column: str | None = None
+) -> DataFrame:
     """Add one day's partition of month-to-date hits, from the stored partition before it.
 
     Days without hits are null, and each month starts afresh.
     """
     previous = MONTHLY_USER_SITE_HITS.build_on(web_events.sparkSession, location, day - ONE_DAY)
     this_month = previous.where(F.col(MONTH) == day.replace(day=1))
-    daily = _user_days(web_events.where(on_day("event_time", day)), "hit_array")
+    daily = _user_days(hits_on(web_events, day, partition_column), "hit_array")
     rows = USER_HIT_ARRAYS.set_day(this_month, daily, day).withColumns(
         {"first_found_date": first_filled_day("hit_array"), "date_partition": F.lit(day)}
     )
@@ -98,10 +105,14 @@ def backfill_metric(
 
 
 def upsert_metric(
-    web_events: DataFrame, day: date, location: str, metric_name: str = SITE_HITS
+    web_events: DataFrame,
+    day: date,
+    location: str,
+    metric_name: str = SITE_HITS,
+    partition_column: str | None = None,
 ) -> DataFrame:
     """Write one day's hits into a metric's stored arrays; other months and metrics stay as is."""
-    daily = _user_days(web_events.where(on_day("event_time", day)), "metric_array")
+    daily = _user_days(hits_on(web_events, day, partition_column), "metric_array")
 
     def with_day(stored: DataFrame) -> DataFrame:
         arrays = USER_METRIC_ARRAYS.set_day(stored, daily, day)
@@ -117,9 +128,11 @@ def backfill_host_activity(web_events: DataFrame, through: date, location: str)
     return HOST_ACTIVITY.replace_partitions(HOST_ARRAYS.pack(daily, through), location)
 
 
-def upsert_host_activity(web_events: DataFrame, day: date, location: str) -> DataFrame:
+def upsert_host_activity(
+    web_events: DataFrame, day: date, location: str, partition_column: str | None = None
+) -> DataFrame:
     """Write one day's hits and unique visitors into the hosts' stored monthly arrays."""
-    daily = _host_days(web_events.where(on_day("event_time", day)))
+    daily = _host_days(hits_on(web_events, day, partition_column))
     return HOST_ACTIVITY.merge(
         web_events.sparkSession,
         location,

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import on_day
 from tallyhouse.functions.labels import classify_referrer
 from tallyhouse.functions.nulls import filled
 from tallyhouse.operators.funnels import same_day_conversion
@@ -13,7 +12,7 @@ from tallyhouse.operators.grouping import LEVEL, OVERALL, aggregate_levels
 from tallyhouse.operators.joins import dimension_join
 from tallyhouse.operators.rolling import rolling_counts
 from tallyhouse.operators.sketches import distinct_sketch, merged_estimate
-from tallyhouse.plans.events import UNKNOWN, device_descriptions
+from tallyhouse.plans.events import UNKNOWN, device_descriptions, hits_on
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.tables import Table
 
@@ -102,9 +101,11 @@ def backfill_visitor_sketches(web_events: DataFrame, location: str) -> DataFrame
     return VISITOR_SKETCHES.replace(visitor_sketches(web_events), location)
 
 
-def upsert_visitor_sketches(web_events: DataFrame, day: date, location: str) -> DataFrame:
+def upsert_visitor_sketches(
+    web_events: DataFrame, day: date, location: str, partition_column: str | None = None
+) -> DataFrame:
     """Replace one day's visitor sketches in the stored table."""
-    sketches = visitor_sketches(web_events.where(on_day("event_time", day)))
+    sketches = visitor_sketches(hits_on(web_events, day, partition_column))
     return VISITOR_SKETCHES.merge(
         web_events.sparkSession,
         location,

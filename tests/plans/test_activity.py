@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.errors import MissingSnapshotError
 from tallyhouse.plans import activity, activity_sql
 from tallyhouse.plans.activity import Subject
 from tallyhouse.sources import catalog
@@ -44,7 +45,7 @@ def test_daily_loads_start_the_table_and_can_be_repeated(hits, location):
     assert stored_files(f"{location}/date=2023-01-01") == first_day
 
 
-def test_a_daily_load_asks_the_scan_for_one_day(spark, frame, sample_dir):
+def test_a_daily_load_asks_the_scan_for_its_day_and_columns(spark, frame, sample_dir):
     previous = frame(activity.USERS_CUMULATED.columns)
     step = activity.USER_DATES.advance(previous, read_raw(spark, sample_dir, "web_events"), DAYS[0])
     assert "GreaterThanOrEqual(event_time,2023-01-01" in physical_plan(step)
@@ -68,3 +69,12 @@ def test_bitmaps_from_stored_lists_need_no_shuffle(hits, location):
 def test_dates_per_browser_need_the_devices(hits, location):
     with pytest.raises(ValueError, match="devices"):
         activity.load_dates(Subject.USER_DEVICES, hits, DAYS[0], location)
+
+
+def test_absent_lists_do_not_erase_stored_numbers(spark, hits, location, tmp_path):
+    lists = str(tmp_path / "lists")
+    activity.backfill_dates(Subject.USERS, hits, DAYS[2], lists)
+    stored = rows(activity.load_datelist_int(spark, lists, DAYS[2], location))
+    with pytest.raises(MissingSnapshotError):
+        activity.load_datelist_int(spark, f"{lists}_misspelt", DAYS[2], location)
+    assert rows(activity.USER_DATELIST_INT.read(spark, location)) == stored != []

@@ -2,13 +2,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans import events, events_sql
-from tallyhouse.session import overridden
+from tallyhouse.session import overridden, shuffle_partitions
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.workspace import unique_name
 from tests.support import (
     assert_matches_sql,
+    executed_steps,
     hit,
     in_order,
+    metric,
     query_name,
     rows,
     sql_rows,
@@ -79,3 +81,12 @@ def test_every_layout_holds_the_same_odd_rows(spark, frame, location):
     assert len(expected) == 4
     for layout in "unsorted", "sorted", "globally_sorted":
         assert rows(spark.read.parquet(f"{location}/{layout}")) == expected
+
+
+def test_a_popular_devices_users_are_sorted_in_parts_and_complete(spark, frame):
+    hits = spark.range(9000).selectExpr("id * 7919 % 3000 AS user_id", "id DIV 6000 AS device_id")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        listed = events.list_users(hits, frame("devices", [(0,)]))
+        gathering = [s for s in executed_steps(listed) if s.nodeName() == "ObjectHashAggregate"]
+    assert rows(listed) == [(0, None, list(range(3000)), 3000)]
+    assert metric(gathering[-1:], "", "numOutputRows") == shuffle_partitions(spark)
