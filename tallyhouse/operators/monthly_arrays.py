@@ -47,9 +47,15 @@ class MonthlyArrays:
         rows = rows.withColumn("_length", F.greatest(longest, F.lit(day.day)))
         return self._fill(rows, F.col("_length"), cleared=day.day)
 
-    def set_days(self, stored: DataFrame, daily: DataFrame) -> DataFrame:
-        """Arrays for whole months in which the given values replace the ``stored`` ones."""
-        return self._fill(self._beside(stored, daily), F.dayofmonth(F.last_day(MONTH)))
+    def add_days(self, stored: DataFrame, daily: DataFrame) -> DataFrame:
+        """Arrays for whole months in which the given values are added to the ``stored`` ones."""
+
+        def added(day: Column, values: Column) -> Column:
+            sums = {name: values[name] + F.zeroifnull(F.get(name, day - 1)) for name in self.arrays}
+            return F.struct(*(value.alias(name) for name, value in sums.items()))
+
+        rows = self._beside(stored, daily).withColumn("_days", F.transform_values("_days", added))
+        return self._fill(rows, F.dayofmonth(F.last_day(MONTH)))
 
     def _by_month(self, daily: DataFrame) -> DataFrame:
         entry = F.struct(F.dayofmonth("day"), F.struct(*self.arrays))

@@ -1,5 +1,6 @@
 """Questions about files on any file system that Spark can reach."""
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -52,6 +53,22 @@ def write_text(spark: SparkSession, location: str, text: str = "") -> None:
         stream.write(text.encode())
 
 
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    draft = f"{location}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.rename(hadoop_path(spark, draft)[1], path):
+        raise OSError(f"Could not create {location}")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The contents of a small file."""
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def data_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path`` and ``length`` of the data files below ``folder``, without opening them.
 

@@ -4,6 +4,8 @@ A window is written once, when event time has passed its end by the lateness all
 leaves the state, and messages that still arrive for it are dropped.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,8 +64,9 @@ def track_sessions(feed: Feed, sessions: Sink) -> StreamingQuery:
         sessions.append(SESSIONS, closed, batch)
 
     events = valid_messages(feed.messages(), SESSION_KEY).where(filled(*SESSION_KEY))
-    timed = feed.with_event_time(events.select(*SESSION_KEY, EVENT_TIME), EVENT_TIME)
-    return feed.run(each_batch(session_windows(timed, EVENT_TIME, SESSION_KEY), write))
+    windows = partial(session_windows, timestamp=EVENT_TIME, keys=SESSION_KEY)
+    closed = feed.in_event_time(events.select(*SESSION_KEY, EVENT_TIME), EVENT_TIME, windows)
+    return feed.run(each_batch(closed, write))
 
 
 def stream_host_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +92,6 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _window_hits(feed: Feed, *keys: str) -> DataFrame:
     events = valid_messages(feed.messages(), keys).select(*keys, EVENT_TIME)
-    timed = feed.with_event_time(events, EVENT_TIME)
-    return tumbling(timed, EVENT_TIME, keys, F.count("host").alias("num_hits"))
+    hits = F.count("host").alias("num_hits")
+    windows = partial(tumbling, timestamp=EVENT_TIME, keys=keys, measure=hits)
+    return feed.in_event_time(events, EVENT_TIME, windows)

@@ -1,6 +1,7 @@
 """A source of messages together with a job's saved progress on it."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import StrEnum
@@ -9,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.functions.days import interval_text
+from tallyhouse.functions.days import interval_text, microseconds
 from tallyhouse.operators.joins import estimated_bytes
 from tallyhouse.session import overridden, shuffle_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.raw import raw_path, read_raw
-from tallyhouse.streaming.endpoints import Endpoint, Folder
+from tallyhouse.streaming.endpoints import Consumer, Edge, Folder, Source, Start
 from tallyhouse.workspace import new_folder, unique_name
 
 logger = logging.getLogger(__name__)
@@ -27,6 +28,10 @@ FILES_PER_CORE = 4
 # Seconds since 1970 of an instant past the year 9999, which no message can name.
 END_OF_TIME = 300_000_000_000
 
+# Spark's watermark starts in 1970 and drops all that is older. Inside a stream, time is therefore
+# moved on by whole weeks, enough to bring the year 1 past that point.
+TIME_SHIFT = timedelta(weeks=102_738)
+
 STREAM_SETTINGS = {
     # Closed windows are written even when no further message arrives.
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
@@ -61,22 +66,46 @@ class Feed:
         mode: how long to run.
         state_partitions: how many partitions hold the state, if not the session's number of
             shuffle partitions. Spark cannot adapt it, and a checkpoint keeps its first value.
+        group: the consumer group to read as. Groups that share a checkpoint keep apart inside it.
+        start: where to begin in a topic without saved progress. By default a live job begins with
+            the next record, and any other with the earliest.
     """
 
     spark: SparkSession
-    source: Endpoint
+    source: Source
     checkpoint: str
     mode: Mode = Mode.LIVE
     state_partitions: int | None = None
+    group: str | None = None
+    start: Start | None = None
+
+    def __post_init__(self) -> None:
+        if isinstance(self.source, Folder) and self.start not in (None, Edge.EARLIEST):
+            raise ValueError("A folder of messages has no offsets, and is always read whole")
+
+    @property
+    def folder(self) -> str:
+        """Where this job, or this group of it, keeps whatever must outlast a run."""
+        return f"{self.checkpoint}/groups/{self.group}" if self.group else self.checkpoint
+
+    @property
+    def consumer(self) -> Consumer:
+        """This job as a reader of its source."""
+        usual = Edge.LATEST if self.mode == Mode.LIVE else Edge.EARLIEST
+        return Consumer(self.folder, self.group, self.start or usual)
 
     def messages(self) -> DataFrame:
         """The stream of raw messages."""
-        return self.source.read(self.spark)
-
-    def with_event_time(
-        self, events: DataFrame, timestamp: str, allowance: timedelta = LATENESS_ALLOWANCE
+        return self.source.read(self.spark, self.consumer)
+
+    def in_event_time(
+        self,
+        events: DataFrame,
+        timestamp: str,
+        windows: Callable[[DataFrame], DataFrame],
+        allowance: timedelta = LATENESS_ALLOWANCE,
     ) -> DataFrame:
-        """Let windows on ``timestamp`` close once event time is ``allowance`` past their end.
+        """The ``windows`` of the events, each closed once event time is ``allowance`` past its end.
 
         Event time stands still when the input ends, which would hold the last windows back for
         good. So the events are joined by a second stream, on which a final run sends one marker
@@ -85,8 +114,9 @@ class Feed:
         files.make_folder(self.spark, self._end_folder)
         markers = self.spark.readStream.text(self._end_folder)
         markers = markers.select(F.timestamp_seconds(F.lit(END_OF_TIME)).alias(timestamp))
-        both = events.unionByName(markers, allowMissingColumns=True)
-        return both.withWatermark(timestamp, interval_text(allowance))
+        both = _shifted(events.unionByName(markers, allowMissingColumns=True), TIME_SHIFT)
+        closed = windows(both.withWatermark(timestamp, interval_text(allowance)))
+        return _shifted(closed, -TIME_SHIFT)
 
     def run(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start the stream. Unless it is live, wait for its end and raise whatever made it fail."""
@@ -104,14 +134,14 @@ class Feed:
 
     @property
     def _end_folder(self) -> str:
-        return f"{self.checkpoint}/end_of_input"
+        return f"{self.folder}/end_of_input"
 
     def _catch_up(self, writer: DataStreamWriter) -> StreamingQuery:
         query = self._start(writer.trigger(availableNow=True))
         query.awaitTermination()
         states = [state for batch in query.recentProgress for state in batch.stateOperators]
         if any(state.numRowsDroppedByWatermark for state in states):
-            logger.warning("The stream at %s dropped messages for closed windows", self.checkpoint)
+            logger.warning("The stream at %s dropped messages for closed windows", self.folder)
         return query
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
@@ -119,7 +149,7 @@ class Feed:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with overridden(self.spark, settings):
-            return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
+            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
 
 def stored_feed(spark: SparkSession, data_dir: str) -> Feed:
@@ -138,3 +168,11 @@ def paced_feed(spark: SparkSession, data_dir: str) -> Feed:
     batch_limit = FILES_PER_CORE * spark.sparkContext.defaultParallelism
     source = Folder(raw_path(data_dir, "traffic_messages"), batch_limit)
     return Feed(spark, source, new_folder(spark, "stream"), Mode.CATCH_UP)
+
+
+def _shifted(rows: DataFrame, shift: timedelta) -> DataFrame:
+    """The rows with all their instants moved by an exact length, whatever the time zone."""
+    instants = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    return rows.withColumns(
+        {name: F.timestamp_micros(F.unix_micros(name) + microseconds(shift)) for name in instants}
+    )

@@ -1,6 +1,6 @@
 """Keeping the hosts' monthly arrays of hits and visitors current from the stream."""
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,38 +10,40 @@ from tallyhouse.functions.days import utc_day
 from tallyhouse.functions.nulls import filled
 from tallyhouse.operators.monthly_arrays import MONTH
 from tallyhouse.plans.monthly import HOST_ACTIVITY, HOST_ARRAYS
-from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.feed import Feed
 from tallyhouse.streaming.messages import valid_messages
-from tallyhouse.streaming.sinks import FolderSink, each_batch
+from tallyhouse.streaming.sinks import BATCH, each_batch
 
-HOST_VISITS = Table("host_visits", "host string, ip string, hits bigint, day date", ("day",))
+# The hosts' table with the name of the batch that was last added to each row's month.
+STAMPED_HOST_ACTIVITY = replace(HOST_ACTIVITY, columns=f"{HOST_ACTIVITY.columns}, {BATCH} string")
 
 
-def maintain_host_activity(feed: Feed, location: str, visits_location: str) -> StreamingQuery:
-    """Upsert each batch into the hosts' monthly arrays, counting a message on its own UTC day.
+def maintain_host_activity(feed: Feed, location: str) -> StreamingQuery:
+    """Add each batch to the hosts' monthly arrays, counting a message on its own UTC day.
 
-    Distinct visitors cannot be added up across batches, and a message may come any time later. So
-    each batch stores its hits per day, host and address in a table of visits, and the days it
-    touched are recounted from there. A replayed batch replaces its own visits and arrives at the
-    same counts. The stream itself keeps no state.
+    The stream's state knows which addresses each host has had on each day, however long ago, so a
+    batch adds only its hits and its new visitors, and no earlier message is read again. The table
+    is stamped with the batch in the same merge, which tells a replay that it has nothing to add.
     """
 
-    def write(events: DataFrame, batch: str) -> None:
-        spark = events.sparkSession
-        days = events.agg(F.collect_set("day")).first()[0]
-        if not days:
-            return
-        visits = events.groupBy("day", "host", "ip").agg(F.count("*").alias("hits"))
-        FolderSink(visits_location).append(HOST_VISITS, visits, batch)
-        daily = (
-            HOST_VISITS.read_partition(spark, visits_location, *days)
-            .groupBy("host", "day")
-            .agg(F.sum("hits").alias("hit_array"), F.count_distinct("ip").alias("unique_visitors"))
-        )
-        touched = F.col(MONTH).isin({day.replace(day=1) for day in days})
-        HOST_ACTIVITY.merge(spark, location, touched, partial(HOST_ARRAYS.set_days, daily=daily))
+    def write(signs: DataFrame, batch: str) -> None:
+        def with_batch(stored: DataFrame) -> DataFrame:
+            if not stored.where(F.col(BATCH) == batch).isEmpty():
+                return stored
+            daily = signs.groupBy("host", "day").agg(
+                F.count_if(F.isnull("ip")).alias("hit_array"),
+                F.count("ip").alias("unique_visitors"),
+            )
+            return HOST_ARRAYS.add_days(stored, daily).withColumn(BATCH, F.lit(batch))
+
+        months = signs.agg(F.collect_set(F.trunc("day", "month"))).first()[0]
+        if months:
+            touched = F.col(MONTH).isin(months)
+            STAMPED_HOST_ACTIVITY.merge(signs.sparkSession, location, touched, with_batch)
 
     hosted = valid_messages(feed.messages(), ["host", "ip"]).where(filled("host"))
     events = hosted.select(utc_day(F.col("event_timestamp")).alias("day"), "host", "ip")
-    return feed.run(each_batch(events, write))
+    # A row without an address stands for a hit, and one with an address for a new visitor.
+    newcomers = events.where(filled("ip")).dropDuplicates()
+    signs = events.drop("ip").unionByName(newcomers, allowMissingColumns=True)
+    return feed.run(each_batch(signs, write))

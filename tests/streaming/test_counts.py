@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -106,3 +108,21 @@ def test_windows_can_go_to_a_database(spark, inbox):
         counts.count_host_hits(inbox.feed(Mode.FINAL), DatabaseSink(database, "hits"))
         stored = rows(counts.HOST_HITS.conform(database.query(spark, "SELECT * FROM hits")))
     assert stored == [(at("00:00"), None, 0), (at("00:00"), "a", 1)]
+
+
+def test_no_year_is_too_early_or_too_late(spark, inbox, tmp_path):
+    days = ["0001-01-01", "1969-12-31", "2023-03-31", "9999-12-31"]
+    inbox.deliver(*(visit(clock, day) for day in days for clock in ("00:00:00", "00:04:00")))
+
+    def run(job, table, *other_sinks):
+        sink = FolderSink(str(tmp_path / table.name))
+        job(inbox.feed(Mode.FINAL, checkpoint=job.__name__), sink, *other_sinks)
+        return rows(table.read(spark, sink.location))
+
+    starts = [datetime.fromisoformat(f"{day}T00:00Z") for day in days]
+    assert run(counts.count_host_hits, counts.HOST_HITS) == [(start, "a", 2) for start in starts]
+    hosts = FolderSink(str(tmp_path / "hosts"))
+    referrers = run(counts.count_referrer_hits, counts.REFERRER_HITS, hosts)
+    assert referrers == [(start, "a", None, 2) for start in starts]
+    sessions = run(counts.track_sessions, counts.SESSIONS)
+    assert sessions == [("0.0.0.1", "a", start, start.replace(minute=9), 2) for start in starts]
