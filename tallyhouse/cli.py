@@ -1,7 +1,8 @@
 """Run one of the warehouse's jobs or reports.
 
 A command's options are the parameters of the function it runs. Inputs are Parquet paths, csv:PATH
-or table:NAME. Streams are folders or kafka://SERVERS/TOPIC. Sinks are folders or JDBC_URL#TABLE.
+or table:NAME. Streams are folders of messages, records:FOLDER or kafka://SERVERS/TOPIC. Sinks are
+folders or JDBC_URL#TABLE.
 """
 
 import argparse
@@ -15,9 +16,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.experiments import Experiment
 from tallyhouse.plans import (
     activity,
     actors,
+    audit,
     events,
     experiments,
     forecasts,
@@ -29,16 +32,27 @@ from tallyhouse.plans import (
     messages,
     monthly,
     network,
+    nightly,
     players,
+    profit,
     quality,
+    restatement,
     traffic,
 )
 from tallyhouse.session import build_session
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.jdbc import Database
-from tallyhouse.streaming import counts, host_activity
+from tallyhouse.streaming import consumers, counts, host_activity
 from tallyhouse.streaming import events as stream_events
-from tallyhouse.streaming.endpoints import Endpoint, Folder, Topic, sasl_options
+from tallyhouse.streaming.endpoints import (
+    Endpoint,
+    Folder,
+    RecordFolder,
+    Source,
+    Topic,
+    parse_start,
+    sasl_options,
+)
 from tallyhouse.streaming.feed import Feed, Mode
 from tallyhouse.streaming.sinks import DatabaseSink, FolderSink, Sink
 
@@ -64,6 +78,10 @@ JOBS = (
     monthly.upsert_host_activity,
     growth.backfill_growth,
     growth.load_growth,
+    restatement.restate_growth,
+    nightly.start_nightly,
+    nightly.run_nightly,
+    events.partition_events,
     events.load_enriched_events,
     events.compare_event_layouts,
     events.stage_device_activity,
@@ -86,6 +104,10 @@ JOBS = (
     matches.match_star,
     matches.compare_match_layouts,
     matches.build_match_dashboard,
+    profit.load_unit_profit,
+    profit.profit_by_cell,
+    profit.publish_monthly_profit,
+    audit.audit_feed,
     forecasts.predict_churn,
     forecasts.forecast_points,
     ingest.ingest_events_csv,
@@ -98,6 +120,8 @@ JOBS = (
     counts.count_referrer_hits,
     counts.track_sessions,
     host_activity.maintain_host_activity,
+    consumers.consume_topic,
+    consumers.consumer_progress,
 )
 REPORT_MODULES = (
     players,
@@ -112,7 +136,9 @@ REPORT_MODULES = (
     network,
     matches,
     experiments,
+    profit,
     quality,
+    audit,
     forecasts,
     messages,
     stream_events,
@@ -120,6 +146,7 @@ REPORT_MODULES = (
 )
 
 VALUE_PARSERS = {int: int, float: float, date: date.fromisoformat, date | None: date.fromisoformat}
+EXPERIMENTS = {experiment.name: experiment for experiment in experiments.EXPERIMENTS}
 
 
 def reports() -> list[Callable[..., DataFrame]]:
@@ -182,6 +209,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.LIVE)
         command.add_argument("--batch-limit", type=int, help="files or records per micro-batch")
         command.add_argument("--state-partitions", type=int, help="fixed by the job's first run")
+        command.add_argument("--group", help="the consumer group to read as")
+        command.add_argument("--start", type=parse_start, help="earliest, latest or a time in UTC")
+    elif kind is Experiment:
+        command.add_argument(flag, choices=list(EXPERIMENTS), default=parameter.default.name)
+    elif kind == nightly.Locations | None:
+        command.add_argument(flag, nargs="+", default=(), metavar="TABLE=LOCATION")
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif kind is not SparkSession:
@@ -209,8 +242,13 @@ def _argument(
     if kind is SparkSession:
         return spark
     if kind is Feed:
-        source = _endpoint(options.source, logins, options.batch_limit)
-        return Feed(spark, source, options.checkpoint, options.mode, options.state_partitions)
+        source = _source(options.source, logins, options.batch_limit)
+        manner = options.mode, options.state_partitions, options.group, options.start
+        return Feed(spark, source, options.checkpoint, *manner)
+    if kind is Experiment:
+        return EXPERIMENTS[value]
+    if kind == nightly.Locations | None:
+        return dict(pair.split("=", 1) for pair in value)
     if kind in (DataFrame, DataFrame | None) and value is not None:
         return read_table(spark, value)
     if kind is Database:
@@ -223,6 +261,14 @@ def _argument(
     return FolderSink(value) if kind == Sink else value
 
 
+def _source(
+    address: str, logins: Mapping[str, Mapping[str, str]], batch_limit: int | None
+) -> Source:
+    if address.startswith("records:"):
+        return RecordFolder(address.removeprefix("records:"), batch_limit)
+    return _endpoint(address, logins, batch_limit)
+
+
 def _endpoint(
     address: str, logins: Mapping[str, Mapping[str, str]], batch_limit: int | None = None
 ) -> Endpoint:

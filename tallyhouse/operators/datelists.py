@@ -44,7 +44,9 @@ class DateList:
             *self.keys, extended.otherwise(earlier).alias(self.dates), F.lit(day).alias("date")
         )
 
-    def earlier_snapshots(self, snapshot: DataFrame, since: date | None = None) -> DataFrame:
+    def earlier_snapshots(
+        self, snapshot: DataFrame, since: date | Column | None = None
+    ) -> DataFrame:
         """A snapshot and all before it, back to ``since`` or to each key's first day.
 
         An earlier list is the beginning of a later one, so this needs no shuffle.

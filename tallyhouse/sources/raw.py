@@ -54,6 +54,11 @@ RAW_SCHEMAS = {
         match_id string, player_gamertag string, player_total_kills int, player_total_deaths int""",
     "match_medals": "match_id string, player_gamertag string, medal_id string, medal_count int",
     "match_catalog": "entry_id string, kind string, entry_name string, description string",
+    "payments": """
+        payment_id bigint, user_id bigint, paid_at timestamp_ntz, product string,
+        amount_cents bigint""",
+    "costs": """
+        cost_id bigint, user_id bigint, incurred_on date, category string, amount_cents bigint""",
 }
 
 

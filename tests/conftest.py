@@ -43,9 +43,14 @@ NEVER_NULL = {
     "match_details": ["match_id", "player_gamertag"],
     "match_medals": ["match_id", "player_gamertag", "medal_id"],
     "match_catalog": ["entry_id", "kind"],
+    "payments": ["payment_id"],
+    "costs": ["cost_id"],
 }
 UNIQUELY_KEYED = set(NEVER_NULL) - {"events", "player_seasons", "games"}
 
+# In these tables, rows with the same key are exact copies.
+COPIED_WHOLE = {"payments", "costs"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -87,6 +92,8 @@ def no_broadcast(spark, monkeypatch):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -100,17 +107,22 @@ def rough_dir(sample_dir, tmp_path_factory):
     """The sample tables with further repeats and nulls wherever the tables allow them."""
     random = np.random.default_rng(7)
 
+    def with_repeats(table):
+        return pa.concat_tables([table, table.filter(random.random(len(table)) < REPEAT_SHARE)])
+
     def roughen(name, table):
-        if name not in UNIQUELY_KEYED:
-            repeats = table.filter(random.random(len(table)) < REPEAT_SHARE)
-            table = pa.concat_tables([table, repeats])
+        if name in COPIED_WHOLE:
+            table = table.group_by(table.column_names, use_threads=False).aggregate([])
+        elif name not in UNIQUELY_KEYED:
+            table = with_repeats(table)
         columns = [
             values
             if column in NEVER_NULL.get(name, [])
             else pc.if_else(random.random(len(table)) < NULL_SHARE, None, values)
             for column, values in zip(table.column_names, table.columns)
         ]
-        return pa.table(columns, names=table.column_names).take(random.permutation(len(table)))
+        table = pa.table(columns, names=table.column_names).take(random.permutation(len(table)))
+        return with_repeats(table) if name in COPIED_WHOLE else table
 
     return _derive(sample_dir, tmp_path_factory.mktemp("rough"), roughen)
 
