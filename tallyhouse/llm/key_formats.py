@@ -1,7 +1,6 @@
 """Telling private keys and signed tokens from other encoded data by their structure."""
 
 import base64
-import binascii
 import json
 
 # DER tags (ITU-T X.690).
@@ -26,11 +25,13 @@ SIGNATURE_BYTES = {
 
 
 def decode_base64(encoded: str) -> bytes:
-    """Either alphabet, with or without padding. What is not base64 decodes to nothing."""
-    try:
-        return base64.urlsafe_b64decode(encoded + "==")
-    except binascii.Error:
-        return b""
+    """The whole bytes in unpadded digits of either alphabet."""
+    return base64.urlsafe_b64decode(encoded + "A" * (-len(encoded) % 4))[: len(encoded) * 6 // 8]
+
+
+def may_start_key(head: bytes) -> bool:
+    """Whether data that begins like this is worth decoding further."""
+    return head.startswith((bytes([SEQUENCE]), OPENSSH_MAGIC[:4]))
 
 
 def private_key(data: bytes) -> tuple[str, int] | None:

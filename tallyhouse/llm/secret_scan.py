@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.key_formats import decode_base64, is_signed_token, private_key
+from tallyhouse.llm.key_formats import decode_base64, is_signed_token, may_start_key, private_key
 from tallyhouse.llm.tables import text_columns
 from tallyhouse.llm.texts import offsets, text_function
 
@@ -48,6 +48,7 @@ TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{10,})\.[\w-]*\.([\w-]{24,})", re.ASCI
 
 # Enough for the largest keys in use, RSA with 16,384 bits, written in hex.
 LONGEST_KEY_DIGITS = 20_000
+HEAD_DIGITS = 8
 
 # Every secret contains one of these, so texts without them need no closer look.
 ANY_SIGN = r"(?i:passw|secret|token|api_?key)|AKIA|[\w+/:-]{24}"
@@ -107,8 +108,9 @@ def _encoded_keys(
         joined = "".join(line[1] for line in lines)
         bounds, taken = offsets([len(line[1]) for line in lines]), 0
         for line, first in zip(lines, bounds.tolist()):
-            key = first >= taken and private_key(decode(joined[first : first + LONGEST_KEY_DIGITS]))
-            if key:
+            if first < taken or not may_start_key(decode(joined[first : first + HEAD_DIGITS])):
+                continue
+            if key := private_key(decode(joined[first : first + LONGEST_KEY_DIGITS])):
                 kind, size = key
                 taken = first + math.ceil(8 * size / bits_per_digit)
                 last = bounds.searchsorted(taken) - 1
