@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from enum import StrEnum
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -149,11 +150,11 @@ VALUE_PARSERS = {int: int, float: float, date: date.fromisoformat, date | None:
 EXPERIMENTS = {experiment.name: experiment for experiment in experiments.EXPERIMENTS}
 
 
-def reports() -> list[Callable[..., DataFrame]]:
+def reports(modules: Sequence[ModuleType] = REPORT_MODULES) -> list[Callable[..., DataFrame]]:
     """The functions that run from a folder of raw tables all the way to a result."""
     return [
         function
-        for module in REPORT_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -162,11 +163,11 @@ def reports() -> list[Callable[..., DataFrame]]:
     ]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job and report."""
+def build_parser(functions: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """A parser with one command per function, by default per job and report."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for function in (*JOBS, *reports()):
+    for function in functions or (*JOBS, *reports()):
         manual = inspect.getdoc(function)
         command = commands.add_parser(
             function.__name__, help=manual.splitlines()[0], description=manual
@@ -180,9 +181,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, functions: Sequence[Callable] = ()) -> None:
     """Run a command. Resulting rows are written to ``--output``, or else the first few shown."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(functions).parse_args(arguments)
     spark = build_session(f"tallyhouse {options.command}")
     logins = json.loads(options.credentials.read_text()) if options.credentials else {}
     parameters = inspect.signature(options.function).parameters.values()

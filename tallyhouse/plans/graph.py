@@ -210,7 +210,8 @@ def build_graph(
     vertices = [game_vertices(games), team_vertices(games), player_vertices(game_details)]
     edges = [player_game_edges(game_details), player_pair_edges(game_details)]
     with scratch_folder(spark, "graph") as stage:
-        staged = _store(union_all(vertices), union_all(edges), f"{stage}/vertices", f"{stage}/edges")
+        folders = f"{stage}/vertices", f"{stage}/edges"
+        staged = _store(union_all(vertices), union_all(edges), *folders)
         validate_graph(*staged)
         return inventory(*_store(*staged, vertices_location, edges_location))
 

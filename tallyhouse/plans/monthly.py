@@ -59,7 +59,8 @@ def backfill_site_hits(
     months = months.withColumn("first_found_date", first_filled_day("hit_array"))
     days = month_to_date(months, "hit_array", since="first_found_date", day="date_partition")
     if first:
-        days = days.where((F.col(MONTH) >= first.replace(day=1)) & (F.col("date_partition") >= first))
+        in_range = (F.col(MONTH) >= first.replace(day=1)) & (F.col("date_partition") >= first)
+        days = days.where(in_range)
     return MONTHLY_USER_SITE_HITS.backfill(days, location, first, through)
 
 

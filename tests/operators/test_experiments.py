@@ -82,7 +82,7 @@ def test_allocation_shows_a_cell_with_more_than_its_share(frame, analysis):
 
 
 def test_retention_counts_returns_per_week_of_users_observed_long_enough(frame):
-    exposed = {OLD[0]: "2023-01-01", OLD[1]: "2023-01-01", NEW[0]: "2023-01-01", NEW[1]: "2023-01-09"}
+    exposed = dict.fromkeys([*OLD[:2], NEW[0]], "2023-01-01") | {NEW[1]: "2023-01-09"}
     back = [hit(OLD[0], "2023-01-08"), hit(NEW[0], "2023-01-08 00:01"), hit(NEW[1], "2023-01-10")]
     hits = [hit(user, time, url=EXPERIMENT_URL) for user, time in exposed.items()] + back
     cells = compare_retention(frame("web_events", hits), TRIAL, as_of=date(2023, 2, 1))

@@ -8,7 +8,8 @@ from tests.support import assert_matches_sql, hit, rows
 
 
 def test_matches_sql(spark, data_dir):
-    assert_matches_sql(audit.event_feed_audit(spark, data_dir), audit_sql.EVENT_FEED_AUDIT, data_dir)
+    report = audit.event_feed_audit(spark, data_dir)
+    assert_matches_sql(report, audit_sql.EVENT_FEED_AUDIT, data_dir)
 
 
 def test_flaws_are_counted_with_their_repeats(frame, location):

@@ -71,7 +71,8 @@ def test_retention_counts_only_users_whose_day_has_come(spark, frame, tmp_path):
     hits = frame("web_events", sunday_starters + monday_starter)
     hits.write.parquet(str(tmp_path / "web_events.parquet"))
     arguments = spark, str(tmp_path), date(2023, 1, 3)
-    assert rows(growth.retention_curve(*arguments)) == [(0, 3, 3, 1), (1, 3, 1, 1 / 3), (2, 2, 1, 0.5)]
+    curve = growth.retention_curve(*arguments)
+    assert rows(curve) == [(0, 3, 3, 1), (1, 3, 1, 1 / 3), (2, 2, 1, 0.5)]
     earlier, later = date(2022, 12, 26), date(2023, 1, 2)
     assert rows(growth.retention_by_cohort(*arguments)) == [
         (earlier, 0, 2, 2, 1),

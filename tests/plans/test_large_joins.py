@@ -29,7 +29,7 @@ def hot_dir(spark, sample_dir, tmp_path_factory):
         "games": {"game_id": "1"},
     }
     for name, values in changes.items():
-        hot = {column: F.expr(f"if(hash(*) > 0, {new}, {column})") for column, new in values.items()}
+        hot = {old: F.expr(f"if(hash(*) > 0, {new}, {old})") for old, new in values.items()}
         table = read_raw(spark, sample_dir, name).withColumns(hot)
         table.repartition(8).write.parquet(raw_path(folder, name))
     return folder
