@@ -60,8 +60,8 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
     Each turn is new in exactly one window, and a window takes new turns for as long as they fit. It
     starts by repeating the system turn, if the conversation opens with one, and then as much recent
     history as the budget allows. Only new assistant texts are under the loss mask. A turn is never
-    cut: one that does not fit gets a window of its own, whose ``n_tokens`` exceeds the budget. Every
-    ``SECTION_TURNS`` turns a new window begins, so that one conversation can span many tasks.
+    cut: one that does not fit gets a window of its own, whose ``n_tokens`` exceeds the budget.
+    Every ``SECTION_TURNS`` turns a new window begins, so that one conversation can span many tasks.
 
     Returns per window: ``conv_id``, ``first_turn`` (how many turns precede its new ones), ``text``,
     ``n_tokens``, ``n_repeated`` (leading turns that are not new) and ``loss_spans`` (``start`` and
@@ -162,7 +162,8 @@ def _windows(turns: Column, budget: Budget) -> Column:
     carried = F.array_position(turns.is_new, True).cast("int") - 1
 
     def window(span: Column, end: Column) -> Column:
-        shown = F.concat(F.slice(turns, 1, pinned), F.slice(turns, span.start + 1, end - span.start))
+        recent = F.slice(turns, span.start + 1, end - span.start)
+        shown = F.concat(F.slice(turns, 1, pinned), recent)
         rendered = let(shown, lambda own: _rendered(own, F.size(own) - (end - span.first_new)))
         return rendered.withField("first_turn", span.first_new - carried)
 

@@ -27,8 +27,9 @@ KINDS = ("email", *NUMBER_PATTERNS, "given_name", "family_name")
 _ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values()).split()
 _GIVEN, _TITLE = "|".join(_ALL_GIVEN_NAMES), "|".join(TITLES)
 _CAPITALIZED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{L}*+(?:-\p{Lu}\p{L}++)?"
+_TWO_CAPITALIZED = r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
 _FULL_NAME = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_WORD_START}(?:(?:(?:{_TITLE})\.? ){{1,3}}|(?=(?:{_GIVEN}) ))"
+    rf"{_TWO_CAPITALIZED}{_WORD_START}(?:(?:(?:{_TITLE})\.? ){{1,3}}|(?=(?:{_GIVEN}) ))"
     rf"((?:(?:{_GIVEN}) ){{0,3}}{_CAPITALIZED}){_WORD_END}"
 )
 _STRUCTURED = rf"{_EMAIL}|(?=[\d+(])(?:{'|'.join(NUMBER_PATTERNS.values())})"

@@ -117,7 +117,7 @@ class LicenseScanner:
         return stretches
 
     def _read_stretch(self, words: list[str]) -> Iterator[_Reading]:
-        """Read overlapping blocks, each long enough for any notice that starts in its first half."""
+        """Read overlapping blocks, each with room for any notice that starts in its first half."""
         half, start = 2 * max(len(wording.words) for wording in self._wordings), 0
         while start < len(words):
             done = half

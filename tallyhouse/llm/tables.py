@@ -29,7 +29,7 @@ def text_columns(documents: DataFrame, text: Column) -> dict[str, Column]:
 
 
 def distinct_texts(documents: DataFrame, **summaries: Column) -> DataFrame:
-    """Per text ``key``: its least id as ``first_id``, its ``copies``, and ``summaries`` of the text.
+    """Per text ``key``: its least id as ``first_id``, its ``copies`` and its ``summaries``.
 
     Copies are merged before the shuffle, and the texts themselves are not shuffled.
     """

@@ -25,7 +25,8 @@ def all_matches(text, items, window):
                 length = 0
                 while here[i + length : i + length + 1] == there[j + length : j + length + 1] != []:
                     length += 1
-                if length >= min(window, len(there)) and not (i and j and here[i - 1] == there[j - 1]):
+                extends_left = i and j and here[i - 1] == there[j - 1]
+                if length >= min(window, len(there)) and not extends_left:
                     found.add((i, length, None if item_id is None else str(item_id), j))
     return in_order(found)
 

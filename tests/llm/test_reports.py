@@ -6,7 +6,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse import cli
 from tallyhouse.llm import reports, reports_sql
+from tallyhouse.llm.__main__ import COMMANDS
 from tallyhouse.llm.tables import read_table
 from tests.llm.support import assert_matches_corpus_sql
 from tests.support import in_order, query_name, rows
@@ -94,3 +96,10 @@ def test_no_personal_data_is_left_and_nothing_else_changes(spark, rough_corpus_d
     )
     assert len(invented - originals) == len(originals) > 0
     assert new_rest == rest
+
+
+def test_a_step_runs_from_the_command_line(spark, rough_corpus_dir, documents, location):
+    options = ["--documents", f"{rough_corpus_dir}/documents.parquet", "--output", location]
+    cli.main(["redact_secrets", *options, "--placeholder", "(gone)"], COMMANDS)
+    redacted = rows(spark.read.parquet(location), "text")
+    assert len(redacted) == len(documents) and any("(gone)" in str(row) for row in redacted)
