@@ -66,9 +66,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, with a Parquet table in the shared folder between each two.
+    """Apply all stages to ``documents``, each on a Parquet table of what the last one kept.
 
-    The last stage stores its own pieces, so those tables are removed before the result is read.
+    The last stage stores its own pieces, so these tables are removed before the result is read.
     """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, packing = (stage for _, stage in STAGES)
