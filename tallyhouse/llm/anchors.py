@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from tallyhouse.llm.texts import mix, offsets, ranges, struct_lists
 
-SEGMENT_WINDOWS = 256
+MAX_CHOICES = 256
 WINDOWS_AT_ONCE = 1 << 15
 REFINEMENT = 4
 
@@ -36,7 +36,7 @@ class Anchoring:
         """Anchors of about half a window."""
         if window < 1:
             raise ValueError("window must be at least 1")
-        return cls(window, min((window + 1) // 2, SEGMENT_WINDOWS))
+        return cls(window, min((window + 1) // 2, MAX_CHOICES))
 
     def finer(self) -> "Anchoring":
         """Longer anchors, for the windows of an anchor that too many texts have."""
@@ -46,14 +46,15 @@ class Anchoring:
         """The ``SEGMENTS`` of each text, which hold each of its windows once.
 
         ``start`` and ``size`` are in bytes. Only a ``periodic`` segment can hold a window twice.
+        Periodic text keeps its anchor without end, and is cut as finely as any other text is.
         """
         bounds = offsets([len(text) for text in texts])
         anchors, recurs = self._anchors(b"".join(texts))
         limits = np.maximum(bounds[1:] - self.window + 1, bounds[:-1])
         changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
         cuts = np.unique(np.concatenate([changes, bounds, limits]))
-        parts = -(-np.diff(cuts) // SEGMENT_WINDOWS)
-        cuts = np.repeat(cuts[:-1], parts) + SEGMENT_WINDOWS * ranges(np.zeros_like(parts), parts)
+        parts = -(-np.diff(cuts) // self.choices)
+        cuts = np.repeat(cuts[:-1], parts) + self.choices * ranges(np.zeros_like(parts), parts)
         text = bounds.searchsorted(cuts, "right") - 1
         inside = cuts < limits[text]
         starts, ends = cuts[inside], np.r_[cuts, bounds[-1]][1:][inside]

@@ -31,6 +31,7 @@ MIN_REPEAT_BYTES = 400
 # that a shard is filled to, and the most that one anchor may bring.
 SHARD_BYTES = 1 << 20
 ANCHOR_BYTES = 24 << 20
+ANCHOR_SEGMENTS = 512
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -42,8 +43,8 @@ def remove_repeats(
 
     Texts are UTF-8 bytes. Repeats may overlap and lie in one document, but never cross two.
 
-    Returns per row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` and ``end`` in
-    bytes), the ``kept`` bytes, and these as ``text``, with U+FFFD for a character that was cut.
+    Returns per row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` and ``end``
+    in bytes), the ``kept`` bytes, and these as ``text``, with U+FFFD for a character that was cut.
     Null texts are empty, and texts shorter than ``min_bytes`` lose nothing.
 
     Args:
@@ -94,7 +95,7 @@ def _segments(data: Column, anchoring: Anchoring) -> Column:
 
 
 def _cut(texts: DataFrame, data: Column, offset: Column) -> DataFrame:
-    """One row for each of the ``segments`` of ``data``, with its ``bytes`` and their ``content``."""
+    """One row for each of the ``segments`` of ``data``, with its ``bytes`` and ``content`` key."""
 
     def filled(whole: Column, part: Column) -> Column:
         return part.withField("bytes", whole.substr(part.start + 1, part.size))
@@ -121,8 +122,8 @@ def _uncrowded(segments: DataFrame, anchoring: Anchoring, save: Store) -> DataFr
     while anchoring.choices > 1:
         distinct = segments.select("anchor", "content", "size").distinct()
         load = F.sum(F.col("size") - anchoring.window + 1) * anchoring.window
-        loads = distinct.groupBy("anchor").agg(load.alias("load"))
-        crowded = save(loads.where(F.col("load") > ANCHOR_BYTES))
+        overfills = (load > ANCHOR_BYTES) | (F.count("*") > ANCHOR_SEGMENTS)
+        crowded = save(distinct.groupBy("anchor").agg(overfills.alias("crowded")).where("crowded"))
         if crowded.isEmpty():
             break
         settled.append(segments.join(crowded, "anchor", "left_anti"))

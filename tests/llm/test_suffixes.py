@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.anchors import SEGMENT_WINDOWS, Anchoring
+from tallyhouse.llm.anchors import Anchoring
 from tallyhouse.llm.suffixes import longest_previous_factors, sorted_suffixes, suffix_array
 
 few_symbols = st.lists(st.integers(0, 2), max_size=80)
@@ -41,7 +41,7 @@ def test_segments_hold_each_window_once_under_one_anchor(texts, window, refined)
         for segment in segments:
             starts = range(segment["start"], segment["start"] + segment["size"] - window + 1)
             windows = {text[start : start + window] for start in starts}
-            assert 0 < len(starts) <= SEGMENT_WINDOWS
+            assert 0 < len(starts) <= anchoring.choices
             assert segment["periodic"] or len(windows) == len(starts)
             assert {anchors.setdefault(each, segment["anchor"]) for each in windows} == {
                 segment["anchor"]
