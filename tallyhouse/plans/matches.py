@@ -11,7 +11,7 @@ from tallyhouse.functions.days import on_day
 from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.grouping import LEVEL, OVERALL, aggregate_levels
-from tallyhouse.operators.joins import dimension_join, single_pass_join
+from tallyhouse.operators.joins import dimension_join, lookup_join, single_pass_join
 from tallyhouse.operators.layout import compare_layouts, flag_smallest
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.session import side_by_side
@@ -23,6 +23,7 @@ from tallyhouse.workspace import new_folder, temporary
 MATCH_BUCKETS = 16
 BUSIEST_DAY = date(2016, 1, 1)
 FEATURED_MEDAL = "Killing Spree"
+SMALL_MATCH_LINES = 64
 
 LINE_COLUMNS = ("match_id", "player_gamertag", "player_total_kills", "player_total_deaths")
 MATCH_COLUMNS = ("is_team_game", "playlist_id", "completion_date")
@@ -80,17 +81,26 @@ def match_lines(spark: SparkSession, database: str, day: date | None = None) ->
         matches = matches.where(in_month & on_day("completion_date", day))
     if catalog.buckets_suit_tasks(spark, lines):
         return spark.table(lines).join(matches.hint("merge"), "match_id")
-    return single_pass_join(spark.table(lines), matches, ["match_id"])
+    return lookup_join(spark.table(lines), matches, ["match_id"])
 
 
 def match_star(match_catalog: DataFrame, database: str) -> DataFrame:
     """Each stored line with its match, once per medal it won or once without, and their names.
 
-    Medals meet their lines on the whole key of a line, which spreads even one match over tasks.
+    While buckets are even and all matches small, the three tables are joined bucket by bucket
+    without a shuffle. Otherwise medals meet their lines on the whole key of a line, which spreads
+    even one match over tasks.
     """
     spark = match_catalog.sparkSession
-    awards = spark.table(f"{database}.match_medals")
-    star = match_lines(spark, database).join(awards, ["match_id", "player_gamertag"], "left")
+    awards = spark.table(f"{database}.match_medals").withColumnsRenamed(
+        {"match_id": "won_in", "player_gamertag": "winner"}
+    )
+    player, winner = F.col("player_gamertag"), F.col("winner")
+    by_bucket = _medals_join_by_bucket(spark, database)
+    # Written as a range, the player is no key of the join, and so no reason to shuffle.
+    is_winner = player.between(winner, winner) if by_bucket else player == winner
+    same_match = F.col("match_id") == F.col("won_in")
+    star = match_lines(spark, database).join(awards, same_match & is_winner, "left")
     star = with_names(star, match_catalog, "map", "mapid")
     return with_names(star, match_catalog, "medal", "medal_id").select(
         "match_id",
@@ -249,6 +259,13 @@ def top_maps_for_medal(
     return rank_maps_for_medal(*inputs, medal)
 
 
+def _medals_join_by_bucket(spark: SparkSession, database: str) -> bool:
+    lines, awards = f"{database}.match_details", f"{database}.match_medals"
+    large = spark.table(lines).groupBy("match_id").count().where(F.col("count") > SMALL_MATCH_LINES)
+    even = all(catalog.buckets_suit_tasks(spark, table) for table in (lines, awards))
+    return even and large.isEmpty()
+
+
 def _with_map_names(ranking: DataFrame, match_catalog: DataFrame, score: str) -> DataFrame:
     named = with_names(ranking, match_catalog, "map", "mapid")
     return named.select("place", "mapid", "map_name", score)

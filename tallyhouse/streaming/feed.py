@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import StrEnum
@@ -16,7 +17,7 @@ from tallyhouse.session import overridden, shuffle_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.raw import raw_path, read_raw
 from tallyhouse.streaming.endpoints import Consumer, Edge, Folder, Source, Start
-from tallyhouse.workspace import new_folder, unique_name
+from tallyhouse.workspace import new_folder, scratch_folder, unique_name
 
 logger = logging.getLogger(__name__)
 
@@ -98,6 +99,15 @@ class Feed:
         """The stream of raw messages."""
         return self.source.read(self.spark, self.consumer)
 
+    def scratch(self, label: str) -> AbstractContextManager[str]:
+        """A new folder beside the progress, for a block that runs the job.
+
+        It is removed with the block, unless the job is live and still needs it.
+        """
+        if self.mode == Mode.LIVE:
+            return nullcontext(f"{self.folder}/{unique_name(label)}")
+        return scratch_folder(self.spark, label, parent=self.folder)
+
     def in_event_time(
         self,
         events: DataFrame,
