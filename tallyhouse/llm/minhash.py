@@ -14,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.texts import mix, split_words
+from tallyhouse.llm.texts import mix, offsets, ranges, split_words
 
 SAMPLES = 512
 BANDS = 40
@@ -75,11 +75,6 @@ class Similarity:
         """The ``SKETCH`` of each text."""
         return [self._sketch(shingles) for shingles in self.shingle_sets(texts)]
 
-    def confirms(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """Whether two non-empty shingle sets are near duplicates."""
-        shared = np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second)
-        return 100 * shared >= self.percent * (len(first) + len(second) - shared)
-
     def _shingles(self, words: np.ndarray) -> np.ndarray:
         shingles = words
         for step in range(1, min(self.shingle_words, len(words))):
@@ -96,6 +91,37 @@ class Similarity:
         return len(shingles), bands.view(np.int64), np.packbits(flips & 1).tobytes()
 
 
+class ShingleIndex:
+    """The full shingle sets of some texts, arranged for comparing one of them with many."""
+
+    def __init__(self, texts: Sequence[bytes], similarity: Similarity):
+        sets = similarity.shingle_sets(texts)
+        _, numbers, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # A shingle that only one text has adds to its size, but to no intersection.
+        shareable = uses[numbers] > 1
+        self._percent = similarity.percent
+        self._sizes = np.array([len(shingles) for shingles in sets])
+        self._numbers = numbers[shareable]
+        self._bounds = offsets(shareable)[offsets(self._sizes)]
+        self._counts = np.diff(self._bounds)
+        self._marked = np.zeros(len(uses), bool)
+
+    def near_duplicates(self, text: int, candidates: np.ndarray) -> np.ndarray:
+        """Those of the candidates whose exact similarity to the text reaches the threshold."""
+        at_most = np.minimum(self._counts[text], self._counts[candidates])
+        candidates = candidates[self._suffices(at_most, text, candidates)]
+        own = self._numbers[self._bounds[text] : self._bounds[text + 1]]
+        self._marked[own] = True
+        counts = self._counts[candidates]
+        found = self._marked[self._numbers[ranges(self._bounds[candidates], counts)]]
+        self._marked[own] = False
+        shared = np.add.reduceat(found, offsets(counts)[:-1], dtype=np.int64)
+        return candidates[self._suffices(shared, text, candidates)]
+
+    def _suffices(self, shared: np.ndarray, text: int, others: np.ndarray) -> np.ndarray:
+        return 100 * shared >= self._percent * (self._sizes[text] + self._sizes[others] - shared)
+
+
 def as_bitmaps(parities: Sequence[bytes]) -> np.ndarray:
     """Stored odd sketches as the rows of a matrix."""
     return np.frombuffer(b"".join(parities), np.uint64).reshape(len(parities), -1)

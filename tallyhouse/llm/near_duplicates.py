@@ -18,12 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import component_labels, relabeled
-from tallyhouse.llm.minhash import SKETCH, Similarity, as_bitmaps, estimates
+from tallyhouse.llm.minhash import SKETCH, ShingleIndex, Similarity, as_bitmaps, estimates
 from tallyhouse.llm.storage import Store, steps, store
 from tallyhouse.llm.tables import distinct_texts, text_key, with_first_text
 from tallyhouse.llm.texts import records, text_function
 
-CHUNK_NODES = 256
+# A tile is one or two chunks. Small chunks spread the work, but a node is copied once for every
+# other chunk that it meets. So beyond a few of them, chunks grow up to what a task can hold.
+SMALL_CHUNK_NODES = 256
+FEW_CHUNKS = 16
+CHUNK_NODES = 4096
 CHUNK_BYTES = 4 << 20
 LINKS_PER_BATCH = 10_000
 
@@ -99,7 +103,7 @@ def _sketched_nodes(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighborhoods(nodes: DataFrame, save: Store) -> DataFrame:
-    """Each ``node`` with every ``pivot`` that leads one of its bands, and that pivot's ``chunks``."""
+    """Each ``node`` with every ``pivot`` that leads one of its bands, and their ``chunks``."""
     bands = nodes.select("node", F.explode("bands").alias("band"))
     leaders = bands.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     shared = save(leaders.where(F.col("size") > 1).drop("size"))
@@ -143,7 +147,8 @@ def _remaining_tiles(members: DataFrame, save: Store) -> DataFrame:
 
 
 def _chunks(weight: Column) -> Column:
-    return F.ceil(F.sum(weight))
+    small_chunks = F.least(F.count(weight) / SMALL_CHUNK_NODES, F.lit(FEW_CHUNKS))
+    return F.ceil(F.greatest(F.sum(weight), small_chunks))
 
 
 def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -175,13 +180,18 @@ def _forest(
     Nodes that are already connected are not compared, nor are two of one chunk in a tile of two.
     """
     chunk, root, bitmaps = np.array(chunks), np.array(labels), as_bitmaps(parities)
-    one_chunk, sets = chunk.min() == chunk.max(), None
+    one_chunk, index = chunk.min() == chunk.max(), None
     for node in range(1, len(labels)):
         apart = (root[:node] != root[node]) & (one_chunk | (chunk[:node] != chunk[node]))
         others = np.flatnonzero(apart)
-        for other in others[estimates(bitmaps[node], bitmaps[others]) >= similarity.least_estimate]:
-            sets = sets or similarity.shingle_sets(texts)
-            low, high = sorted((root[node], root[other]))
-            if low != high and similarity.confirms(sets[node], sets[other]):
-                root[root == high] = low
+        likeness = estimates(bitmaps[node], bitmaps[others])
+        likely = others[likeness >= similarity.least_estimate]
+        if len(likely):
+            index = index or ShingleIndex(texts, similarity)
+            # The likeliest candidate goes first, as a link to it often settles all the others.
+            for candidates in others[[likeness.argmax()]], likely:
+                candidates = candidates[root[candidates] != root[node]]
+                if len(candidates) and len(linked := index.near_duplicates(node, candidates)):
+                    joined = root[np.append(linked, node)]
+                    root[np.isin(root, joined)] = joined.min()
     return {link for link in zip(labels, root.tolist()) if link[0] != link[1]}

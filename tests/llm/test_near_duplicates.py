@@ -47,7 +47,7 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_sketch():
 
 @pytest.mark.parametrize("chunk_nodes", [256, 6])
 def test_groups_equal_those_of_all_pairs_whatever_the_tiles(corpus, monkeypatch, chunk_nodes):
-    monkeypatch.setattr(near_duplicates, "CHUNK_NODES", chunk_nodes)
+    monkeypatch.setattr(near_duplicates, "SMALL_CHUNK_NODES", chunk_nodes)
     chance = random.Random(1)
     crowd = [edited(words(0, 90), chance, chance.randrange(1, 5)) for _ in range(90)]
     outsiders = [edited(each, chance, 1) for each in crowd[:30]]
