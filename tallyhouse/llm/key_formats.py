@@ -2,12 +2,21 @@
 
 import base64
 import json
+import re
+from contextlib import suppress
 
 # DER tags (ITU-T X.690).
 INTEGER, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 CONSTRUCTED = 0x20
 
 OPENSSH_MAGIC = b"openssh-key-v1\0"
+KEY_FILE = re.compile(rb"-----BEGIN [A-Z ]+-----([\w\s+/]++)[\w\s+/=]*+-----END [A-Z ]+-----\s?")
+
+# OpenPGP (RFC 4880): the first bytes of a secret key packet, and the algorithms whose keys begin
+# with a large integer or with the name of a curve.
+PGP_SECRET_KEY_HEADS = (b"\x94", b"\x95", b"\x96", b"\xc5")
+PGP_INTEGER_ALGORITHMS = (1, 2, 3, 16, 17)
+PGP_CURVE_ALGORITHMS = (18, 19, 22)
 
 # Signature sizes in bytes by JSON Web Signature algorithm (RFC 7518 and RFC 8037).
 RSA_SIGNATURE_BYTES = range(128, 2049)
@@ -31,15 +40,21 @@ def decode_base64(encoded: str) -> bytes:
 
 def may_start_key(head: bytes) -> bool:
     """Whether data that begins like this is worth decoding further."""
-    return head.startswith((bytes([SEQUENCE]), OPENSSH_MAGIC[:4]))
+    return head.startswith((bytes([SEQUENCE]), OPENSSH_MAGIC[:4], b"----", *PGP_SECRET_KEY_HEADS))
 
 
 def private_key(data: bytes) -> tuple[str, int] | None:
     """The kind and size of the private key that ``data`` starts with, if it starts with one.
 
+    That may also be a whole PEM file, which settings often hold encoded once more.
     Public keys, certificates and keys whose nested lengths do not add up are no private keys.
     """
     try:
+        if key_file := KEY_FILE.match(data):
+            inner = private_key(decode_base64("".join(key_file[1].decode().split())))
+            return inner and (inner[0], key_file.end())
+        if data.startswith(PGP_SECRET_KEY_HEADS):
+            return _pgp_key(memoryview(data))
         return _openssh_key(data) if data.startswith(OPENSSH_MAGIC) else _der_key(memoryview(data))
     except ValueError:
         return None
@@ -125,6 +140,34 @@ def _ssh_string(data: memoryview) -> tuple[memoryview, memoryview]:
     return _take(rest, int.from_bytes(length))
 
 
+def _pgp_key(data: memoryview) -> tuple[str, int] | None:
+    """A version 4 secret key packet, with all the packets that follow it, such as its subkeys."""
+    body, rest = _pgp_packet(data)
+    (version, *_, algorithm, first, second, third), _ = _take(body, 9)
+    if algorithm in PGP_INTEGER_ALGORITHMS:
+        bits = first << 8 | second
+        sound = 512 <= bits < 8 * len(body) and third.bit_length() == (bits - 1) % 8 + 1
+    else:
+        sound = algorithm in PGP_CURVE_ALGORITHMS and first <= 10 and second in (0x2A, 0x2B)
+    with suppress(ValueError):
+        while rest:
+            _, rest = _pgp_packet(rest)
+    return ("pgp_key", len(data) - len(rest)) if version == 4 and sound else None
+
+
+def _pgp_packet(data: memoryview) -> tuple[memoryview, memoryview]:
+    (header, first), rest = _take(data, 2)
+    if header < 0x80:
+        raise ValueError("no packet starts here")
+    if header < 0xC0:
+        digits, rest = _take(data[1:], 1 << (header & 3))
+        return _take(rest, int.from_bytes(digits))
+    if first < 192:
+        return _take(rest, first)
+    digits, rest = _take(rest, 4 if first == 255 else 1)
+    return _take(rest, int.from_bytes(digits) + (0 if first == 255 else (first - 192) * 256 + 192))
+
+
 def _take(data: memoryview, size: int) -> tuple[memoryview, memoryview]:
     if size > len(data):
         raise ValueError("a length reaches past the end of its container")
