@@ -4,7 +4,8 @@ The suffixes of the corpus are dealt into shards by the anchor of their first wi
 which share a whole window meet. Segments whose anchor occurs once cannot repeat and are never
 gathered, equal segments are sorted only once, and an anchor that would overfill a shard is split by
 longer anchors. In each shard's suffix array, the longest previous factor of a suffix tells whether
-its window occurred before. Hashes only route; every repeat is established on the bytes.
+its window occurred before. Anchors only route: a repeat is established on the bytes, or on the
+128-bit digest of a whole text or segment.
 """
 
 from collections.abc import Iterable, Iterator
@@ -28,7 +29,7 @@ from tallyhouse.operators.joins import union_all
 MIN_REPEAT_BYTES = 400
 
 # A shard sorts the first window of each of its suffixes. These are the bytes of all those windows
-# that a shard is filled to, and the most that one anchor may bring.
+# that a shard is filled to, and the most bytes and distinct segments that one anchor may bring.
 SHARD_BYTES = 1 << 20
 ANCHOR_BYTES = 24 << 20
 ANCHOR_SEGMENTS = 512
@@ -225,6 +226,10 @@ def _merged(spans: Column) -> Column:
 
 def _between(data: Column, spans: Column) -> Column:
     """The stretches of ``data`` that the spans leave, as strings that hold their very bytes."""
-    starts = F.array_prepend(spans.getField("end"), 0)
-    ends = F.array_append(spans.getField("start"), F.length(data))
-    return F.zip_with(starts, ends, lambda a, b: data.substr(a + 1, b - a).cast("string"))
+
+    def stretches(whole: Column) -> Column:
+        starts = F.array_prepend(spans.getField("end"), 0)
+        ends = F.array_append(spans.getField("start"), F.length(whole))
+        return F.zip_with(starts, ends, lambda a, b: whole.substr(a + 1, b - a).cast("string"))
+
+    return let(data, stretches)
