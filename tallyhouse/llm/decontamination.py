@@ -47,6 +47,7 @@ def benchmark_matches(
     Case of A to Z and ASCII punctuation are ignored. Null and empty texts have no words and match
     nothing, on either side. Repeated documents get a row each, repeated items count once, and an
     item without an id matches under a null id. An empty benchmark matches nothing.
+    Long texts are read whole, an empty table gives no rows, and other columns are ignored.
 
     Args:
         benchmark: ``item_id`` and ``text``.

@@ -40,6 +40,7 @@ def find_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     difference. Where templates compete for the same words, the one with the most matching words
     less differing ones wins, and then the one that ranked higher. Null and empty texts have no
     notices, and repeated rows get a row each.
+    Long texts are read whole, an empty table gives no rows, and other columns are ignored.
     """
     notices = text_function(LicenseScanner(templates).scan, NOTICES)
     return documents.select("doc_id", notices("text").alias("notices"))

@@ -39,6 +39,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     smallest ``doc_id``; the rows with that id are ``kept``. Null ids rank last, so they are kept
     only where a group has no other. Rows are grouped by text alone, also when they share an id.
     Null, empty and blank texts have no shingles and each stay by themselves.
+    Long texts are read whole, an empty table gives no rows, and other columns are ignored.
     """
     grouped = _with_groups(documents.select("doc_id", "text"), similarity)
     return grouped.select("row.doc_id", "n_shingles", "component_id", "kept")

@@ -63,7 +63,10 @@ def fit_quality_model(
 
 
 def quality_score(model: Forest, text: Column | str = "text") -> Column:
-    """The chance that a text is good, from the text alone. Null scores like empty."""
+    """The chance that a text is good, from the whole text, however long, and from nothing else.
+
+    Null scores like empty, and equal texts score alike.
+    """
 
     def score_quality(texts: list[bytes]) -> np.ndarray:
         return model.probabilities(_statistics_matrix(texts))
@@ -74,7 +77,10 @@ def quality_score(model: Forest, text: Column | str = "text") -> Column:
 def drop_low_quality(
     documents: DataFrame, model: Forest, least: float = KEEP_FROM_SCORE
 ) -> DataFrame:
-    """The rows, with all their columns and repeats, that score ``least`` or more."""
+    """The rows, with all their columns and repeats, that score ``least`` or more.
+
+    Ids, null or repeated, and other columns play no part, and an empty table gives no rows.
+    """
     return documents.where(quality_score(model) >= least)
 
 

@@ -47,6 +47,7 @@ def remove_repeats(
     Returns per row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` and ``end``
     in bytes), the ``kept`` bytes, and these as ``text``, with U+FFFD for a character that was cut.
     Null texts are empty, and texts shorter than ``min_bytes`` lose nothing.
+    Long texts are read whole, an empty table gives no rows, and other columns are ignored.
 
     Args:
         keep_first: spare the first occurrence, by ``doc_id`` (nulls last, ties by a hash of the

@@ -60,6 +60,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     Positions are code points from 0, with the end excluded. Secrets are sorted by start; at the
     same start the plain kinds come first, in their order. Those of different kinds may overlap.
     Null and empty texts have none, and repeated rows get a row each.
+    Long texts are read whole, an empty table gives no rows, and other columns are ignored.
     """
     return documents.select("doc_id", text_function(_scan_secrets, SPANS)("text").alias("secrets"))
 
