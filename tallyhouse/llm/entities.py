@@ -36,6 +36,11 @@ _STRUCTURED = rf"{_EMAIL}|(?=[\d+(])(?:{'|'.join(NUMBER_PATTERNS.values())})"
 _COUNTRY_CODE = r"^\+(?:[17]|\d{2,3}(?=\D)|\d{2})"
 
 
+def has_mentions(text: Column) -> Column:
+    """Whether ``mention_pattern`` finds anything in the text."""
+    return text.rlike(f"{_WORD_START}(?:{_STRUCTURED}|{_FULL_NAME})")
+
+
 def mention_pattern(text: Column) -> Column:
     """The regular expression for all mentions in this text.
 

@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.entities import entity_of, is_digit_string, mention_pattern
+from tallyhouse.llm.entities import entity_of, has_mentions, is_digit_string, mention_pattern
 from tallyhouse.llm.expressions import let, record
 from tallyhouse.llm.names import FAMILY_NAME_SYLLABLES, GIVEN_NAMES, LETTER_RANGES, Syllables
 from tallyhouse.llm.storage import Store, steps, store
@@ -46,43 +46,33 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
 
 
 def _rewritten(documents: DataFrame, key: str) -> DataFrame:
-    """Each document as ``row`` with its new text. Only those with mentions are shuffled.
+    """Each document as ``row`` with its new text. Only those with mentions are stored or moved.
 
     The tables that link originals to surrogates are removed before this returns.
     """
     if not key:
         raise ValueError("key must not be empty")
-    text = or_empty("text")
-
-    def search(pattern: Column) -> Column:
-        return let(
-            F.regexp_extract_all(text, pattern, 0),
-            lambda found: F.when(F.size(found) > 0, record(pattern=pattern, mentions=found)),
-        )
-
-    searched = documents.select(
-        F.struct("*").alias("row"),
-        F.monotonically_increasing_id().alias("number"),
-        let(mention_pattern(text), search).alias("found"),
-    )
+    text, whole_row = or_empty("text"), F.struct("*").alias("row")
+    clean = documents.where(~has_mentions(text)).select(whole_row, F.array().alias("surrogates"))
+    number, pattern = F.monotonically_increasing_id().alias("number"), F.col("pattern")
     with steps(documents.sparkSession, "surrogates") as save:
-        searched = save(searched)
-        affected = searched.where(F.col("found").isNotNull())
-        mentions = affected.select("number", F.posexplode("found.mentions").alias("at", "mention"))
+        affected = documents.where(has_mentions(text))
+        affected = save(affected.select(whole_row, number, mention_pattern(text).alias("pattern")))
+        found = F.regexp_extract_all("row.text", pattern, 0)
+        mentions = affected.select("number", F.posexplode(found).alias("at", "mention"))
         mentions = save(mentions.withColumn("entity", entity_of(F.col("mention"))))
         chosen = _distinct_surrogates(mentions.select("entity").distinct(), key, save)
         kind = F.col("entity.kind")
         written = record(kind=kind, text=_styled(F.col("surrogate"), F.col("mention"), kind))
         in_order = F.sort_array(F.collect_list(record(at=F.col("at"), written=written))).written
         lists = mentions.join(chosen, "entity").groupBy("number").agg(in_order.alias("surrogates"))
-        between = F.split("row.text", F.col("found.pattern"))
+        between = F.split("row.text", pattern)
         woven = F.zip_with(between, "surrogates.text", lambda gap, new: F.concat_ws("", gap, new))
         new_row = F.col("row")
         for name, new in text_columns(documents, F.array_join(woven, "")).items():
             new_row = new_row.withField(name, new)
         changed = affected.join(lists, "number").select(new_row.alias("row"), "surrogates")
-        clean = searched.where(F.col("found").isNull()).select("row", F.array().alias("surrogates"))
-        return store(changed.unionByName(clean), "pseudonymized")
+        return store(changed, "pseudonymized").unionByName(clean)
 
 
 def _distinct_surrogates(entities: DataFrame, key: str, save: Store) -> DataFrame:
