@@ -2,14 +2,16 @@
 
 A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 2011) of a text's
 paragraph digests. Each digest is added to one cell in each of three rows; a cell holds a count, the
-XOR of its digests and the XOR of their checksums. Subtracting two tables cancels all that is shared,
-however long the texts are. A cell that is then left with one digest gives it away, and taking that
-digest out of its other cells frees more of them. If this peeling stalls, the table was too small
-for the difference, and a wider one is tried.
-
-A paragraph is a line that is not blank, without the white space around it. Order and repeats of
-paragraphs do not count. A null text is empty. Everything here is a column expression on built-in
-functions, so it shuffles nothing, and ties, repeated rows and other columns play no part.
+XOR of its digests and the XOR of their checksums. Subtracting two tables cancels all that is
+shared, however long the texts are. A cell that is then left with one digest gives it away, and
+taking that digest out of its other cells frees more of them. If this peeling stalls, the table was
+too small for the difference, and a wider one is tried.
+
+A paragraph is a line that is not blank, without the white space around it. Past
+``PARAGRAPH_CHARS`` it also ends with its next sentence, so that a text without line breaks is not
+all or nothing. Order and repeats of paragraphs do not count, and a null text is empty. Everything
+here is a column expression on built-in functions, so it shuffles nothing, and ties, repeated rows,
+empty tables and other columns play no part.
 """
 
 from pyspark.sql import Column
@@ -24,7 +26,8 @@ GROWTH = 4
 RETRIES = 14
 PEELING_PASSES = 24
 
-PARAGRAPH = r"\S(?:[^\r\n]*\S)?"
+PARAGRAPH_CHARS = 200
+PARAGRAPH = rf"\S[^\r\n]{{{PARAGRAPH_CHARS},}}?[.!?](?=\s)|\S(?:[^\r\n]*\S)?"
 CELL_FIELDS = ("cell", "count", "digests", "checks")
 COMPARISON = "struct<removed: array<bigint>, added: array<bigint>, likeness: double, width: bigint>"
 
@@ -43,13 +46,13 @@ def paragraphs_with(text: Column | str, digests: Column) -> Column:
 
 
 def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
-    """The table of a text as a string: its width, then its non-empty cells in hexadecimal.
+    """The table of a text as a string: its width, then the numbers of each non-empty cell.
 
     Its size is bounded by ``width``. It can tell apart about twice that many paragraphs.
     """
 
     def written(cell: Column) -> Column:
-        return F.concat_ws(".", *(F.lower(F.hex(cell[field])) for field in CELL_FIELDS))
+        return F.concat_ws(" ", *(cell[field].cast("string") for field in CELL_FIELDS))
 
     cells = _summed(_entries(_digests(text), 1, F.lit(width)))
     return F.concat_ws(" ", F.lit(str(width)), F.transform(cells, written))
@@ -110,10 +113,16 @@ def _checksum(digest: Column) -> Column:
 def _entries(digests: Column, count: int, width: Column) -> Column:
     """Cells that add each digest ``count`` times to every row of a table."""
 
+    def cell(digest: Column, row: int) -> Column:
+        return record(
+            cell=row * width + F.pmod(F.xxhash64(digest, F.lit(row)), width),
+            count=F.lit(count).cast("long"),
+            digests=digest,
+            checks=_checksum(digest),
+        )
+
     def cells(digest: Column) -> Column:
-        shared = {"count": F.lit(count).cast("long"), "digests": digest, "checks": _checksum(digest)}
-        places = (row * width + F.pmod(F.xxhash64(digest, F.lit(row)), width) for row in range(ROWS))
-        return F.array(*(record(cell=place, **shared) for place in places))
+        return F.array(*(cell(digest, row) for row in range(ROWS)))
 
     return F.flatten(F.transform(digests, cells))
 
@@ -121,13 +130,16 @@ def _entries(digests: Column, count: int, width: Column) -> Column:
 def _read(written: Column, sign: int) -> Column:
     """The cells of a fingerprint, with their counts multiplied by ``sign``."""
 
-    def cell(numbers: Column) -> Column:
-        fields = {name: F.conv(numbers[i], 16, -10).cast("long") for i, name in named_positions}
-        return record(**fields | {"count": fields["count"] * sign})
+    def cells(numbers: Column) -> Column:
+        def cell(_: Column, index: Column) -> Column:
+            first = index * len(CELL_FIELDS) + 1
+            fields = {name: F.get(numbers, first + i) for i, name in enumerate(CELL_FIELDS)}
+            return record(**fields | {"count": fields["count"] * sign})
+
+        n_cells = (F.size(numbers) / len(CELL_FIELDS)).cast("int")
+        return F.transform(F.slice(numbers, 1, n_cells), cell)
 
-    named_positions = list(enumerate(CELL_FIELDS))
-    cells = F.regexp_extract_all(written, F.lit(r" (\S+)"))
-    return F.transform(F.transform(cells, lambda text: F.split(text, r"\.")), cell)
+    return let(F.split(written, " ").cast("array<bigint>"), cells)
 
 
 def _summed(entries: Column) -> Column:

@@ -10,7 +10,7 @@ from tallyhouse.llm.fingerprints import (
     fingerprint,
     paragraphs_with,
 )
-from tests.llm.support import assert_ignores_other_columns
+from tests.llm.support import assert_ignores_other_columns, prose
 from tests.support import physical_plan, rows
 
 VERSIONS = "id int, old string, new string"
@@ -58,6 +58,12 @@ def test_small_fingerprints_of_very_long_texts_show_small_changes_only(frame):
     assert rows(retried) == [(21_000 / 31_000,), (29_998 / 30_001,)]
 
 
+def test_an_edit_in_one_long_line_changes_only_its_part(frame):
+    sentences = [f"{prose(number, 30)}." for number in range(4)]
+    versions = frame(VERSIONS, [(1, " ".join(sentences[:3]), " ".join(sentences[1:]))])
+    assert rows(changes(versions)) == [(1, sentences[:1], sentences[3:], 0.5, WIDTH)]
+
+
 def test_fingerprints_of_different_widths_are_not_compared(frame):
     unlike = compare_fingerprints(fingerprint("old"), fingerprint("new", 64)).isNull()
     assert rows(frame(VERSIONS, [(1, "a", "a")]).select(unlike)) == [(True,)]
