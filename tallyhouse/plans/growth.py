@@ -28,8 +28,11 @@ def backfill_growth(
     web_events: DataFrame, last: date, location: str, first: date | None = None
 ) -> DataFrame:
     """Store users' growth states of all days up to a date, or of a range, replacing those days."""
-    snapshots = USER_DATES.earlier_snapshots(USER_DATES.snapshot(web_events, last), since=first)
-    return GROWTH_ACCOUNTING.backfill(growth_states(snapshots), location, first, last)
+    snapshots = USER_DATES.snapshot(web_events, last)
+    if first != last:
+        snapshots = USER_DATES.snapshots_by_week(snapshots, since=first)
+    states = growth_states(snapshots)
+    return GROWTH_ACCOUNTING.backfill(states, location, first, last, gathered=True)
 
 
 def load_growth(
