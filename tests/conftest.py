@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.session import build_session, overridden
 from tallyhouse.sources.raw import RAW_SCHEMAS
+from tests.support import forget_databases
 
 # Tests run many tiny jobs, whose time goes into planning and starting rather than into rows.
 SMALL_DATA_SETTINGS = {
@@ -52,6 +53,10 @@ UNIQUELY_KEYED = set(NEVER_NULL) - {"events", "player_seasons", "games"}
 COPIED_WHOLE = {"payments", "costs"}
 
 
+def pytest_sessionfinish():
+    forget_databases()
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

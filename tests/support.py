@@ -80,6 +80,11 @@ def hit(user_id, event_time, **others):
     return {"user_id": user_id, "event_time": moment, **others}
 
 
+def forget_databases():
+    """Close the DuckDB connections, which must not outlive the interpreter's modules."""
+    _database.cache_clear()
+
+
 def _elements(sequence):
     return [sequence.apply(index) for index in range(sequence.size())]
 
