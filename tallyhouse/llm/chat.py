@@ -63,19 +63,21 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
     cut: one that does not fit gets a window of its own, whose ``n_tokens`` exceeds the budget.
     Every ``SECTION_TURNS`` turns a new window begins, so that one conversation can span many tasks.
 
-    Returns per window: ``conv_id``, ``first_turn`` (how many turns precede its new ones), ``text``,
-    ``n_tokens``, ``n_repeated`` (leading turns that are not new) and ``loss_spans`` (``start`` and
-    ``end`` in code points of ``text``).
+    Returns per window: ``conv_id``, the conversation's ``n_turns``, ``text``, ``n_tokens``,
+    ``n_repeated`` (leading turns that are not new), ``loss_spans`` (``start`` and ``end`` in code
+    points of ``text``) and ``first_turn`` (how many turns precede its new ones).
 
     A null role or text is empty. Turns without a number come last, ties go by role and then text,
     and repeated rows are turns of their own. Rows without ``conv_id`` form one conversation.
     """
     sections = _sections(turns, budget.history_turns).groupBy("conversation", "section")
-    listed = sections.agg(F.sort_array(F.collect_list(F.struct("is_new", "turn"))).alias("turns"))
-    formatted = F.transform("turns", lambda row: _formatted(row, budget))
-    windows = listed.select(
-        "conversation.conv_id", "section", F.inline(let(formatted, lambda t: _windows(t, budget)))
+    listed = sections.agg(
+        F.sort_array(F.collect_list(F.struct("is_new", "turn"))).alias("turns"),
+        F.coalesce(F.max("size"), F.count("*")).alias("n_turns"),
     )
+    formatted = F.transform("turns", lambda row: _formatted(row, budget))
+    cut = F.inline(let(formatted, lambda section: _windows(section, budget)))
+    windows = listed.select("conversation.conv_id", "n_turns", "section", cut)
     first_turn = F.col("section") * SECTION_TURNS + F.col("first_turn")
     return windows.withColumn("first_turn", first_turn).drop("section")
 
@@ -101,7 +103,10 @@ def unescaped(text: Column) -> Column:
 
 
 def _sections(turns: DataFrame, history_turns: int) -> DataFrame:
-    """Each ``turn`` in the ``section`` where it ``is_new``, and in those that may repeat it."""
+    """Each ``turn`` in the ``section`` where it ``is_new``, and in those that may repeat it.
+
+    Turns of a conversation with several sections also carry its ``size``.
+    """
     turn = record(
         unnumbered=F.isnull("turn"),
         number=F.col("turn"),
@@ -136,7 +141,8 @@ def _sections(turns: DataFrame, history_turns: int) -> DataFrame:
 
 def _placed(rows: DataFrame, section: Column, is_new: bool) -> DataFrame:
     place = section.cast("long").alias("section"), F.lit(is_new).alias("is_new")
-    return rows.select("conversation", "turn", *place)
+    size = F.col("size") if "size" in rows.columns else F.lit(None).cast("long").alias("size")
+    return rows.select("conversation", "turn", size, *place)
 
 
 def _formatted(row: Column, budget: Budget) -> Column:
