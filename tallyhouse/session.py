@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     # Iterations and micro-batches repeat their stages, which can then share compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column costs several trips to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

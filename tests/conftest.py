@@ -23,7 +23,6 @@ SMALL_DATA_SETTINGS = {
         "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.buffer.pageSize": "2m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
