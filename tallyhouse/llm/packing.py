@@ -23,7 +23,7 @@ from tallyhouse.sources.inputs import small_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 RANK_GROUPS_PER_PARTITION = 4
-TOKENIZED_AT_ONCE_BYTES = 4 << 20
+TOKENIZED_AT_ONCE_BYTES = 5 << 20
 PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,10 @@ from tallyhouse.llm.tables import or_empty
 BLOCK_BYTES = 1 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
+# Batches for Python lie outside the heap, several times over, and texts fill them to the limit.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_LIMIT = "4m"
+
 
 def text_function(
     compute: Callable[[list[bytes]], pa.Array | list],
@@ -24,14 +28,19 @@ def text_function(
     """Make a column function of ``compute``, which maps UTF-8 texts to one result each.
 
     It is given about ``block_bytes`` at a time, which bounds a task's memory by that figure or by
-    its longest text. Null texts arrive as empty ones.
+    its longest text. Null texts arrive as empty ones. A session that has set no limit for its
+    Arrow batches is given a small one.
     """
+    settings = SparkSession.active().conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, ARROW_BATCH_LIMIT)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def per_block(texts: pa.Array) -> pa.Array:
         results = map(compute, blocks((text.as_py() for text in texts), block_bytes))
         arrays = [pa.array(result, arrow_type) for result in results]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(arrays, arrow_type).combine_chunks()
 
     per_block.__name__ = getattr(compute, "func", compute).__name__
