@@ -30,9 +30,10 @@ def default_tokenizer_file() -> str:
 class Encoder:
     """Encodes texts as the ``tokenizers`` file does, without adding special tokens.
 
-    A byte-level tokenizer always starts a new token at the last blank before a word. Its texts are
-    therefore cut there and put together from the ids of their words, which gives the same ids in a
-    fraction of the time. Any other tokenizer is given whole texts.
+    A byte-level tokenizer always starts a new token at the last blank before a word, and at a full
+    stop or comma after a letter. Its texts are therefore cut there and put together from the ids of
+    their words, which gives the same ids in a fraction of the time. Any other tokenizer is given
+    whole texts.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -49,6 +50,7 @@ class Encoder:
             return [np.array(self._ids(text), ID_TYPE).tobytes() for text in texts]
         joined, bounds = b"".join(texts), offsets([len(text) for text in texts])
         is_cut = self._word_starts(joined, bounds)
+        is_cut[_stops_after_letters(joined)] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids, id_cuts = binary_parts(self._look_up(binary_array(joined, cuts)))
@@ -111,10 +113,16 @@ def _splits_at_words(definition: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
-        and not any(token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in added)
+        and not any(token["rstrip"] or set(" \n.,") & set(token["content"]) for token in added)
     )
 
 
+def _stops_after_letters(joined: bytes) -> np.ndarray:
+    data = np.frombuffer(joined, np.uint8)
+    before = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return before[(data[before] >= ord("a")) & (data[before] <= ord("z"))] + 1
+
+
 def _word_leads(definition: dict) -> np.ndarray:
     """For each byte, whether it surely begins a word rather than white space or an added token."""
     leads = np.ones(256, bool)
