@@ -62,20 +62,6 @@ class DateList:
         )
         return stretches.select(*self.keys, self.dates, F.explode("_days").alias("date"))
 
-    def snapshots_by_week(self, snapshot: DataFrame, since: date | None = None) -> DataFrame:
-        """The rows of :meth:`earlier_snapshots`, gathered by week for writing them by date.
-
-        Only one row per key and week is shuffled; its days are unrolled afterwards.
-        """
-        earliest = F.lit(since).cast("date")
-        first_monday = F.trunc(F.greatest(F.get(self.dates, 0), earliest), "week")
-        mondays = F.sequence(first_monday, "date", F.expr("INTERVAL 7 DAYS"))
-        weeks = snapshot.withColumn("_week", F.explode(mondays))
-        last = F.least(F.date_add("_week", 6), "date")
-        so_far = {self.dates: F.filter(self.dates, lambda day: day <= last), "date": last}
-        gathered = weeks.withColumns(so_far).hint("rebalance", "_week")
-        return self.earlier_snapshots(gathered, F.greatest("_week", earliest))
-
     def as_map(self, snapshot: DataFrame, dimension: str) -> DataFrame:
         """Fold one of the keys into a map from its values to their date lists."""
         others = [key for key in self.keys if key != dimension]

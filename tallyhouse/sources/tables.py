@@ -118,21 +118,13 @@ class Table:
         return self.read(rows.sparkSession, location)
 
     def backfill(
-        self,
-        rows: DataFrame,
-        location: str,
-        first: Period | None,
-        last: Period,
-        gathered: bool = False,
+        self, rows: DataFrame, location: str, first: Period | None, last: Period
     ) -> DataFrame:
         """Replace the periods from ``first``, or from the beginning, through ``last``.
 
         Rows of many periods are gathered by period first. Otherwise every task would write a file
         per period, and the few tasks that suffice for a compact input would write all the output.
 
-        Args:
-            gathered: the caller has seen to that, in a more compact form.
-
         Returns:
             The stored rows of those periods.
         """
@@ -144,7 +136,7 @@ class Table:
         else:
             step = ONE_DAY if isinstance(last, date) else 1
             periods = [first + n * step for n in range((last - first) // step + 1)]
-        if first != last and not gathered:
+        if first != last:
             rows = self.conform(rows).hint("rebalance", column)
         self._replace_partitions(rows, location, periods)
         loaded = self.read(rows.sparkSession, location).where(F.col(column) <= last)
