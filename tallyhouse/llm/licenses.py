@@ -1,15 +1,21 @@
 """Finding license notices by conditional compression.
 
-The text around legal terms is compressed once by itself and once with each template as a raw
-Zstandard dictionary. The bytes that a template saves, as a share of what it saves on its own text,
-estimate how much of it is present. The templates that rank high are then compared with the block
-word by word, which settles the license and lists what was changed. Nothing is shuffled.
+Wherever the text around legal terms has a template's essential phrases, a block sized to that
+template is compared with it word by word, which settles the license and lists what was changed.
+The block is also compressed once by itself and once with the template as a raw Zstandard
+dictionary. The bytes that a template saves, as a share of what it saves on its own text, rank the
+templates that agree equally well. They rule none out, because a one-line notice saves no more than
+sizes vary by chance. Nothing is shuffled.
 """
 
+import math
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
 from functools import cached_property
+from heapq import heappop, heappush
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,9 +29,11 @@ from tallyhouse.llm.texts import text_function
 
 LEGAL_TERMS = r"(?i)licen[sc]|copyright|rights|permission|redistribut|warrant|public\s+domain"
 COMPRESSION_LEVEL = 12
-MIN_REDUCTION = 0.3
 MIN_COVERAGE = 0.8
 
+# How many foreign words each matching word of a notice can make up for.
+GAP_PER_WORD = 2
+
 WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 NOTICES = """array<struct<license: string, start: bigint, end: bigint, reduction: double,
     coverage: double, differences: array<struct<expected: string, found: string>>>>"""
@@ -57,10 +65,46 @@ class _Wording:
         dictionary = zstandard.ZstdCompressionDict(own, zstandard.DICT_TYPE_RAWCONTENT)
         self.compress = zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary).compress
         self.own_saving = _compressed_size(own) - len(self.compress(own))
+        self.anchors = self._anchors()
+
+    def _anchors(self) -> list[tuple[int, list[str]]]:
+        """Phrases, each after its position, of which every notice has at least one unchanged.
+
+        Without essential phrases, they are more single words than a notice may lack.
+        """
+        phrases = [phrase.decode().split() for phrase in self.essential]
+        positions = range(len(self.words))
+        anchors = [
+            (at, phrase)
+            for phrase in filter(None, phrases)
+            for at in positions
+            if self.words[at : at + len(phrase)] == phrase
+        ]
+        longest = sorted(positions, key=lambda at: -len(self.words[at]))
+        spare = math.ceil((1 - MIN_COVERAGE) * len(self.words))
+        return anchors or [(at, [self.words[at]]) for at in longest[: spare + 1]]
+
+
+class _Candidate(NamedTuple):
+    """A phrase that a template shares with a stretch of words."""
+
+    wording: _Wording
+    anchor: Match
+
+    def block(self, taken: bytearray) -> range:
+        """The free words that a notice with this phrase can reach. Empty if the phrase is taken."""
+        at, first, size = self.anchor
+        if any(taken[first : first + size]):
+            return range(0)
+        after = len(self.wording.words) - at - size
+        start = max(first - (1 + GAP_PER_WORD) * at, 0)
+        end = min(first + size + (1 + GAP_PER_WORD) * after, len(taken))
+        left, right = taken.rfind(1, start, first), taken.find(1, first, end)
+        return range(max(start, left + 1), end if right < 0 else right)
 
 
 class _Reading(NamedTuple):
-    """A template laid over the words ``first:end`` of a block."""
+    """A template laid over the words ``first:end`` of a stretch."""
 
     agreement: int
     first: int
@@ -117,43 +161,74 @@ class LicenseScanner:
             stretches[-1][1] = term.end() + self._reach
         return stretches
 
-    def _read_stretch(self, words: list[str]) -> Iterator[_Reading]:
-        """Read overlapping blocks, each with room for any notice that starts in its first half."""
-        half, start = 2 * max(len(wording.words) for wording in self._wordings), 0
-        while start < len(words):
-            done = half
-            for reading in self._read_block(words[start : start + 2 * half], start):
-                if reading.first < start + half:
-                    done = max(done, reading.end - start)
-                    yield reading
-            start += done
-
-    def _read_block(self, words: list[str], offset: int) -> Iterator[_Reading]:
-        """The best confirmed notice, and those of the words on either side of it."""
-        readings = (_confirmed(wording, words, share) for wording, share in self._winners(words))
-        best = max(filter(None, readings), key=lambda reading: reading.agreement, default=None)
-        if best:
-            yield from self._read_block(words[: best.first], offset)
-            yield best._replace(first=offset + best.first, end=offset + best.end)
-            yield from self._read_block(words[best.end :], offset + best.end)
-
-    def _winners(self, words: list[str]) -> list[tuple[_Wording, float]]:
-        """The templates that shrink the block enough, best first.
+    def _candidates(self, words: list[str]) -> list[_Candidate]:
+        """Every place of every anchor of the templates whose essential phrases occur, in order."""
+        spaced, places = _spaced(words), defaultdict(list)
+        for place, word in enumerate(words):
+            places[word].append(place)
+        candidates = (
+            _Candidate(wording, Match(at, place, len(phrase)))
+            for wording in self._wordings
+            if all(essential in spaced for essential in wording.essential)
+            for at, phrase in wording.anchors
+            for place in places[phrase[0]]
+            if words[place : place + len(phrase)] == phrase
+        )
+        return sorted(candidates, key=lambda candidate: candidate.anchor.b)
+
+    def _read_stretch(self, words: list[str]) -> list[_Reading]:
+        """Settle notices best first. The blocks that one cuts into are read again without it."""
+        candidates, taken = self._candidates(words), bytearray(len(words))
+        places = [candidate.anchor.b for candidate in candidates]
+        reach = (1 + GAP_PER_WORD) * max((len(c.wording.words) for c in candidates), default=0)
+        blocks, readings, queue, settled = {}, {}, [], []
+
+        def near(first: int, end: int) -> range:
+            return range(bisect_left(places, first - reach), bisect_left(places, end + reach))
+
+        def read(indexes: range) -> None:
+            for index in indexes:
+                if (block := candidates[index].block(taken)) == blocks.get(index):
+                    continue
+                reading = self._read_block(candidates[index], words, block) if block else None
+                blocks[index], readings[index] = block, reading
+                if reading:
+                    heappush(queue, (-reading.agreement, -reading.reduction, index, reading))
+
+        read(near(0, len(words)))
+        while queue:
+            *_, index, best = heappop(queue)
+            if readings[index] is best:
+                settled.append(best)
+                taken[best.first : best.end] = b"\1" * (best.end - best.first)
+                read(near(best.first, best.end))
+        return sorted(settled, key=lambda reading: reading.first)
+
+    def _read_block(self, candidate: _Candidate, words: list[str], block: range) -> _Reading | None:
+        """The candidate's notice within a block of the words, if it is confirmed."""
+        (wording, anchor), offset = candidate, block.start
+        inside = words[offset : block.stop]
+        reading = _confirmed(wording, inside, anchor._replace(b=anchor.b - offset))
+        return reading and reading._replace(
+            first=offset + reading.first,
+            end=offset + reading.end,
+            reduction=self._reduction(wording, inside),
+        )
+
+    def _reduction(self, wording: _Wording, words: list[str]) -> float:
+        """What the template saves on a block, as a share of what it saves on its own text.
 
         Words that no template has would only add noise to the sizes, and are left out.
         """
         block = _spaced([word for word in words if word in self._vocabulary])
-        alone = _compressed_size(block)
-        ranking = [(w, (alone - len(w.compress(block))) / w.own_saving) for w in self._wordings]
-        ranking.sort(key=lambda ranked: -ranked[1])
-        return [ranked for ranked in ranking if ranked[1] >= MIN_REDUCTION]
+        return (_compressed_size(block) - len(wording.compress(block))) / wording.own_saving
 
 
-def _confirmed(wording: _Wording, words: list[str], reduction: float) -> _Reading | None:
-    """The template's place among the words, if enough of it and all that is essential is there."""
+def _confirmed(wording: _Wording, words: list[str], anchor: Match) -> _Reading | None:
+    """The template's place, not yet ranked, if enough of it and all that is essential is there."""
     if not all(phrase in _spaced(words) for phrase in wording.essential):
         return None
-    runs = _coherent(SequenceMatcher(None, wording.words, words, False).get_matching_blocks())
+    runs = _aligned(wording.words, words, anchor)
     matched, first, end = sum(run.size for run in runs), runs[0].b, runs[-1].b + runs[-1].size
     coverage, notice = matched / len(wording.words), _spaced(words[first:end])
     if coverage < MIN_COVERAGE or not all(phrase in notice for phrase in wording.essential):
@@ -164,23 +239,35 @@ def _confirmed(wording: _Wording, words: list[str], reduction: float) -> _Readin
     ]
     differences = [(" ".join(wanted), " ".join(found)) for wanted, found in gaps if wanted or found]
     agreement = matched - sum(max(len(wanted), len(found)) for wanted, found in gaps)
-    return _Reading(agreement, first, end, wording.license, reduction, coverage, differences)
+    return _Reading(agreement, first, end, wording.license, 0.0, coverage, differences)
+
+
+def _aligned(wanted: list[str], found: list[str], anchor: Match) -> list[Match]:
+    """The runs of equal words, followed outwards from the anchor in both directions."""
+    a, b, size = anchor
+    before = _coherent(wanted[:a][::-1], found[:b][::-1])
+    after = _coherent(wanted[a + size :], found[b + size :])
+    return [
+        *(Match(a - run.a - run.size, b - run.b - run.size, run.size) for run in reversed(before)),
+        anchor,
+        *(Match(a + size + run.a, b + size + run.b, run.size) for run in after),
+    ]
 
 
-def _coherent(runs: list[Match]) -> list[Match]:
-    """The longest run of equal words, with the runs around it that are not there by chance.
+def _coherent(wanted: list[str], found: list[str]) -> list[Match]:
+    """The words that both begin with, and the later runs of equal words not there by chance.
 
-    A run belongs to the notice if it is at least half as long as the foreign words before it.
+    A run belongs to the notice if it makes up for the foreign words before it.
     """
-    longest = max(range(len(runs)), key=lambda index: runs[index].size)
-    kept = [runs[longest]]
-    for run in reversed(runs[:longest]):
-        if kept[0].b - run.b - run.size <= 2 * run.size:
-            kept.insert(0, run)
-    for run in runs[longest + 1 : -1]:
-        if run.b - kept[-1].b - kept[-1].size <= 2 * run.size:
-            kept.append(run)
-    return kept
+    shorter = min(len(wanted), len(found))
+    same = next((at for at in range(shorter) if wanted[at] != found[at]), shorter)
+    kept = [Match(0, 0, same)]
+    if same < shorter:
+        matcher = SequenceMatcher(None, wanted[same:], found[same:], False)
+        for a, b, size in matcher.get_matching_blocks()[:-1]:
+            if same + b - kept[-1].b - kept[-1].size <= GAP_PER_WORD * size:
+                kept.append(Match(same + a, same + b, size))
+    return [run for run in kept if run.size]
 
 
 def _normalized(words) -> list[str]:

@@ -1,3 +1,4 @@
+import random
 import textwrap
 
 import pytest
@@ -71,3 +72,41 @@ def test_odd_rows(corpus):
     ]
     assert rows(find_licenses(corpus([]))) == []
     assert_ignores_other_columns(find_licenses, corpus([line, None]))
+
+
+def varied_english(chance, count):
+    """Sentences made up for the test, with legal words but no notice."""
+    subjects = "The author|Any person|This foundation|A copyright holder|Our public program"
+    verbs = "may copy|did not publish|must retain|is free to sell|will obtain|has to modify"
+    objects = "the source code|a later version|these rights|written permission|a driving license"
+    endings = "without charge|under other terms|for any purpose|as provided above|in binary form"
+    parts = [choices.split("|") for choices in (subjects, verbs, objects, endings)]
+    return "".join(" ".join(map(chance.choice, parts)) + ". " for _ in range(count))
+
+
+@pytest.mark.parametrize(
+    ("line", "name"),
+    [
+        ("Released under the MIT License", "MIT"),
+        ("All rights reserved", "LicenseRef-All-Rights-Reserved"),
+    ],
+)
+def test_one_line_notices_are_found_anywhere_in_long_prose(line, name):
+    chance = random.Random(3)
+    for _ in range(300):
+        before, after = (varied_english(chance, chance.randrange(60)) for _ in range(2))
+        found = [notice[:3] for notice in SCANNER.notices(f"{before}{line}. {after}")]
+        end = len(before) + len(line)
+        assert found == [(name, end - len(line.removeprefix("Released ")), end)]
+
+
+def test_a_lookalike_does_not_hide_the_notice_after_it():
+    assert licenses("Not licensed under the MIT name. Released under the MIT License.") == ["MIT"]
+
+
+def test_a_template_needs_no_essential_phrase():
+    wording = "Redistribution needs written permission of the house"
+    scanner = LicenseScanner([Template("LicenseRef-House", wording, ())])
+    for word in wording.split():
+        ((*_, coverage, _),) = scanner.notices(wording.replace(word, "otter"))
+        assert coverage == 6 / 7
