@@ -46,8 +46,9 @@ def find_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     which its template ranked, the ``coverage`` of the template's words, and the ``differences``
     between what was ``expected`` and what was ``found``. Case, punctuation and line breaks make no
     difference. Where templates compete for the same words, the one with the most matching words
-    less differing ones wins, and then the one that ranked higher. Null and empty texts have no
-    notices, and repeated rows get a row each.
+    less differing ones wins, and then the one that ranked higher; but the opening of a license
+    yields to a longer wording that continues it. Null and empty texts have no notices, and
+    repeated rows get a row each.
     Long texts are read whole, an empty table gives no rows, and other columns are ignored.
     """
     notices = text_function(LicenseScanner(templates).scan, NOTICES)
@@ -107,6 +108,8 @@ class _Reading(NamedTuple):
     """A template laid over the words ``first:end`` of a stretch."""
 
     agreement: int
+    matched: int
+    wanted: int
     first: int
     end: int
     license: str
@@ -114,6 +117,12 @@ class _Reading(NamedTuple):
     coverage: float
     differences: list[tuple[str, str]]
 
+    def continues(self, opening: "_Reading") -> bool:
+        """Whether this is the same notice as ``opening``, with enough of a further part."""
+        same = (self.license, self.first) == (opening.license, opening.first)
+        further = self.wanted - opening.wanted
+        return same and further > 0 and self.matched - opening.matched >= MIN_COVERAGE * further
+
 
 class LicenseScanner:
     """Finds the notices of a set of templates, each of which must contain a legal term."""
@@ -198,10 +207,16 @@ class LicenseScanner:
         read(near(0, len(words)))
         while queue:
             *_, index, best = heappop(queue)
-            if readings[index] is best:
-                settled.append(best)
-                taken[best.first : best.end] = b"\1" * (best.end - best.first)
-                read(near(best.first, best.end))
+            if readings[index] is not best:
+                continue
+            rivals = filter(None, (readings[other] for other in near(best.first, best.end)))
+            if any(rival.continues(best) for rival in rivals):
+                # Read again once a notice nearby is settled, which may take the continuation.
+                del blocks[index]
+                continue
+            settled.append(best)
+            taken[best.first : best.end] = b"\1" * (best.end - best.first)
+            read(near(best.first - reach, best.end + reach))
         return sorted(settled, key=lambda reading: reading.first)
 
     def _read_block(self, candidate: _Candidate, words: list[str], block: range) -> _Reading | None:
@@ -239,7 +254,8 @@ def _confirmed(wording: _Wording, words: list[str], anchor: Match) -> _Reading |
     ]
     differences = [(" ".join(wanted), " ".join(found)) for wanted, found in gaps if wanted or found]
     agreement = matched - sum(max(len(wanted), len(found)) for wanted, found in gaps)
-    return _Reading(agreement, first, end, wording.license, 0.0, coverage, differences)
+    counts = agreement, matched, len(wording.words)
+    return _Reading(*counts, first, end, wording.license, 0.0, coverage, differences)
 
 
 def _aligned(wanted: list[str], found: list[str], anchor: Match) -> list[Match]:
@@ -257,7 +273,8 @@ def _aligned(wanted: list[str], found: list[str], anchor: Match) -> list[Match]:
 def _coherent(wanted: list[str], found: list[str]) -> list[Match]:
     """The words that both begin with, and the later runs of equal words not there by chance.
 
-    A run belongs to the notice if it makes up for the foreign words before it.
+    A run belongs to the notice if it makes up for the foreign words before it. Words that fit on
+    either side of a gap go to the later run, as an added sentence often starts like the next one.
     """
     shorter = min(len(wanted), len(found))
     same = next((at for at in range(shorter) if wanted[at] != found[at]), shorter)
@@ -265,13 +282,18 @@ def _coherent(wanted: list[str], found: list[str]) -> list[Match]:
     if same < shorter:
         matcher = SequenceMatcher(None, wanted[same:], found[same:], False)
         for a, b, size in matcher.get_matching_blocks()[:-1]:
-            if same + b - kept[-1].b - kept[-1].size <= GAP_PER_WORD * size:
-                kept.append(Match(same + a, same + b, size))
+            a, b, last = same + a, same + b, kept[-1]
+            if b - last.b - last.size > GAP_PER_WORD * size:
+                continue
+            while a > last.a and b > last.b and wanted[a - 1] == found[b - 1]:
+                a, b, size = a - 1, b - 1, size + 1
+            kept[-1] = last._replace(size=min(last.size, a - last.a, b - last.b))
+            kept.append(Match(a, b, size))
     return [run for run in kept if run.size]
 
 
 def _normalized(words) -> list[str]:
-    return [word.lower().replace("licenc", "licens") for word in words]
+    return [word.lower().replace("licenc", "licens").replace("https", "http") for word in words]
 
 
 def _spaced(words: list[str]) -> bytes:

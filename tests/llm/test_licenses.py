@@ -110,3 +110,49 @@ def test_a_template_needs_no_essential_phrase():
     for word in wording.split():
         ((*_, coverage, _),) = scanner.notices(wording.replace(word, "otter"))
         assert coverage == 6 / 7
+
+
+MIT_DISCLAIMER = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING '
+    "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+    "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, "
+    "DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING "
+    "FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE"
+)
+
+
+@pytest.mark.parametrize(
+    "clause",
+    ["", "the software shall be used for good not evil", prose(1, 100)],
+    ids=["verbatim", "json", "long"],
+)
+def test_a_license_is_compared_to_its_end(clause):
+    text = f"{MIT} {clause}. {MIT_DISCLAIMER}"
+    ((name, start, end, _, coverage, differences),) = SCANNER.notices(text)
+    assert (name, start, end, coverage) == ("MIT", 0, len(text), 1)
+    assert differences == ([("", clause)] if clause else [])
+
+
+def test_neighboring_licenses_keep_their_own_disclaimers():
+    whole = f"{MIT} {MIT_DISCLAIMER}."
+    # This change of wording is made up for the test.
+    changed = whole.replace("IN NO EVENT", "IN EVERY EVENT")
+    found = [notice[-1] for notice in SCANNER.notices(f"{MIT} {changed} {whole} {MIT} " * 3)]
+    assert found == [[], [("no", "every")], [], []] * 3
+
+
+@pytest.mark.parametrize(
+    ("name", "ending"),
+    [
+        ("ISC", "USE OR PERFORMANCE OF THIS SOFTWARE."),
+        ("BSD-2-Clause", "POSSIBILITY OF SUCH DAMAGE."),
+        ("BSD-3-Clause", "POSSIBILITY OF SUCH DAMAGE."),
+        ("Apache-2.0", "limitations under the License."),
+        ("MPL-2.0", "mozilla.org/MPL/2.0"),
+        ("Unlicense", "unlicense.org"),
+        ("GPL-3.0-or-later", "gnu.org/licenses"),
+    ],
+)
+def test_published_wordings_are_there_to_their_last_words(name, ending):
+    texts = [" ".join(each.text.split()) for each in TEMPLATES if each.license == name]
+    assert any(text.endswith(ending) for text in texts)
