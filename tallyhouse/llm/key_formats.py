@@ -43,19 +43,20 @@ def may_start_key(head: bytes) -> bool:
     return head.startswith((bytes([SEQUENCE]), OPENSSH_MAGIC[:4], b"----", *PGP_SECRET_KEY_HEADS))
 
 
-def private_key(data: bytes) -> tuple[str, int] | None:
+def private_key(data: bytes | memoryview) -> tuple[str, int] | None:
     """The kind and size of the private key that ``data`` starts with, if it starts with one.
 
     That may also be a whole PEM file, which settings often hold encoded once more.
     Public keys, certificates and keys whose nested lengths do not add up are no private keys.
     """
+    data, head = memoryview(data), bytes(data[: len(OPENSSH_MAGIC)])
     try:
         if key_file := KEY_FILE.match(data):
             inner = private_key(decode_base64("".join(key_file[1].decode().split())))
             return inner and (inner[0], key_file.end())
-        if data.startswith(PGP_SECRET_KEY_HEADS):
-            return _pgp_key(memoryview(data))
-        return _openssh_key(data) if data.startswith(OPENSSH_MAGIC) else _der_key(memoryview(data))
+        if head.startswith(PGP_SECRET_KEY_HEADS):
+            return _pgp_key(data)
+        return _openssh_key(data) if head == OPENSSH_MAGIC else _der_key(data)
     except ValueError:
         return None
 
@@ -122,9 +123,9 @@ def _der_element(data: memoryview) -> tuple[int, memoryview, memoryview]:
     return tag, *_take(rest, length)
 
 
-def _openssh_key(data: bytes) -> tuple[str, int] | None:
+def _openssh_key(data: memoryview) -> tuple[str, int] | None:
     """Cipher, key derivation and its options, a count, that many public keys, the private part."""
-    rest = memoryview(data)[len(OPENSSH_MAGIC) :]
+    rest = data[len(OPENSSH_MAGIC) :]
     for _ in range(3):
         _, rest = _ssh_string(rest)
     count, rest = _take(rest, 4)
@@ -149,10 +150,12 @@ def _pgp_key(data: memoryview) -> tuple[str, int] | None:
         sound = 512 <= bits < 8 * len(body) and third.bit_length() == (bits - 1) % 8 + 1
     else:
         sound = algorithm in PGP_CURVE_ALGORITHMS and first <= 10 and second in (0x2A, 0x2B)
+    if version != 4 or not sound:
+        return None
     with suppress(ValueError):
         while rest:
             _, rest = _pgp_packet(rest)
-    return ("pgp_key", len(data) - len(rest)) if version == 4 and sound else None
+    return "pgp_key", len(data) - len(rest)
 
 
 def _pgp_packet(data: memoryview) -> tuple[memoryview, memoryview]:

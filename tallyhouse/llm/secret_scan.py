@@ -46,8 +46,6 @@ HEX_DIGITS = re.compile(r"([0-9A-Fa-f]+)")
 ARMOR = re.compile(rf"-----(?:BEGIN|END) [A-Z0-9 ]+-----{LINE_BREAK}?")
 TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{10,})\.[\w-]*\.([\w-]{24,})", re.ASCII)
 
-# Enough for the largest keys in use, RSA with 16,384 bits, written in hex.
-LONGEST_KEY_DIGITS = 20_000
 HEAD_DIGITS = 8
 
 # Every secret contains one of these, so texts without them need no closer look.
@@ -103,15 +101,22 @@ def _signed_tokens(text: str) -> Iterator[Span]:
 def _encoded_keys(
     text: str, runs: re.Pattern, digits: re.Pattern, decode: Callable, bits_per_digit: int
 ) -> Iterator[Span]:
-    """Keys that start at any line of a run. The key's own length tells where its span ends."""
+    """Keys that start at any line of a run. The key's own length tells where its span ends.
+
+    A run is decoded whole, at most once for each way in which its digits can group into bytes.
+    """
+    group_digits = math.lcm(8, bits_per_digit) // bits_per_digit
     for run in runs.finditer(text):
         lines = [line for line in digits.finditer(text, *run.span()) if line[1]]
         joined = "".join(line[1] for line in lines)
-        bounds, taken = offsets([len(line[1]) for line in lines]), 0
+        bounds, taken, decoded = offsets([len(line[1]) for line in lines]), 0, {}
         for line, first in zip(lines, bounds.tolist()):
             if first < taken or not may_start_key(decode(joined[first : first + HEAD_DIGITS])):
                 continue
-            if key := private_key(decode(joined[first : first + LONGEST_KEY_DIGITS])):
+            shift = first % group_digits
+            if shift not in decoded:
+                decoded[shift] = memoryview(decode(joined[shift:]))
+            if key := private_key(decoded[shift][(first - shift) * bits_per_digit // 8 :]):
                 kind, size = key
                 taken = first + math.ceil(8 * size / bits_per_digit)
                 last = bounds.searchsorted(taken) - 1
