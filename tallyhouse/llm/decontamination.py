@@ -2,24 +2,40 @@
 
 Each task cuts its documents into shards and builds a suffix array over the words of each. Every
 suffix of every item is binary-searched in every shard. The documents stay where they are; only the
-benchmark travels, in blocks of bounded size.
+benchmark travels. It is stored in the shared folder in blocks of bounded size, which each task
+loads one at a time, so that folder must be on a file system that PyArrow can open.
 """
 
+import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import sorted_distinct
 from tallyhouse.llm.suffixes import matching_ranges, suffix_array
-from tallyhouse.llm.tables import or_empty, text_key
-from tallyhouse.llm.texts import blocks, ranges, split_words, struct_lists, text_function
-from tallyhouse.operators.joins import union_all
-from tallyhouse.workspace import keep
+from tallyhouse.llm.tables import or_empty
+from tallyhouse.llm.texts import (
+    ARROW_BATCH_LIMIT,
+    ARROW_BATCH_SETTING,
+    Words,
+    blocks,
+    ranges,
+    records,
+    split_words,
+    struct_lists,
+    text_function,
+)
+from tallyhouse.session import overridden
+from tallyhouse.workspace import new_folder
+
+Item = tuple[str | None, bytes]
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
@@ -30,6 +46,7 @@ OCCURRENCES_AT_ONCE = 1 << 20
 SEPARATORS = bytes(range(128)).translate(None, (string.ascii_letters + string.digits).encode())
 SEARCH_RESULT = """n_words bigint,
     matches array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"""
+STORED_BLOCK = "item_ids array<string>, texts array<binary>"
 
 
 def benchmark_matches(
@@ -51,8 +68,8 @@ def benchmark_matches(
 
     Args:
         benchmark: ``item_id`` and ``text``.
-        block_bytes: how much of the benchmark is broadcast at once. Each further block costs
-            another pass over the documents.
+        block_bytes: how much of the benchmark a task searches at once. Each further block costs
+            another search of every shard.
     """
     searched = _searched(documents.select("doc_id", "text"), benchmark, window, block_bytes)
     return searched.select("row.doc_id", "n_words", "matches")
@@ -84,7 +101,7 @@ def covered_words(matches: Column) -> Column:
 class _ItemBlock:
     """Benchmark items as one array of word numbers, which count from 1, with a 0 around each."""
 
-    def __init__(self, items: Sequence[tuple[str | None, bytes]], window: int):
+    def __init__(self, items: Sequence[Item], window: int):
         words = split_words([text for _, text in items], SEPARATORS)
         encoded = words.values.dictionary_encode()
         self.item_ids = pa.array([item_id for item_id, _ in items], pa.string())
@@ -95,9 +112,8 @@ class _ItemBlock:
         self.starts, self.widths = ranges(self.firsts[:-1], suffixes), np.repeat(widths, suffixes)
         self.narrowest = self.widths.min(initial=window)
 
-    def search(self, texts: list[bytes]) -> pa.StructArray:
-        """The ``SEARCH_RESULT`` of each text of one shard."""
-        words = split_words(texts, SEPARATORS)
+    def matches(self, words: Words) -> pa.Table:
+        """The matches in one shard, each with the number of its ``text``."""
         numbers = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy() + 1
         symbols, firsts = _fenced(numbers, words.bounds)
         shard, origins = self._shard(symbols)
@@ -105,14 +121,15 @@ class _ItemBlock:
         starts = origins[in_shard]
         text = firsts.searchsorted(starts, "right") - 1
         item = self.firsts.searchsorted(in_items, "right") - 1
-        matches = struct_lists(
-            starts.searchsorted(firsts),
-            start=starts - firsts[text],
-            length=lengths,
-            item_id=self.item_ids.take(item),
-            item_start=in_items - self.firsts[item],
+        return pa.table(
+            {
+                "text": text,
+                "start": starts - firsts[text],
+                "length": lengths,
+                "item_id": self.item_ids.take(item),
+                "item_start": in_items - self.firsts[item],
+            }
         )
-        return pa.StructArray.from_arrays([words.counts, matches], ["n_words", "matches"])
 
     def _shard(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The text to index, and where each of its symbols came from.
@@ -156,6 +173,68 @@ class _ItemBlock:
             yield order[ranges(low[some], counts[some])], self.starts[suffix], self.widths[suffix]
 
 
+class _StoredBenchmark:
+    """A benchmark in the shared folder, a block to a file. Tasks are sent only the file names."""
+
+    def __init__(self, benchmark: DataFrame, window: int, block_bytes: int):
+        def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(records(batches), block_bytes, _item_bytes):
+                item_ids, texts = zip(*block)
+                yield pa.record_batch(
+                    {
+                        "item_ids": pa.array([item_ids], pa.list_(pa.string())),
+                        "texts": pa.array([texts], pa.list_(pa.binary())),
+                    }
+                )
+
+        spark = benchmark.sparkSession
+        folder = new_folder(spark, "benchmark_blocks")
+        items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").cast("binary"))
+        dealt = items.mapInArrow(packed, STORED_BLOCK)
+        with overridden(spark, {ARROW_BATCH_SETTING: ARROW_BATCH_LIMIT}):
+            dealt.write.option("maxRecordsPerFile", 1).parquet(folder)
+        self._files = sorted(spark.read.schema(STORED_BLOCK).parquet(folder).inputFiles())
+        self._window, self._block_bytes = window, block_bytes
+        self._only_block = None
+
+    def search(self, texts: list[bytes]) -> pa.StructArray:
+        """The ``SEARCH_RESULT`` of each text of one shard."""
+        words = split_words(texts, SEPARATORS)
+        found = pa.concat_tables(block.matches(words) for block in self._blocks()).sort_by("text")
+        fields = {name: found[name].combine_chunks() for name in found.column_names}
+        bounds = fields.pop("text").to_numpy().searchsorted(np.arange(len(texts) + 1))
+        matches = struct_lists(bounds, **fields)
+        return pa.StructArray.from_arrays([words.counts, matches], ["n_words", "matches"])
+
+    def _blocks(self) -> Iterator[_ItemBlock]:
+        """Each block in turn, small files together. A single block is kept for the next shard."""
+        if self._only_block:
+            yield self._only_block
+            return
+        parts = blocks(self._items(), self._block_bytes, _item_bytes)
+        block, is_alone = _ItemBlock(next(parts, []), self._window), True
+        yield block
+        for part in parts:
+            block, is_alone = _ItemBlock(part, self._window), False
+            yield block
+        if is_alone:
+            self._only_block = block
+
+    def _items(self) -> Iterator[Item]:
+        for uri in self._files:
+            # Hadoop has scheme names of its own for S3.
+            file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+            with file_system.open_input_file(path) as file:
+                stored = pq.ParquetFile(file).read(use_threads=False)
+            for item_ids, texts in records(stored.to_batches()):
+                yield from zip(item_ids, texts)
+
+
+def _item_bytes(item: Item) -> int:
+    """What an item adds to a block. Even an empty one takes room."""
+    return len(item[0] or "") + len(item[1]) + 1
+
+
 def _fenced(numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word numbers with a 0 around each text, and where each text then starts."""
     return np.insert(numbers, bounds, 0), bounds + np.arange(1, len(bounds) + 1)
@@ -167,26 +246,8 @@ def _searched(
     """Each document as ``row``, with its ``n_words`` and ``matches``."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    first, *others = _block_searches(benchmark, window, block_bytes)
-    searched = documents.select(F.struct("*").alias("row"), first.alias("found"))
-    matches = F.col("found.matches")
-    if others:
-        key = text_key("text").alias("key")
-        passes = (documents.select(key, F.explode(search.matches)) for search in others)
-        further = union_all(passes).groupBy("key").agg(F.collect_set("col").alias("further"))
-        further = keep(further, "benchmark_matches")
-        searched = searched.withColumn("key", text_key("row.text")).join(further, "key", "left")
-        matches = F.concat(matches, F.coalesce("further", F.array()))
-    return searched.select("row", "found.n_words", sorted_distinct(matches).alias("matches"))
-
-
-def _block_searches(benchmark: DataFrame, window: int, block_bytes: int) -> list[Column]:
-    """The search of ``text`` for each block of the benchmark; an empty one is one block."""
-
-    def search(items: list) -> Column:
-        return text_function(_ItemBlock(items, window).search, SEARCH_RESULT, SHARD_BYTES)("text")
-
-    items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").cast("binary"))
-    arriving = items.toLocalIterator()
-    parts = blocks(arriving, block_bytes, lambda item: len(item[0] or "") + len(item[1]))
-    return [search(part) for part in parts] or [search([])]
+    stored = _StoredBenchmark(benchmark, window, block_bytes)
+    search = text_function(stored.search, SEARCH_RESULT, SHARD_BYTES)
+    searched = documents.select(F.struct("*").alias("row"), search("text").alias("found"))
+    matches = sorted_distinct(F.col("found.matches"))
+    return searched.select("row", "found.n_words", matches.alias("matches"))

@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import benchmark_matches, covered_words, drop_contaminated
-from tests.llm.support import assert_ignores_other_columns, assert_passes_columns_on, prose, words
+from tests.llm.support import (
+    DOCUMENTS,
+    assert_ignores_other_columns,
+    assert_passes_columns_on,
+    prose,
+    words,
+)
 from tests.support import in_order, physical_plan, rows
 
 BENCHMARK = "item_id bigint, text string"
@@ -93,3 +99,16 @@ def test_documents_are_searched_once_and_not_shuffled(spark, frame, sample_dir):
     plan = physical_plan(drop_contaminated(documents, frame(BENCHMARK, [(1, "b")])))
     assert plan.count("ArrowEvalPython") == 1
     assert "Exchange" not in plan
+
+
+def test_only_tasks_read_a_benchmark_of_many_blocks(frame, monkeypatch):
+    items = [(number, prose(number, 12)) for number in range(40)]
+    documents, benchmark = frame(DOCUMENTS, items), frame(BENCHMARK, items)
+    with monkeypatch.context() as patch:
+        for gather in "toLocalIterator", "collect", "toArrow", "toPandas":
+            patch.setattr(type(benchmark), gather, lambda *_: pytest.fail("rows were gathered"))
+        found = benchmark_matches(documents, benchmark, block_bytes=300)
+    plan = physical_plan(found)
+    assert plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan
+    assert rows(found) == in_order((number, 12, [(0, 12, str(number), 0)]) for number in range(40))
