@@ -6,34 +6,29 @@ benchmark travels. It is stored in the shared folder in blocks of bounded size,
 loads one at a time, so that folder must be on a file system that PyArrow can open.
 """
 
-import re
-import string
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import sorted_distinct
+from tallyhouse.llm.storage import load, store_for_tasks
 from tallyhouse.llm.suffixes import matching_ranges, suffix_array
 from tallyhouse.llm.tables import or_empty
 from tallyhouse.llm.texts import (
-    ARROW_BATCH_LIMIT,
-    ARROW_BATCH_SETTING,
+    NON_ALPHANUMERIC,
     Words,
     blocks,
+    limit_arrow_batches,
     ranges,
     records,
     split_words,
     struct_lists,
     text_function,
 )
-from tallyhouse.session import overridden
-from tallyhouse.workspace import new_folder
 
 Item = tuple[str | None, bytes]
 
@@ -42,8 +37,6 @@ SHARD_BYTES = 4 << 20
 BENCHMARK_BLOCK_BYTES = 8 << 20
 OCCURRENCES_AT_ONCE = 1 << 20
 
-# Words are split at every ASCII character that is neither a letter nor a digit.
-SEPARATORS = bytes(range(128)).translate(None, (string.ascii_letters + string.digits).encode())
 SEARCH_RESULT = """n_words bigint,
     matches array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"""
 STORED_BLOCK = "item_ids array<string>, texts array<binary>"
@@ -102,7 +95,7 @@ class _ItemBlock:
     """Benchmark items as one array of word numbers, which count from 1, with a 0 around each."""
 
     def __init__(self, items: Sequence[Item], window: int):
-        words = split_words([text for _, text in items], SEPARATORS)
+        words = split_words([text for _, text in items], NON_ALPHANUMERIC)
         encoded = words.values.dictionary_encode()
         self.item_ids = pa.array([item_id for item_id, _ in items], pa.string())
         self.vocabulary = encoded.dictionary
@@ -176,30 +169,13 @@ class _ItemBlock:
 class _StoredBenchmark:
     """A benchmark in the shared folder, a block to a file. Tasks are sent only the file names."""
 
-    def __init__(self, benchmark: DataFrame, window: int, block_bytes: int):
-        def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks(records(batches), block_bytes, _item_bytes):
-                item_ids, texts = zip(*block)
-                yield pa.record_batch(
-                    {
-                        "item_ids": pa.array([item_ids], pa.list_(pa.string())),
-                        "texts": pa.array([texts], pa.list_(pa.binary())),
-                    }
-                )
-
-        spark = benchmark.sparkSession
-        folder = new_folder(spark, "benchmark_blocks")
-        items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").cast("binary"))
-        dealt = items.mapInArrow(packed, STORED_BLOCK)
-        with overridden(spark, {ARROW_BATCH_SETTING: ARROW_BATCH_LIMIT}):
-            dealt.write.option("maxRecordsPerFile", 1).parquet(folder)
-        self._files = sorted(spark.read.schema(STORED_BLOCK).parquet(folder).inputFiles())
-        self._window, self._block_bytes = window, block_bytes
+    def __init__(self, files: list[str], window: int, block_bytes: int):
+        self._files, self._window, self._block_bytes = files, window, block_bytes
         self._only_block = None
 
     def search(self, texts: list[bytes]) -> pa.StructArray:
         """The ``SEARCH_RESULT`` of each text of one shard."""
-        words = split_words(texts, SEPARATORS)
+        words = split_words(texts, NON_ALPHANUMERIC)
         found = pa.concat_tables(block.matches(words) for block in self._blocks()).sort_by("text")
         fields = {name: found[name].combine_chunks() for name in found.column_names}
         bounds = fields.pop("text").to_numpy().searchsorted(np.arange(len(texts) + 1))
@@ -221,15 +197,27 @@ class _StoredBenchmark:
             self._only_block = block
 
     def _items(self) -> Iterator[Item]:
-        for uri in self._files:
-            # Hadoop has scheme names of its own for S3.
-            file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-            with file_system.open_input_file(path) as file:
-                stored = pq.ParquetFile(file).read(use_threads=False)
-            for item_ids, texts in records(stored.to_batches()):
+        for file in self._files:
+            for item_ids, texts in records(load(file).to_batches()):
                 yield from zip(item_ids, texts)
 
 
+def _store_benchmark(benchmark: DataFrame, block_bytes: int) -> list[str]:
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(records(batches), block_bytes, _item_bytes):
+            item_ids, texts = zip(*block)
+            yield pa.record_batch(
+                {
+                    "item_ids": pa.array([item_ids], pa.list_(pa.string())),
+                    "texts": pa.array([texts], pa.list_(pa.binary())),
+                }
+            )
+
+    limit_arrow_batches()
+    items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").cast("binary"))
+    return store_for_tasks(items.mapInArrow(packed, STORED_BLOCK), "benchmark_blocks")
+
+
 def _item_bytes(item: Item) -> int:
     """What an item adds to a block. Even an empty one takes room."""
     return len(item[0] or "") + len(item[1]) + 1
@@ -246,7 +234,7 @@ def _searched(
     """Each document as ``row``, with its ``n_words`` and ``matches``."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    stored = _StoredBenchmark(benchmark, window, block_bytes)
+    stored = _StoredBenchmark(_store_benchmark(benchmark, block_bytes), window, block_bytes)
     search = text_function(stored.search, SEARCH_RESULT, SHARD_BYTES)
     searched = documents.select(F.struct("*").alias("row"), search("text").alias("found"))
     matches = sorted_distinct(F.col("found.matches"))

@@ -4,10 +4,14 @@ Joining to a stored table is also what lets adaptive execution act: it knows the
 it broadcasts only within the session's limit, and beyond that it splits the partitions of hot keys.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import overridden
@@ -37,6 +41,26 @@ def steps(spark: SparkSession, label: str) -> Iterator[Store]:
         yield lambda rows: _write(rows, f"{folder}/{next(numbers)}")
 
 
+def store_for_tasks(blocks: DataFrame, label: str) -> list[str]:
+    """Store each row in a file of its own, for tasks to ``load``, and return the files' names.
+
+    That takes a table of any size to all tasks, one bounded row at a time. The shared folder must
+    be on a file system that PyArrow can open.
+    """
+    spark = blocks.sparkSession
+    folder = new_folder(spark, label)
+    blocks.write.option("maxRecordsPerFile", 1).parquet(folder)
+    return sorted(spark.read.schema(blocks.schema).parquet(folder).inputFiles())
+
+
+def load(file_name: str) -> pa.Table:
+    """Read a file of ``store_for_tasks`` inside a task. It has one row, or none."""
+    # Hadoop has scheme names of its own for S3.
+    file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file_name))
+    with file_system.open_input_file(path) as file:
+        return pq.ParquetFile(file).read(use_threads=False)
+
+
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     with overridden(rows.sparkSession, STEP_SETTINGS):
         return materialize(rows, folder)

@@ -15,11 +15,24 @@ from tallyhouse.llm.tables import or_empty
 BLOCK_BYTES = 1 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
+# Every ASCII character that is neither a letter nor a digit.
+NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
+
 # Batches for Python lie outside the heap, several times over, and texts fill them to the limit.
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_LIMIT = "4m"
 
 
+def limit_arrow_batches() -> None:
+    """Give a small limit to a session that has set none for its Arrow batches.
+
+    Spark reads it only when a result is computed, so it has to outlast the operator's call.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, ARROW_BATCH_LIMIT)
+
+
 def text_function(
     compute: Callable[[list[bytes]], pa.Array | list],
     result_type: str,
@@ -28,12 +41,9 @@ def text_function(
     """Make a column function of ``compute``, which maps UTF-8 texts to one result each.
 
     It is given about ``block_bytes`` at a time, which bounds a task's memory by that figure or by
-    its longest text. Null texts arrive as empty ones. A session that has set no limit for its
-    Arrow batches is given a small one.
+    its longest text. Null texts arrive as empty ones.
     """
-    settings = SparkSession.active().conf
-    if settings.get(ARROW_BATCH_SETTING, None) is None:
-        settings.set(ARROW_BATCH_SETTING, ARROW_BATCH_LIMIT)
+    limit_arrow_batches()
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -70,9 +80,13 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts. Those of text i are ``values[bounds[i]:bounds[i + 1]]``."""
+    """The words of several texts. Those of text i are ``values[bounds[i]:bounds[i + 1]]``.
+
+    ``starts`` are their places in the texts when these are joined by one separator each.
+    """
 
     values: pa.LargeBinaryArray
+    starts: np.ndarray
     lengths: np.ndarray
     bounds: np.ndarray
 
@@ -81,14 +95,18 @@ class Words:
         return np.diff(self.bounds)
 
 
-def split_words(texts: Sequence[bytes], separators: bytes = WHITE_SPACE) -> Words:
-    """The longest runs of bytes other than ``separators``, with A to Z in lower case."""
+def split_words(
+    texts: Sequence[bytes], separators: bytes = WHITE_SPACE, keep_case: bool = False
+) -> Words:
+    """The longest runs of bytes other than ``separators``, by default with A to Z in lower case."""
+    cases = None if keep_case else bytes(range(256)).lower()
     joined = separators[:1].join([b"", *texts, b""])
     in_word = np.frombuffer(joined.translate(bytes(b not in separators for b in range(256))), bool)
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    values = binary_array(joined.translate(bytes(range(256)).lower(), separators), offsets(lengths))
-    return Words(values, lengths, starts.searchsorted(offsets([len(text) + 1 for text in texts])))
+    values = binary_array(joined.translate(cases, separators), offsets(lengths))
+    bounds = starts.searchsorted(offsets([len(text) + 1 for text in texts]))
+    return Words(values, starts, lengths, bounds)
 
 
 def binary_array(data: bytes, cuts: np.ndarray) -> pa.LargeBinaryArray:
