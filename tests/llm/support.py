@@ -1,7 +1,11 @@
 """Made-up corpora, and comparisons with SQL over a corpus folder."""
 
+import hashlib
+import os
 import random
 import string
+from itertools import groupby
+from operator import eq, itemgetter
 
 import duckdb
 
@@ -54,3 +58,29 @@ def assert_matches_corpus_sql(result, statement, folder):
     stated = database.sql(statement)
     assert result.columns == stated.columns
     assert rows(result) == in_order(stated.fetchall())
+
+
+def runs_by_trying_every_lag(words, min_words=6, min_repeats=4):
+    """Start, length and smallest period of each run, by start and then period."""
+    periods = {}
+    for lag in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for is_equal, group in groupby(map(eq, words, words[lag:])):
+            matching = len(list(group))
+            if is_equal and matching + lag >= max(min_words, min_repeats * lag):
+                periods.setdefault((start, matching + lag), lag)
+            start += matching
+    return sorted(((*run, period) for run, period in periods.items()), key=itemgetter(0, 2))
+
+
+def kept_words(words, runs):
+    gone = {i for start, length, period in runs for i in range(start + period, start + length)}
+    return [word for i, word in enumerate(words) if i not in gone]
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode() if isinstance(text, str) else text).hexdigest()
+
+
+def tokenizer_file(name):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
