@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.boosting import Forest
+from tallyhouse.llm.bpe import decode_ids, encode_texts
 from tallyhouse.llm.decontamination import benchmark_matches, covered_words
 from tallyhouse.llm.entities import KINDS
 from tallyhouse.llm.licenses import find_licenses
@@ -15,6 +16,7 @@ from tallyhouse.llm.near_duplicates import near_duplicate_groups
 from tallyhouse.llm.packing import place_pieces, token_pieces
 from tallyhouse.llm.quality import KEEP_FROM_SCORE, fit_quality_model, quality_score
 from tallyhouse.llm.repeats import remove_repeats
+from tallyhouse.llm.search import rank_documents
 from tallyhouse.llm.secret_scan import PLAIN_PATTERNS, find_secrets
 from tallyhouse.llm.surrogates import replace_entities
 from tallyhouse.llm.tables import read_table
@@ -119,6 +121,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item: the 50 documents that match its terms best, with rank and score."""
+    documents, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(documents, items, k=50)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of tokens, and digests of their ids and of what they decode to."""
+    return decode_ids(encode_texts(read_table(spark, data_dir, "documents"))).select(
+        "doc_id",
+        _count("ids").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def _of_kinds(findings: str, *kinds: str) -> Column:
     return F.filter(findings, lambda finding: finding.kind.isin(*kinds))
 

@@ -71,3 +71,29 @@ DUPLICATE_GROUPS = rf"""
     FROM texts
     JOIN (SELECT number, min(other_id) AS component_id FROM reached GROUP BY number) USING (number)
     """
+
+BENCHMARK_SEARCH = f"""
+    WITH texts AS MATERIALIZED (
+        SELECT row_number() OVER () AS number, doc_id, {_WORDS} AS terms FROM documents
+    ), corpus AS (
+        SELECT count(*) AS n, sum(len(terms))::BIGINT AS total FROM texts WHERE len(terms) > 0
+    ), postings AS MATERIALIZED (
+        SELECT number, doc_id, length, term, count(*) AS tf
+        FROM (SELECT number, doc_id, len(terms) AS length, unnest(terms) AS term FROM texts)
+        GROUP BY ALL
+    ), weights AS (
+        SELECT term, floor(1000 * ln((2 * n + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+        FROM postings, corpus GROUP BY term, n
+    ), scores AS (
+        SELECT item_id, doc_id, sum(
+            weight * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * length * n // total)))
+        )::BIGINT AS score
+        FROM (SELECT DISTINCT item_id, unnest({_WORDS}) AS term FROM benchmark)
+        JOIN weights USING (term) JOIN postings USING (term), corpus
+        GROUP BY item_id, number, doc_id
+    )
+    SELECT item_id,
+        row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id NULLS LAST)::INT AS rank,
+        doc_id, score
+    FROM scores WHERE score > 0
+    QUALIFY rank <= 50"""
