@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.llm.anchors import SEGMENTS, Anchoring
 from tallyhouse.llm.expressions import let, record
@@ -24,7 +25,6 @@ from tallyhouse.llm.storage import Store, steps, store
 from tallyhouse.llm.suffixes import longest_previous_factors, sorted_suffixes
 from tallyhouse.llm.tables import distinct_texts, or_empty, text_key, with_first_text
 from tallyhouse.llm.texts import blocks, offsets, ranges, records, struct_lists, text_function
-from tallyhouse.operators.joins import union_all
 
 MIN_REPEAT_BYTES = 400
 
@@ -78,16 +78,8 @@ def _text_spans(documents: DataFrame, min_bytes: int, keep_first: bool) -> DataF
     documents = documents.where(F.octet_length("text") >= min_bytes)
     with steps(documents.sparkSession, "repeats") as save:
         texts = save(distinct_texts(documents, segments=_segments(F.col("text"), anchoring)))
-        segments = _uncrowded(_shared_segments(texts, documents, save), anchoring, save)
-        repeats = save(_segment_repeats(segments, min_bytes, keep_first))
-        is_copy = F.col("copied")
-        if keep_first:
-            is_copy &= _origin_key() != F.col("first")
-        everything = F.array(record(start=F.lit(0), end=F.col("size")))
-        runs = F.when(is_copy, everything).otherwise(F.col("runs"))
-        found = segments.join(repeats, "content").withColumn("run", F.explode(runs))
-        span = F.expr("named_struct('start', start + run.start, 'end', start + run.end)")
-        spans = found.groupBy("key").agg(_merged(F.collect_set(span)).alias("spans"))
+        segments = _shared_segments(texts, documents, save)
+        spans = _repeated_spans(segments, anchoring, keep_first, save).toDF("key", "spans")
         known = texts.drop("segments").join(spans, "key", "left")
         return store(known.where("copies > 1 OR spans IS NOT NULL"), "repeated_spans")
 
@@ -96,16 +88,19 @@ def _segments(data: Column, anchoring: Anchoring) -> Column:
     return text_function(anchoring.segments, SEGMENTS)(data.cast("string"))
 
 
-def _cut(texts: DataFrame, data: Column, offset: Column) -> DataFrame:
-    """One row for each of the ``segments`` of ``data``, with its ``bytes`` and ``content`` key."""
+def _cut(owners: DataFrame, name: str, data: Column, place: Column) -> DataFrame:
+    """One row for each of the ``segments`` of ``data``, with its ``bytes`` and ``content`` key.
+
+    It has the ``name`` of its ``owner``, its ``start`` in there, and its ``place`` in the corpus.
+    """
 
     def filled(whole: Column, part: Column) -> Column:
         return part.withField("bytes", whole.substr(part.start + 1, part.size))
 
     parts = let(data.cast("binary"), lambda whole: F.transform("segments", partial(filled, whole)))
-    rows = texts.select("key", "first_id", offset.alias("offset"), F.inline(parts))
-    content, start = text_key(F.col("bytes").cast("string")), F.col("offset") + F.col("start")
-    return rows.withColumns({"content": content, "start": start}).drop("offset")
+    rows = owners.select(F.col(name).alias("owner"), place.alias("place"), F.inline(parts))
+    own_place = F.col("place").withField("start", F.col("place.start") + F.col("start"))
+    return rows.withColumns({"content": text_key(F.col("bytes").cast("string")), "place": own_place})
 
 
 def _shared_segments(texts: DataFrame, documents: DataFrame, save: Store) -> DataFrame:
@@ -115,64 +110,84 @@ def _shared_segments(texts: DataFrame, documents: DataFrame, save: Store) -> Dat
     shared = segments.join(save(uses.where(F.col("uses") > 1).drop("uses")), "anchor")
     listed = F.collect_list(F.struct("start", "size", "anchor", "periodic"))
     wanted = save(shared.groupBy("key", "first_id").agg(F.sort_array(listed).alias("segments")))
-    return save(_cut(with_first_text(wanted, documents), F.col("text"), F.lit(0)))
-
-
-def _uncrowded(segments: DataFrame, anchoring: Anchoring, save: Store) -> DataFrame:
-    """The same windows, under longer anchors wherever an anchor has too many for one shard."""
-    settled = []
-    while anchoring.choices > 1:
-        distinct = segments.select("anchor", "content", "size").distinct()
-        load = F.sum(F.col("size") - anchoring.window + 1) * anchoring.window
-        overfills = (load > ANCHOR_BYTES) | (F.count("*") > ANCHOR_SEGMENTS)
-        crowded = save(distinct.groupBy("anchor").agg(overfills.alias("crowded")).where("crowded"))
-        if crowded.isEmpty():
-            break
-        settled.append(segments.join(crowded, "anchor", "left_anti"))
-        anchoring, data = anchoring.finer(), F.col("bytes")
-        segments = segments.join(crowded, "anchor", "left_semi")
-        segments = segments.withColumn("segments", _segments(data, anchoring))
-        segments = save(_cut(segments, data, F.col("start")))
-    return union_all([*settled, segments])
+    place = F.struct(F.isnull("first_id").alias("no_id"), "first_id", "key", F.lit(0).alias("start"))
+    return save(_cut(with_first_text(wanted, documents), "key", F.col("text"), place))
+
+
+def _repeated_spans(
+    segments: DataFrame, anchoring: Anchoring, keep_first: bool, save: Store
+) -> DataFrame:
+    """Per ``owner``, the ``spans`` that repeat among all segments.
+
+    Only the first of equal segments is searched. The others meet its result without their bytes.
+    """
+    repeats = _distinct_repeats(segments, anchoring, keep_first, save)
+    repeats = save(repeats.where(F.col("copied") | (F.size("runs") > 0)))
+    is_copy = F.col("place") != F.col("first") if keep_first else F.col("copied")
+    everything = F.array(record(start=F.lit(0), end=F.col("size")))
+    runs = F.when(is_copy, everything).otherwise(F.col("runs"))
+    found = segments.join(repeats, "content").withColumn("run", F.explode(runs))
+    span = F.expr("named_struct('start', start + run.start, 'end', start + run.end)")
+    return found.groupBy("owner").agg(_merged(F.collect_set(span)).alias("spans"))
+
+
+def _distinct_repeats(
+    segments: DataFrame, anchoring: Anchoring, keep_first: bool, save: Store
+) -> DataFrame:
+    """Per distinct ``content``: its ``first`` place, whether it is ``copied``, and its ``runs``.
+
+    These are its bytes that repeat other segments or itself. The distinct segments of an anchor
+    that has too many for one shard are treated like texts of their own, under longer anchors.
+    """
+    search = partial(_searched, min_bytes=anchoring.window, keep_first=keep_first)
+    if anchoring.choices == 1 or (crowded := save(_crowded(segments, anchoring))).isEmpty():
+        return search(_distinct(segments))
+    finer, data = anchoring.finer(), F.col("data")
+    crowd = save(_distinct(segments.join(crowded, "anchor", "left_semi")))
+    owners = crowd.withColumn("segments", _segments(data, finer))
+    pieces = save(_cut(owners, "content", data, F.col("first")))
+    runs = _repeated_spans(pieces, finer, keep_first, save).toDF("content", "runs")
+    refined = crowd.select("content", "first", "copied").join(runs, "content", "left")
+    return search(_distinct(segments.join(crowded, "anchor", "left_anti"))).unionByName(refined)
+
+
+def _crowded(segments: DataFrame, anchoring: Anchoring) -> DataFrame:
+    distinct = segments.select("anchor", "content", "size").distinct()
+    load = F.sum(F.col("size") - anchoring.window + 1) * anchoring.window
+    overfills = (load > ANCHOR_BYTES) | (F.count("*") > ANCHOR_SEGMENTS)
+    return distinct.groupBy("anchor").agg(overfills.alias("crowded")).where("crowded")
+
+
+def _distinct(segments: DataFrame) -> DataFrame:
+    return segments.groupBy("anchor", "content").agg(
+        F.min("place").alias("first"),
+        (F.min("place") != F.max("place")).alias("copied"),
+        F.bool_or("periodic").alias("periodic"),
+        F.first("bytes").alias("data"),
+    )
 
 
 class _Segment(NamedTuple):
     anchor: int
     content: bytes
-    first: bytes
+    first: dict
     copied: bool
     periodic: bool
     data: bytes
 
 
-def _segment_repeats(segments: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
-    """Per distinct ``content``: whether it is ``copied``, its ``first`` place, and ``runs``.
-
-    These are its bytes that repeat other segments or itself.
-    """
-    place = F.struct(F.isnull("first_id"), "first_id", _origin_key().alias("origin"))
-    distinct = segments.groupBy("anchor", "content").agg(
-        F.min(place).alias("first"),
-        (F.min(place) != F.max(place)).alias("copied"),
-        F.bool_or("periodic").alias("periodic"),
-        F.first("bytes").alias("data"),
-    )
+def _searched(distinct: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
     in_order = distinct.repartition("anchor").sortWithinPartitions("anchor", "first")
-    rows = in_order.withColumn("first", F.col("first.origin")).select(*_Segment._fields)
-    repeats = rows.mapInArrow(
-        partial(_search_shards, min_bytes=min_bytes, keep_first=keep_first),
-        f"content binary, first binary, copied boolean, runs {SPANS}",
+    no_runs = F.lit(None).cast(SPANS).alias("runs")
+    schema = distinct.select("content", "first", "copied", no_runs).schema
+    search = partial(
+        _search_shards, min_bytes=min_bytes, keep_first=keep_first, schema=to_arrow_schema(schema)
     )
-    return repeats.where(F.col("copied") | (F.size("runs") > 0))
-
-
-def _origin_key() -> Column:
-    """Bytes that name a segment's place, and sort by text and then by position."""
-    return F.concat("key", F.unhex(F.lpad(F.hex("start"), 8, "0")))
+    return in_order.select(*_Segment._fields).mapInArrow(search, schema)
 
 
 def _search_shards(
-    batches: Iterable[pa.RecordBatch], min_bytes: int, keep_first: bool
+    batches: Iterable[pa.RecordBatch], min_bytes: int, keep_first: bool, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Fill shards with whole anchors, whose segments arrive in the order of the corpus."""
 
@@ -186,7 +201,7 @@ def _search_shards(
         _, content, first, copied, _, data = zip(*chain.from_iterable(shard))
         counts = np.array([count for group in shard for count in suffix_counts(group)])
         runs = _repeated_runs(data, counts, min_bytes, keep_first)
-        yield pa.record_batch({"content": content, "first": first, "copied": copied, "runs": runs})
+        yield pa.record_batch([content, first, copied, runs], schema=schema)
 
 
 def _repeated_runs(

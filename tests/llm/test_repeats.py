@@ -3,10 +3,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import repeats
 from tallyhouse.llm.repeats import remove_repeats
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import prose, with_clashing_columns, words
 from tests.support import rows
 
 
@@ -59,6 +60,25 @@ def test_400_bytes_repeat_and_399_do_not_nor_halves_of_neighbors(corpus):
     assert found[1][3] == b"[]"
 
 
+def near_copies(count):
+    chance, original = random.Random(count), words(1, 50)
+    places = chance.choices(range(len(original)), k=count)
+    return [" ".join([*original[:at], hex(i), *original[at + 1 :]]) for i, at in enumerate(places)]
+
+
+def test_a_crowd_of_near_copies_is_refined_once_per_distinct_segment(corpus, monkeypatch):
+    def counting(segments, *arguments):
+        levels.append(segments.agg(F.count("*"), F.sum("size")).first())
+        return repeated_spans(segments, *arguments)
+
+    levels, repeated_spans, texts = [], repeats._repeated_spans, near_copies(6000)
+    monkeypatch.setattr(repeats, "_repeated_spans", counting)
+    assert outcome(corpus(texts), 100, False) == by_counting_windows(texts, 100, False)
+    (coarse_rows, coarse_bytes), *finer = levels
+    assert 0 < sum(count for count, _ in finer) < 3 * coarse_rows
+    assert sum(size for _, size in finer) < 3 * coarse_bytes
+
+
 def test_odd_rows(corpus):
     documents = corpus([(None, "abcde"), (1, None), (1, ""), (2, "abcde"), *[(3, "vwxyz")] * 2])
     nothing = [(1, 0, [], b"")] * 2
