@@ -15,7 +15,7 @@ from tallyhouse.operators.quality import require_none
 from tallyhouse.plans.experiments import SIGNUP_OFFER, on_site
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.tables import Table
-from tallyhouse.workspace import temporary
+from tallyhouse.sources.versions import new_version
 
 UNEXPOSED = "unexposed"
 AMOUNTS = ("revenue_cents", "cost_cents", "profit_cents")
@@ -103,9 +103,10 @@ def publish_monthly_profit(
     )
     months = months.withColumn("margin", F.when(revenue > 0, F.col("profit_cents") / revenue))
     explained = F.expr("unit_profit_cents + unattributed_revenue_cents - unattributed_cost_cents")
-    with temporary(months, MONTHLY_PROFIT.name) as staged:
+    with new_version(payments.sparkSession, location) as draft:
+        staged = MONTHLY_PROFIT.write(months, draft)
         require_none(staged.where(F.col("profit_cents") != explained), "Months do not reconcile")
-        return MONTHLY_PROFIT.replace(staged, location)
+    return MONTHLY_PROFIT.read(payments.sparkSession, location)
 
 
 def unit_profit_report(

@@ -1,21 +1,34 @@
 """Tables that are known by name in the session's catalog, partitioned or bucketed."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import data_files
+from tallyhouse.sources import files, versions
 from tallyhouse.workspace import new_folder, unique_name
 
 MAX_FILES_PER_TASK = 16
 BUCKET_LIMIT_BYTES = 1024**3
 BUCKET_SKEW_LIMIT = 2
+LOAD = "load_no"
 
 # Spark ends the name of a bucket's file with its number, as in "part-00000-..._00007.c000".
 BUCKET_NUMBER = r"_(\d+)\.c\d+[^/]*$"
 
 
+class Layout(NamedTuple):
+    """How a table's rows are divided among its folders and files."""
+
+    partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+    buckets: int = 0
+
+
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the database unless it exists, at ``location`` or in the session's warehouse."""
     statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
@@ -32,46 +45,166 @@ def new_database(spark: SparkSession, label: str) -> str:
     return name
 
 
+def location_of(spark: SparkSession, name: str) -> str:
+    """The folder of a table."""
+    return unquote(dict(_description(spark, name))["Location"])
+
+
+def layout_of(spark: SparkSession, name: str) -> Layout:
+    """The partitions and buckets that a table is declared with."""
+    columns, details = spark.catalog.listColumns(name), dict(_description(spark, name))
+    return Layout(
+        tuple(column.name for column in columns if column.isPartition),
+        tuple(re.findall("`(.+?)`", details.get("Bucket Columns", ""))),
+        int(details.get("Num Buckets", 0)),
+    )
+
+
 def overwrite_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create the table from ``rows`` or replace its contents, and return what is stored.
 
-    An existing table keeps its definition. Inserts go by position, so the columns are first put
-    into the table's order.
+    An existing table keeps its definition, and keeps its rows too if the write fails.
     """
     spark = rows.sparkSession
     if spark.catalog.tableExists(name):
-        rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+        with new_version(spark, name) as draft:
+            insert(rows, draft)
     else:
-        writer = rows.write.format("parquet").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).saveAsTable(name)
+        create_table(rows, name, Layout(tuple(partition_by)))
     return spark.table(name)
 
 
+@contextmanager
+def new_version(spark: SparkSession, name: str) -> Iterator[str]:
+    """Yield the name of an empty twin of a table. If the block succeeds, its rows replace those.
+
+    See :mod:`tallyhouse.sources.versions`.
+    """
+    table = spark.catalog.getTable(name)
+    original, twin = (_quoted(*table.namespace, own) for own in (table.name, unique_name("draft")))
+    with versions.new_version(spark, location_of(spark, name)) as folder:
+        files.make_folder(spark, folder)
+        spark.sql(f"CREATE TABLE {twin} LIKE {original} LOCATION :folder", args={"folder": folder})
+        try:
+            yield twin
+        finally:
+            # The twin is an external table, so this takes it out of the catalog and no further.
+            spark.sql(f"DROP TABLE {twin}")
+    recover_table(spark, name)
+
+
+def recover_table(spark: SparkSession, name: str) -> None:
+    """Finish a replacement that was stopped, and let the catalog know the table's present files."""
+    versions.recover(spark, location_of(spark, name))
+    if "# Partition Information" in dict(_description(spark, name)):
+        spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
+    spark.catalog.refreshTable(name)
+
+
+def create_table(
+    rows: DataFrame, name: str, layout: Layout = Layout(), mode: str = "error"
+) -> None:
+    """Store ``rows`` as a new Parquet table."""
+    writer = rows.write.format("parquet").partitionBy(*layout.partition_by)
+    if layout.buckets:
+        writer = writer.bucketBy(layout.buckets, *layout.bucket_by).sortBy(*layout.bucket_by)
+    writer.saveAsTable(name, mode=mode)
+
+
+def insert(rows: DataFrame, name: str) -> None:
+    """Add rows to a table. That goes by position, so columns are first put into its order."""
+    rows.select(*map(_quoted, rows.sparkSession.table(name).columns)).write.insertInto(name)
+
+
 def write_bucketed(
     rows: DataFrame, name: str, key: str, buckets: int, partition_by: Sequence[str] = ()
 ) -> None:
     """Replace the table with one that is hash-bucketed and sorted on ``key``.
 
-    With few buckets, every task writes its own share of each and nothing is shuffled. With many,
-    that would make tiny files, so rows are gathered by bucket first. Either way a large bucket is
-    written by many tasks.
+    A table that already has these columns and this layout keeps its rows if the write fails. Any
+    other is defined anew.
+    """
+    spark, layout = rows.sparkSession, Layout(tuple(partition_by), (key,), buckets)
+    rows = _gathered(rows, key, buckets)
+    exists = spark.catalog.tableExists(name)
+    if exists and (layout_of(spark, name), _types(spark.table(name))) == (layout, _types(rows)):
+        overwrite_table(rows, name)
+    else:
+        create_table(rows, name, layout, mode="overwrite")
+
+
+def append_bucketed(rows: DataFrame, name: str, key: str, buckets: int, load_no: int) -> None:
+    """Add one numbered load to a bucketed table, which is created if it is absent.
+
+    Each load is a partition, ``load_no``, with the same buckets as all others. Earlier loads are
+    therefore not touched, and one that is repeated replaces itself once it is completely written.
+
+    Raises:
+        ValueError: if the table exists with other buckets or partitions.
     """
-    if buckets > MAX_FILES_PER_TASK:
-        numbered = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
-        rows = numbered.hint("rebalance", "_bucket").drop("_bucket")
-    writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
-    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    spark, layout = rows.sparkSession, Layout((LOAD,), (key,), buckets)
+    rows = rows.withColumn(LOAD, F.lit(load_no))
+    if not spark.catalog.tableExists(name):
+        create_table(rows.limit(0), name, layout)
+    elif (found := layout_of(spark, name)) != layout:
+        raise ValueError(f"{name} cannot take this load: it has {found}, not {layout}")
+    options = "WITH ('partitionOverwriteMode' = 'dynamic')"
+    statement = f"INSERT OVERWRITE IDENTIFIER(:name) {options} BY NAME SELECT * FROM {{rows}}"
+    spark.sql(statement, args={"name": name}, rows=_gathered(rows, key, buckets))
 
 
 def bucket_sizes(spark: SparkSession, name: str) -> DataFrame:
     """The stored ``size_bytes`` of each ``bucket`` that has files, from the listing alone."""
-    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
-    location = {row.col_name: row.data_type for row in details.collect()}["Location"]
+    listing = files.data_files(spark, location_of(spark, name))
     bucket = F.regexp_extract("path", BUCKET_NUMBER, 1).alias("bucket")
-    return data_files(spark, location).groupBy(bucket).agg(F.sum("length").alias("size_bytes"))
+    return listing.groupBy(bucket).agg(F.sum("length").alias("size_bytes"))
+
+
+def oversized_buckets(spark: SparkSession, name: str) -> dict[str, float]:
+    """The buckets that are too large for one task, or far larger than the rest.
+
+    Each is given with its size as a multiple of what would do.
+    """
+    sizes = dict(bucket_sizes(spark, name).collect())
+    limit = min(BUCKET_LIMIT_BYTES, BUCKET_SKEW_LIMIT * sum(sizes.values()) / max(len(sizes), 1))
+    return {bucket: size / limit for bucket, size in sizes.items() if size > limit}
 
 
 def buckets_suit_tasks(spark: SparkSession, name: str) -> bool:
-    """Whether one task per bucket will do: no bucket is too large, or far larger than the rest."""
-    largest, mean = bucket_sizes(spark, name).agg(F.max("size_bytes"), F.avg("size_bytes")).first()
-    return largest is None or largest <= min(BUCKET_LIMIT_BYTES, BUCKET_SKEW_LIMIT * mean)
+    """Whether one task per bucket will do."""
+    return not oversized_buckets(spark, name)
+
+
+def read_buckets(spark: SparkSession, name: str, buckets: Sequence[str], key: str) -> DataFrame:
+    """The ``bucket`` and ``key`` of the rows in some buckets, whose files many tasks share."""
+    reader = spark.read.schema(spark.table(name).select(key).schema)
+    pattern = f"*_{{{','.join(buckets)}}}.c*"
+    stored = reader.parquet(location_of(spark, name), pathGlobFilter=pattern)
+    bucket = F.regexp_extract("_metadata.file_name", BUCKET_NUMBER, 1)
+    return stored.select(bucket.alias("bucket"), F.col(key).alias("key"))
+
+
+def _gathered(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """The rows as tasks should hold them for writing buckets.
+
+    With few buckets, every task writes its own share of each and nothing is shuffled. With many,
+    that would make tiny files, so rows are gathered by bucket first. Either way a large bucket is
+    written by many tasks.
+    """
+    if buckets <= MAX_FILES_PER_TASK:
+        return rows
+    numbered = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
+    return numbered.hint("rebalance", "_bucket").drop("_bucket")
+
+
+def _quoted(*parts: str) -> str:
+    return ".".join(f"`{part.replace('`', '``')}`" for part in parts)
+
+
+def _types(rows: DataFrame) -> dict[str, str]:
+    return dict(rows.dtypes)
+
+
+def _description(spark: SparkSession, name: str) -> list[tuple[str, str]]:
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
+    return [(row.col_name, row.data_type) for row in details.collect()]

@@ -1,4 +1,9 @@
-"""CSV files with a header line, in a dialect that carries any text unchanged."""
+"""CSV files with a header line, in a dialect that carries any text unchanged.
+
+A quoted value may hold line breaks, so a record's start can be known only by reading its file from
+the beginning, in one task. Files that are declared to have ``one_line_records`` are instead split
+between tasks at any line, and a line with nothing but blanks is skipped.
+"""
 
 from collections.abc import Sequence
 
@@ -28,18 +33,21 @@ def write_csv(rows: DataFrame, folder: str, records_per_file: int = RECORDS_PER_
     ).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, infer_types: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, folder: str, infer_types: bool = False, one_line_records: bool = False
+) -> DataFrame:
     """Read CSV files by their header: as text, or with types inferred in an extra scan."""
-    return spark.read.options(**DIALECT, multiLine=True, inferSchema=infer_types).csv(folder)
+    reader = spark.read.options(**DIALECT, multiLine=not one_line_records, inferSchema=infer_types)
+    return reader.csv(folder)
 
 
-def read_csv_records(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+def read_csv_records(
+    spark: SparkSession, folder: str, columns: Sequence[str], one_line_records: bool = False
+) -> DataFrame:
     """Read the declared ``columns`` as text, failing on a file whose header names others.
 
     ``malformed_record`` holds the raw text of a record with too few or too many fields.
     """
     schema = StructType([StructField(name, StringType()) for name in [*columns, MALFORMED_RECORD]])
-    reader = spark.read.schema(schema).options(
-        **DIALECT, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED_RECORD
-    )
-    return reader.csv(folder)
+    reader = spark.read.schema(schema).options(**DIALECT, multiLine=not one_line_records)
+    return reader.csv(folder, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED_RECORD)

@@ -46,6 +46,26 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet, inside a folder that exists."""
+    (file_system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+def is_data(name: str) -> bool:
+    """Whether readers take a file or folder of this name for part of a table."""
+    return not name.startswith(("_", "."))
+
+
+def partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The columns that name the folders of a stored table, outermost first."""
+    for name in filter(is_data, list_names(spark, folder)):
+        if "=" in name:
+            return [name.partition("=")[0], *partition_columns(spark, f"{folder}/{name}")]
+    return []
+
+
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Create a small file that does not exist yet."""
     file_system, path = hadoop_path(spark, location)
@@ -57,9 +77,7 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
     draft = f"{location}.{uuid.uuid4().hex}"
     write_text(spark, draft, text)
-    file_system, path = hadoop_path(spark, location)
-    if not file_system.rename(hadoop_path(spark, draft)[1], path):
-        raise OSError(f"Could not create {location}")
+    rename(spark, draft, location)
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.csv_files import read_csv
 
 
+def catalog_name(source: str) -> str | None:
+    """The name in ``table:NAME``, or None if the source is named otherwise."""
+    kind, _, name = source.partition(":")
+    return name if kind == "table" else None
+
+
 def read_table(spark: SparkSession, source: str) -> DataFrame:
-    """Read ``table:NAME`` from the catalog, ``csv:PATH`` with inferred types, or a Parquet path."""
+    """Read ``table:NAME`` from the catalog, ``csv:PATH`` with inferred types, or a Parquet path.
+
+    ``csv-lines:PATH`` declares that no value holds a line break, so that tasks can share a file.
+    """
     kind, _, name = source.partition(":")
     if kind == "table":
         return spark.table(name)
-    if kind == "csv":
-        return read_csv(spark, name, infer_types=True)
+    if kind in ("csv", "csv-lines"):
+        return read_csv(spark, name, infer_types=True, one_line_records=kind == "csv-lines")
     return spark.read.parquet(source)
 
 

@@ -3,8 +3,9 @@
 A table is expected to have one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import cached_property
 from urllib.parse import unquote
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingSnapshotError
 from tallyhouse.functions.days import ONE_DAY
-from tallyhouse.sources import files
+from tallyhouse.sources import files, versions
 from tallyhouse.workspace import new_folder, scratch_folder
 
 Period = int | date
@@ -46,6 +47,16 @@ class Table:
         """The declared columns."""
         return StructType.fromDDL(self.columns)
 
+    @classmethod
+    def from_json(cls, text: str) -> "Table":
+        """The table that ``to_json`` has described."""
+        stated = json.loads(text)
+        return cls(stated["name"], stated["columns"], tuple(stated["partition_by"]))
+
+    def to_json(self) -> str:
+        """The definition, for storing it with the table."""
+        return json.dumps(asdict(self))
+
     def new_location(self, spark: SparkSession) -> str:
         """An unused location for this table inside the shared folder."""
         return new_folder(spark, self.name)
@@ -57,12 +68,14 @@ class Table:
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """All stored rows. A table that was never written is empty."""
-        return self._read(spark, location, [location] if files.exists(spark, location) else [])
+        folder = versions.readable_folder(spark, location)
+        return self._read(spark, folder, [folder] if files.exists(spark, folder) else [])
 
     def read_partition(
         self, spark: SparkSession, location: str, *values: PartitionValue
     ) -> DataFrame:
         """The rows with one of ``values`` in the first partition column; no others are listed."""
+        location = versions.readable_folder(spark, location)
         stored = self._partition_folders(spark, location)
         folders = [stored[str(value)] for value in values if str(value) in stored]
         return self._read(spark, location, folders)
@@ -77,6 +90,10 @@ class Table:
             raise MissingSnapshotError(f"{self.name} has no snapshot of {period}; load that first")
         return self.read_partition(spark, location, period)
 
+    def partition_values(self, spark: SparkSession, location: str) -> list[str]:
+        """The values of the first partition column that have a folder, as text."""
+        return list(self._partition_folders(spark, location))
+
     def loaded_days(self, spark: SparkSession, location: str) -> list[date]:
         """The dates for which a table that is partitioned by date was loaded, in order."""
         return [date.fromisoformat(name) for name in self._partition_folders(spark, location)]
@@ -88,13 +105,24 @@ class Table:
             MissingSnapshotError: if the table has snapshots, but not this one. Going on would
                 silently drop every history.
         """
+        versions.recover(spark, location)
         if not self._partition_folders(spark, location):
             files.make_folder(spark, self._folder_of(location, period))
         return self.read_snapshot(spark, location, period)
 
+    def write(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Store the table in a folder that does not exist yet, and return what is stored."""
+        self.conform(rows).write.parquet(folder, partitionBy=list(self.partition_by))
+        return self._read(rows.sparkSession, folder, [folder])
+
     def replace(self, rows: DataFrame, location: str) -> DataFrame:
-        """Create the table or replace all of its contents, and return what is stored."""
-        self._write(rows, location, "static")
+        """Create the table or replace all of its contents, and return what is stored.
+
+        The old contents stay until the new ones are complete, and are then kept as an earlier
+        version; see :mod:`tallyhouse.sources.versions`.
+        """
+        with versions.new_version(rows.sparkSession, location) as draft:
+            self.write(rows, draft)
         return self.read(rows.sparkSession, location)
 
     def replace_partitions(
@@ -144,7 +172,8 @@ class Table:
 
     def write_partitions(self, rows: DataFrame, location: str) -> None:
         """Replace the partitions that occur in ``rows``, without looking at any of the others."""
-        self._write(rows, location, "dynamic")
+        writer = self.conform(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(location, mode="overwrite", partitionBy=list(self.partition_by))
 
     def merge(
         self,
@@ -160,15 +189,20 @@ class Table:
         publishes whatever an interrupted merge had staged. Returns the whole table.
         """
         self.finish_merges(spark, location)
-        merged = change(self.read(spark, location).where(partitions))
-        with scratch_folder(spark, "merge", parent=f"{location}/{STAGING_FOLDER}") as stage:
-            self.conform(merged).write.parquet(f"{stage}/rows")
+        self.rewrite(change(self.read(spark, location).where(partitions)), location)
+        return self.read(spark, location)
+
+    def rewrite(self, rows: DataFrame, location: str) -> None:
+        """Stage ``rows`` and replace their partitions. Read them after ``finish_merges``."""
+        spark, staging = rows.sparkSession, f"{location}/{STAGING_FOLDER}"
+        with scratch_folder(spark, "merge", parent=staging, keep_on_failure=True) as stage:
+            self.conform(rows).write.parquet(f"{stage}/rows")
             files.write_text(spark, f"{stage}/{STAGED_MARKER}")
             self._publish(spark, stage, location)
-        return self.read(spark, location)
 
     def finish_merges(self, spark: SparkSession, location: str) -> None:
-        """Publish what an interrupted merge had staged, so that the table is whole again."""
+        """Publish what an interrupted merge or swap had staged, making the table whole again."""
+        versions.recover(spark, location)
         staging = f"{location}/{STAGING_FOLDER}"
         for leftover in files.list_names(spark, staging):
             self._publish(spark, f"{staging}/{leftover}", location)
@@ -197,10 +231,6 @@ class Table:
             self.write_partitions(self.read(spark, f"{stage}/rows"), location)
             files.write_text(spark, f"{stage}/{PUBLISHED_MARKER}")
 
-    def _write(self, rows: DataFrame, location: str, overwrite_mode: str) -> None:
-        writer = self.conform(rows).write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(location, mode="overwrite", partitionBy=list(self.partition_by))
-
     def _read(self, spark: SparkSession, location: str, folders: list[str]) -> DataFrame:
         schema = self.schema
         if not folders:

@@ -43,12 +43,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
-    """Make a new folder and remove it when the block succeeds. A failed block leaves it behind."""
+def scratch_folder(
+    spark: SparkSession, label: str, parent: str | None = None, keep_on_failure: bool = False
+) -> Iterator[str]:
+    """Make a new folder and remove it when the block ends.
+
+    With ``keep_on_failure``, a failed block leaves it behind for the next run to go on from.
+    """
     own_folder = f"{parent or shared_folder(spark)}/{unique_name(label)}"
     file_system, path = hadoop_path(spark, own_folder)
     file_system.mkdirs(path)
-    yield own_folder
+    try:
+        yield own_folder
+    except BaseException:
+        if not keep_on_failure:
+            file_system.delete(path, True)
+        raise
     file_system.delete(path, True)
 
 

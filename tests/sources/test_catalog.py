@@ -5,7 +5,7 @@ import pytest
 from tallyhouse.session import overridden
 from tallyhouse.sources import catalog
 from tallyhouse.workspace import unique_name
-from tests.support import rows, stored_files
+from tests.support import breaking_off, rows, stored_files
 
 
 @pytest.fixture
@@ -46,3 +46,39 @@ def test_a_hot_key_makes_buckets_unsuitable(spark, table):
     skewed = spark.range(90_000, numPartitions=1).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     catalog.write_bucketed(skewed, table, "key", buckets=16)
     assert not catalog.buckets_suit_tasks(spark, table)
+
+
+@pytest.mark.parametrize(
+    "write",
+    [
+        catalog.overwrite_table,
+        lambda figures, name: catalog.overwrite_table(figures, name, ["year"]),
+        lambda figures, name: catalog.write_bucketed(figures, name, "a", 4, ["year"]),
+    ],
+    ids=["plain", "partitioned", "bucketed"],
+)
+def test_a_failed_overwrite_keeps_the_rows_and_the_definition(spark, frame, table, write):
+    write(frame("a int, year int", [(1, 2022), (2, 2023)]), table)
+    layout = catalog.layout_of(spark, table)
+    with pytest.raises(Exception, match="broke off"):
+        write(breaking_off(frame("a int, year int", [(3, 2023)])), table)
+    assert rows(spark.table(table)) == [(1, 2022), (2, 2023)]
+    write(spark.table(table).selectExpr("a", "year + 1 AS year"), table)
+    assert rows(spark.table(table)) == [(1, 2023), (2, 2024)]
+    assert catalog.layout_of(spark, table) == layout
+    listed = spark.catalog.listTables(table.partition(".")[0])
+    assert [each.name for each in listed if not each.isTemporary] == ["figures"]
+
+
+def test_an_append_spares_other_loads_and_survives_a_failed_repeat(spark, frame, table, location):
+    first, second = frame("key int, a int", [(1, 10)]), frame("a int, key int", [(20, 2)])
+    catalog.append_bucketed(first, table, "key", 4, load_no=1)
+    before = stored_files(location)
+    for _ in range(2):
+        catalog.append_bucketed(second, table, "key", 4, load_no=2)
+    with pytest.raises(Exception, match="broke off"):
+        catalog.append_bucketed(breaking_off(second), table, "key", 4, load_no=2)
+    assert rows(spark.table(table)) == [(1, 10, 1), (2, 20, 2)]
+    assert set(before) < set(stored_files(location))
+    with pytest.raises(ValueError, match="buckets=4"):
+        catalog.append_bucketed(second, table, "key", 8, load_no=3)

@@ -1,11 +1,14 @@
 """Helpers for comparing results and looking at plans and files."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
+from itertools import count
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -80,6 +83,27 @@ def hit(user_id, event_time, **others):
     return {"user_id": user_id, "event_time": moment, **others}
 
 
+def breaking_off(frame):
+    """The rows, followed by one more task that fails."""
+    failing = frame.sparkSession.range(1, numPartitions=1).where("raise_error('broke off') IS NULL")
+    return frame.unionByName(failing.drop("id"), allowMissingColumns=True)
+
+
+@contextmanager
+def stop_before_call(module, name, calls):
+    """Expect the block to be stopped once it has made that many calls of a function."""
+    function, numbers = getattr(module, name), count()
+
+    def call_or_stop(*arguments):
+        if next(numbers) >= calls:
+            raise InterruptedError
+        return function(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(module, name, call_or_stop)
+        yield
+
+
 def forget_databases():
     """Close the DuckDB connections, which must not outlive the interpreter's modules."""
     _database.cache_clear()

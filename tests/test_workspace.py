@@ -30,3 +30,10 @@ def test_only_the_scratch_folder_itself_is_removed(spark, tmp_path):
     with scratch_folder(spark, "step", parent=str(tmp_path)) as folder:
         Path(folder, "part").touch()
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
+
+
+@pytest.mark.parametrize("keep", [False, True])
+def test_a_failed_block_leaves_its_folder_only_on_request(spark, tmp_path, keep):
+    with pytest.raises(InterruptedError), scratch_folder(spark, "step", str(tmp_path), keep):
+        raise InterruptedError
+    assert len(list(tmp_path.iterdir())) == keep
