@@ -21,17 +21,26 @@ from tallyhouse.operators.graph import (
 )
 from tallyhouse.operators.joins import lookup_join, union_all, upsert
 from tallyhouse.operators.pairs import meetings
-from tallyhouse.operators.quality import domain_violations, key_violations, require_none
+from tallyhouse.operators.quality import (
+    Audit,
+    any_of,
+    domain_violations,
+    in_domain,
+    key_violations,
+    require_none,
+    required,
+)
 from tallyhouse.plans.games import game_lines, merged_games
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import catalog
 from tallyhouse.sources.raw import read_raw, register_raw
 from tallyhouse.sources.tables import Table
-from tallyhouse.workspace import scratch_folder
+from tallyhouse.sources.versions import new_version
 
 VERTEX_TYPES = ("player", "team", "game")
 PAIR_EDGE_TYPES = ("plays_against", "shares_team")
 EDGE_TYPES = (*PAIR_EDGE_TYPES, "plays_in", "plays_on")
+INVALID_GRAPH = "The graph is invalid"
 
 VERTICES = Table("vertices", "identifier string, type string, properties string", ("type",))
 EDGES = Table(
@@ -203,32 +212,46 @@ def build_graph(
 ) -> DataFrame:
     """Replace the whole graph and count it by type.
 
+    Each table is written once, beside the stored one. Null keys and undeclared types are counted
+    in that write; only the search for repeated keys reads the new keys again.
+
     Raises:
         DataQualityError: if the new graph is invalid. The stored one is then left as it was.
     """
     spark = games.sparkSession
-    vertices = [game_vertices(games), team_vertices(games), player_vertices(game_details)]
-    edges = [player_game_edges(game_details), player_pair_edges(game_details)]
-    with scratch_folder(spark, "graph") as stage:
-        folders = f"{stage}/vertices", f"{stage}/edges"
-        staged = _store(union_all(vertices), union_all(edges), *folders)
-        validate_graph(*staged)
-        return inventory(*_store(*staged, vertices_location, edges_location))
+    kinds = game_vertices(games), team_vertices(games), player_vertices(game_details)
+    vertices = union_all(kinds)
+    edges = union_all([player_game_edges(game_details), player_pair_edges(game_details)])
+    vertex_audit = Audit(
+        any_of("bad vertex key", map(required, VERTEX_KEY)),
+        in_domain("type", VERTEX_TYPES, "undeclared vertex type"),
+    )
+    edge_audit = Audit(
+        any_of("bad edge key", map(required, EDGE_KEY)),
+        in_domain("edge_type", EDGE_TYPES, "undeclared edge type"),
+    )
+    with (
+        new_version(spark, vertices_location) as vertex_draft,
+        new_version(spark, edges_location) as edge_draft,
+    ):
+        staged = side_by_side(
+            spark,
+            lambda: VERTICES.write(vertex_audit.watch(vertices), vertex_draft),
+            lambda: EDGES.write(edge_audit.watch(edges), edge_draft),
+        )
+        for audit in vertex_audit, edge_audit:
+            audit.require_none(INVALID_GRAPH)
+        _require_valid(_bad_keys(*staged))
+    return inventory(VERTICES.read(spark, vertices_location), EDGES.read(spark, edges_location))
 
 
 def validate_graph(vertices: DataFrame, edges: DataFrame) -> None:
     """Raise ``DataQualityError`` on a null or repeated key or an undeclared type."""
-    findings = {
-        "bad vertex key": key_violations(vertices, VERTEX_KEY),
-        "bad edge key": key_violations(edges, EDGE_KEY),
+    undeclared = {
         "undeclared vertex type": domain_violations(vertices, {"type": VERTEX_TYPES}),
         "undeclared edge type": domain_violations(edges, {"edge_type": EDGE_TYPES}),
     }
-    problems = union_all(
-        rows.select(F.lit(name).alias("problem"), F.to_json(F.struct("*")).alias("details"))
-        for name, rows in findings.items()
-    )
-    require_none(problems, "The graph is invalid")
+    _require_valid(_bad_keys(vertices, edges) | undeclared)
 
 
 def max_points_by_name(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -312,14 +335,19 @@ def graph_player_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_neighbors(player_vertices(details), player_pair_edges(details))
 
 
-def _store(
-    vertices: DataFrame, edges: DataFrame, vertices_location: str, edges_location: str
-) -> list[DataFrame]:
-    return side_by_side(
-        vertices.sparkSession,
-        lambda: VERTICES.replace(vertices, vertices_location),
-        lambda: EDGES.replace(edges, edges_location),
+def _bad_keys(vertices: DataFrame, edges: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "bad vertex key": key_violations(vertices, VERTEX_KEY),
+        "bad edge key": key_violations(edges, EDGE_KEY),
+    }
+
+
+def _require_valid(findings: dict[str, DataFrame]) -> None:
+    problems = union_all(
+        rows.select(F.lit(name).alias("problem"), F.to_json(F.struct("*")).alias("details"))
+        for name, rows in findings.items()
     )
+    require_none(problems, INVALID_GRAPH)
 
 
 def _details(spark: SparkSession, data_dir: str) -> DataFrame:

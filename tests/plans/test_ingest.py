@@ -4,9 +4,10 @@ import pytest
 
 from tallyhouse.errors import DataQualityError
 from tallyhouse.plans.ingest import REJECTED_EVENTS, TYPED_EVENTS, ingest_events_csv
+from tallyhouse.session import overridden
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.inputs import read_table
-from tests.support import in_order, rows
+from tests.support import in_order, rows, stored_files
 
 # The damaged records are made up for the test.
 DAMAGED_FILE = """url,referrer,user_id,device_id,host,event_time
@@ -72,3 +73,20 @@ def test_types_are_inferred_only_on_request(spark, frame, folders):
     write_csv(frame("n int, name string", [(1, "a")]), folders[0])
     assert read_csv(spark, folders[0]).dtypes == [("n", "string"), ("name", "string")]
     assert rows(read_table(spark, f"csv:{folders[0]}")) == [(1, "a")]
+
+
+def test_tasks_share_one_large_file_of_one_line_records(spark, folders, tmp_path):
+    header, _, records = DAMAGED_FILE.partition("\n")
+    quoted = (f'"/{i},""é""", x ,{i},,a,2023-01-01 10:00:00\n{records}' for i in range(2000))
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "large.csv").write_text(f"{header}\n{''.join(quoted)}")
+
+    def ingested(one_line_records):
+        with overridden(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+            accepted = ingest_events_csv(spark, *folders, one_line_records=one_line_records)
+        rejected = REJECTED_EVENTS.read(spark, folders[2])
+        return len(stored_files(folders[1])), rows(accepted), rows(rejected)
+
+    (one_task, *whole), (tasks, *split) = ingested(False), ingested(True)
+    assert one_task == 1 and tasks > 4
+    assert split == whole and [len(part) for part in split] == [4000, 8000]
