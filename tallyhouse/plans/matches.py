@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.days import on_day
 from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.numbers import total
+from tallyhouse.operators.bucket_joins import bucket_join
 from tallyhouse.operators.grouping import LEVEL, OVERALL, aggregate_levels
-from tallyhouse.operators.joins import dimension_join, lookup_join, single_pass_join
+from tallyhouse.operators.joins import dimension_join, single_pass_join
 from tallyhouse.operators.layout import compare_layouts, flag_smallest
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.session import side_by_side
@@ -69,19 +70,63 @@ def store_match_tables(
     side_by_side(spark, *writes)
 
 
+def append_match_delivery(
+    online_matches: DataFrame,
+    match_details: DataFrame,
+    load_no: int,
+    matches_table: str,
+    details_table: str,
+    buckets: int = MATCH_BUCKETS,
+) -> DataFrame:
+    """Append a numbered delivery of matches and player lines to their bucketed catalog tables.
+
+    The tables are created if absent. Running a load again, also after a stop between the two
+    tables, stores its rows once. A line may come in another load than its match.
+
+    Returns:
+        The ``control_totals`` after this load.
+    """
+    spark = online_matches.sparkSession
+    append = partial(catalog.append_bucketed, key="match_id", buckets=buckets, load_no=load_no)
+    side_by_side(
+        spark,
+        partial(append, online_matches, matches_table),
+        partial(append, match_details, details_table),
+    )
+    return control_totals(spark, load_no, matches_table, details_table)
+
+
+def control_totals(
+    spark: SparkSession, load_no: int, matches_table: str, details_table: str
+) -> DataFrame:
+    """Per playlist, the matches, lines, players, kills and deaths stored through a load.
+
+    Lines whose match is not stored by then count under the null playlist.
+    """
+    is_loaded = F.col(catalog.LOAD) <= load_no
+    matches = spark.table(matches_table).where(is_loaded).select("match_id", "playlist_id")
+    lines = bucket_join(details_table, matches, "match_id", "left").where(is_loaded)
+    both = lines.unionByName(matches.withColumn("is_match", F.lit(True)), allowMissingColumns=True)
+    return both.groupBy(F.lit(load_no).alias(catalog.LOAD), "playlist_id").agg(
+        F.count("is_match").alias("num_matches"),
+        F.count_if(F.isnull("is_match")).alias("num_lines"),
+        F.count_distinct("player_gamertag").alias("num_players"),
+        total("player_total_kills").alias("total_kills"),
+        total("player_total_deaths").alias("total_deaths"),
+    )
+
+
 def match_lines(spark: SparkSession, database: str, day: date | None = None) -> DataFrame:
-    """Each stored player line with its match. For one day, only that month's matches are read.
+    """Each stored player line with its match, joined bucket by bucket but for hot matches.
 
-    Joining bucket by bucket needs no shuffle, but it has one task per bucket. Once a bucket has
-    outgrown that, through volume or a hot match, the join is spread out instead.
+    For one day, only that month's matches are read if they are stored by month.
     """
-    matches, lines = spark.table(f"{database}.matches"), f"{database}.match_details"
+    matches = spark.table(f"{database}.matches").drop(catalog.LOAD)
     if day is not None:
-        in_month = F.col("completion_month") == day.replace(day=1)
-        matches = matches.where(in_month & on_day("completion_date", day))
-    if catalog.buckets_suit_tasks(spark, lines):
-        return spark.table(lines).join(matches.hint("merge"), "match_id")
-    return lookup_join(spark.table(lines), matches, ["match_id"])
+        matches = matches.where(on_day("completion_date", day))
+        if "completion_month" in matches.columns:
+            matches = matches.where(F.col("completion_month") == day.replace(day=1))
+    return bucket_join(f"{database}.match_details", matches, "match_id")
 
 
 def match_star(match_catalog: DataFrame, database: str) -> DataFrame:
