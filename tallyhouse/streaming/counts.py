@@ -39,7 +39,7 @@ def count_host_hits(feed: Feed, hosts: Sink) -> StreamingQuery:
     def write(windows: DataFrame, batch: str) -> None:
         hosts.append(HOST_HITS, windows, batch)
 
-    return feed.run(each_batch(_window_hits(feed, "host"), write))
+    return feed.run(each_batch(window_hits(feed, feed.messages(), "host"), write))
 
 
 def count_referrer_hits(feed: Feed, referrers: Sink, hosts: Sink) -> StreamingQuery:
@@ -54,7 +54,7 @@ def count_referrer_hits(feed: Feed, referrers: Sink, hosts: Sink) -> StreamingQu
         by_host = windows.groupBy("window_start", "host").agg(F.sum("num_hits").alias("num_hits"))
         hosts.append(HOST_HITS, by_host, batch)
 
-    return feed.run(each_batch(_window_hits(feed, "host", "referrer"), write))
+    return feed.run(each_batch(window_hits(feed, feed.messages(), "host", "referrer"), write))
 
 
 def track_sessions(feed: Feed, sessions: Sink) -> StreamingQuery:
@@ -90,8 +90,9 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return SESSIONS.read(spark, location)
 
 
-def _window_hits(feed: Feed, *keys: str) -> DataFrame:
-    events = valid_messages(feed.messages(), keys).select(*keys, EVENT_TIME)
+def window_hits(feed: Feed, messages: DataFrame, *keys: str) -> DataFrame:
+    """The closed 5-minute windows of the feed's ``messages``, with their hits per key."""
+    events = valid_messages(messages, keys).select(*keys, EVENT_TIME)
     hits = F.count("host").alias("num_hits")
     windows = partial(tumbling, timestamp=EVENT_TIME, keys=keys, measure=hits)
     return feed.in_event_time(events, EVENT_TIME, windows)

@@ -1,6 +1,5 @@
 """A source of messages together with a job's saved progress on it."""
 
-import logging
 from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
@@ -16,11 +15,10 @@ from tallyhouse.operators.joins import estimated_bytes
 from tallyhouse.session import overridden, shuffle_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.raw import raw_path, read_raw
+from tallyhouse.streaming.drops import warn_of_drops, watch_for_drops
 from tallyhouse.streaming.endpoints import Consumer, Edge, Folder, Source, Start
 from tallyhouse.workspace import new_folder, scratch_folder, unique_name
 
-logger = logging.getLogger(__name__)
-
 LIVE_TRIGGER = "10 seconds"
 LATENESS_ALLOWANCE = timedelta(seconds=15)
 INPUT_BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
@@ -42,6 +40,27 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch saves only its own changes. Whole snapshots follow in the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # All stores of an executor share one budget of memory.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+class StateStore(StrEnum):
+    """Where executors hold a job's state between batches. A checkpoint keeps its first choice.
+
+    ``SESSION`` is the session's own store, by default the heap, which suits state that expires.
+    ``ROCKSDB`` holds it on their disks, within bounded memory however much it grows.
+    """
+
+    SESSION = "session"
+    ROCKSDB = "rocksdb"
+
 
 class Mode(StrEnum):
     """How long a job runs.
@@ -70,6 +89,7 @@ class Feed:
         group: the consumer group to read as. Groups that share a checkpoint keep apart inside it.
         start: where to begin in a topic without saved progress. By default a live job begins with
             the next record, and any other with the earliest.
+        state_store: where to hold the state, if not where the job itself prefers.
     """
 
     spark: SparkSession
@@ -79,6 +99,7 @@ class Feed:
     state_partitions: int | None = None
     group: str | None = None
     start: Start | None = None
+    state_store: StateStore | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.source, Folder) and self.start not in (None, Edge.EARLIEST):
@@ -133,6 +154,7 @@ class Feed:
         if self.mode != Mode.FINAL and files.list_names(self.spark, self._end_folder):
             raise ValueError("This checkpoint's input was declared ended; start from a new one")
         if self.mode == Mode.LIVE:
+            watch_for_drops(self.spark)
             return self._start(writer.trigger(processingTime=LIVE_TRIGGER))
         if self.mode == Mode.FINAL:
             if self.source.batch_limit:
@@ -149,13 +171,14 @@ class Feed:
     def _catch_up(self, writer: DataStreamWriter) -> StreamingQuery:
         query = self._start(writer.trigger(availableNow=True))
         query.awaitTermination()
-        states = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if any(state.numRowsDroppedByWatermark for state in states):
-            logger.warning("The stream at %s dropped messages for closed windows", self.folder)
+        for progress in query.recentProgress:
+            warn_of_drops(progress)
         return query
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         settings = dict(STREAM_SETTINGS)
+        if self.state_store == StateStore.ROCKSDB:
+            settings |= ROCKSDB_SETTINGS
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with overridden(self.spark, settings):

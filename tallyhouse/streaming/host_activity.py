@@ -10,7 +10,7 @@ from tallyhouse.functions.days import utc_day
 from tallyhouse.functions.nulls import filled
 from tallyhouse.operators.monthly_arrays import MONTH
 from tallyhouse.plans.monthly import HOST_ACTIVITY, HOST_ARRAYS
-from tallyhouse.streaming.feed import Feed
+from tallyhouse.streaming.feed import Feed, StateStore
 from tallyhouse.streaming.messages import valid_messages
 from tallyhouse.streaming.sinks import BATCH, each_batch
 
@@ -24,6 +24,8 @@ def maintain_host_activity(feed: Feed, location: str) -> StreamingQuery:
     The stream's state knows which addresses each host has had on each day, however long ago, so a
     batch adds only its hits and its new visitors, and no earlier message is read again. The table
     is stamped with the batch in the same merge, which tells a replay that it has nothing to add.
+
+    That state never expires, so it is held in RocksDB unless the feed names another store.
     """
 
     def write(signs: DataFrame, batch: str) -> None:
@@ -46,4 +48,5 @@ def maintain_host_activity(feed: Feed, location: str) -> StreamingQuery:
     # A row without an address stands for a hit, and one with an address for a new visitor.
     newcomers = events.where(filled("ip")).dropDuplicates()
     signs = events.drop("ip").unionByName(newcomers, allowMissingColumns=True)
-    return feed.run(each_batch(signs, write))
+    on_disk = replace(feed, state_store=feed.state_store or StateStore.ROCKSDB)
+    return on_disk.run(each_batch(signs, write))
