@@ -37,6 +37,12 @@ def floor_to(micros: Column, length: timedelta) -> Column:
     return micros - F.pmod(micros, F.lit(microseconds(length)))
 
 
+def utc_instant(timestamp: str) -> Column:
+    """The instant that a timestamp without a zone means in UTC, whatever the session's zone."""
+    since_1970 = F.col(timestamp) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(since_1970.cast("decimal(18, 6)"))
+
+
 def utc_day(instant: Column) -> Column:
     """The date of an instant in UTC, whatever the session's time zone."""
     midnight = floor_to(F.unix_micros(instant), ONE_DAY)
