@@ -1,14 +1,15 @@
 """Run one of the warehouse's jobs or reports.
 
-A command's options are the parameters of the function it runs. Inputs are Parquet paths, csv:PATH
-or table:NAME. Streams are folders of messages, records:FOLDER or kafka://SERVERS/TOPIC. Sinks are
-folders or JDBC_URL#TABLE.
+A command's options are the parameters of the function it runs. Inputs are Parquet paths, csv:PATH,
+csv-lines:PATH or table:NAME. Streams are folders of messages, records:FOLDER or
+kafka://SERVERS/TOPIC. Sinks are folders, dated:FOLDER or JDBC_URL#TABLE.
 """
 
 import argparse
 import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, is_dataclass
 from datetime import date
 from enum import StrEnum
 from pathlib import Path
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.experiments import Experiment
 from tallyhouse.plans import (
+    accounts,
     activity,
     actors,
     audit,
@@ -29,6 +31,7 @@ from tallyhouse.plans import (
     graph,
     growth,
     ingest,
+    locations,
     matches,
     messages,
     monthly,
@@ -36,14 +39,16 @@ from tallyhouse.plans import (
     nightly,
     players,
     profit,
+    publishing,
     quality,
     restatement,
     traffic,
 )
 from tallyhouse.session import build_session
+from tallyhouse.sources import compaction
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.jdbc import Database
-from tallyhouse.streaming import consumers, counts, host_activity
+from tallyhouse.streaming import consumers, counts, host_activity, progress
 from tallyhouse.streaming import events as stream_events
 from tallyhouse.streaming.endpoints import (
     Endpoint,
@@ -54,8 +59,8 @@ from tallyhouse.streaming.endpoints import (
     parse_start,
     sasl_options,
 )
-from tallyhouse.streaming.feed import Feed, Mode
-from tallyhouse.streaming.sinks import DatabaseSink, FolderSink, Sink
+from tallyhouse.streaming.feed import Feed, Mode, StateStore
+from tallyhouse.streaming.sinks import DatabaseSink, DatedSink, FolderSink, Sink
 
 JOBS = (
     players.backfill_players,
@@ -100,7 +105,10 @@ JOBS = (
     graph.load_player_team_edges,
     graph.load_player_pair_edges,
     graph.build_graph,
+    graph.validate_graph,
     matches.store_match_tables,
+    matches.append_match_delivery,
+    matches.control_totals,
     matches.match_lines,
     matches.match_star,
     matches.compare_match_layouts,
@@ -108,6 +116,12 @@ JOBS = (
     profit.load_unit_profit,
     profit.profit_by_cell,
     profit.publish_monthly_profit,
+    accounts.account_journeys,
+    accounts.conversion_by_cohort,
+    locations.register_location_function,
+    publishing.publish_table,
+    publishing.recover_table,
+    publishing.roll_back_table,
     audit.audit_feed,
     forecasts.predict_churn,
     forecasts.forecast_points,
@@ -120,7 +134,10 @@ JOBS = (
     counts.count_host_hits,
     counts.count_referrer_hits,
     counts.track_sessions,
+    progress.monitor_host_hits,
     host_activity.maintain_host_activity,
+    compaction.compact_table,
+    compaction.compaction_log,
     consumers.consume_topic,
     consumers.consumer_progress,
 )
@@ -138,6 +155,8 @@ REPORT_MODULES = (
     matches,
     experiments,
     profit,
+    accounts,
+    locations,
     quality,
     audit,
     forecasts,
@@ -146,7 +165,13 @@ REPORT_MODULES = (
     counts,
 )
 
-VALUE_PARSERS = {int: int, float: float, date: date.fromisoformat, date | None: date.fromisoformat}
+VALUE_PARSERS = {
+    int: int,
+    int | None: int,
+    float: float,
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+}
 EXPERIMENTS = {experiment.name: experiment for experiment in experiments.EXPERIMENTS}
 
 
@@ -212,10 +237,16 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--state-partitions", type=int, help="fixed by the job's first run")
         command.add_argument("--group", help="the consumer group to read as")
         command.add_argument("--start", type=parse_start, help="earliest, latest or a time in UTC")
+        command.add_argument("--state-store", type=StateStore, choices=list(StateStore))
     elif kind is Experiment:
         command.add_argument(flag, choices=list(EXPERIMENTS), default=parameter.default.name)
     elif kind == nightly.Locations | None:
         command.add_argument(flag, nargs="+", default=(), metavar="TABLE=LOCATION")
+    elif kind == publishing.Domains | None:
+        command.add_argument(flag, nargs="+", default=(), metavar="COLUMN=VALUE,VALUE")
+    elif is_dataclass(parameter.default):
+        for setting in inspect.signature(kind).parameters.values():
+            _add_option(command, setting)
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif kind is not SparkSession:
@@ -245,11 +276,16 @@ def _argument(
     if kind is Feed:
         source = _source(options.source, logins, options.batch_limit)
         manner = options.mode, options.state_partitions, options.group, options.start
-        return Feed(spark, source, options.checkpoint, *manner)
+        return Feed(spark, source, options.checkpoint, *manner, options.state_store)
     if kind is Experiment:
         return EXPERIMENTS[value]
     if kind == nightly.Locations | None:
         return dict(pair.split("=", 1) for pair in value)
+    if kind == publishing.Domains | None:
+        pairs = (pair.split("=", 1) for pair in value)
+        return {column: listed.split(",") for column, listed in pairs}
+    if is_dataclass(parameter.default):
+        return kind(*(getattr(options, setting.name) for setting in fields(kind)))
     if kind in (DataFrame, DataFrame | None) and value is not None:
         return read_table(spark, value)
     if kind is Database:
@@ -259,6 +295,8 @@ def _argument(
     if kind == Sink and value.startswith("jdbc:"):
         url, _, table = value.rpartition("#")
         return DatabaseSink(Database(url, logins.get("database", {})), table)
+    if kind == Sink and value.startswith("dated:"):
+        return DatedSink(value.removeprefix("dated:"))
     return FolderSink(value) if kind == Sink else value
 
 
