@@ -11,26 +11,31 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.chat_spans import plan_spans
 from tallyhouse.llm.expressions import indices, let, prefix_sums, record
 from tallyhouse.llm.storage import store
 from tallyhouse.llm.tables import or_empty
-from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ranking import numbered
 from tallyhouse.workspace import new_folder
 
 TURN_MARK, TEXT_MARK, END_MARK = "<turn>", "<text>", "</turn>"
 SYSTEM_ROLE, TARGET_ROLE = "system", "assistant"
 
-# No task holds more turns of one conversation than this, besides those it repeats.
-SECTION_TURNS = 256
+# A conversation of up to this many turns is gathered whole and cut inside one row. A longer one is
+# planned on its token counts first and gathered window by window. Both give the same windows.
+GATHERED_TURNS = 256
 
 _AFTER_BRACKET = r"(?=\\*+(?:/?turn|text)>)"
-_WORD_PIECE = r"\p{L}{1,5}|\p{N}{1,3}|\S"
+_WORD_PIECE = r"(?s) ?[A-Za-z][a-z]?| ?[0-9]{1,2}|."
 
 
 def estimated_tokens(text: Column) -> Column:
-    """A token count that needs no vocabulary: five letters, three digits or one other sign each."""
-    return F.regexp_count(text, F.lit(_WORD_PIECE))
+    """A cautious token count that needs no vocabulary.
+
+    Two ASCII letters or digits count as one token, with a space before them, and so does every
+    other byte. Byte-level vocabularies need fewer, except for random letters.
+    """
+    return F.regexp_count(text, F.lit(_WORD_PIECE)) + F.octet_length(text) - F.length(text)
 
 
 @dataclass(frozen=True)
@@ -41,17 +46,20 @@ class Budget:
         tokens: the limit for a whole window, marks and repeated turns included.
         history_turns: the most earlier turns that a window repeats, besides the system turn.
         history_tokens: the most tokens that those may have together.
-        count_tokens: counts the tokens of a formatted turn.
+        count_tokens: counts the tokens of a ``formatted_turn``.
+        counted_in: a column of the turns that holds that count, as a real tokenizer gave it.
+            ``count_tokens`` then serves only where it is null. A turn has at least one token.
     """
 
     tokens: int = 2048
     history_turns: int = 4
     history_tokens: int = 768
     count_tokens: Callable[[Column], Column] = estimated_tokens
+    counted_in: str | None = None
 
     def __post_init__(self):
-        if not 0 <= self.history_turns < SECTION_TURNS:
-            raise ValueError(f"history_turns must be from 0 to {SECTION_TURNS - 1}")
+        if min(self.tokens, self.history_turns, self.history_tokens) < 0:
+            raise ValueError("a budget must not be negative")
 
 
 def chat_windows(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
@@ -61,7 +69,7 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
     starts by repeating the system turn, if the conversation opens with one, and then as much recent
     history as the budget allows. Only new assistant texts are under the loss mask. A turn is never
     cut: one that does not fit gets a window of its own, whose ``n_tokens`` exceeds the budget.
-    Every ``SECTION_TURNS`` turns a new window begins, so that one conversation can span many tasks.
+    A conversation may have any length; a long one is spread over tasks.
 
     Returns per window: ``conv_id``, the conversation's ``n_turns``, ``text``, ``n_tokens``,
     ``n_repeated`` (leading turns that are not new), ``loss_spans`` (``start`` and ``end`` in code
@@ -70,7 +78,7 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
     A null role or text is empty. Turns without a number come last, ties go by role and then text,
     and repeated rows are turns of their own. Rows without ``conv_id`` form one conversation.
     """
-    sections = _sections(turns, budget.history_turns).groupBy("conversation", "section")
+    sections = _sections(turns, budget).groupBy("conversation", "section")
     listed = sections.agg(
         F.sort_array(F.collect_list(F.struct("is_new", "turn"))).alias("turns"),
         F.coalesce(F.max("size"), F.count("*")).alias("n_turns"),
@@ -78,8 +86,12 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
     formatted = F.transform("turns", lambda row: _formatted(row, budget))
     cut = F.inline(let(formatted, lambda section: _windows(section, budget)))
     windows = listed.select("conversation.conv_id", "n_turns", "section", cut)
-    first_turn = F.col("section") * SECTION_TURNS + F.col("first_turn")
-    return windows.withColumn("first_turn", first_turn).drop("section")
+    return windows.withColumn("first_turn", F.col("section") + F.col("first_turn")).drop("section")
+
+
+def formatted_turn(role: Column | str, text: Column | str) -> Column:
+    """A turn as windows show it."""
+    return F.concat(_header(or_empty(role)), escaped(or_empty(text)), F.lit(END_MARK))
 
 
 def parsed_turns(window: Column | str) -> Column:
@@ -102,44 +114,56 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_AFTER_BRACKET}", "<")
 
 
-def _sections(turns: DataFrame, history_turns: int) -> DataFrame:
+def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     """Each ``turn`` in the ``section`` where it ``is_new``, and in those that may repeat it.
 
-    Turns of a conversation with several sections also carry its ``size``.
+    A section is a short conversation or one window of a long one, and is named by the number of
+    turns before its new ones. Turns of a long conversation also carry its ``size``.
     """
+    counted = {"tokens": F.col(budget.counted_in)} if budget.counted_in else {}
     turn = record(
         unnumbered=F.isnull("turn"),
         number=F.col("turn"),
         role=or_empty("role"),
         text=or_empty("text"),
+        **counted,
     )
     # Inside a struct, a null id joins and groups like any other.
     rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
     sizes = rows.groupBy("conversation").agg(F.count("*").alias("size"))
-    long_ones = store(sizes.where(F.col("size") > SECTION_TURNS), "long_conversations")
+    long_ones = store(sizes.where(F.col("size") > GATHERED_TURNS), "long_conversations")
     if long_ones.isEmpty():
         return _placed(rows, F.lit(0), is_new=True)
-
-    folder = new_folder(turns.sparkSession, "long_turns")
-    ranked = numbered(rows.join(long_ones, "conversation"), ["conversation", "turn"], folder)
-    starts = ranked.groupBy("conversation").agg(F.min("position").alias("start"))
-    ranked = ranked.join(store(starts, "conversation_starts"), "conversation")
-    index = F.col("position") - F.col("start")
-    section, last = F.floor(index / SECTION_TURNS), F.floor((F.col("size") - 1) / SECTION_TURNS)
-    is_recent = (index % SECTION_TURNS >= SECTION_TURNS - history_turns) & (section < last)
-    is_system = (index == 0) & (F.col("turn.role") == SYSTEM_ROLE)
-    pinned = ranked.where(is_system).withColumn("later", F.explode(F.sequence(F.lit(1), last)))
-    return union_all(
-        [
-            _placed(rows.join(long_ones, "conversation", "left_anti"), F.lit(0), is_new=True),
-            _placed(ranked, section, is_new=True),
-            _placed(ranked.where(is_recent), section + 1, is_new=False),
-            _placed(pinned, F.col("later"), is_new=False),
-        ]
+    short_ones = _placed(rows.join(long_ones, "conversation", "left_anti"), F.lit(0), is_new=True)
+    return short_ones.unionByName(_planned_sections(rows.join(long_ones, "conversation"), budget))
+
+
+def _planned_sections(rows: DataFrame, budget: Budget) -> DataFrame:
+    turn, position, start = F.col("turn"), F.col("position"), F.col("start")
+    ranked = numbered(rows, ["conversation", "turn"], new_folder(rows.sparkSession, "long_turns"))
+    written = formatted_turn(turn.role, turn.text)
+    counted = ranked.withColumn("tokens", _tokens(turn, written, budget))
+    starts = store(ranked.groupBy("conversation").agg(F.min(position).alias("position")), "starts")
+    system_tokens = F.when(turn.role == SYSTEM_ROLE, F.col("tokens")).otherwise(0)
+    openings = counted.join(starts.select(position), "position").select(
+        "conversation", "turn", position.alias("start"), system_tokens.alias("system_tokens")
     )
-
-
-def _placed(rows: DataFrame, section: Column, is_new: bool) -> DataFrame:
+    openings = store(openings, "openings")
+    limits = budget.tokens, budget.history_turns, budget.history_tokens
+    spans = plan_spans(counted.join(openings.drop("turn"), "conversation"), *limits)
+    spans = spans.withColumn("section", position - start)
+
+    section, has_system = F.col("section"), F.col("system_tokens") > 0
+    repeats_system = has_system & (section > 0)
+    earliest = F.greatest(position - budget.history_turns, start + repeats_system.cast("int"))
+    members = spans.withColumn("position", F.explode(F.sequence(earliest, F.col("end") - 1)))
+    members = members.select("position", "start", "section").join(ranked, "position")
+    pinned = spans.where(repeats_system).join(openings.drop("system_tokens"), "start")
+    placed = _placed(members, section, is_new=position - start >= section)
+    return placed.unionByName(_placed(pinned, section, is_new=False))
+
+
+def _placed(rows: DataFrame, section: Column, is_new: Column | bool) -> DataFrame:
     place = section.cast("long").alias("section"), F.lit(is_new).alias("is_new")
     size = F.col("size") if "size" in rows.columns else F.lit(None).cast("long").alias("size")
     return rows.select("conversation", "turn", size, *place)
@@ -155,11 +179,19 @@ def _formatted(row: Column, budget: Budget) -> Column:
             role=row.turn.role,
             written=written,
             header=F.length(parts.header),
-            tokens=budget.count_tokens(written),
+            tokens=_tokens(row.turn, written, budget),
         )
 
-    header = F.concat(F.lit(TURN_MARK), escaped(row.turn.role), F.lit(TEXT_MARK))
-    return let(record(header=header, body=escaped(row.turn.text)), described)
+    return let(record(header=_header(row.turn.role), body=escaped(row.turn.text)), described)
+
+
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(TURN_MARK), escaped(role), F.lit(TEXT_MARK))
+
+
+def _tokens(turn: Column, written: Column, budget: Budget) -> Column:
+    given = [turn.tokens] if budget.counted_in else []
+    return F.greatest(F.coalesce(*given, budget.count_tokens(written)), F.lit(1))
 
 
 def _windows(turns: Column, budget: Budget) -> Column:

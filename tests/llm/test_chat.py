@@ -5,11 +5,13 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyhouse.llm import chat
-from tallyhouse.llm.chat import Budget, chat_windows, parsed_turns
+from tallyhouse.llm.chat import Budget, chat_windows, formatted_turn, parsed_turns
+from tallyhouse.llm.tables import read_table
 from tallyhouse.session import overridden
-from tests.llm.support import assert_ignores_other_columns
+from tests.llm.support import assert_ignores_other_columns, tokenizer_file
 from tests.support import physical_plan, rows
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -21,7 +23,7 @@ def written(turns):
     return "".join(f"<turn>{role}<text>{text}</turn>" for role, text in turns)
 
 
-def windows_one_by_one(conv_id, turns, budget, section_turns):
+def windows_one_by_one(conv_id, turns, budget):
     pinned, first = int(turns[0][0] == "system"), 0
 
     def fits(start, end):
@@ -34,7 +36,7 @@ def windows_one_by_one(conv_id, turns, budget, section_turns):
             if len(written(turns[start - 1 : first])) > budget.history_tokens:
                 break
             start -= 1
-        while end < len(turns) and end % section_turns and fits(start, end + 1):
+        while end < len(turns) and fits(start, end + 1):
             end += 1
         shown = turns[:pinned] + turns[start:end]
         repeated, text, spans = len(shown) - (end - first), written(shown), []
@@ -45,20 +47,47 @@ def windows_one_by_one(conv_id, turns, budget, section_turns):
         first = end
 
 
-@pytest.mark.parametrize("section_turns", [256, 7])
-def test_windows_equal_those_built_turn_by_turn(frame, monkeypatch, section_turns):
-    monkeypatch.setattr(chat, "SECTION_TURNS", section_turns)
+@pytest.mark.parametrize("gathered_turns", [256, 7, 0])
+def test_windows_equal_those_built_turn_by_turn(frame, monkeypatch, gathered_turns):
+    monkeypatch.setattr(chat, "GATHERED_TURNS", gathered_turns)
     chance, table, expected = random.Random(8), [], []
     for conv_id in range(40):
         roles = ["system"] * (conv_id % 2) + ["user", "assistant"] * 20
         sizes = chance.choices([0, 3, 10, 25, 60, 250], [2, 6, 6, 4, 2, 1], k=1 + conv_id // 2)
         turns = [(role, "é" * size) for role, size in zip(roles, sizes)]
         table += [(conv_id, 10 * i, *turn) for i, turn in enumerate(turns)]
-        expected += windows_one_by_one(conv_id, turns, BY_LENGTH, section_turns)
+        expected += windows_one_by_one(conv_id, turns, BY_LENGTH)
     chance.shuffle(table)
     assert rows(chat_windows(frame(TURNS, table), BY_LENGTH), *COLUMNS) == expected
 
 
+@pytest.mark.parametrize("tokens", [300, 40_000])
+def test_a_long_conversation_is_cut_by_the_budget_alone(frame, tokens):
+    chance, budget = random.Random(10), Budget(tokens, 3, 100, F.length)
+    roles = ["system", *["user", "assistant"] * 500]
+    turns = [(role, "x" * chance.randrange(12)) for role in roles]
+    found = chat_windows(frame(TURNS, [(1, i, *turn) for i, turn in enumerate(turns)]), budget)
+    assert rows(found, *COLUMNS) == list(windows_one_by_one(1, turns, budget))
+
+
+def test_no_window_exceeds_the_budget_by_a_real_tokenizer(spark, frame, data_root):
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    chinese = frame(TURNS, [(-1, i, "user", "今天天气很好，我们去公园散步吧。" * 5) for i in range(60)])
+    sample = read_table(spark, str(data_root / "sf0.1"), "conversations")
+    windows = rows(chat_windows(sample.unionByName(chinese)), "text", "n_tokens")
+    actual = tokenizer.encode_batch([text for text, _ in windows])
+    assert all(len(encoding) <= estimate for encoding, (_, estimate) in zip(actual, windows))
+    assert all(estimate <= 2048 or text.count("<turn>") <= 2 for text, estimate in windows)
+
+
+def test_counts_of_a_real_tokenizer_can_be_given(frame):
+    table = [(1, i, "user", "ab", count) for i, count in enumerate([6, 4, 0, None])]
+    turns = frame(f"{TURNS}, size int", table)
+    budget = Budget(10, history_turns=0, count_tokens=F.length, counted_in="size")
+    assert rows(chat_windows(turns, budget), "first_turn", "n_tokens") == [(0, 10), (2, 1), (3, 25)]
+    assert rows(turns, formatted_turn("role", "text"))[0] == (written([("user", "ab")]),)
+
+
 def test_a_repeated_answer_is_shown_but_not_learned_again(frame):
     said = [("system", "S"), ("user", "u" * 40), ("assistant", "one"), ("user", "v" * 30)]
     turns = [(1, i, *turn) for i, turn in enumerate([*said, ("assistant", "two")])]
