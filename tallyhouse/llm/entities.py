@@ -1,15 +1,28 @@
 """Finding mentions of personal data, and the entity that each one refers to."""
 
+from collections.abc import Iterable, Mapping
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import let, record
-from tallyhouse.llm.names import GIVEN_NAMES, TITLES
+from tallyhouse.llm.names import GENDER_OF_NAME, GENDER_OF_TITLE, PARTICLES
+
+# Where no space sets words apart, a token ends at the change to or from another script.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{IsThai}ー]"
+_SPACED = rf"[A-Za-z0-9[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]"
+_WORD_START = f"(?<![A-Za-z0-9])(?>(?<= )|(?<!{_SPACED}))"
+_TOKEN = f"(?:{_SPACED}++|(?<!{_UNSPACED}){_UNSPACED}++)"
 
-_WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_MAILBOX_SIGN = r"[\p{L}\p{N}._%+-]"
+# A mailbox of more than the usual 64 signs is tried only from its start, which keeps a scan linear.
 _EMAIL = (
-    r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){0,8}\.\p{L}{2,}"
+    rf"(?={_MAILBOX_SIGN}{{1,64}}+[@{_MAILBOX_SIGN}])"
+    rf"(?:(?={_MAILBOX_SIGN}{{1,64}}+@)|(?<![\p{{L}}\p{{N}}][._%+-]{{1,8}}))"
+    rf"{_TOKEN}(?:[._%+-]{{1,8}}+{_TOKEN})*+[._%+-]*+@"
+    rf"(?:{_TOKEN}(?:-++{_TOKEN})*+\.){{1,126}}(?=\p{{L}}{{2}}){_TOKEN}"
 )
 
 # Numbers by kind, in the order in which they are tried.
@@ -22,55 +35,115 @@ NUMBER_PATTERNS = {
         r"|\+\d(?:[ .-]?\(?\d\)?){6,13}[ .-]?\d)(?!\d)"
     ),
 }
-KINDS = ("email", *NUMBER_PATTERNS, "given_name", "family_name")
-
-_ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values()).split()
-_GIVEN, _TITLE = "|".join(_ALL_GIVEN_NAMES), "|".join(TITLES)
-_CAPITALIZED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{L}*+(?:-\p{Lu}\p{L}++)?"
-_TWO_CAPITALIZED = r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
-_FULL_NAME = (
-    rf"{_TWO_CAPITALIZED}{_WORD_START}(?:(?:(?:{_TITLE})\.? ){{1,3}}|(?=(?:{_GIVEN}) ))"
-    rf"((?:(?:{_GIVEN}) ){{0,3}}{_CAPITALIZED}){_WORD_END}"
-)
+NAME_KINDS = ("given_name", "family_name", "initial")
+KINDS = ("email", *NUMBER_PATTERNS, *NAME_KINDS)
+
 _STRUCTURED = rf"{_EMAIL}|(?=[\d+(])(?:{'|'.join(NUMBER_PATTERNS.values())})"
 _COUNTRY_CODE = r"^\+(?:[17]|\d{2,3}(?=\D)|\d{2})"
 
+_CAPITALIZED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{LC}*+(?:-\p{Lu}\p{LC}++)*+"
+_CAPITALS = r"(?:\p{Lu}['’])?\p{Lu}{2,}+(?:-\p{Lu}{2,}+)*+(?!\p{Ll})"
+_FILLERS = rf"(?:(?:{'|'.join(PARTICLES)})[ -]|\p{{Lu}}\. ?){{0,8}}+"
 
-def has_mentions(text: Column) -> Column:
-    """Whether ``mention_pattern`` finds anything in the text."""
-    return text.rlike(f"{_WORD_START}(?:{_STRUCTURED}|{_FULL_NAME})")
 
+class Detector:
+    """Finds structured personal data by its patterns, and names by how they begin.
 
-def mention_pattern(text: Column) -> Column:
-    """The regular expression for all mentions in this text.
+    A name follows a form of address, or a known given name leads it. It takes in the whole run of
+    capitalized words, initials and particles. A name in capitals cannot be told from what follows,
+    and ends one word after its given names. Its words are then mentions wherever they stand in the
+    same text.
 
-    A name is recognized where it follows a form of address, or a known given name leads it. Its
-    words are then mentions wherever they stand in the same text.
+    Args:
+        given_names: further given names, each with ``female``, ``male`` or None.
     """
-    words = F.split(F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME)), " "), " ")
-    longer_first = F.sort_array(F.array_remove(F.array_distinct(words), ""), asc=False)
-    names = F.transform(longer_first, lambda name: F.concat(F.lit("|"), name, F.lit(_WORD_END)))
-    return F.concat_ws("", F.lit(f"{_WORD_START}(?:{_STRUCTURED}"), names, F.lit(")"))
+
+    def __init__(self, given_names: Mapping[str, str | None] | None = None):
+        known = {**(given_names or {}), **GENDER_OF_NAME}
+        if odd := [name for name in known if not name.replace("-", "").isalpha()]:
+            raise ValueError(f"a given name must be one word, unlike {odd[0]!r}")
+        self._genders = {word.lower(): gender for word, gender in (known | GENDER_OF_TITLE).items()}
+        given, title = _any_of(known), _any_of(GENDER_OF_TITLE)
+        word = rf"(?!{title}\.? \p{{Lu}}){_CAPITALIZED}"
+        shouted = f"(?:{_CAPITALIZED}|{_CAPITALS})(?: {given}){{0,3}} {_FILLERS}{_CAPITALS}"
+        self._full_name = (
+            rf"(?=\p{{Lu}}[\p{{LC}}-]{{1,64}}+\.? {_FILLERS}\p{{Lu}})"
+            rf"(?:(?:{title}\.? ){{1,3}}|(?={given} {_FILLERS}(?:{_CAPITALIZED}|{_CAPITALS})))"
+            rf"({_FILLERS}(?:{shouted}|{_CAPITALIZED}|{_CAPITALS})(?: {_FILLERS}{word})*+)"
+        )
+
+    def has_mentions(self, text: Column) -> Column:
+        """Whether ``mention_pattern`` finds anything in the text."""
+        return text.rlike(f"{_WORD_START}(?:{_STRUCTURED}|{self._full_name})")
+
+    def name_parts(self, text: Column) -> Column:
+        """Each ``word`` of each name, whether it ``is_last`` in there, and the person's ``gender``.
+
+        That comes from the form of address, or else from a known given name.
+        """
+
+        def parts(name: Column) -> Column:
+            def described(words: Column) -> Column:
+                last = F.size(words) - 1
+                return F.transform(
+                    words, lambda word, i: record(word=word, is_last=i == last, gender=gender)
+                )
+
+            clues = F.transform(F.split(F.lower(name), r"[ .]+"), self._gender_of)
+            gender = F.get(F.array_compact(clues), 0)
+            untitled = F.regexp_extract(name, self._full_name, 1)
+            return let(F.regexp_extract_all(untitled, word_pattern, 0), described)
+
+        word_pattern = F.lit(f"{_CAPITALIZED}|{_CAPITALS}")
+        names = F.regexp_extract_all(text, F.lit(_WORD_START + self._full_name), 0)
+        return F.flatten(F.transform(F.array_distinct(names), parts))
+
+    def _gender_of(self, word: Column) -> Column:
+        def has(wanted: str) -> Column:
+            listed = [name for name, gender in self._genders.items() if gender == wanted]
+            return F.when(word.rlike(f"^{_any_of(listed)}$"), wanted)
+
+        return F.coalesce(has("female"), has("male"))
+
+
+def mention_pattern(name_words: Column) -> Column:
+    """The regular expression for all mentions in a text whose names have these words."""
+    spellings = F.transform(name_words, lambda word: F.array(word, F.upper(word), F.initcap(word)))
+    longer_first = F.sort_array(F.array_distinct(F.flatten(spellings)), asc=False)
+    word = F.concat(F.lit("(?:"), F.concat_ws("|", longer_first, F.lit(r"(?!))(?!\p{LC})")))
+    initial = F.lit(rf"|\p{{Lu}}(?=\. ?{_FILLERS}")
+    return F.concat(F.lit(f"{_WORD_START}(?:{_STRUCTURED}|"), word, initial, word, F.lit("))"))
 
 
 def entity_of(mention: Column) -> Column:
     """The ``kind`` and ``value`` behind a mention, the same for all ways of writing it.
 
-    Addresses are compared in lower case, and numbers by their digits without a country code.
+    Addresses and names are compared without their case, and numbers by their digits without a
+    country code. By itself, a word counts as a family name unless it is a common given name.
     """
 
     def described(kind: Column) -> Column:
         digits = F.regexp_replace(mention, rf"{_COUNTRY_CODE}|\D", "")
         value = F.when(kind == "email", F.lower(mention)).when(is_digit_string(kind), digits)
-        return record(kind=kind, value=value.otherwise(mention))
+        return record(kind=kind, value=value.otherwise(F.initcap(mention)))
 
-    kind = F.when(mention.contains("@"), "email")
+    kind = F.when(mention.contains("@"), "email").when(F.length(mention) == 1, "initial")
     for name, pattern in NUMBER_PATTERNS.items():
         kind = kind.when(mention.rlike(f"^{pattern}$"), name)
-    kind = kind.when(mention.isin(_ALL_GIVEN_NAMES), "given_name").otherwise("family_name")
-    return let(kind, described)
+    kind = kind.when(F.initcap(mention).isin(*GENDER_OF_NAME), "given_name")
+    return let(kind.otherwise("family_name"), described)
 
 
 def is_digit_string(kind: Column) -> Column:
     """Whether entities of this kind are just their digits, however those are grouped."""
     return kind.isin("card", "ssn", "phone")
+
+
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for the words as they are or in capitals, which branches on the first letter."""
+    spellings = sorted({spelling for word in words for spelling in (word, word.upper())})
+    branches = (
+        f"{letter}(?:{'|'.join(word[1:] for word in group)})"
+        for letter, group in groupby(spellings, lambda word: word[0])
+    )
+    return f"(?:{'|'.join(branches)})"

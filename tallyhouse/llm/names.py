@@ -22,15 +22,29 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
 }
 
-# Forms of address, after which a capitalized word is a name.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+GENDER_OF_NAME = {
+    name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names.split()
+}
+
+# Forms of address, after which a capitalized word is a name, with the gender that they tell.
+GENDER_OF_TITLE = {
+    **dict.fromkeys("Frau Madame Miss Mme Mrs Ms Señora Sra".split(), "female"),
+    **dict.fromkeys("Herr Monsieur Mr Señor Sr".split(), "male"),
+    **dict.fromkeys("Dr Prof".split()),
+}
+
+# Small words inside names. They tell nobody apart, and are left as they are.
+PARTICLES = "al bin da de del della den der di dos du ibn la le ten ter van von".split()
+
+# An initial is replaced by another letter of its alphabet.
+ALPHABETS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"
 
 
 class Syllables(NamedTuple):
-    """What the family names of a script are made of.
+    """What the invented names of a script are made of.
 
-    A name that ends like ``feminine_pattern`` is given the ``feminine`` ending, any other the
-    ``masculine`` one.
+    A family name that ends like ``feminine_pattern`` is given the ``feminine`` ending, any other
+    the ``masculine`` one. Given names end in ``male_given`` or ``female_given``.
     """
 
     consonants: str
@@ -38,12 +52,14 @@ class Syllables(NamedTuple):
     masculine: str
     feminine: str
     feminine_pattern: str
+    male_given: str
+    female_given: str
 
 
-FAMILY_NAME_SYLLABLES = {
-    "Cyrillic": Syllables("бвгдзклмнпрстф", "аеиоу", "нов", "нова", "[ая]$"),
-    "Greek": Syllables("βγδζθκλμνπρστφχ", "αειο", "πουλος", "πουλου", "[^ς]$"),
-    "Latin": Syllables("bdfghklmnprstvw", "aeiou", "n", "nova", "(?:ova|ová|eva|ska)$"),
+NAME_SYLLABLES = {
+    "Cyrillic": Syllables("бвгдзклмнпрстф", "аеиоу", "нов", "нова", "[ая]$", "мир", "мира"),
+    "Greek": Syllables("βγδζθκλμνπρστφχ", "αειο", "πουλος", "πουλου", "[^ς]$", "νος", "νη"),
+    "Latin": Syllables("bdfghklmnprstvw", "aeiou", "n", "nova", "(?:ova|ová|eva|ska)$", "ro", "ra"),
 }
 
 # The first and last of the letters that stand in for those of a script.

@@ -14,9 +14,15 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.entities import entity_of, has_mentions, is_digit_string, mention_pattern
+from tallyhouse.llm.entities import (
+    NAME_KINDS,
+    Detector,
+    entity_of,
+    is_digit_string,
+    mention_pattern,
+)
 from tallyhouse.llm.expressions import let, record
-from tallyhouse.llm.names import FAMILY_NAME_SYLLABLES, GIVEN_NAMES, LETTER_RANGES, Syllables
+from tallyhouse.llm.names import ALPHABETS, GIVEN_NAMES, LETTER_RANGES, NAME_SYLLABLES, Syllables
 from tallyhouse.llm.storage import Store, steps, store
 from tallyhouse.llm.tables import or_empty, text_columns
 from tallyhouse.operators.joins import union_all
@@ -24,8 +30,13 @@ from tallyhouse.operators.joins import union_all
 # After this many collisions an entity's format counts as full, and its surrogates grow longer.
 SAME_LENGTH_ATTEMPTS = 8
 
+# Further given names become part of a pattern that every task holds.
+MAX_GIVEN_NAMES = 20_000
 
-def replace_entities(documents: DataFrame, key: str) -> DataFrame:
+
+def replace_entities(
+    documents: DataFrame, key: str, given_names: DataFrame | None = None
+) -> DataFrame:
     """Per row: ``doc_id``, the rewritten ``text`` and its ``surrogates`` (``kind`` and ``text``).
 
     E-mail and IPv4 addresses, phone, card and social security numbers and personal names are
@@ -35,34 +46,46 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     Args:
         key: the secret that decides the surrogates. Its digest is part of Spark's plans, so keep
             event logs as private as the key.
+        given_names: up to ``MAX_GIVEN_NAMES`` rows of ``name`` and ``gender`` (``female``, ``male``
+            or null), by which names are found beside the common ones.
     """
-    rewritten = _rewritten(documents.select("doc_id", "text"), key)
+    rewritten = _rewritten(documents.select("doc_id", "text"), key, _detector(given_names))
     return rewritten.select("row.doc_id", "row.text", "surrogates")
 
 
-def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
+def pseudonymize(documents: DataFrame, key: str, given_names: DataFrame | None = None) -> DataFrame:
     """All rows and columns, with ``text`` as ``replace_entities`` gives it. ``n_chars`` follows."""
-    return _rewritten(documents, key).select("row.*")
+    return _rewritten(documents, key, _detector(given_names)).select("row.*")
+
+
+def _detector(given_names: DataFrame | None) -> Detector:
+    if given_names is None:
+        return Detector()
+    listed = given_names.where("name <> ''").groupBy("name").agg(F.mode("gender", True))
+    if len(rows := listed.take(MAX_GIVEN_NAMES + 1)) > MAX_GIVEN_NAMES:
+        raise ValueError(f"given_names must have at most {MAX_GIVEN_NAMES} names")
+    return Detector(dict(rows))
 
 
-def _rewritten(documents: DataFrame, key: str) -> DataFrame:
+def _rewritten(documents: DataFrame, key: str, detector: Detector) -> DataFrame:
     """Each document as ``row`` with its new text. Only those with mentions are stored or moved.
 
-    The tables that link originals to surrogates are removed before this returns.
+    The tables that link originals to surrogates are removed before this returns or raises.
     """
     if not key:
         raise ValueError("key must not be empty")
     text, whole_row = or_empty("text"), F.struct("*").alias("row")
-    clean = documents.where(~has_mentions(text)).select(whole_row, F.array().alias("surrogates"))
-    number, pattern = F.monotonically_increasing_id().alias("number"), F.col("pattern")
+    is_affected, pattern = detector.has_mentions(text), mention_pattern(F.col("parts.word"))
+    clean = documents.where(~is_affected).select(whole_row, F.array().alias("surrogates"))
+    number = F.monotonically_increasing_id().alias("number")
     with steps(documents.sparkSession, "surrogates") as save:
-        affected = documents.where(has_mentions(text))
-        affected = save(affected.select(whole_row, number, mention_pattern(text).alias("pattern")))
+        parts = detector.name_parts(text).alias("parts")
+        affected = save(documents.where(is_affected).select(whole_row, number, parts))
         found = F.regexp_extract_all("row.text", pattern, 0)
         mentions = affected.select("number", F.posexplode(found).alias("at", "mention"))
         mentions = save(mentions.withColumn("entity", entity_of(F.col("mention"))))
-        chosen = _distinct_surrogates(mentions.select("entity").distinct(), key, save)
-        kind = F.col("entity.kind")
+        entities = _with_roles(mentions, affected.select(F.inline("parts")))
+        chosen, kind = _distinct_surrogates(entities, key, save), F.col("kind")
         written = record(kind=kind, text=_styled(F.col("surrogate"), F.col("mention"), kind))
         in_order = F.sort_array(F.collect_list(record(at=F.col("at"), written=written))).written
         lists = mentions.join(chosen, "entity").groupBy("number").agg(in_order.alias("surrogates"))
@@ -75,32 +98,50 @@ def _rewritten(documents: DataFrame, key: str) -> DataFrame:
         return store(changed, "pseudonymized").unionByName(clean)
 
 
+def _with_roles(mentions: DataFrame, name_parts: DataFrame) -> DataFrame:
+    """Each ``entity`` with its ``kind`` and ``gender`` as the whole corpus tells them.
+
+    A word that never ends a name is a given name, of the gender that most of its bearers have.
+    """
+    word = record(kind=F.lit("family_name"), value=F.initcap("word")).alias("entity")
+    uses = name_parts.groupBy(word).agg(
+        F.bool_or("is_last").alias("is_last"), F.mode("gender", True).alias("gender")
+    )
+    kind = F.when(~F.col("is_last"), "given_name").otherwise(F.col("entity.kind"))
+    entities = mentions.select("entity").distinct()
+    return entities.join(uses, "entity", "left").select("entity", kind.alias("kind"), "gender")
+
+
 def _distinct_surrogates(entities: DataFrame, key: str, save: Store) -> DataFrame:
-    """Per ``entity``, a ``surrogate`` that equals no other one and no original of its kind.
+    """Per ``entity``: its ``kind``, and a ``surrogate`` unlike all others and originals of it.
 
-    Given names are the exception to the latter: they trade places within their list.
+    Common given names are the exception to the latter: they trade places within their list. So do
+    initials within their alphabet, and those of other letters may coincide.
     """
     entities = save(entities)
-    kind, value = F.col("entity.kind"), F.col("entity.value")
-    originals = entities.where(kind != "given_name").withColumn("surrogate", value)
-    rivals = Window.partitionBy(kind, "surrogate").orderBy("is_draw", value)
+    kind, value = F.col("kind"), F.col("entity.value")
+    is_traded = F.col("entity.kind").isin("given_name", "initial")
+    originals = entities.where(~is_traded).select("entity", kind, value.alias("surrogate"))
+    rivals = Window.partitionBy(kind, "surrogate").orderBy("is_draw", ~is_traded, value)
+    has_won = (F.row_number().over(rivals) == 1) | (kind == "initial")
     pending, settled = entities, []
     for attempt in count():
-        drawn = pending.withColumn("surrogate", _drawn(kind, value, key, attempt))
+        surrogate = _drawn(kind, value, F.col("gender"), key, attempt)
+        drawn = pending.withColumns({"surrogate": surrogate, "is_draw": F.lit(True)})
         taken = union_all([originals, *settled]).withColumn("is_draw", F.lit(False))
-        claims = taken.unionByName(drawn.withColumn("is_draw", F.lit(True)))
-        judged = save(claims.withColumn("won", F.row_number().over(rivals) == 1).where("is_draw"))
-        settled.append(judged.where("won").select("entity", "surrogate"))
-        pending = judged.where("NOT won").select("entity")
+        claims = taken.unionByName(drawn, allowMissingColumns=True)
+        judged = save(claims.withColumn("won", has_won).where("is_draw"))
+        settled.append(judged.where("won").select(*originals.columns))
+        pending = judged.where("NOT won").select(*entities.columns)
         if pending.isEmpty():
             return union_all(settled)
 
 
-def _drawn(kind: Column, value: Column, key: str, attempt: int) -> Column:
+def _drawn(kind: Column, value: Column, gender: Column, key: str, attempt: int) -> Column:
     """An entity's surrogate for one attempt."""
     secret = hashlib.sha256(key.encode()).hexdigest()
     growth = max(attempt - SAME_LENGTH_ATTEMPTS + 1, 0)
-    padding = F.lit("0" * growth)
+    padding, traded = F.lit("0" * growth), _traded_names(key)[value]
 
     def keyed(*parts: Column) -> Column:
         return F.sha2(F.concat_ws(":", F.lit(secret), *parts, F.lit(secret)), 256)
@@ -117,8 +158,8 @@ def _drawn(kind: Column, value: Column, key: str, attempt: int) -> Column:
             .when(kind == "card", let(number, lambda digits: _with_check_digit(digits, value)))
             .when(is_digit_string(kind), number)
             .when(kind == "ip", F.concat(_address(value, seed), _scrambled(padding, seed)))
-            .when(kind == "given_name", _traded_names(key)[value])
-            .otherwise(_family_name(value, seed, attempt))
+            .when(kind == "initial", F.coalesce(traded, _scrambled(value, seed)))
+            .otherwise(F.coalesce(traded, _invented_name(value, kind, gender, seed, attempt)))
         )
 
     return let(keyed(kind, F.lit(attempt), value), invent)
@@ -177,16 +218,22 @@ def _address(original: Column, seed: Column) -> Column:
 
 
 def _traded_names(key: str) -> Column:
-    """A map from each given name to the next one in a keyed shuffle of its list."""
+    """A map from each common given name or initial to the next in a keyed shuffle of its list."""
     old, new = [], []
-    for names in GIVEN_NAMES.values():
-        ring = sorted(names.split(), key=lambda n: hmac.digest(key.encode(), n.encode(), "sha256"))
+    for names in (*map(str.split, GIVEN_NAMES.values()), *ALPHABETS):
+        ring = sorted(names, key=lambda n: hmac.digest(key.encode(), n.encode(), "sha256"))
         old, new = old + ring, new + ring[1:] + ring[:1]
     return F.str_to_map(F.lit(",".join(f"{name}:{other}" for name, other in zip(old, new))))
 
 
-def _family_name(original: Column, seed: Column, attempt: int) -> Column:
-    """A pronounceable name in the original's script, with an ending of the same gender."""
+def _invented_name(
+    original: Column, kind: Column, gender: Column, seed: Column, attempt: int
+) -> Column:
+    """A pronounceable name in the original's script, with an ending of the same gender.
+
+    A given name whose gender nothing tells is taken for female if it ends as those often do.
+    """
+    is_female = F.coalesce(gender == "female", original.rlike("[aаяαη]$"))
 
     def invented(parts: Syllables) -> Column:
         def letter(place: Column) -> Column:
@@ -195,15 +242,17 @@ def _family_name(original: Column, seed: Column, attempt: int) -> Column:
 
         syllables = F.greatest(F.lit(2), F.floor(F.length(original) / 3)) + attempt // 2
         stem = F.transform(F.sequence(F.lit(0), 2 * syllables - 1), letter)
-        ending = F.when(original.rlike(parts.feminine_pattern), parts.feminine)
+        given = F.when(is_female, parts.female_given).otherwise(parts.male_given)
+        ending = F.when(kind == "given_name", given)
+        ending = ending.when(original.rlike(parts.feminine_pattern), parts.feminine)
         return F.initcap(F.concat_ws("", stem, ending.otherwise(parts.masculine)))
 
     in_script = (
         F.when(original.rlike(rf"^\p{{Is{script}}}"), invented(parts))
-        for script, parts in FAMILY_NAME_SYLLABLES.items()
+        for script, parts in NAME_SYLLABLES.items()
         if script != "Latin"
     )
-    return F.coalesce(*in_script, invented(FAMILY_NAME_SYLLABLES["Latin"]))
+    return F.coalesce(*in_script, invented(NAME_SYLLABLES["Latin"]))
 
 
 def _styled(surrogate: Column, mention: Column, kind: Column) -> Column:
@@ -212,9 +261,8 @@ def _styled(surrogate: Column, mention: Column, kind: Column) -> Column:
     def digits_in(text: Column) -> Column:
         return F.regexp_count(text, F.lit(r"\d"))
 
-    def recased(character: Column, place: Column) -> Column:
-        is_capital = mention.substr(place + 1, F.lit(1)).rlike(r"\p{Lu}")
-        return F.when(is_capital, F.upper(character)).otherwise(character)
+    def recased(new: Column, old: Column) -> Column:
+        return F.when(old.rlike(r"^\P{Ll}*+$(?<=\p{Lu})"), F.upper(new)).otherwise(new)
 
     def renumbered(character: Column, place: Column) -> Column:
         position = original_digits - digits_in(F.substr(mention, place + 2))
@@ -224,5 +272,10 @@ def _styled(surrogate: Column, mention: Column, kind: Column) -> Column:
     original_digits = F.length("entity.value")
     grown = F.substr(surrogate, original_digits + 1)
     number = F.concat_ws("", F.transform(_characters(mention), renumbered), grown)
-    address = F.array_join(F.transform(_characters(surrogate), recased), "")
-    return F.when(kind == "email", address).when(is_digit_string(kind), number).otherwise(surrogate)
+    address = F.array_join(F.zip_with(_characters(surrogate), _characters(mention), recased), "")
+    return (
+        F.when(kind == "email", address)
+        .when(is_digit_string(kind), number)
+        .when(kind.isin(*NAME_KINDS), recased(surrogate, mention))
+        .otherwise(surrogate)
+    )

@@ -7,8 +7,10 @@ import pytest
 from tallyhouse.llm import surrogates
 from tallyhouse.llm.names import GIVEN_NAMES
 from tallyhouse.llm.surrogates import pseudonymize, replace_entities
+from tallyhouse.sources.files import list_names
+from tallyhouse.workspace import shared_folder
 from tests.llm.support import CLASHING_NAMES, prose, with_clashing_columns
-from tests.support import rows
+from tests.support import rows, stop_before_call
 
 KEY = "made-up key"
 TEXTS = {
@@ -19,13 +21,19 @@ TEXTS = {
     "phones": "+1 (504) 555-0123 / 504.555.0123 / +15045550123 / +44 20 7946 0000",
     "cards": "4111 1111 1111 1111 / 4111111111111111 / 0595765450607129",
     "others": "(10.200.3.45) 123-45-6789",
+    "unlisted": "Mrs. Zelda Jones and Mr. Yorick de la Vega; Dr. Zelda Jones. Later Zelda left.",
+    "middles": "John F. Kennedy met Mary Ann Smith and Prof. J.R. O'Neil-Hart. Plan F. failed.",
+    "supplied": "Barack Obama told JOHN SMITH THE NEWS, and Smith left.",
+    "unspaced": "请致电555-123-4567或地址192.168.1.20请联系zhang@example.com谢谢Anna Schmidt女士",
+    "long": f"Write to...{'x' * 70}@example.com today",
     "clean": "Anna left. Version 1.2.3.4.5 of 2024-01-31, 999.1.1.1, a@b, 12345678901234567890.",
 }
 
 
 @pytest.fixture(scope="module")
-def rewritten(corpus):
-    found = replace_entities(corpus(TEXTS.values()), KEY)
+def rewritten(corpus, frame):
+    given_names = frame("name string, gender string", [("Barack", "male"), (None, None)] * 2)
+    found = replace_entities(corpus(TEXTS.values()), KEY, given_names)
     return dict(zip(TEXTS, (text for _, text in rows(found, "doc_id", "text"))))
 
 
@@ -54,6 +62,51 @@ def test_names_keep_their_script_and_gendered_endings(rewritten):
     assert set(rewritten["scripts"].split()) & set(TEXTS["scripts"].split()) == {"и"}
 
 
+def replaced_parts(rewritten, case, shape):
+    """The groups of the shape in the rewritten text, none of which the original has as a word."""
+    parts = re.fullmatch(shape, rewritten[case]).groups()
+    assert not set(parts) & set(re.findall(r"[A-Za-z]{2,}|[\d.-]+", TEXTS[case]))
+    return parts
+
+
+def test_an_unlisted_given_name_takes_its_gender_from_the_title(rewritten):
+    shape = r"Mrs\. (\w+ra) (\w+) and Mr\. (\w+ro) de la (\w+); Dr\. \1 \2\. Later \1 left\."
+    assert len(set(replaced_parts(rewritten, "unlisted", shape))) == 4
+
+
+def test_initials_and_middle_names_do_not_end_a_name(rewritten):
+    shape = r"(\w+) ([^F])\. (\w+) met (\w+) (\w+ra) (\w+) and Prof\. ([^J])\.([^R])\. (\w+)\. "
+    man, _, _, woman, *_ = replaced_parts(rewritten, "middles", shape + r"Plan F\. failed\.")
+    assert is_given(man, "Latin", "male") and is_given(woman, "Latin", "female")
+
+
+def test_supplied_names_and_names_in_capitals_are_found(rewritten):
+    shape = r"(\w+ro) (\w+) told ([^a-z ]+) ([A-Z]+) THE NEWS, and (\w+) left\."
+    *_, given, shouted, family = replaced_parts(rewritten, "supplied", shape)
+    assert shouted == family.upper() and rewritten["middles"].upper().startswith(f"{given} ")
+
+
+def test_a_change_of_script_ends_a_mention(rewritten):
+    shape = r"请致电([\d-]{12})或地址([\d.]{12})请联系([a-z]{5})@([a-z]{7})\.com谢谢(\w+) (\w+)女士"
+    replaced_parts(rewritten, "unspaced", shape)
+
+
+def test_a_mailbox_of_any_length_is_replaced(rewritten):
+    replaced_parts(rewritten, "long", r"Write \w\w\.\.\.([a-z]{70})@([a-z]{7})\.com today")
+
+
+def test_a_failed_run_leaves_no_table_of_originals(spark, corpus):
+    before = list_names(spark, shared_folder(spark))
+    with stop_before_call(surrogates, "store", 0):
+        replace_entities(corpus([TEXTS["emails"]]), KEY)
+    assert list_names(spark, shared_folder(spark)) == before
+
+
+def test_long_lookalikes_are_scanned_in_linear_time(corpus):
+    texts = [unit * 200_000 for unit in ("a.", "李", "李.", "Ab ", "Ab-", "A. ", "de ")]
+    assert rows(replace_entities(corpus(texts), KEY), "doc_id", "text") == list(enumerate(texts))
+
+
 def test_addresses_keep_their_shape_and_their_common_domain(rewritten):
     capitals, small, foreign = rewritten["emails"].removesuffix(".").split(", ")
     assert re.fullmatch(r"[A-Z][a-z]\.[A-Z][a-z]{2}\d@[A-Z][a-z]{3}\.[a-z]{7}\.com", capitals)
