@@ -183,7 +183,7 @@ _OPENINGS_AND_RESTS = (
     (Template("Unlicense", _UNLICENSE, ("free and unencumbered",)), "," + _UNLICENSE_ENDING),
 )
 
-TEMPLATES = (
+_WORDED = (
     *(opening for opening, _ in _OPENINGS_AND_RESTS),
     *(opening._replace(text=opening.text + rest) for opening, rest in _OPENINGS_AND_RESTS),
     *(
@@ -201,3 +201,7 @@ TEMPLATES = (
     ),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved", ("All rights reserved",)),
 )
+
+_TAGS = {each.license: f"SPDX-License-Identifier: {each.license}" for each in _WORDED}
+
+TEMPLATES = (*_WORDED, *(Template(identifier, tag, (tag,)) for identifier, tag in _TAGS.items()))

@@ -1,16 +1,17 @@
 """Finding license notices by conditional compression.
 
-Wherever the text around legal terms has a template's essential phrases, a block sized to that
-template is compared with it word by word, which settles the license and lists what was changed.
-The block is also compressed once by itself and once with the template as a raw Zstandard
-dictionary. The bytes that a template saves, as a share of what it saves on its own text, rank the
-templates that agree equally well. They rule none out, because a one-line notice saves no more than
-sizes vary by chance. Nothing is shuffled.
+The text around each legal term is cut into blocks that are sized to the templates. Each block is
+compressed once by itself and once with each template as a raw Zstandard dictionary. The bytes that
+a template saves, as a share of what it saves on its own text, rank the templates. The winners are
+then compared with the text word by word, which settles the license and lists what was changed.
+
+A one-line notice saves hardly more than sizes vary by chance. As a backstop, such a template is
+therefore also compared wherever its essential phrases occur. Nothing is shuffled.
 """
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
@@ -31,6 +32,11 @@ LEGAL_TERMS = r"(?i)licen[sc]|copyright|rights|permission|redistribut|warrant|pu
 COMPRESSION_LEVEL = 12
 MIN_COVERAGE = 0.8
 
+# A template wins a block with this reduction, if it also has this share of the block's best one.
+MIN_REDUCTION = 0.25
+SHARE_OF_BEST = 0.33
+ONE_LINE_WORDS = 16
+
 # How many foreign words each matching word of a notice can make up for.
 GAP_PER_WORD = 2
 
@@ -43,12 +49,13 @@ def find_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     """Per row: ``doc_id`` and all of its license ``notices``, in order and without overlaps.
 
     A notice has its ``license``, ``start`` and ``end`` in code points, the size ``reduction`` by
-    which its template ranked, the ``coverage`` of the template's words, and the ``differences``
-    between what was ``expected`` and what was ``found``. Case, punctuation and line breaks make no
-    difference. Where templates compete for the same words, the one with the most matching words
-    less differing ones wins, and then the one that ranked higher; but the opening of a license
-    yields to a longer wording that continues it. Null and empty texts have no notices, and
-    repeated rows get a row each.
+    which its template won (null if only the backstop found it), the ``coverage`` of the template's
+    words, and the ``differences`` between what was ``expected`` and what was ``found``.
+
+    Case, punctuation and line breaks make no difference. Where templates compete for the same
+    words, the one with the most matching words less differing ones wins, and then the one that
+    ranked higher; but the opening of a license yields to a longer wording that continues it. Null
+    and empty texts have no notices, and repeated rows get a row each.
     Long texts are read whole, an empty table gives no rows, and other columns are ignored.
     """
     notices = text_function(LicenseScanner(templates).scan, NOTICES)
@@ -61,12 +68,14 @@ class _Wording:
     def __init__(self, template: Template):
         self.license = template.license
         self.words = _normalized(WORD.findall(template.text))
+        self.distinct = set(self.words)
         self.essential = [_spaced(_normalized(WORD.findall(text))) for text in template.essential]
         own = _spaced(self.words)
         dictionary = zstandard.ZstdCompressionDict(own, zstandard.DICT_TYPE_RAWCONTENT)
         self.compress = zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary).compress
-        self.own_saving = _compressed_size(own) - len(self.compress(own))
+        self.own_saving = max(_compressed_size(own) - len(self.compress(own)), 1)
         self.anchors = self._anchors()
+        self.cell_words = 1 << (len(self.words) - 1).bit_length()
 
     def _anchors(self) -> list[tuple[int, list[str]]]:
         """Phrases, each after its position, of which every notice has at least one unchanged.
@@ -87,10 +96,11 @@ class _Wording:
 
 
 class _Candidate(NamedTuple):
-    """A phrase that a template shares with a stretch of words."""
+    """A phrase that a template shares with a stretch of words, and what it won with there."""
 
     wording: _Wording
     anchor: Match
+    reduction: float | None
 
     def block(self, taken: bytearray) -> range:
         """The free words that a notice with this phrase can reach. Empty if the phrase is taken."""
@@ -113,7 +123,7 @@ class _Reading(NamedTuple):
     first: int
     end: int
     license: str
-    reduction: float
+    reduction: float | None
     coverage: float
     differences: list[tuple[str, str]]
 
@@ -134,7 +144,7 @@ class LicenseScanner:
 
     def scan(self, texts: list[bytes]) -> list[list[tuple]]:
         """The ``NOTICES`` of each text."""
-        has_terms = pc.match_substring_regex(pa.array(texts, pa.large_binary()), LEGAL_TERMS)
+        has_terms = pc.match_substring_regex(pa.array(texts, pa.large_binary()), self._screen)
         return [
             list(self.notices(text.decode(errors="replace"))) if is_candidate else []
             for text, is_candidate in zip(texts, has_terms.to_pylist())
@@ -142,9 +152,12 @@ class LicenseScanner:
 
     def notices(self, text: str) -> Iterator[tuple]:
         """The notices of one text."""
-        for start, end in self._candidate_stretches(text):
+        for terms in self._nearby_terms(text):
+            start, end = max(terms[0].start() - self._reach, 0), terms[-1].end() + self._reach
             places = list(WORD.finditer(text, start, end))
-            for reading in self._read_stretch(_normalized(place[0] for place in places)):
+            words, ends = _normalized(place[0] for place in places), [p.end() for p in places]
+            winners = self._winners(words, [bisect_right(ends, term.start()) for term in terms])
+            for reading in _read_stretch(words, self._candidates(words, winners)):
                 span = places[reading.first].start(), places[reading.end - 1].end()
                 yield reading.license, *span, *reading[-3:]
 
@@ -162,81 +175,123 @@ class LicenseScanner:
         parts = (re.split(LEGAL_TERMS, template.text) for template in self._templates)
         return 2 * max(len(part) for between in parts for part in between)
 
-    def _candidate_stretches(self, text: str) -> list[list[int]]:
-        stretches = []
-        for term in re.finditer(LEGAL_TERMS, text):
-            if not stretches or stretches[-1][1] < term.start() - self._reach:
-                stretches.append([max(term.start() - self._reach, 0), 0])
-            stretches[-1][1] = term.end() + self._reach
-        return stretches
+    @cached_property
+    def _screen(self) -> str:
+        """A pattern for the legal terms, and for phrases that name a license without any."""
+        one_liners = (t for t in self._templates if len(WORD.findall(t.text)) <= ONE_LINE_WORDS)
+        phrases = {phrase for template in one_liners for phrase in template.essential}
+        names = (WORD.findall(p) for p in sorted(phrases) if not re.search(LEGAL_TERMS, p))
+        patterns = (r"\W*".join(map(re.escape, name)) for name in names if name)
+        return "|".join([LEGAL_TERMS, *patterns])
+
+    def _nearby_terms(self, text: str) -> list[list[re.Match]]:
+        """What the screen finds, in groups so far apart that no notice reaches two of them."""
+        groups = []
+        for term in re.finditer(self._screen, text):
+            if not groups or term.start() - groups[-1][-1].end() > 2 * self._reach:
+                groups.append([])
+            groups[-1].append(term)
+        return groups
+
+    def _winners(self, words: list[str], terms: list[int]) -> dict[tuple[_Wording, int], float]:
+        """The reductions of the templates that win a block, by template and cell.
+
+        For a template, the words are divided into cells at least as long as it is. A cell with a
+        legal term makes a block with its two neighbors. Words that no template has would only add
+        noise to the sizes, and are left out.
+        """
+        winners = {}
+        for size in {wording.cell_words for wording in self._wordings}:
+            rivals = [wording for wording in self._wordings if wording.cell_words == size]
+            for cell in {place // size for place in terms}:
+                around = words[max(cell - 1, 0) * size : (cell + 2) * size]
+                block = _spaced([word for word in around if word in self._vocabulary])
+                reductions = _reductions(block, rivals)
+                needed = max(MIN_REDUCTION, SHARE_OF_BEST * max(reductions))
+                winners |= {(w, cell): r for w, r in zip(rivals, reductions) if r >= needed}
+        return winners
+
+    def _candidates(
+        self, words: list[str], winners: dict[tuple[_Wording, int], float]
+    ) -> list[_Candidate]:
+        """Where to lay each winner, and each one-line template, over the words; in order."""
+
+        def won_near(wording: _Wording, place: int) -> float | None:
+            cell, reach = place // wording.cell_words, 1 + GAP_PER_WORD
+            near = {(wording, other) for other in range(cell - reach, cell + reach + 1)}
+            return max((winners[block] for block in near if block in winners), default=None)
 
-    def _candidates(self, words: list[str]) -> list[_Candidate]:
-        """Every place of every anchor of the templates whose essential phrases occur, in order."""
         spaced, places = _spaced(words), defaultdict(list)
         for place, word in enumerate(words):
             places[word].append(place)
-        candidates = (
-            _Candidate(wording, Match(at, place, len(phrase)))
+        laid = (
+            _Candidate(wording, Match(at, place, len(phrase)), won_near(wording, place))
             for wording in self._wordings
             if all(essential in spaced for essential in wording.essential)
             for at, phrase in wording.anchors
             for place in places[phrase[0]]
             if words[place : place + len(phrase)] == phrase
         )
-        return sorted(candidates, key=lambda candidate: candidate.anchor.b)
-
-    def _read_stretch(self, words: list[str]) -> list[_Reading]:
-        """Settle notices best first. The blocks that one cuts into are read again without it."""
-        candidates, taken = self._candidates(words), bytearray(len(words))
-        places = [candidate.anchor.b for candidate in candidates]
-        reach = (1 + GAP_PER_WORD) * max((len(c.wording.words) for c in candidates), default=0)
-        blocks, readings, queue, settled = {}, {}, [], []
-
-        def near(first: int, end: int) -> range:
-            return range(bisect_left(places, first - reach), bisect_left(places, end + reach))
-
-        def read(indexes: range) -> None:
-            for index in indexes:
-                if (block := candidates[index].block(taken)) == blocks.get(index):
-                    continue
-                reading = self._read_block(candidates[index], words, block) if block else None
-                blocks[index], readings[index] = block, reading
-                if reading:
-                    heappush(queue, (-reading.agreement, -reading.reduction, index, reading))
-
-        read(near(0, len(words)))
-        while queue:
-            *_, index, best = heappop(queue)
-            if readings[index] is not best:
-                continue
-            rivals = filter(None, (readings[other] for other in near(best.first, best.end)))
-            if any(rival.continues(best) for rival in rivals):
-                # Read again once a notice nearby is settled, which may take the continuation.
-                del blocks[index]
-                continue
-            settled.append(best)
-            taken[best.first : best.end] = b"\1" * (best.end - best.first)
-            read(near(best.first - reach, best.end + reach))
-        return sorted(settled, key=lambda reading: reading.first)
-
-    def _read_block(self, candidate: _Candidate, words: list[str], block: range) -> _Reading | None:
-        """The candidate's notice within a block of the words, if it is confirmed."""
-        (wording, anchor), offset = candidate, block.start
-        inside = words[offset : block.stop]
-        reading = _confirmed(wording, inside, anchor._replace(b=anchor.b - offset))
-        return reading and reading._replace(
-            first=offset + reading.first,
-            end=offset + reading.end,
-            reduction=self._reduction(wording, inside),
-        )
+        chosen = (c for c in laid if c.reduction or len(c.wording.words) <= ONE_LINE_WORDS)
+        return sorted(chosen, key=lambda candidate: candidate.anchor.b)
 
-    def _reduction(self, wording: _Wording, words: list[str]) -> float:
-        """What the template saves on a block, as a share of what it saves on its own text.
 
-        Words that no template has would only add noise to the sizes, and are left out.
-        """
-        block = _spaced([word for word in words if word in self._vocabulary])
-        return (_compressed_size(block) - len(wording.compress(block))) / wording.own_saving
+def _reductions(block: bytes, wordings: list[_Wording]) -> list[float]:
+    """What each template saves on a block, as a share of what it saves on its own text.
+
+    A block that lacks most of a template's words is no candidate for it, and saves nothing.
+    """
+    alone, present = _compressed_size(block), set(block.decode().split())
+    return [
+        (alone - len(wording.compress(block))) / wording.own_saving
+        if 2 * len(wording.distinct & present) > len(wording.distinct)
+        else 0
+        for wording in wordings
+    ]
+
+
+def _read_stretch(words: list[str], candidates: list[_Candidate]) -> list[_Reading]:
+    """Settle notices best first. The blocks that one cuts into are read again without it."""
+    taken = bytearray(len(words))
+    places = [candidate.anchor.b for candidate in candidates]
+    reach = (1 + GAP_PER_WORD) * max((len(c.wording.words) for c in candidates), default=0)
+    blocks, readings, queue, settled = {}, {}, [], []
+
+    def near(first: int, end: int) -> range:
+        return range(bisect_left(places, first - reach), bisect_left(places, end + reach))
+
+    def read(indexes: range) -> None:
+        for index in indexes:
+            if (block := candidates[index].block(taken)) == blocks.get(index):
+                continue
+            reading = _read_block(candidates[index], words, block) if block else None
+            blocks[index], readings[index] = block, reading
+            if reading:
+                heappush(queue, (-reading.agreement, -(reading.reduction or 0), index, reading))
+
+    read(near(0, len(words)))
+    while queue:
+        *_, index, best = heappop(queue)
+        if readings[index] is not best:
+            continue
+        rivals = filter(None, (readings[other] for other in near(best.first, best.end)))
+        if any(rival.continues(best) for rival in rivals):
+            # Read again once a notice nearby is settled, which may take the continuation.
+            del blocks[index]
+            continue
+        settled.append(best)
+        taken[best.first : best.end] = b"\1" * (best.end - best.first)
+        read(near(best.first - reach, best.end + reach))
+    return sorted(settled, key=lambda reading: reading.first)
+
+
+def _read_block(candidate: _Candidate, words: list[str], block: range) -> _Reading | None:
+    """The candidate's notice within a block of the words, if it is confirmed."""
+    (wording, anchor, reduction), offset = candidate, block.start
+    reading = _confirmed(wording, words[offset : block.stop], anchor._replace(b=anchor.b - offset))
+    return reading and reading._replace(
+        first=offset + reading.first, end=offset + reading.end, reduction=reduction
+    )
 
 
 def _confirmed(wording: _Wording, words: list[str], anchor: Match) -> _Reading | None:

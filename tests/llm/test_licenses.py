@@ -156,3 +156,41 @@ def test_neighboring_licenses_keep_their_own_disclaimers():
 def test_published_wordings_are_there_to_their_last_words(name, ending):
     texts = [" ".join(each.text.split()) for each in TEMPLATES if each.license == name]
     assert any(text.endswith(ending) for text in texts)
+
+
+def test_tags_and_names_without_a_legal_term_are_found(corpus):
+    tags = [f"// SPDX-License-Identifier: {name}" for name in ("MIT", "GPL-2.0-or-later")]
+    found = find_licenses(corpus(["Released under CC BY-SA 4.0", *tags, "CC BY-SA 4.0 is long"]))
+    named = [names for _, names in rows(found, "doc_id", "notices.license")]
+    assert named == [["CC-BY-SA-4.0"], ["MIT"], ["GPL-2.0-or-later"], []]
+
+
+def with_equal_reductions(monkeypatch, value):
+    monkeypatch.setattr("tallyhouse.llm.licenses._reductions", lambda _, all_: [value] * len(all_))
+
+
+def test_compression_picks_the_licenses_and_only_one_liners_have_a_backstop(monkeypatch):
+    text = f"{MIT} All rights reserved."
+    assert [notice[3] > 0.5 for notice in SCANNER.notices(text)] == [True, True]
+    with_equal_reductions(monkeypatch, 0)
+    assert [notice[::3] for notice in SCANNER.notices(text)] == [(licenses(text)[0], None)]
+    assert licenses(text) == ["LicenseRef-All-Rights-Reserved"]
+
+
+def test_equals_comparing_every_template_at_every_place(monkeypatch):
+    def altered(template):
+        """These changes of wording are made up for the test."""
+        share = chance.choice([0, 0.05, 0.1, 0.15])
+        return " ".join("otter" if chance.random() < share else w for w in template.text.split())
+
+    def found():
+        return [[notice[:3] + notice[4:] for notice in SCANNER.notices(text)] for text in texts]
+
+    chance = random.Random(12)
+    texts = [
+        varied_english(chance, chance.randrange(8)).join(f" {altered(each)} " for each in some)
+        for some in ([template, *chance.sample(TEMPLATES, 2)] for template in TEMPLATES)
+    ]
+    ranked = found()
+    with_equal_reductions(monkeypatch, 1)
+    assert ranked == found() and sum(map(len, ranked)) > 2 * len(texts)
