@@ -151,7 +151,8 @@ class _LagScan:
     def runs(self, least: int, beyond: int, known: np.ndarray) -> np.ndarray:
         """The runs at the lags ``least:beyond``, given the ``known`` ones at smaller lags."""
         firsts, ends, lags = self._candidates(least, beyond, known)
-        places, owner = ranges(firsts, ends - firsts), np.repeat(np.arange(len(lags)), ends - firsts)
+        places = ranges(firsts, ends - firsts)
+        owner = np.repeat(np.arange(len(lags)), ends - firsts)
         is_equal = self._symbols[places] == self._symbols[places + lags[owner]]
         starts, matching = _stretches(is_equal, owner)
         periods = lags[owner[starts]]

@@ -28,6 +28,9 @@ from tallyhouse.llm.texts import blocks, offsets, ranges, records, struct_lists,
 
 MIN_REPEAT_BYTES = 400
 
+# Fifty words of three letters. Boilerplate of that many words often stays below the usual length.
+SHORT_REPEAT_BYTES = 200
+
 # A shard sorts the first window of each of its suffixes. These are the bytes of all those windows
 # that a shard is filled to, and the most bytes and distinct segments that one anchor may bring.
 SHARD_BYTES = 1 << 20
@@ -38,7 +41,10 @@ SPANS = "array<struct<start: int, end: int>>"
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, keep_first: bool = True
+    documents: DataFrame,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    keep_first: bool = True,
+    flag_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every byte of a string of ``min_bytes`` that also starts somewhere else in the input.
 
@@ -53,15 +59,15 @@ def remove_repeats(
         keep_first: spare the first occurrence, by ``doc_id`` (nulls last, ties by a hash of the
             text) and then by position. Rows that repeat both id and text are then treated alike, as
             neither is the later one. Without it, every occurrence goes, those of repeated rows too.
+        flag_bytes: a shorter length. ``flagged`` then has the spans that it would remove, for
+            review. This takes a second search.
     """
     data = or_empty("text").cast("binary").alias("data")
     rows = documents.select("doc_id", data, text_key("text").alias("key"))
-    rows = rows.join(_text_spans(documents, min_bytes, keep_first), "key", "left")
-    is_copy = F.col("copies") > 1
-    if keep_first:
-        is_copy &= ~F.col("doc_id").eqNullSafe(F.col("first_id"))
-    everything = F.array(record(start=F.lit(0), end=F.length("data")))
-    rows = rows.withColumn("spans", F.coalesce(F.when(is_copy, everything), "spans", F.array()))
+    rows = _with_spans(rows, "spans", _text_spans(documents, min_bytes, keep_first), keep_first)
+    if flag_bytes:
+        shorter = _text_spans(documents, flag_bytes, keep_first)
+        rows = _with_spans(rows, "flagged", shorter, keep_first)
     rest = _between(F.col("data"), F.col("spans"))
     return rows.select(
         "doc_id",
@@ -69,19 +75,30 @@ def remove_repeats(
         "spans",
         F.array_join(rest, "").cast("binary").alias("kept"),
         F.array_join(F.transform(rest, lambda part: F.make_valid_utf8(part)), "").alias("text"),
+        *(["flagged"] if flag_bytes else []),
     )
 
 
+def _with_spans(rows: DataFrame, name: str, text_spans: DataFrame, keep_first: bool) -> DataFrame:
+    """Add the spans of each row's text as ``name``. A copy of a text is one span."""
+    is_copy = F.col("copies") > 1
+    if keep_first:
+        is_copy &= ~F.col("doc_id").eqNullSafe(F.col("first_id"))
+    everything = F.array(record(start=F.lit(0), end=F.length("data")))
+    spans = F.coalesce(F.when(is_copy, everything), "inner_spans", F.array())
+    return rows.join(text_spans, "key", "left").select(*rows.columns, spans.alias(name))
+
+
 def _text_spans(documents: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
-    """For each text with copies or repeats: ``key``, ``first_id``, ``copies`` and ``spans``."""
+    """For each text with copies or repeats: ``key``, ``first_id``, ``copies``, ``inner_spans``."""
     anchoring = Anchoring.coarsest(min_bytes)
     documents = documents.where(F.octet_length("text") >= min_bytes)
     with steps(documents.sparkSession, "repeats") as save:
         texts = save(distinct_texts(documents, segments=_segments(F.col("text"), anchoring)))
         segments = _shared_segments(texts, documents, save)
-        spans = _repeated_spans(segments, anchoring, keep_first, save).toDF("key", "spans")
+        spans = _repeated_spans(segments, anchoring, keep_first, save).toDF("key", "inner_spans")
         known = texts.drop("segments").join(spans, "key", "left")
-        return store(known.where("copies > 1 OR spans IS NOT NULL"), "repeated_spans")
+        return store(known.where("copies > 1 OR inner_spans IS NOT NULL"), "repeated_spans")
 
 
 def _segments(data: Column, anchoring: Anchoring) -> Column:
@@ -100,7 +117,8 @@ def _cut(owners: DataFrame, name: str, data: Column, place: Column) -> DataFrame
     parts = let(data.cast("binary"), lambda whole: F.transform("segments", partial(filled, whole)))
     rows = owners.select(F.col(name).alias("owner"), place.alias("place"), F.inline(parts))
     own_place = F.col("place").withField("start", F.col("place.start") + F.col("start"))
-    return rows.withColumns({"content": text_key(F.col("bytes").cast("string")), "place": own_place})
+    content = text_key(F.col("bytes").cast("string"))
+    return rows.withColumns({"content": content, "place": own_place})
 
 
 def _shared_segments(texts: DataFrame, documents: DataFrame, save: Store) -> DataFrame:
@@ -110,7 +128,7 @@ def _shared_segments(texts: DataFrame, documents: DataFrame, save: Store) -> Dat
     shared = segments.join(save(uses.where(F.col("uses") > 1).drop("uses")), "anchor")
     listed = F.collect_list(F.struct("start", "size", "anchor", "periodic"))
     wanted = save(shared.groupBy("key", "first_id").agg(F.sort_array(listed).alias("segments")))
-    place = F.struct(F.isnull("first_id").alias("no_id"), "first_id", "key", F.lit(0).alias("start"))
+    place = F.expr("struct(first_id IS NULL AS no_id, first_id, key, 0 AS start)")
     return save(_cut(with_first_text(wanted, documents), "key", F.col("text"), place))
 
 

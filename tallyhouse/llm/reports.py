@@ -15,7 +15,7 @@ from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
 from tallyhouse.llm.packing import place_pieces, token_pieces
 from tallyhouse.llm.quality import KEEP_FROM_SCORE, fit_quality_model, quality_score
-from tallyhouse.llm.repeats import remove_repeats
+from tallyhouse.llm.repeats import SHORT_REPEAT_BYTES, remove_repeats
 from tallyhouse.llm.search import rank_documents
 from tallyhouse.llm.secret_scan import PLAIN_PATTERNS, find_secrets
 from tallyhouse.llm.surrogates import replace_entities
@@ -79,6 +79,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.sort_array(F.array_distinct("notices.license")), ",").alias("licenses"),
         _count("notices").alias("n_notices"),
         _count(F.filter("notices.differences", lambda each: F.size(each) > 0)).alias("n_reworded"),
+        _count(F.filter("notices.reduction", lambda each: each.isNull())).alias("n_by_backstop"),
         F.to_json("notices").alias("notices"),
     )
 
@@ -111,13 +112,20 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how much of it lies in passages that occur twice, and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), keep_first=False).select(
+    """Per document: how much of it lies in passages that occur twice, and a digest of the rest.
+
+    ``n_flagged`` also counts the bytes of repeats that are too short to be removed, down to about
+    fifty words.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    flagged = F.aggregate("flagged", F.lit(0), lambda total, span: total + (span.end - span.start))
+    return remove_repeats(documents, keep_first=False, flag_bytes=SHORT_REPEAT_BYTES).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         _count("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        flagged.cast("long").alias("n_flagged"),
     )
 
 

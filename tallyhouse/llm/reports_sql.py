@@ -92,8 +92,7 @@ BENCHMARK_SEARCH = f"""
         JOIN weights USING (term) JOIN postings USING (term), corpus
         GROUP BY item_id, number, doc_id
     )
-    SELECT item_id,
-        row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id NULLS LAST)::INT AS rank,
-        doc_id, score
+    SELECT item_id, (row_number() OVER best)::INT AS rank, doc_id, score
     FROM scores WHERE score > 0
+    WINDOW best AS (PARTITION BY item_id ORDER BY score DESC, doc_id NULLS LAST)
     QUALIFY rank <= 50"""

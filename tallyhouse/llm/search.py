@@ -2,8 +2,8 @@
 
 One scan counts the corpus and the documents of each query term. The weighted queries are dealt into
 blocks, and the term sets that the queries of a block share are mined into a graph. In a second scan
-each task indexes its documents shard by shard, fills one accumulator per node and document, and adds
-accumulators up along the graph. Only term counts and each shard's best hits are shuffled, so a term
+each task indexes its documents shard by shard, fills one accumulator per node and document, and
+adds them up along the graph. Only term counts and each shard's best hits are shuffled, so a term
 that is in every document makes no task larger than another.
 """
 
@@ -110,8 +110,8 @@ def _query_terms(queries: DataFrame) -> DataFrame:
         words = split_words(texts, NON_ALPHANUMERIC)
         return pa.ListArray.from_arrays(words.bounds, words.values.cast(pa.binary()))
 
-    listed = queries.select("item_id", text_function(terms_of, "array<binary>")("text").alias("all"))
-    return listed.select("item_id", F.explode("all").alias("term")).distinct()
+    terms = text_function(terms_of, "array<binary>")("text")
+    return queries.select("item_id", F.explode(terms).alias("term")).distinct()
 
 
 def _term_counts(texts: DataFrame, terms: DataFrame, save: Store) -> DataFrame:
@@ -219,7 +219,8 @@ class _Graph:
             place = max(scores.shape[1] - k, 0)
             floors = np.maximum(np.partition(scores, place)[:, [place]], 1)
             query, document = np.nonzero(scores >= floors)
-            hits = _first_k(np.hstack([hits, [query, first + document, scores[query, document]]]), k)
+            found = query, first + document, scores[query, document]
+            hits = _first_k(np.hstack([hits, found]), k)
         columns = [self.item_ids.take(hits[0]), shard.ids.take(hits[1]), hits[2]]
         return pa.record_batch(columns, ["item_id", "doc_id", "score"])
 

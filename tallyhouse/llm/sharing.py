@@ -84,7 +84,7 @@ def _paired(queries: Sequence[Collection[Hashable]]) -> tuple[dict, list[_Pair]]
 
 
 def _best_couples(users: list[set[int]], n_queries: int) -> Iterator[tuple[int, int]]:
-    """Couple each operand in turn with the free one that shares most queries with it, if several."""
+    """Couple each operand with the free one that shares most queries with it, if several."""
     holds = np.zeros((len(users), n_queries), np.float32)
     for row, numbers in zip(holds, users):
         row[list(numbers)] = 1

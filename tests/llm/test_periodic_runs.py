@@ -38,7 +38,8 @@ def runs(symbols, rule=RunRule()):
 @given(NESTED_LOOPS, st.builds(RunRule, st.integers(1, 12), st.integers(3, 5)))
 @settings(max_examples=400, deadline=None, derandomize=True)
 def test_equals_trying_every_lag(symbols, rule):
-    assert runs(symbols, rule) == runs_by_trying_every_lag(symbols, rule.min_words, rule.min_repeats)
+    expected = runs_by_trying_every_lag(symbols, rule.min_words, rule.min_repeats)
+    assert runs(symbols, rule) == expected
 
 
 @pytest.mark.parametrize(("name", "value"), [("HASH_BASE", 0), ("SPLITTING_PASSES", 0)])

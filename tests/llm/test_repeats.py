@@ -1,32 +1,14 @@
 import random
-import re
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import repeats
 from tallyhouse.llm.repeats import remove_repeats
-from tests.llm.support import prose, with_clashing_columns, words
+from tests.llm.support import by_counting_windows, prose, with_clashing_columns, words
 from tests.support import rows
 
 
-def by_counting_windows(texts, length, keep_first):
-    data = [text.encode() for text in texts]
-    uses = Counter(each[i : i + length] for each in data for i in range(len(each) - length + 1))
-    seen, expected = set(), []
-    for doc_id, each in enumerate(data):
-        removed = bytearray(len(each))
-        for i in range(len(each) - length + 1):
-            window = each[i : i + length]
-            if window in seen if keep_first else uses[window] > 1:
-                removed[i : i + length] = b"x" * length
-            seen.add(window)
-        kept = bytes(byte for byte, gone in zip(each, removed) if not gone)
-        expected.append((doc_id, len(each), [m.span() for m in re.finditer(b"x+", removed)], kept))
-    return expected
-
-
 def outcome(documents, *arguments, **options):
     found = remove_repeats(documents, *arguments, **options)
     return rows(found, "doc_id", "n_bytes", "spans", "kept")
@@ -62,8 +44,8 @@ def test_400_bytes_repeat_and_399_do_not_nor_halves_of_neighbors(corpus):
 
 def near_copies(count):
     chance, original = random.Random(count), words(1, 50)
-    places = chance.choices(range(len(original)), k=count)
-    return [" ".join([*original[:at], hex(i), *original[at + 1 :]]) for i, at in enumerate(places)]
+    places = enumerate(chance.choices(range(len(original)), k=count))
+    return [" ".join([*original[:at], hex(i), *original[at + 1 :]]) for i, at in places]
 
 
 def test_a_crowd_of_near_copies_is_refined_once_per_distinct_segment(corpus, monkeypatch):

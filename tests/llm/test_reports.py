@@ -1,16 +1,18 @@
-import hashlib
+import random
 import re
 import zlib
 
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from tallyhouse import cli
 from tallyhouse.llm import reports, reports_sql
 from tallyhouse.llm.__main__ import COMMANDS
 from tallyhouse.llm.tables import read_table
-from tests.llm.support import assert_matches_corpus_sql
+from tests.llm.support import assert_matches_corpus_sql, by_counting_windows, sha256, tokenizer_file
 from tests.support import in_order, query_name, rows
 
 REPORTS = [
@@ -22,6 +24,7 @@ REPORTS = [
     reports.packing_plan,
     reports.duplicate_groups,
     reports.repeated_passages,
+    reports.token_round_trip,
 ]
 
 
@@ -35,6 +38,7 @@ def documents(spark, rough_corpus_dir):
     [
         (reports.benchmark_overlap, reports_sql.BENCHMARK_OVERLAP),
         (reports.duplicate_groups, reports_sql.DUPLICATE_GROUPS),
+        (reports.benchmark_search, reports_sql.BENCHMARK_SEARCH),
     ],
     ids=query_name,
 )
@@ -70,12 +74,67 @@ def test_secret_spans_are_those_of_the_plain_patterns(spark, rough_corpus_dir, d
     for doc_id, text in documents:
         tokens = [match.span() for match in re.finditer("[0-9a-f]{24,}", text or "")]
         spans = ",".join(f"{kind}:{a}:{b}" for a, b in tokens for kind in ("assign", "hex"))
-        digest = hashlib.sha256(spans.encode()).hexdigest()
-        expected.append((doc_id, len(tokens), 0, len(tokens), digest, spans))
+        expected.append((doc_id, len(tokens), 0, len(tokens), sha256(spans), spans))
     assert any(row[1] for row in expected)
     assert rows(reports.secret_spans(spark, rough_corpus_dir)) == in_order(expected)
 
 
+def test_each_plain_pattern_is_counted_as_a_regular_expression_finds_it(spark, corpus, tmp_path):
+    # These look like credentials, and are made up for the test.
+    bits = ["Token", "api_KEY", "passwd", '"', "'", " ", "=", ": ", "😀"]
+    bits += ["AKIA", "X7" * 8, "0a1b" * 3]
+    assignment = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
+    kinds = {
+        "assign": (f"(?ai){assignment}([a-z0-9+/_.=-]+)", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    chance, expected = random.Random(13), []
+    texts = ["".join(chance.choices(bits, k=40)) for _ in range(300)]
+    for doc_id, text in enumerate(texts):
+        found = [
+            [(kind, *hit.span(1)) for hit in re.finditer(pattern, text) if len(hit[1]) >= least]
+            for kind, (pattern, least) in kinds.items()
+        ]
+        spans = sorted(sum(found, []), key=lambda span: span[1])
+        listing = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        expected.append((doc_id, *map(len, found), sha256(listing), listing))
+    corpus(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(reports.secret_spans(spark, str(tmp_path))) == expected
+    assert all(any(row[column] for row in expected) for column in (1, 2, 3))
+
+
+def test_token_digests_are_those_of_the_library(spark, rough_corpus_dir, documents):
+    library, expected = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), []
+    for doc_id, text in documents:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        digests = sha256(" ".join(map(str, ids))), sha256(library.decode(ids, False))
+        expected.append((doc_id, len(ids), *digests))
+    assert rows(reports.token_round_trip(spark, rough_corpus_dir)) == in_order(expected)
+
+
+def test_piece_checksums_are_those_of_the_librarys_ids(spark, rough_corpus_dir, documents):
+    library, expected = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), []
+    for doc_id, text in documents:
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        for piece, end in enumerate(reversed(range(len(ids), 0, -2048))):
+            start = max(end - 2048, 0)
+            expected.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
+    plan = reports.packing_plan(spark, rough_corpus_dir)
+    assert rows(plan, "doc_id", "piece", "start", "length", "ids_crc32") == in_order(expected)
+
+
+def test_removed_bytes_are_those_of_counting_all_windows(spark, rough_corpus_dir, documents):
+    texts = [text or "" for _, text in documents]
+    long, short = (by_counting_windows(texts, length, keep_first=False) for length in (400, 200))
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), sha256(kept), size - len(unflagged))
+        for (doc_id, _), (_, size, spans, kept), (*_, unflagged) in zip(documents, long, short)
+    ]
+    assert rows(reports.repeated_passages(spark, rough_corpus_dir)) == in_order(expected)
+    assert any(row[2] == 0 < row[5] for row in expected)
+
+
 def test_exactly_the_documents_with_a_license_line_have_one(spark, rough_corpus_dir, documents):
     line = re.compile("(?i)(licensed|released) under|all rights reserved")
     expected = [(doc_id, len(line.findall(text or ""))) for doc_id, text in documents]
@@ -103,3 +162,10 @@ def test_a_step_runs_from_the_command_line(spark, rough_corpus_dir, documents, l
     cli.main(["redact_secrets", *options, "--placeholder", "(gone)"], COMMANDS)
     redacted = rows(spark.read.parquet(location), "text")
     assert len(redacted) == len(documents) and any("(gone)" in str(row) for row in redacted)
+
+
+def test_a_steps_rule_is_given_as_options(spark, corpus, location):
+    corpus(["no no no way"]).createOrReplaceTempView("stutters")
+    options = ["--documents", "table:stutters", "--min-words", "3", "--min-repeats", "3"]
+    cli.main(["collapse_runs", *options, "--output", location], COMMANDS)
+    assert rows(spark.read.parquet(location)) == [(0, "no way")]

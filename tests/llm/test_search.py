@@ -85,7 +85,7 @@ def test_equals_scoring_every_pair(corpus, frame, monkeypatch, limits, scoring):
 
 def test_odd_rows(corpus, frame):
     long_text = f"{prose(1, 1000)} " * 300 + "Needle"
-    documents = [(None, "pin"), (3, "pin"), (3, "pin"), (1, None), (1, ""), (2, long_text), (4, "!")]
+    documents = [(None, "pin"), *[(3, "pin")] * 2, (1, None), (1, ""), (2, long_text), (4, "!")]
     queries = [("a", "needle"), ("a", "PIN pin"), (None, "pin"), ("b", None), ("c", long_text)] * 2
     inputs = corpus(documents), frame(QUERIES, [*queries, ("d", "absent")])
     found = rows(rank_documents(*map(with_clashing_columns, inputs)))
