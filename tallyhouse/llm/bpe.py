@@ -1,16 +1,14 @@
 """Encoding texts with a byte-pair vocabulary, and decoding ids again.
 
-Ids and decoded texts are exactly those of the ``tokenizers`` library. That library only normalizes
-a text and splits it into words; the tokens come from :mod:`tallyhouse.llm.merges`. A task encodes
-each distinct word once and puts its texts together from the results, so nothing is shuffled.
+Ids and decoded texts are exactly those of the ``tokenizers`` library, which here only helps to
+normalize and split text of rarer characters. All tokens come from :mod:`tallyhouse.llm.merges`. A
+task encodes the distinct words of a block of texts and puts the texts together from the results, so
+nothing is shuffled.
 """
 
 import json
 import os
-import re
-from array import array
-from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,33 +16,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallyhouse.llm.merges import MergeTable
-from tallyhouse.llm.texts import (
-    binary_array,
-    binary_parts,
-    limit_arrow_batches,
-    offsets,
-    text_function,
-)
+from tallyhouse.llm.pretokens import BYTE_OF_SIGN, WordSplitter
+from tallyhouse.llm.texts import binary_parts, limit_arrow_batches, offsets, text_function
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-BLOCK_BYTES = 4 << 20
-CACHED_WORDS = 1 << 17
-LONGEST_CACHED_WORD = 64
-
-UNSUPPORTED_MODEL_OPTIONS = (
-    "dropout",
-    "unk_token",
-    "continuing_subword_prefix",
-    "byte_fallback",
-    "ignore_merges",
-)
-UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+BLOCK_BYTES = 8 << 20
 
-# The published word pattern of vocabularies that drop white space.
-WORDS_WITHOUT_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
+UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -55,7 +36,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str | None = None) -> Dat
     Long texts are read whole, an empty table gives no rows, and other columns are ignored.
 
     Args:
-        tokenizer_file: a BPE definition of the ``tokenizers`` library, by default
+        tokenizer_file: a byte-level BPE definition of the ``tokenizers`` library, by default
             ``WORD_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names. Tasks need no copy.
 
     Raises:
@@ -101,114 +82,43 @@ def read_definition(tokenizer_file: str | None = None) -> dict:
     ]
     if model["type"] != "BPE" or unsupported:
         raise ValueError(f"{file.name} is no plain BPE: it uses {unsupported or model['type']}")
+    if "ByteLevel" not in json.dumps(definition["pre_tokenizer"]):
+        raise ValueError(f"{file.name} does not spell its words in bytes")
     return definition
 
 
 class TextEncoder:
-    """Turns texts into ids. It is built once; its caches are made inside each task."""
+    """Turns texts into ids."""
 
     def __init__(self, definition: dict):
         model, vocabulary = definition["model"], definition["model"]["vocab"]
-        self._word_end = model["end_of_word_suffix"] or ""
-        self._letters = {
-            token: number
-            for token, number in vocabulary.items()
-            if token[1:] in ("", self._word_end)
-        }
+        signs = sorted(BYTE_OF_SIGN, key=BYTE_OF_SIGN.get)
+        self._inner_letters, self._last_letters = (
+            np.array([vocabulary[sign + ending] for sign in signs])
+            for ending in ("", model["end_of_word_suffix"] or "")
+        )
+        letters = np.union1d(self._inner_letters, self._last_letters).tolist()
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = ((vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs)
-        self._merges = MergeTable(self._letters.values(), merges)
-        self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self._by_chunks = _restarts_at_blanks(definition)
-        no_tokens = {"added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
-        self._splitting = json.dumps(definition | no_tokens)
+        self._merges, self._splitter = MergeTable(letters, merges), WordSplitter(definition)
+        added = [[token["id"]] for token in definition["added_tokens"]]
+        self._special_ids = pa.array(added, pa.list_(pa.int32()))
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each text."""
-        joined, bounds = b"".join(texts), offsets([len(text) for text in texts])
-        is_cut = np.zeros(len(joined) + 1, bool)
-        if self._by_chunks:
-            is_cut[_blanks_after_words(joined)] = True
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = binary_array(joined, cuts).dictionary_encode()
-        distinct = pa.array(map(self._chunk_ids, chunks.dictionary.to_pylist()), pa.large_binary())
-        data, places = binary_parts(distinct.take(chunks.indices))
-        ids = np.frombuffer(data, np.intc)
-        return pa.ListArray.from_arrays(places[cuts.searchsorted(bounds)] // ids.itemsize, ids)
-
-    @cached_property
-    def _chunk_ids(self) -> Callable[[bytes], bytes]:
-        """A function from a stretch of text to its packed ids."""
-        steps = Tokenizer.from_str(self._splitting)
-        normalizer, splitter = steps.normalizer, steps.pre_tokenizer
-        longest_first = sorted(self._special, key=len, reverse=True)
-        special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        @_remembering
-        def word_ids(word: str) -> bytes:
-            letters = map(self._letters.get, [*word[:-1], word[-1] + self._word_end])
-            known = [letter for letter in letters if letter is not None]
-            return array("i", self._merges.encode(known)).tobytes()
-
-        def part_ids(part: str) -> bytes:
-            if part in self._special:
-                return array("i", [self._special[part]]).tobytes()
-            part = normalizer.normalize_str(part) if normalizer else part
-            words = splitter.pre_tokenize_str(part) if splitter else [(part, None)]
-            return b"".join([word_ids(word) for word, _ in words if word])
-
-        @_remembering
-        def chunk_ids(chunk: bytes) -> bytes:
-            return b"".join(map(part_ids, special.split(chunk.decode(errors="replace"))))
-
-        return chunk_ids
-
-
-def _remembering(compute: Callable) -> Callable:
-    """``compute`` with a cache for short arguments, whose memory is therefore bounded."""
-    cached = lru_cache(CACHED_WORDS)(compute)
-    return lambda text: cached(text) if len(text) <= LONGEST_CACHED_WORD else compute(text)
-
-
-def _restarts_at_blanks(definition: dict) -> bool:
-    """Whether no step looks across the place where white space follows something else.
-
-    Texts are then cut there into chunks, most of which recur. Otherwise they are split whole.
-    """
+        words, chunk_words, text_chunks = self._splitter.split(texts)
+        data, bounds = binary_parts(words)
+        spelled = np.frombuffer(data, np.uint8)
+        letters = self._inner_letters[spelled]
+        letters[bounds[1:] - 1] = self._last_letters[spelled[bounds[1:] - 1]]
+        word_ids = pa.concat_arrays([self._special_ids, self._merges.encode(letters, bounds)])
+        return _composed(text_chunks, _composed(chunk_words, word_ids))
+
 
-    def is_local(step: dict | None) -> bool:
-        match step:
-            case {"normalizers": steps} | {"pretokenizers": steps}:
-                return all(map(is_local, steps))
-            case {"type": "Replace"}:
-                return (step["pattern"], step["content"]) == ({"Regex": r"\s+"}, " ")
-            case {"type": "ByteLevel"}:
-                return not step["add_prefix_space"]
-        return step is None or step["type"] in ("NFC", "NFD", "Lowercase") or splits(step)
-
-    def splits(step: dict | None) -> bool:
-        match step:
-            case {"pretokenizers": [first, *_]}:
-                return splits(first)
-            case {"type": "Split", "behavior": "Removed", "invert": True}:
-                return step["pattern"] == {"Regex": WORDS_WITHOUT_SPACE}
-        return bool(step) and step["type"] == "ByteLevel" and step["use_regex"]
-
-    splitter = definition["pre_tokenizer"]
-    spaced = any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
-    local = is_local(definition["normalizer"]) and is_local(splitter)
-    return local and splits(splitter) and not spaced
-
-
-def _blanks_after_words(joined: bytes) -> np.ndarray:
-    """The places of the spaces and line feeds that surely follow no other white space."""
-    data = np.frombuffer(b"   " + joined, np.uint8)
-    blanks = np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n")))
-    third, second, last = data[blanks], data[blanks + 1], data[blanks + 2]
-    # Beyond ASCII, white space is two bytes that begin with C2, or three with E1 to E3.
-    may_be_space = (last <= ord(" ")) | (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
-    return blanks[~may_be_space]
+def _composed(numbers: pa.ListArray, parts: pa.ListArray) -> pa.ListArray:
+    """For each list of numbers, the ``parts`` with those numbers end to end."""
+    chosen = parts.take(numbers.values)
+    return pa.ListArray.from_arrays(chosen.offsets.take(numbers.offsets), chosen.values)
 
 
 def _decoding(definition: dict) -> tuple[pa.BinaryArray, bytes]:
@@ -218,15 +128,10 @@ def _decoding(definition: dict) -> tuple[pa.BinaryArray, bytes]:
         raise ValueError(f"cannot decode like {kind}")
     tokens = {number: token for token, number in definition["model"]["vocab"].items()}
     tokens |= {token["id"]: token["content"] for token in definition["added_tokens"]}
-    # A byte is written as its Latin-1 character if that is visible, else as one from U+0100 on.
-    visible = [code for code in range(0x21, 0x100) if chr(code).isprintable()]
-    hidden = sorted(set(range(0x100)) - set(visible))
-    byte_of = {chr(code): code for code in visible}
-    byte_of |= {chr(0x100 + place): code for place, code in enumerate(hidden)}
 
     def spelled(token: str) -> bytes:
-        is_bytes = kind and byte_of.keys() >= set(token)
-        return bytes(map(byte_of.get, token)) if is_bytes else token.encode()
+        is_bytes = kind and BYTE_OF_SIGN.keys() >= set(token)
+        return bytes(map(BYTE_OF_SIGN.get, token)) if is_bytes else token.encode()
 
     listed = [spelled(tokens[i]) if i in tokens else None for i in range(max(tokens) + 1)]
     return pa.array(listed, pa.binary()), b"" if kind else b" "

@@ -1,23 +1,53 @@
-"""Byte-pair encoding of one word, by a table of the last token of each of its prefixes.
+"""Byte-pair encoding of words, by a table of the last token of each of their prefixes.
 
 Two tokens are *compatible* if merging their letters gives those two tokens again. A row of tokens
 is the encoding of its letters exactly if all neighbors are compatible (Berglund and van der Merwe,
 2023). So of the tokens that end a prefix, just one is compatible with the last token of what comes
-before it. The work is linear in the word's length, and no merge is ever carried out.
+before it. The work is linear in a word's length, and no merge is ever carried out.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property, lru_cache
 from math import inf
 
-import ahocorasick
+import numpy as np
+import pyarrow as pa
 
 CACHED_PAIRS = 1 << 18
 
+# Words advance together, a letter at a time, which pays only while there are this many of them.
+FEWEST_IN_STEP = 64
+
 # The rank of a letter, which exists before every merge.
 UNMERGED = -1
 
 
+class SuffixAutomaton:
+    """Reads letters and tells which tokens end with the latest one (Aho and Corasick, 1975).
+
+    A state stands for the longest suffix of what was read that begins a token; the first is 0.
+
+    Attributes:
+        longest: for each state, the longest token that ends there.
+        shorter: for each token, the longest other one that it ends with.
+        lengths: for each token, its number of letters.
+    """
+
+    def __init__(self, spellings: Mapping[int, str]):
+        tokens = {"": 0} | {spelling: token for token, spelling in spellings.items()}
+        self._spellings = spellings
+        self._prefixes = sorted({word[:end] for word in tokens for end in range(len(word) + 1)})
+        self._states = {prefix: state for state, prefix in enumerate(self._prefixes)}
+        listed = [spellings.get(token, "") for token in range(max(spellings) + 1)]
+        self.longest = np.array([_by_longest_suffix(prefix, tokens) for prefix in self._prefixes])
+        self.shorter = np.array([_by_longest_suffix(spelling[1:], tokens) for spelling in listed])
+        self.lengths = np.array([len(spelling) for spelling in listed])
+
+    def step(self, state: int, letter: int) -> int:
+        """The state after one more letter."""
+        return _by_longest_suffix(self._prefixes[state] + self._spellings[letter], self._states)
+
+
 class MergeTable:
     """The merges of a vocabulary, over token ids.
 
@@ -27,33 +57,38 @@ class MergeTable:
     """
 
     def __init__(self, letters: Iterable[int], merges: Iterable[tuple[int, int, int]]):
-        self._spellings = {letter: chr(number) for number, letter in enumerate(letters, start=1)}
-        self._origins = {letter: (UNMERGED, letter, letter) for letter in self._spellings}
+        spellings = {letter: chr(number) for number, letter in enumerate(letters)}
+        self._origins = {letter: (UNMERGED, letter, letter) for letter in spellings}
         self._ranks = {}
         for rank, (left, right, token) in enumerate(merges):
             if left not in self._origins or right not in self._origins or token in self._origins:
                 raise ValueError("each merge must make a new token out of two earlier ones")
             # A token whose letters merge into something else occurs in no encoding.
-            if left in self._spellings and right in self._spellings and self.compatible(left, right):
-                self._spellings[token] = self._spellings[left] + self._spellings[right]
+            if left in spellings and right in spellings and self.compatible(left, right):
+                spellings[token] = spellings[left] + spellings[right]
             self._origins[token], self._ranks[left, right] = (rank, left, right), rank
+        self._automaton = SuffixAutomaton(spellings)
 
-    def encode(self, letters: Sequence[int]) -> list[int]:
-        """The tokens of a word, read backwards off the last tokens of its prefixes."""
-        last, starts = self.last_tokens(letters)
-        tokens, end = [], len(letters)
-        while end:
-            tokens.append(last[end - 1])
-            end = starts[end - 1]
-        return tokens[::-1]
-
-    def last_tokens(self, letters: Sequence[int]) -> tuple[list[int], list[int]]:
-        """For the prefix that ends with each letter: its last token, and where that starts."""
-        last, starts, compatible = [None] * len(letters), [0] * len(letters), self._compatible
-        for end, (token, rest) in self._automaton.iter("".join(map(self._spellings.get, letters))):
-            if last[end] is None and (end == rest or compatible(last[end - rest - 1], token)):
-                last[end], starts[end] = token, end - rest
-        return last, starts
+    def encode(self, letters: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+        """The tokens of the words between ``bounds``, each read backwards from its end."""
+        last, is_chosen = self.last_tokens(letters, bounds), np.zeros(len(letters), bool)
+        starts, ends = bounds[:-1], bounds[1:]
+        while len(unfinished := np.flatnonzero(starts < ends)):
+            starts, ends = starts[unfinished], ends[unfinished]
+            is_chosen[ends - 1] = True
+            ends = ends - self._automaton.lengths[last[ends - 1]]
+        chosen = np.flatnonzero(is_chosen)
+        return pa.ListArray.from_arrays(chosen.searchsorted(bounds), last[chosen].astype(np.int32))
+
+    def last_tokens(self, letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each letter, the last token of the prefix of its word that ends with it."""
+        last, sizes = np.empty(len(letters), np.int64), np.diff(bounds)
+        is_alone = sizes > np.sort(np.r_[sizes, [0] * FEWEST_IN_STEP])[-FEWEST_IN_STEP]
+        for word in np.flatnonzero(is_alone):
+            own = slice(bounds[word], bounds[word + 1])
+            last[own] = self._fill_one(letters[own].tolist())
+        self._fill_together(last, letters, bounds[:-1][~is_alone], sizes[~is_alone])
+        return last
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether no merge reaches across the two tokens while their letters are merged.
@@ -73,15 +108,49 @@ class MergeTable:
                 return True
         return False
 
-    @cached_property
-    def _compatible(self):
-        return lru_cache(CACHED_PAIRS)(self.compatible)
+    def _fill_one(self, letters: list[int]) -> list[int]:
+        (step, compatible), automaton = self._remembered, self._automaton
+        state, last, length = 0, [], automaton.lengths.item
+        for letter in letters:
+            token = automaton.longest.item(state := step(state, letter))
+            while length(token) <= len(last) and not compatible(last[-length(token)], token):
+                token = automaton.shorter.item(token)
+            last.append(token)
+        return last
+
+    def _fill_together(
+        self, last: np.ndarray, letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> None:
+        """What ``_fill_one`` does, for the first letters of all words, then the next."""
+        (step, compatible), automaton = self._remembered, self._automaton
+        states = np.zeros(len(starts), np.int64)
+        for depth in range(sizes.max(initial=0)):
+            starts, states, sizes = (values[sizes > depth] for values in (starts, states, sizes))
+            places = starts + depth
+            states = _for_pairs(step, states, letters[places])
+            tokens = automaton.longest[states]
+            while len(places):
+                last[places] = tokens
+                is_inside = automaton.lengths[tokens] <= depth
+                places, tokens = places[is_inside], tokens[is_inside]
+                before = last[places - automaton.lengths[tokens]]
+                fails = _for_pairs(compatible, before, tokens) == 0
+                places, tokens = places[fails], automaton.shorter[tokens[fails]]
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        """After each letter, its suffix links list the tokens that end there, longest first."""
-        automaton = ahocorasick.Automaton()
-        for token, spelling in self._spellings.items():
-            automaton.add_word(spelling, (token, len(spelling) - 1))
-        automaton.make_automaton()
-        return automaton
+    def _remembered(self) -> tuple[Callable, Callable]:
+        return tuple(map(lru_cache(CACHED_PAIRS), (self._automaton.step, self.compatible)))
+
+
+def _by_longest_suffix(spelling: str, known: Mapping[str, int]) -> int:
+    while spelling not in known:
+        spelling = spelling[1:]
+    return known[spelling]
+
+
+def _for_pairs(function: Callable, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """The function's value for each pair of numbers, computed once for each distinct pair."""
+    pairs = pa.array(firsts << 32 | seconds).dictionary_encode()
+    distinct = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
+    values = np.fromiter(map(function, *(half.tolist() for half in distinct)), np.int64)
+    return values[pairs.indices.to_numpy()]
