@@ -1,10 +1,11 @@
 """Joining tables that are bucketed alike, also when a few keys have outgrown their buckets."""
 
 from collections import Counter
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import FACT_PRESERVING_JOINS, lookup_join
@@ -28,13 +29,18 @@ def bucket_join(facts_table: str, lookup: DataFrame, key: str, how: str = "inner
     facts, hot = spark.table(facts_table), hot_keys(spark, facts_table, key)
     if hot is None:
         return lookup_join(facts, lookup, [key], how)
-    is_hot = reduce(or_, (F.col(key).eqNullSafe(value) for value in hot), F.lit(False))
+    is_hot = is_among(key, hot)
     ordinary = facts.where(~is_hot).join(lookup.hint("merge"), key, how)
     if not hot:
         return ordinary
     return ordinary.unionByName(lookup_join(facts.where(is_hot), lookup.where(is_hot), [key], how))
 
 
+def is_among(key: str, values: Iterable) -> Column:
+    """Whether the key is one of a few values, null among them, in a form that scans can skip by."""
+    return reduce(or_, (F.col(key).eqNullSafe(value) for value in values), F.lit(False))
+
+
 def hot_keys(spark: SparkSession, table: str, key: str) -> list | None:
     """The keys without which every bucket suits one task; None if ``MAX_HOT_KEYS`` are too few.
 

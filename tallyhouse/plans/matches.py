@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.days import on_day
 from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.numbers import total
-from tallyhouse.operators.bucket_joins import bucket_join
+from tallyhouse.operators.bucket_joins import MAX_HOT_KEYS, bucket_join, hot_keys, is_among
 from tallyhouse.operators.grouping import LEVEL, OVERALL, aggregate_levels
-from tallyhouse.operators.joins import dimension_join, single_pass_join
+from tallyhouse.operators.joins import dimension_join, lookup_join, single_pass_join
 from tallyhouse.operators.layout import compare_layouts, flag_smallest
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.session import side_by_side
@@ -26,6 +27,7 @@ BUSIEST_DAY = date(2016, 1, 1)
 FEATURED_MEDAL = "Killing Spree"
 SMALL_MATCH_LINES = 64
 
+STAR_TABLES = ("matches", "match_details", "match_medals")
 LINE_COLUMNS = ("match_id", "player_gamertag", "player_total_kills", "player_total_deaths")
 MATCH_COLUMNS = ("is_team_game", "playlist_id", "completion_date")
 SORT_ORDERS = {
@@ -132,20 +134,19 @@ def match_lines(spark: SparkSession, database: str, day: date | None = None) ->
 def match_star(match_catalog: DataFrame, database: str) -> DataFrame:
     """Each stored line with its match, once per medal it won or once without, and their names.
 
-    While buckets are even and all matches small, the three tables are joined bucket by bucket
-    without a shuffle. Otherwise medals meet their lines on the whole key of a line, which spreads
-    even one match over tasks.
+    The three tables are joined bucket by bucket without a shuffle. Only in the few matches that are
+    too large for that do medals meet their lines on the whole key of a line, which spreads even one
+    match over tasks. If such matches are many, all are joined that way.
     """
     spark = match_catalog.sparkSession
-    awards = spark.table(f"{database}.match_medals").withColumnsRenamed(
-        {"match_id": "won_in", "player_gamertag": "winner"}
-    )
-    player, winner = F.col("player_gamertag"), F.col("winner")
-    by_bucket = _medals_join_by_bucket(spark, database)
-    # Written as a range, the player is no key of the join, and so no reason to shuffle.
-    is_winner = player.between(winner, winner) if by_bucket else player == winner
-    same_match = F.col("match_id") == F.col("won_in")
-    star = match_lines(spark, database).join(awards, same_match & is_winner, "left")
+    tables = [spark.table(f"{database}.{name}").drop(catalog.LOAD) for name in STAR_TABLES]
+    large = _large_matches(spark, database)
+    if large:
+        is_large = is_among("match_id", large)
+        star = _star_by_bucket(*(table.where(~is_large) for table in tables))
+        star = star.unionByName(_star_spread(*(table.where(is_large) for table in tables)))
+    else:
+        star = _star_spread(*tables) if large is None else _star_by_bucket(*tables)
     star = with_names(star, match_catalog, "map", "mapid")
     return with_names(star, match_catalog, "medal", "medal_id").select(
         "match_id",
@@ -304,11 +305,29 @@ def top_maps_for_medal(
     return rank_maps_for_medal(*inputs, medal)
 
 
-def _medals_join_by_bucket(spark: SparkSession, database: str) -> bool:
+def _large_matches(spark: SparkSession, database: str) -> list[str] | None:
+    """The matches that have many lines or overfill a bucket; None if there are too many."""
     lines, awards = f"{database}.match_details", f"{database}.match_medals"
-    large = spark.table(lines).groupBy("match_id").count().where(F.col("count") > SMALL_MATCH_LINES)
-    even = all(catalog.buckets_suit_tasks(spark, table) for table in (lines, awards))
-    return even and large.isEmpty()
+    by_table = [hot_keys(spark, table, "match_id") for table in (lines, awards)]
+    if None in by_table:
+        return None
+    hot = list(dict.fromkeys(chain(*by_table)))
+    sizes = spark.table(lines).where(~is_among("match_id", hot)).groupBy("match_id").count()
+    crowded = sizes.where(F.col("count") > SMALL_MATCH_LINES).take(MAX_HOT_KEYS + 1)
+    return None if len(crowded) > MAX_HOT_KEYS else [*hot, *(row.match_id for row in crowded)]
+
+
+def _star_by_bucket(matches: DataFrame, lines: DataFrame, awards: DataFrame) -> DataFrame:
+    awards = awards.withColumnsRenamed({"match_id": "won_in", "player_gamertag": "winner"})
+    # Written as a range, the player is no key of the join, and so no reason to shuffle.
+    same_line = F.expr("match_id = won_in AND player_gamertag BETWEEN winner AND winner")
+    played = lines.join(matches.hint("merge"), "match_id")
+    return played.join(awards, same_line, "left").drop("won_in", "winner")
+
+
+def _star_spread(matches: DataFrame, lines: DataFrame, awards: DataFrame) -> DataFrame:
+    played = lookup_join(lines, matches, ["match_id"])
+    return played.join(awards, ["match_id", "player_gamertag"], "left")
 
 
 def _with_map_names(ranking: DataFrame, match_catalog: DataFrame, score: str) -> DataFrame:

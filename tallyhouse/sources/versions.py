@@ -41,6 +41,7 @@ def recover(spark: SparkSession, location: str) -> None:
         number = max(_version_numbers(spark, versions), default=0) + 1
         files.rename(spark, location, f"{versions}/{REPLACED}{number}")
     files.rename(spark, f"{versions}/{INCOMING}", location)
+    spark.catalog.refreshByPath(location)
 
 
 def readable_folder(spark: SparkSession, location: str) -> str:

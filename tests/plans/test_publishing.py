@@ -1,9 +1,10 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse import cli
 from tallyhouse.errors import DataQualityError
 from tallyhouse.operators.quality import Audit, in_domain, required
+from tallyhouse.plans.graph import rebuild_team_vertices
+from tallyhouse.plans.players import PLAYERS, rebuild_class_history
 from tallyhouse.plans.publishing import PUBLISH_LOG, publish_table, recover_table, roll_back_table
 from tallyhouse.sources import catalog, files
 from tallyhouse.sources.inputs import catalog_name, read_table
@@ -60,13 +61,27 @@ def test_a_partitioned_table_is_recovered_and_rolled_back(spark, frame, target,
         publish(frame(COLUMNS, new))
     recover_table(spark, target)
     assert rows(read_table(spark, target)) == new
-    assert all("/position=G/" in file for file in rows_files(spark, target))
+    assert all("/position=G/" in file for file in read_table(spark, target).inputFiles())
     roll_back_table(spark, target)
     assert rows(read_table(spark, target)) == SOUND
 
 
-def rows_files(spark, target):
-    return [file for (file,) in rows(read_table(spark, target), F.input_file_name())]
+@pytest.mark.parametrize(
+    ("job", "columns", "row"),
+    [
+        (rebuild_class_history, PLAYERS.columns, {"player_name": "Ada", "current_season": 2001}),
+        (rebuild_team_vertices, "games", {"game_id": 1, "home_team_id": 7}),
+    ],
+    ids=["class history", "team vertices"],
+)
+def test_a_rebuild_that_fails_keeps_its_table(spark, frame, job, columns, row):
+    output = f"{catalog.new_database(spark, 'rebuilt')}.result"
+    frame(columns, [row]).createOrReplaceTempView("sound_input")
+    breaking_off(frame(columns, [row])).createOrReplaceTempView("failing_input")
+    before = rows(job(spark, "sound_input", output))
+    with pytest.raises(Exception, match="broke off"):
+        job(spark, "failing_input", output)
+    assert rows(spark.table(output)) == before != []
 
 
 def test_an_audit_runs_no_job_of_its_own(spark, location):

@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.sources import files, versions
 from tallyhouse.sources.tables import Table
+from tallyhouse.workspace import cached
 from tests.support import breaking_off, rows, stop_before_call, stored_files
 
 TABLE = Table("figures", "period int, value bigint", partition_by=("period",))
@@ -59,3 +60,9 @@ def test_earlier_versions_can_be_read_and_brought_back(spark, frame, stored):
     versions.roll_back(spark, stored)
     assert rows(TABLE.read(spark, stored)) == NEW
     assert [path.name for path in Path(stored).parent.glob("[!_]*")] == ["table"]
+
+
+def test_a_cached_read_does_not_hide_the_new_version(spark, frame, stored):
+    with cached(TABLE.read(spark, stored)) as old:
+        assert rows(old) == OLD
+        assert rows(TABLE.replace(frame(TABLE.columns, NEW), stored)) == NEW

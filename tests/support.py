@@ -84,9 +84,9 @@ def hit(user_id, event_time, **others):
 
 
 def breaking_off(frame):
-    """The rows, followed by one more task that fails."""
-    failing = frame.sparkSession.range(1, numPartitions=1).where("raise_error('broke off') IS NULL")
-    return frame.unionByName(failing.drop("id"), allowMissingColumns=True)
+    """The rows, and then the same again from tasks that fail at their first row."""
+    failing = frame.repartition(2).where("raise_error('broke off ' || rand()) IS NULL")
+    return frame.unionByName(failing)
 
 
 @contextmanager
