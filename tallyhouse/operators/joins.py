@@ -25,6 +25,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's ``autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -37,7 +42,7 @@ def lookup_join(
     The lookup is broadcast while it is within the session's ``autoBroadcastJoinThreshold``, and
     joined with salts beyond that. The check runs no job.
     """
-    if estimated_bytes(lookup) <= _settings(facts).autoBroadcastJoinThreshold():
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how, key_source)
 
@@ -54,7 +59,7 @@ def single_pass_join(
     """
     settings = _settings(facts)
     splits_skew = all(settings.getConfString(name).lower() == "true" for name in SKEW_SETTINGS)
-    if not splits_skew or estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold():
+    if not splits_skew or fits_broadcast(lookup):
         return lookup_join(facts, lookup, on, how)
     facts, lookup = (side.withColumn("_hash", F.xxhash64(*on)) for side in (facts, lookup))
     return facts.join(lookup, ["_hash", *on], how).drop("_hash")

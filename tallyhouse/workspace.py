@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.files import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+WORKING_AREA_PROPERTY = "tallyhouse.working_area"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,8 +39,25 @@ def unique_name(label: str) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
+    """An unused path inside the shared folder, and there inside any open ``working_area``."""
+    area = spark.sparkContext.getLocalProperty(WORKING_AREA_PROPERTY)
+    return f"{area or shared_folder(spark)}/{unique_name(label)}"
+
+
+@contextmanager
+def working_area(spark: SparkSession) -> Iterator[None]:
+    """Free all tables that this thread's operators store for their results when the block ends.
+
+    Such results can no longer be read then, so write them to their place inside the block.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(WORKING_AREA_PROPERTY)
+    with scratch_folder(spark, "working_area") as area:
+        context.setLocalProperty(WORKING_AREA_PROPERTY, area)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(WORKING_AREA_PROPERTY, outer)
 
 
 @contextmanager

@@ -3,7 +3,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.workspace import materialize, new_folder, scratch_folder, shared_folder
+from tallyhouse.workspace import (
+    keep,
+    materialize,
+    new_folder,
+    scratch_folder,
+    shared_folder,
+    working_area,
+)
 from tests.support import physical_plan, rows
 
 
@@ -37,3 +44,12 @@ def test_a_failed_block_leaves_its_folder_only_on_request(spark, tmp_path, keep)
     with pytest.raises(InterruptedError), scratch_folder(spark, "step", str(tmp_path), keep):
         raise InterruptedError
     assert len(list(tmp_path.iterdir())) == keep
+
+
+def test_a_working_area_frees_what_was_kept_inside_it_and_no_more(spark):
+    earlier = keep(spark.range(1), "earlier")
+    before = set(Path(shared_folder(spark)).iterdir())
+    with working_area(spark):
+        assert rows(keep(earlier, "step")) == [(0,)]
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+    assert rows(keep(earlier, "later")) == [(0,)]
