@@ -82,6 +82,7 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
     listed = sections.agg(
         F.sort_array(F.collect_list(F.struct("is_new", "turn"))).alias("turns"),
         F.coalesce(F.max("size"), F.count("*")).alias("n_turns"),
+        F.bool_or("may_open").alias("has_opening"),
     )
     formatted = F.transform("turns", lambda row: _formatted(row, budget))
     cut = F.inline(let(formatted, lambda section: _windows(section, budget)))
@@ -118,7 +119,8 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     """Each ``turn`` in the ``section`` where it ``is_new``, and in those that may repeat it.
 
     A section is a short conversation or one window of a long one, and is named by the number of
-    turns before its new ones. Turns of a long conversation also carry its ``size``.
+    turns before its new ones. Turns of a long conversation also carry its ``size``, and only the
+    first of them ``may_open`` it.
     """
     counted = {"tokens": F.col(budget.counted_in)} if budget.counted_in else {}
     turn = record(
@@ -159,14 +161,16 @@ def _planned_sections(rows: DataFrame, budget: Budget) -> DataFrame:
     members = spans.withColumn("position", F.explode(F.sequence(earliest, F.col("end") - 1)))
     members = members.select("position", "start", "section").join(ranked, "position")
     pinned = spans.where(repeats_system).join(openings.drop("system_tokens"), "start")
-    placed = _placed(members, section, is_new=position - start >= section)
+    placed = _placed(members, section, position - start >= section, may_open=position == start)
     return placed.unionByName(_placed(pinned, section, is_new=False))
 
 
-def _placed(rows: DataFrame, section: Column, is_new: Column | bool) -> DataFrame:
-    place = section.cast("long").alias("section"), F.lit(is_new).alias("is_new")
+def _placed(
+    rows: DataFrame, section: Column, is_new: Column | bool, may_open: Column | bool = True
+) -> DataFrame:
+    flags = F.lit(is_new).alias("is_new"), F.lit(may_open).alias("may_open")
     size = F.col("size") if "size" in rows.columns else F.lit(None).cast("long").alias("size")
-    return rows.select("conversation", "turn", size, *place)
+    return rows.select("conversation", "turn", size, section.cast("long").alias("section"), *flags)
 
 
 def _formatted(row: Column, budget: Budget) -> Column:
@@ -196,7 +200,7 @@ def _tokens(turn: Column, written: Column, budget: Budget) -> Column:
 
 def _windows(turns: Column, budget: Budget) -> Column:
     """The windows of one section."""
-    pinned = (turns[0].role == SYSTEM_ROLE).cast("int")
+    pinned = (F.col("has_opening") & (turns[0].role == SYSTEM_ROLE)).cast("int")
     carried = F.array_position(turns.is_new, True).cast("int") - 1
 
     def window(span: Column, end: Column) -> Column:

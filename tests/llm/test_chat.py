@@ -52,7 +52,7 @@ def test_windows_equal_those_built_turn_by_turn(frame, monkeypatch, gathered_tur
     monkeypatch.setattr(chat, "GATHERED_TURNS", gathered_turns)
     chance, table, expected = random.Random(8), [], []
     for conv_id in range(40):
-        roles = ["system"] * (conv_id % 2) + ["user", "assistant"] * 20
+        roles = ["system"] * (conv_id % 2) + [*["user", "assistant"] * 2, "system"] * 8
         sizes = chance.choices([0, 3, 10, 25, 60, 250], [2, 6, 6, 4, 2, 1], k=1 + conv_id // 2)
         turns = [(role, "é" * size) for role, size in zip(roles, sizes)]
         table += [(conv_id, 10 * i, *turn) for i, turn in enumerate(turns)]
