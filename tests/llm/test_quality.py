@@ -34,6 +34,23 @@ def test_boosting_learns_an_interaction_despite_wrong_labels():
     assert ((forest.probabilities(points[3000:]) >= 0.5) == truth[3000:]).mean() > 0.97
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_histograms_find_the_split_that_trying_every_threshold_finds(seed):
+    random = np.random.default_rng(seed)
+    points = random.integers(0, 9, (400, 3)).astype(float)
+    labels = (points @ random.random(3) + random.normal(size=400) > 5).astype(float)
+    forest = Boosting(trees=1, depth=1).fit(points, labels)
+    chance = 1 / (1 + np.exp(-forest.prior))
+
+    def fit(split):
+        goes_right = points[:, split[0]] > split[1]
+        sides = labels[goes_right], labels[~goes_right]
+        return sum((s - chance).sum() ** 2 / (len(s) * chance * (1 - chance) + 1) for s in sides)
+
+    best = max(((feature, value + 0.5) for feature in range(3) for value in range(8)), key=fit)
+    assert (forest.features[0, 0], forest.thresholds[0, 0]) == best
+
+
 def test_array_traversal_equals_walking_each_tree():
     points = np.random.default_rng(4).integers(0, 5, (300, 3)).astype(float)
     forest = Boosting(trees=5, depth=3).fit(points, (points.sum(axis=1) > 6).astype(float))
