@@ -103,6 +103,8 @@ def _staged(audit: Audit, rows: DataFrame, target: str) -> Iterator[None]:
     if name := catalog_name(target):
         if not spark.catalog.tableExists(name):
             catalog.create_table(rows.limit(0), name)
+        elif surplus := set(rows.columns) - set(spark.table(name).columns):
+            raise ValueError(f"{name} would lose the offer's columns {sorted(surplus)}")
         with catalog.new_version(spark, name) as draft:
             catalog.insert(audit.watch(rows), draft)
             yield
@@ -119,8 +121,8 @@ def _published(offer: DataFrame, target: str) -> DataFrame:
     if name:
         return spark.table(name) if spark.catalog.tableExists(name) else offer.limit(0)
     folder = versions.readable_folder(spark, target)
-    is_stored = files.exists(spark, folder)
-    return spark.read.schema(offer.schema).parquet(folder) if is_stored else offer.limit(0)
+    has_files = any(map(files.is_data, files.list_names(spark, folder)))
+    return spark.read.parquet(folder) if has_files else offer.limit(0)
 
 
 def _log_attempt(

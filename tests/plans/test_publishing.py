@@ -84,6 +84,15 @@ def test_a_rebuild_that_fails_keeps_its_table(spark, frame, job, columns, row):
     assert rows(spark.table(output)) == before != []
 
 
+def test_a_catalog_table_refuses_to_lose_a_column(spark, frame, location):
+    target, lines = f"table:{catalog.new_database(spark, 'published')}.lines", frame(COLUMNS, SOUND)
+    publish_table(lines.drop("position"), target, location)
+    with pytest.raises(ValueError, match="position"):
+        publish_table(lines, target, location)
+    logged = rows(PUBLISH_LOG.read(spark, location), "attempt", "outcome", "table_rows")
+    assert logged == [(1, "published", 3), (2, "failed", 3)]
+
+
 def test_an_audit_runs_no_job_of_its_own(spark, location):
     audit, context = Audit(required("odd"), in_domain("id", [0, 1, None])), spark.sparkContext
     numbers = spark.range(10, numPartitions=3).selectExpr("id", "nullif(id % 2, 0) AS odd")
