@@ -9,7 +9,7 @@ its window occurred before. Anchors only route: a repeat is established on the b
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -62,12 +62,20 @@ def remove_repeats(
         flag_bytes: a shorter length. ``flagged`` then has the spans that it would remove, for
             review. This takes a second search.
     """
-    data = or_empty("text").cast("binary").alias("data")
-    rows = documents.select("doc_id", data, text_key("text").alias("key"))
-    rows = _with_spans(rows, "spans", _text_spans(documents, min_bytes, keep_first), keep_first)
-    if flag_bytes:
-        shorter = _text_spans(documents, flag_bytes, keep_first)
-        rows = _with_spans(rows, "flagged", shorter, keep_first)
+    lengths = {"spans": min_bytes, **({"flagged": flag_bytes} if flag_bytes else {})}
+    searches = (_text_spans(documents, name, lengths[name], keep_first) for name in lengths)
+    firsts = reduce(lambda one, other: one.join(other, ["row", "copies"], "full"), searches)
+    # Only the first row of a text finds a partner, so its copies do not crowd into one task.
+    row = record(key=text_key("text"), first_id=F.col("doc_id")).alias("row")
+    rows = documents.select("doc_id", or_empty("text").cast("binary").alias("data"), row)
+    is_copy = F.isnull("copies") if keep_first else ~F.col("copies").eqNullSafe(1)
+
+    def spans(name: str) -> Column:
+        everything = F.array(record(start=F.lit(0), end=F.length("data")))
+        goes_whole = is_copy & (F.length("data") >= lengths[name])
+        return F.coalesce(F.when(goes_whole, everything), name, F.array())
+
+    rows = rows.join(firsts, "row", "left").withColumns({name: spans(name) for name in lengths})
     rest = _between(F.col("data"), F.col("spans"))
     return rows.select(
         "doc_id",
@@ -79,26 +87,16 @@ def remove_repeats(
     )
 
 
-def _with_spans(rows: DataFrame, name: str, text_spans: DataFrame, keep_first: bool) -> DataFrame:
-    """Add the spans of each row's text as ``name``. A copy of a text is one span."""
-    is_copy = F.col("copies") > 1
-    if keep_first:
-        is_copy &= ~F.col("doc_id").eqNullSafe(F.col("first_id"))
-    everything = F.array(record(start=F.lit(0), end=F.length("data")))
-    spans = F.coalesce(F.when(is_copy, everything), "inner_spans", F.array())
-    return rows.join(text_spans, "key", "left").select(*rows.columns, spans.alias(name))
-
-
-def _text_spans(documents: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
-    """For each text with copies or repeats: ``key``, ``first_id``, ``copies``, ``inner_spans``."""
+def _text_spans(documents: DataFrame, name: str, min_bytes: int, keep_first: bool) -> DataFrame:
+    """Per text of that length: its first ``row``, its ``copies``, and its spans as ``name``."""
     anchoring = Anchoring.coarsest(min_bytes)
     documents = documents.where(F.octet_length("text") >= min_bytes)
     with steps(documents.sparkSession, "repeats") as save:
         texts = save(distinct_texts(documents, segments=_segments(F.col("text"), anchoring)))
         segments = _shared_segments(texts, documents, save)
-        spans = _repeated_spans(segments, anchoring, keep_first, save).toDF("key", "inner_spans")
-        known = texts.drop("segments").join(spans, "key", "left")
-        return store(known.where("copies > 1 OR inner_spans IS NOT NULL"), "repeated_spans")
+        spans = _repeated_spans(segments, anchoring, keep_first, save).toDF("key", name)
+        row = F.struct("key", "first_id").alias("row")
+        return store(texts.join(spans, "key", "left").select(row, "copies", name), "repeated_spans")
 
 
 def _segments(data: Column, anchoring: Anchoring) -> Column:
