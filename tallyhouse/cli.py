@@ -45,7 +45,7 @@ from tallyhouse.plans import (
     traffic,
 )
 from tallyhouse.session import build_session
-from tallyhouse.sources import compaction
+from tallyhouse.sources import catalog, compaction
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.streaming import consumers, counts, host_activity, progress
@@ -121,7 +121,9 @@ JOBS = (
     locations.register_location_function,
     publishing.publish_table,
     publishing.recover_table,
+    publishing.table_versions,
     publishing.roll_back_table,
+    catalog.rebucket_table,
     audit.audit_feed,
     forecasts.predict_churn,
     forecasts.forecast_points,

@@ -89,11 +89,21 @@ def recover_table(spark: SparkSession, target: str) -> None:
         versions.recover(spark, target)
 
 
-def roll_back_table(spark: SparkSession, target: str) -> None:
-    """Bring back the contents that a table had before it was last replaced."""
+def table_versions(spark: SparkSession, target: str) -> DataFrame:
+    """The earlier versions that a table can be rolled back to, with their sizes and times."""
     name = catalog_name(target)
-    versions.roll_back(spark, catalog.location_of(spark, name) if name else target)
-    recover_table(spark, target)
+    return versions.version_listing(spark, catalog.location_of(spark, name) if name else target)
+
+
+def roll_back_table(spark: SparkSession, target: str, version: int | None = None) -> None:
+    """Bring back what a table held before it was last replaced, or one of its ``table_versions``.
+
+    Nothing is lost by it: the contents that give way are kept in their turn.
+    """
+    if name := catalog_name(target):
+        catalog.roll_back(spark, name, version)
+    else:
+        versions.roll_back(spark, target, version)
 
 
 @contextmanager
@@ -101,7 +111,7 @@ def _staged(audit: Audit, rows: DataFrame, target: str) -> Iterator[None]:
     """Write the rows beside the target, and publish them if the block succeeds."""
     spark = rows.sparkSession
     if name := catalog_name(target):
-        if not spark.catalog.tableExists(name):
+        if not catalog.has_table(spark, name):
             catalog.create_table(rows.limit(0), name)
         elif surplus := set(rows.columns) - set(spark.table(name).columns):
             raise ValueError(f"{name} would lose the offer's columns {sorted(surplus)}")

@@ -9,6 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import overridden
 from tallyhouse.sources import files, versions
 from tallyhouse.workspace import new_folder, unique_name
 
@@ -17,6 +18,10 @@ BUCKET_LIMIT_BYTES = 1024**3
 BUCKET_SKEW_LIMIT = 2
 LOAD = "load_no"
 
+# What is added to a table's name for its next definition and for those that it had before.
+INCOMING = "__incoming"
+REPLACED = "__replaced_"
+
 # Spark ends the name of a bucket's file with its number, as in "part-00000-..._00007.c000".
 BUCKET_NUMBER = r"_(\d+)\.c\d+[^/]*$"
 
@@ -45,6 +50,13 @@ def new_database(spark: SparkSession, label: str) -> str:
     return name
 
 
+def has_table(spark: SparkSession, name: str) -> bool:
+    """Whether a writer finds the table, after finishing a redefinition that was stopped."""
+    if spark.catalog.tableExists(_suffixed(name, INCOMING)):
+        recover_table(spark, name)
+    return spark.catalog.tableExists(name)
+
+
 def location_of(spark: SparkSession, name: str) -> str:
     """The folder of a table."""
     return unquote(dict(_description(spark, name))["Location"])
@@ -66,7 +78,7 @@ def overwrite_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()
     An existing table keeps its definition, and keeps its rows too if the write fails.
     """
     spark = rows.sparkSession
-    if spark.catalog.tableExists(name):
+    if has_table(spark, name):
         with new_version(spark, name) as draft:
             insert(rows, draft)
     else:
@@ -94,22 +106,66 @@ def new_version(spark: SparkSession, name: str) -> Iterator[str]:
     recover_table(spark, name)
 
 
+def redefine_table(rows: DataFrame, name: str, layout: Layout = Layout()) -> None:
+    """Replace a table's columns, layout and rows together. ``rows`` may come from the table itself.
+
+    They are written in full as another table of the same database, which then takes over the name.
+    A failed write changes nothing. The old table stays in the catalog as ``NAME__replaced_N`` and
+    takes its earlier versions along, as their files make sense only under its definition.
+    """
+    spark, suffix = rows.sparkSession, unique_name("__draft")
+    draft = _suffixed(name, suffix)
+    recover_table(spark, name)
+    create_table(rows.limit(0), draft, layout)
+    try:
+        insert(rows, draft)
+        _change_suffix(spark, name, suffix, INCOMING)
+    finally:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:draft)", args={"draft": draft})
+    recover_table(spark, name)
+
+
+def earlier_definitions(spark: SparkSession, name: str) -> list[str]:
+    """The tables that had this name before it was redefined, oldest first."""
+    return [_suffixed(name, f"{REPLACED}{number}") for number in _definition_numbers(spark, name)]
+
+
+def roll_back(spark: SparkSession, name: str, version: int | None = None) -> None:
+    """Bring back one of the table's earlier versions, by default the latest.
+
+    If it has had none under its present definition, the latest is the table that it has replaced.
+
+    Raises:
+        LookupError: if there is no such version.
+    """
+    recover_table(spark, name)
+    location, definitions = location_of(spark, name), _definition_numbers(spark, name)
+    if version is None and definitions and not versions.earlier_versions(spark, location):
+        _change_suffix(spark, name, f"{REPLACED}{definitions[-1]}", INCOMING)
+    else:
+        versions.roll_back(spark, location, version)
+    recover_table(spark, name)
+
+
 def recover_table(spark: SparkSession, name: str) -> None:
     """Finish a replacement that was stopped, and let the catalog know the table's present files."""
+    if spark.catalog.tableExists(_suffixed(name, INCOMING)):
+        if spark.catalog.tableExists(name):
+            number = max(_definition_numbers(spark, name), default=0) + 1
+            _change_suffix(spark, name, "", f"{REPLACED}{number}")
+        _change_suffix(spark, name, INCOMING, "")
     versions.recover(spark, location_of(spark, name))
     if "# Partition Information" in dict(_description(spark, name)):
         spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
     spark.catalog.refreshTable(name)
 
 
-def create_table(
-    rows: DataFrame, name: str, layout: Layout = Layout(), mode: str = "error"
-) -> None:
+def create_table(rows: DataFrame, name: str, layout: Layout = Layout()) -> None:
     """Store ``rows`` as a new Parquet table."""
     writer = rows.write.format("parquet").partitionBy(*layout.partition_by)
     if layout.buckets:
         writer = writer.bucketBy(layout.buckets, *layout.bucket_by).sortBy(*layout.bucket_by)
-    writer.saveAsTable(name, mode=mode)
+    writer.saveAsTable(name)
 
 
 def insert(rows: DataFrame, name: str) -> None:
@@ -122,16 +178,38 @@ def write_bucketed(
 ) -> None:
     """Replace the table with one that is hash-bucketed and sorted on ``key``.
 
-    A table that already has these columns and this layout keeps its rows if the write fails. Any
-    other is defined anew.
+    A table with other columns or another layout is defined anew. Either way, it stays as it was if
+    the write fails.
     """
     spark, layout = rows.sparkSession, Layout(tuple(partition_by), (key,), buckets)
     rows = _gathered(rows, key, buckets)
-    exists = spark.catalog.tableExists(name)
-    if exists and (layout_of(spark, name), _types(spark.table(name))) == (layout, _types(rows)):
+    if not has_table(spark, name):
+        create_table(rows, name, layout)
+    elif (layout_of(spark, name), _types(spark.table(name))) == (layout, _types(rows)):
         overwrite_table(rows, name)
     else:
-        create_table(rows, name, layout, mode="overwrite")
+        redefine_table(rows, name, layout)
+
+
+def rebucket_table(spark: SparkSession, name: str, buckets: int) -> None:
+    """Give a table that has outgrown its buckets another number of them.
+
+    Its rows, key and partitions stay, so numbered loads can go on with the new number. A table that
+    already has that many is left alone. Until its partners have as many, joins with them shuffle.
+
+    Raises:
+        ValueError: if the table is not bucketed by one key.
+    """
+    if buckets < 1:
+        raise ValueError("buckets must be at least 1")
+    recover_table(spark, name)
+    layout = layout_of(spark, name)
+    if len(layout.bucket_by) != 1:
+        raise ValueError(f"{name} is not bucketed by one key")
+    if layout.buckets != buckets:
+        # Read by bucket, the table would have only as many tasks as the buckets it has outgrown.
+        with overridden(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "true"}):
+            write_bucketed(spark.table(name), name, *layout.bucket_by, buckets, layout.partition_by)
 
 
 def append_bucketed(rows: DataFrame, name: str, key: str, buckets: int, load_no: int) -> None:
@@ -145,11 +223,15 @@ def append_bucketed(rows: DataFrame, name: str, key: str, buckets: int, load_no:
     """
     spark, layout = rows.sparkSession, Layout((LOAD,), (key,), buckets)
     rows = rows.withColumn(LOAD, F.lit(load_no))
-    if not spark.catalog.tableExists(name):
+    if not has_table(spark, name):
         create_table(rows.limit(0), name, layout)
     elif (found := layout_of(spark, name)) != layout:
         raise ValueError(f"{name} cannot take this load: it has {found}, not {layout}")
     options = "WITH ('partitionOverwriteMode' = 'dynamic')"
+    if files.exists(spark, f"{location_of(spark, name)}/{LOAD}={load_no}") and rows.isEmpty():
+        # Only rows tell a dynamic overwrite what to replace, so an empty load names its partition.
+        options = f"WITH ('partitionOverwriteMode' = 'static') PARTITION ({LOAD} = {load_no:d})"
+        rows = rows.drop(LOAD).limit(0)
     statement = f"INSERT OVERWRITE IDENTIFIER(:name) {options} BY NAME SELECT * FROM {{rows}}"
     spark.sql(statement, args={"name": name}, rows=_gathered(rows, key, buckets))
 
@@ -198,6 +280,29 @@ def _gathered(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     return numbered.hint("rebalance", "_bucket").drop("_bucket")
 
 
+def _change_suffix(spark: SparkSession, name: str, old: str, new: str) -> None:
+    """Rename a table. The catalog moves a managed table's folder, so its versions go ahead."""
+    table = spark.catalog.getTable(_suffixed(name, old))
+    own_names = table.name, table.name.removesuffix(old) + new
+    source, target = (_quoted(*table.namespace, own) for own in own_names)
+    if table.tableType == "MANAGED":
+        location = location_of(spark, source)
+        versions.hand_over(spark, location, location.removesuffix(old) + new)
+    spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
+
+
+def _definition_numbers(spark: SparkSession, name: str) -> list[int]:
+    table = spark.catalog.getTable(name)
+    prefix = f"{table.name}{REPLACED}"
+    listed = spark.catalog.listTables(_quoted(*table.namespace), f"{prefix}*")
+    endings = (each.name[len(prefix) :] for each in listed)
+    return sorted(int(ending) for ending in endings if ending.isdecimal())
+
+
+def _suffixed(name: str, suffix: str) -> str:
+    return f"{name[:-1]}{suffix}`" if name.endswith("`") else f"{name}{suffix}"
+
+
 def _quoted(*parts: str) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in parts)
 

@@ -87,13 +87,13 @@ def read_text(spark: SparkSession, location: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def data_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``length`` of the data files below ``folder``, without opening them.
+def data_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """``path``, ``length`` and ``written_at`` of the data files below ``folders``, unopened.
 
     Checksum and marker files are left out; data files without rows are not.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return listing.select("path", "length")
+    listing = spark.read.format("binaryFile").load(list(folders), recursiveFileLookup=True)
+    return listing.select("path", "length", F.col("modificationTime").alias("written_at"))
 
 
 def table_file_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,17 +86,17 @@ class Table:
         Raises:
             MissingSnapshotError: if it was not, or if there is no table at ``location``.
         """
-        if str(period) not in self._partition_folders(spark, location):
+        if str(period) not in self.partition_values(spark, location):
             raise MissingSnapshotError(f"{self.name} has no snapshot of {period}; load that first")
         return self.read_partition(spark, location, period)
 
     def partition_values(self, spark: SparkSession, location: str) -> list[str]:
         """The values of the first partition column that have a folder, as text."""
-        return list(self._partition_folders(spark, location))
+        return list(self._partition_folders(spark, versions.readable_folder(spark, location)))
 
     def loaded_days(self, spark: SparkSession, location: str) -> list[date]:
         """The dates for which a table that is partitioned by date was loaded, in order."""
-        return [date.fromisoformat(name) for name in self._partition_folders(spark, location)]
+        return [date.fromisoformat(name) for name in self.partition_values(spark, location)]
 
     def build_on(self, spark: SparkSession, location: str, period: Period) -> DataFrame:
         """The snapshot of ``period``, for the next load. A new table is started with an empty one.
@@ -158,6 +158,7 @@ class Table:
         """
         (column,) = self.partition_by
         if first is None:
+            versions.recover(rows.sparkSession, location)
             parse = date.fromisoformat if isinstance(last, date) else int
             stored = map(parse, self._partition_folders(rows.sparkSession, location))
             periods = [*(period for period in stored if period < last), last]

@@ -8,9 +8,11 @@ back. The file system must rename a folder in one step, as local disks and HDFS
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources import files
+from tallyhouse.sources.inputs import small_table
 from tallyhouse.workspace import scratch_folder
 
 INCOMING = "incoming"
@@ -58,19 +60,46 @@ def earlier_versions(spark: SparkSession, location: str) -> list[str]:
     return [f"{versions}/{REPLACED}{number}" for number in _version_numbers(spark, versions)]
 
 
-def roll_back(spark: SparkSession, location: str) -> None:
-    """Let the table and its latest earlier version trade places.
+def version_listing(spark: SparkSession, location: str) -> DataFrame:
+    """Each earlier ``version``: its ``folder``, ``num_files``, ``size_bytes`` and ``written_at``.
+
+    No file is opened. A version without files has no time.
+    """
+    versions = _versions_folder(spark, location)
+    numbers = small_table(spark, [(n,) for n in _version_numbers(spark, versions)], ["version"])
+    number = F.regexp_extract("path", rf".*\.versions/{REPLACED}(\d+)/", 1).cast("bigint")
+    stored = files.data_files(spark, *earlier_versions(spark, location))
+    sizes = stored.groupBy(number.alias("version")).agg(
+        F.count("*").alias("num_files"),
+        F.sum("length").alias("size_bytes"),
+        F.max("written_at").alias("written_at"),
+    )
+    folders = numbers.withColumn("folder", F.concat(F.lit(f"{versions}/{REPLACED}"), "version"))
+    return folders.join(sizes, "version", "left").fillna(0).orderBy(F.desc("version"))
+
+
+def roll_back(spark: SparkSession, location: str, version: int | None = None) -> None:
+    """Bring back an earlier version, by default the latest. The present contents become the latest.
 
     Raises:
-        LookupError: if there is no earlier version.
+        LookupError: if there is no such version.
     """
     recover(spark, location)
-    if not (earlier := earlier_versions(spark, location)):
-        raise LookupError(f"{location} has no earlier version")
-    files.rename(spark, earlier[-1], f"{_versions_folder(spark, location)}/{INCOMING}")
+    versions = _versions_folder(spark, location)
+    chosen = [number for number in _version_numbers(spark, versions) if version in (None, number)]
+    if not chosen:
+        which = "" if version is None else f" {version}"
+        raise LookupError(f"{location} has no earlier version{which}")
+    files.rename(spark, f"{versions}/{REPLACED}{chosen[-1]}", f"{versions}/{INCOMING}")
     recover(spark, location)
 
 
+def hand_over(spark: SparkSession, location: str, new_location: str) -> None:
+    """Let the earlier versions, if there are any, follow a table that moves."""
+    if files.exists(spark, versions := _versions_folder(spark, location)):
+        files.rename(spark, versions, _versions_folder(spark, new_location))
+
+
 def _versions_folder(spark: SparkSession, location: str) -> str:
     parent, _, name = files.qualified(spark, location).rpartition("/")
     return f"{parent}/_{name}.versions"

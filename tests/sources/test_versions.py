@@ -38,6 +38,8 @@ def test_a_stop_at_any_step_leaves_one_whole_version(spark, frame, stored, renam
         TABLE.replace(frame(TABLE.columns, NEW), stored)
     assert rows(TABLE.read(spark, stored)) == OLD
     assert rows(TABLE.read_partition(spark, stored, 2)) == OLD[1:]
+    assert rows(TABLE.read_snapshot(spark, stored, 1)) == OLD[:1]
+    assert TABLE.partition_values(spark, stored) == ["1", "2"]
     for _ in range(2):
         versions.recover(spark, stored)
     assert rows(spark.read.parquet(stored), "period", "value") == recovered
@@ -62,6 +64,21 @@ def test_earlier_versions_can_be_read_and_brought_back(spark, frame, stored):
     assert [path.name for path in Path(stored).parent.glob("[!_]*")] == ["table"]
 
 
+def test_any_earlier_version_can_be_chosen_from_the_listing(spark, frame, stored):
+    assert rows(versions.version_listing(spark, stored)) == []
+    sizes = [file.stat().st_size for file in stored_files(stored)]
+    for contents in [], NEW:
+        TABLE.replace(frame(TABLE.columns, contents), stored)
+    listed = rows(versions.version_listing(spark, stored), "version", "num_files", "size_bytes")
+    assert listed == [(1, len(sizes), sum(sizes)), (2, 0, 0)]
+    with pytest.raises(LookupError, match="no earlier version 3"):
+        versions.roll_back(spark, stored, 3)
+    versions.roll_back(spark, stored, 1)
+    assert rows(TABLE.read(spark, stored)) == OLD
+    folders = rows(versions.version_listing(spark, stored), "version", "folder")
+    assert {n: rows(TABLE.read(spark, folder)) for n, folder in folders} == {2: [], 3: NEW}
+
+
 def test_a_cached_read_does_not_hide_the_new_version(spark, frame, stored):
     with cached(TABLE.read(spark, stored)) as old:
         assert rows(old) == OLD
