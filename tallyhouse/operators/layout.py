@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import table_file_stats
+from tallyhouse.sources.versions import new_version
 
 
 def clustered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -26,13 +27,15 @@ def compare_layouts(layouts: Mapping[str, DataFrame], location: str, *checks: Co
     """Write each named arrangement of the same rows below ``location`` and measure it.
 
     Returns per ``layout`` the ``row_count`` and the aggregates ``checks`` as read back, and the
-    ``num_files`` and ``size_bytes`` of its data files. Earlier copies are replaced.
+    ``num_files`` and ``size_bytes`` of its data files. An earlier copy is replaced once the new one
+    is complete.
     """
     spark = next(iter(layouts.values())).sparkSession
 
     def write_and_measure(name: str) -> DataFrame:
         rows, folder = layouts[name], f"{location}/{name}"
-        rows.write.parquet(folder, mode="overwrite")
+        with new_version(spark, folder) as draft:
+            rows.write.parquet(draft)
         contents = spark.read.schema(rows.schema).parquet(folder)
         contents = contents.agg(F.count("*").alias("row_count"), *checks)
         stored = table_file_stats(spark, folder).select(F.struct("*")).scalar()

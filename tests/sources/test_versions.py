@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.operators.layout import compare_layouts
 from tallyhouse.sources import files, versions
 from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import cached
@@ -25,6 +26,15 @@ def test_a_write_that_fails_halfway_changes_no_file(spark, frame, stored, tmp_pa
     assert rows(TABLE.read(spark, stored)) == OLD
 
 
+def test_a_failed_comparison_of_layouts_keeps_the_earlier_copy(spark, frame, location):
+    compare_layouts({"plain": frame(TABLE.columns, OLD)}, location)
+    with pytest.raises(Exception, match="broke off"):
+        compare_layouts({"plain": breaking_off(frame(TABLE.columns, NEW))}, location)
+    assert rows(spark.read.parquet(f"{location}/plain")) == OLD
+    again = compare_layouts({"plain": frame(TABLE.columns, NEW[:1]).coalesce(1)}, location)
+    assert rows(again, "row_count", "num_files") == [(1, 1)]
+
+
 def test_readers_see_nothing_of_a_draft_which_may_build_on_the_table(spark, stored):
     with versions.new_version(spark, stored) as draft:
         TABLE.write(TABLE.read(spark, stored).where("period = 1"), draft)
