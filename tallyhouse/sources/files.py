@@ -40,6 +40,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def change_times(spark: SparkSession, folder: str) -> dict[str, float]:
+    """For each name directly inside ``folder``, when it last changed, in seconds since 1970."""
+    file_system, path = hadoop_path(spark, folder)
+    listing = file_system.listStatus(path)
+    return {each.getPath().getName(): each.getModificationTime() / 1000 for each in listing}
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create the folder and its parents, unless they exist."""
     file_system, path = hadoop_path(spark, folder)
