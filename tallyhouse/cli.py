@@ -124,6 +124,7 @@ JOBS = (
     publishing.table_versions,
     publishing.roll_back_table,
     catalog.rebucket_table,
+    catalog.rebucket_tables,
     audit.audit_feed,
     forecasts.predict_churn,
     forecasts.forecast_points,

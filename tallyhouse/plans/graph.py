@@ -35,7 +35,7 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources import catalog
 from tallyhouse.sources.raw import read_raw, register_raw
 from tallyhouse.sources.tables import Table
-from tallyhouse.sources.versions import new_version
+from tallyhouse.sources.versions import new_versions
 
 VERTEX_TYPES = ("player", "team", "game")
 PAIR_EDGE_TYPES = ("plays_against", "shares_team")
@@ -213,7 +213,8 @@ def build_graph(
     """Replace the whole graph and count it by type.
 
     Each table is written once, beside the stored one. Null keys and undeclared types are counted
-    in that write; only the search for repeated keys reads the new keys again.
+    in that write; only the search for repeated keys reads the new keys again. Both tables are
+    accepted in one step, so a stop cannot pair new edges with old vertices.
 
     Raises:
         DataQualityError: if the new graph is invalid. The stored one is then left as it was.
@@ -230,10 +231,7 @@ def build_graph(
         any_of("bad edge key", map(required, EDGE_KEY)),
         in_domain("edge_type", EDGE_TYPES, "undeclared edge type"),
     )
-    with (
-        new_version(spark, vertices_location) as vertex_draft,
-        new_version(spark, edges_location) as edge_draft,
-    ):
+    with new_versions(spark, vertices_location, edges_location) as (vertex_draft, edge_draft):
         staged = side_by_side(
             spark,
             lambda: VERTICES.write(vertex_audit.watch(vertices), vertex_draft),

@@ -54,22 +54,23 @@ def store_match_tables(
 ) -> None:
     """Replace the catalog tables of matches, player lines and medals, bucketed alike by match.
 
-    With ``by_month``, matches are also partitioned by the month of their completion.
+    If one of them cannot be written, none is replaced. With ``by_month``, matches are also
+    partitioned by the month of their completion.
     """
     spark = online_matches.sparkSession
     catalog.create_database(spark, database)
 
-    def write(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        catalog.write_bucketed(rows, f"{database}.{name}", "match_id", buckets, partition_by)
+    def contents(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> catalog.Contents:
+        return catalog.bucketed(rows, f"{database}.{name}", "match_id", buckets, partition_by)
 
     matches = online_matches.withColumn("completion_month", F.trunc("completion_date", "month"))
-    writes = [
-        partial(write, matches, "matches", ["completion_month"] if by_month else []),
-        partial(write, match_details, "match_details"),
+    tables = [
+        contents(matches, "matches", ["completion_month"] if by_month else []),
+        contents(match_details, "match_details"),
     ]
     if match_medals is not None:
-        writes.append(partial(write, match_medals, "match_medals"))
-    side_by_side(spark, *writes)
+        tables.append(contents(match_medals, "match_medals"))
+    catalog.replace_tables(spark, *tables)
 
 
 def append_match_delivery(
@@ -78,18 +79,26 @@ def append_match_delivery(
     load_no: int,
     matches_table: str,
     details_table: str,
-    buckets: int = MATCH_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Append a numbered delivery of matches and player lines to their bucketed catalog tables.
 
     The tables are created if absent. Running a load again, also after a stop between the two
     tables, stores its rows once. A line may come in another load than its match.
 
+    Args:
+        buckets: the number that the tables must have. By default each keeps its own, so deliveries
+            go on unchanged after ``rebucket_tables``, and new tables get ``MATCH_BUCKETS``.
+
     Returns:
         The ``control_totals`` after this load.
     """
+
+    def append(rows: DataFrame, name: str) -> None:
+        own = catalog.layout_of(spark, name).buckets if catalog.has_table(spark, name) else None
+        catalog.append_bucketed(rows, name, "match_id", buckets or own or MATCH_BUCKETS, load_no)
+
     spark = online_matches.sparkSession
-    append = partial(catalog.append_bucketed, key="match_id", buckets=buckets, load_no=load_no)
     side_by_side(
         spark,
         partial(append, online_matches, matches_table),

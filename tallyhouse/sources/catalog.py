@@ -2,19 +2,21 @@
 
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import overridden
+from tallyhouse.session import overridden, side_by_side
 from tallyhouse.sources import files, versions
 from tallyhouse.workspace import new_folder, unique_name
 
 MAX_FILES_PER_TASK = 16
 BUCKET_LIMIT_BYTES = 1024**3
+BUCKET_TARGET_BYTES = BUCKET_LIMIT_BYTES // 4
 BUCKET_SKEW_LIMIT = 2
 LOAD = "load_no"
 
@@ -34,6 +36,14 @@ class Layout(NamedTuple):
     buckets: int = 0
 
 
+class Contents(NamedTuple):
+    """What the table of a name is to hold."""
+
+    rows: DataFrame
+    name: str
+    layout: Layout = Layout()
+
+
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the database unless it exists, at ``location`` or in the session's warehouse."""
     statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
@@ -51,10 +61,13 @@ def new_database(spark: SparkSession, label: str) -> str:
 
 
 def has_table(spark: SparkSession, name: str) -> bool:
-    """Whether a writer finds the table, after finishing a redefinition that was stopped."""
-    if spark.catalog.tableExists(_suffixed(name, INCOMING)):
+    """Whether a writer finds the table, after finishing a replacement that was stopped."""
+    is_redefined = spark.catalog.tableExists(_suffixed(name, INCOMING))
+    if not is_redefined and not spark.catalog.tableExists(name):
+        return False
+    if is_redefined or versions.waiting_version(spark, location_of(spark, name)):
         recover_table(spark, name)
-    return spark.catalog.tableExists(name)
+    return True
 
 
 def location_of(spark: SparkSession, name: str) -> str:
@@ -93,38 +106,71 @@ def new_version(spark: SparkSession, name: str) -> Iterator[str]:
     See :mod:`tallyhouse.sources.versions`.
     """
     recover_table(spark, name)
-    table = spark.catalog.getTable(name)
-    original, twin = (_quoted(*table.namespace, own) for own in (table.name, unique_name("draft")))
-    with versions.new_version(spark, location_of(spark, name)) as folder:
-        files.make_folder(spark, folder)
-        spark.sql(f"CREATE TABLE {twin} LIKE {original} LOCATION :folder", args={"folder": folder})
-        try:
-            yield twin
-        finally:
-            # The twin is an external table, so this takes it out of the catalog and no further.
-            spark.sql(f"DROP TABLE {twin}")
+    with (
+        versions.new_version(spark, location_of(spark, name)) as folder,
+        _twin(spark, name, folder) as twin,
+    ):
+        yield twin
     recover_table(spark, name)
 
 
-def redefine_table(rows: DataFrame, name: str, layout: Layout = Layout()) -> None:
-    """Replace a table's columns, layout and rows together. ``rows`` may come from the table itself.
+@contextmanager
+def new_versions(spark: SparkSession, *names: str) -> Iterator[list[str]]:
+    """Like ``new_version`` for tables that must agree: all of them are replaced, or none."""
+    for name in names:
+        recover_table(spark, name)
+    locations = (location_of(spark, name) for name in names)
+    with versions.new_versions(spark, *locations) as folders, ExitStack() as twins:
+        yield [twins.enter_context(_twin(spark, *place)) for place in zip(names, folders)]
+    for name in names:
+        recover_table(spark, name)
+
 
-    They are written in full as another table of the same database, which then takes over the name.
-    A failed write changes nothing. The old table stays in the catalog as ``NAME__replaced_N`` and
-    takes its earlier versions along, as their files make sense only under its definition.
+@contextmanager
+def new_definition(like: DataFrame, name: str, layout: Layout = Layout()) -> Iterator[str]:
+    """Yield the name of an empty table with that layout and the columns of ``like``.
+
+    If the block succeeds, it takes over ``name``; otherwise nothing changes. The old table stays in
+    the catalog as ``NAME__replaced_N`` and takes its earlier versions along, as their files make
+    sense only under its definition.
     """
-    spark, suffix = rows.sparkSession, unique_name("__draft")
+    spark, suffix = like.sparkSession, unique_name("__draft")
     draft = _suffixed(name, suffix)
     recover_table(spark, name)
-    create_table(rows.limit(0), draft, layout)
+    create_table(like.limit(0), draft, layout)
     try:
-        insert(rows, draft)
+        yield draft
         _change_suffix(spark, name, suffix, INCOMING)
     finally:
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:draft)", args={"draft": draft})
     recover_table(spark, name)
 
 
+def replace_tables(spark: SparkSession, *tables: Contents) -> None:
+    """Write tables side by side, and replace the stored ones only when all are complete.
+
+    Rows may come from the tables themselves. Those that keep their definition are also accepted in
+    one step, so a stop cannot part them. One with other columns or another layout is defined anew,
+    by a swap of its own, and one that is absent is simply created.
+    """
+
+    def write(rows: DataFrame, name: str, layout: Layout) -> None:
+        if name in drafts:
+            insert(rows, drafts[name])
+        else:
+            create_table(rows, name, layout)
+
+    stored = [table for table in tables if has_table(spark, table.name)]
+    drafts = {}
+    with ExitStack() as stack:
+        if alike := [table.name for table in stored if _fits_definition(*table)]:
+            drafts.update(zip(alike, stack.enter_context(new_versions(spark, *alike))))
+        for table in stored:
+            if table.name not in alike:
+                drafts[table.name] = stack.enter_context(new_definition(*table))
+        side_by_side(spark, *(partial(write, *table) for table in tables))
+
+
 def earlier_definitions(spark: SparkSession, name: str) -> list[str]:
     """The tables that had this name before it was redefined, oldest first."""
     return [_suffixed(name, f"{REPLACED}{number}") for number in _definition_numbers(spark, name)]
@@ -173,6 +219,14 @@ def insert(rows: DataFrame, name: str) -> None:
     rows.select(*map(_quoted, rows.sparkSession.table(name).columns)).write.insertInto(name)
 
 
+def bucketed(
+    rows: DataFrame, name: str, key: str, buckets: int, partition_by: Sequence[str] = ()
+) -> Contents:
+    """The rows as the contents of a table that is hash-bucketed and sorted on ``key``."""
+    layout = Layout(tuple(partition_by), (key,), buckets)
+    return Contents(_gathered(rows, key, buckets), name, layout)
+
+
 def write_bucketed(
     rows: DataFrame, name: str, key: str, buckets: int, partition_by: Sequence[str] = ()
 ) -> None:
@@ -181,35 +235,52 @@ def write_bucketed(
     A table with other columns or another layout is defined anew. Either way, it stays as it was if
     the write fails.
     """
-    spark, layout = rows.sparkSession, Layout(tuple(partition_by), (key,), buckets)
-    rows = _gathered(rows, key, buckets)
-    if not has_table(spark, name):
-        create_table(rows, name, layout)
-    elif (layout_of(spark, name), _types(spark.table(name))) == (layout, _types(rows)):
-        overwrite_table(rows, name)
-    else:
-        redefine_table(rows, name, layout)
+    replace_tables(rows.sparkSession, bucketed(rows, name, key, buckets, partition_by))
 
 
 def rebucket_table(spark: SparkSession, name: str, buckets: int) -> None:
-    """Give a table that has outgrown its buckets another number of them.
+    """Give one table another number of buckets. Joins shuffle until its partners have as many."""
+    rebucket_tables(spark, [name], buckets)
+
 
-    Its rows, key and partitions stay, so numbered loads can go on with the new number. A table that
-    already has that many is left alone. Until its partners have as many, joins with them shuffle.
+def rebucket_tables(
+    spark: SparkSession,
+    names: Sequence[str],
+    buckets: int | None = None,
+    bucket_bytes: int = BUCKET_TARGET_BYTES,
+) -> None:
+    """Give tables that are joined with each other the same number of buckets.
+
+    By default their greatest number is doubled until the mean bucket of the largest table has at
+    most ``bucket_bytes``. A table that already has that many is left alone, so this can follow
+    every load. Rows, keys and partitions stay, and if one write fails, no table changes.
 
     Raises:
-        ValueError: if the table is not bucketed by one key.
+        ValueError: if a table is not bucketed by one key.
     """
-    if buckets < 1:
-        raise ValueError("buckets must be at least 1")
-    recover_table(spark, name)
-    layout = layout_of(spark, name)
-    if len(layout.bucket_by) != 1:
-        raise ValueError(f"{name} is not bucketed by one key")
-    if layout.buckets != buckets:
-        # Read by bucket, the table would have only as many tasks as the buckets it has outgrown.
+    if (buckets is not None and buckets < 1) or bucket_bytes < 1:
+        raise ValueError("buckets and bucket_bytes must be at least 1")
+    layouts = {}
+    for name in names:
+        recover_table(spark, name)
+        layouts[name] = layout_of(spark, name)
+        if len(layouts[name].bucket_by) != 1:
+            raise ValueError(f"{name} is not bucketed by one key")
+    if buckets is None:
+        buckets = max(layout.buckets for layout in layouts.values())
+        stats = (files.table_file_stats(spark, location_of(spark, name)) for name in names)
+        largest = max(each.first().size_bytes for each in stats)
+        while largest > buckets * bucket_bytes:
+            buckets *= 2
+    outgrown = [
+        bucketed(spark.table(name), name, *layout.bucket_by, buckets, layout.partition_by)
+        for name, layout in layouts.items()
+        if layout.buckets != buckets
+    ]
+    if outgrown:
+        # Read by bucket, a table would have only as many tasks as the buckets it has outgrown.
         with overridden(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "true"}):
-            write_bucketed(spark.table(name), name, *layout.bucket_by, buckets, layout.partition_by)
+            replace_tables(spark, *outgrown)
 
 
 def append_bucketed(rows: DataFrame, name: str, key: str, buckets: int, load_no: int) -> None:
@@ -280,6 +351,25 @@ def _gathered(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     return numbered.hint("rebalance", "_bucket").drop("_bucket")
 
 
+@contextmanager
+def _twin(spark: SparkSession, name: str, folder: str) -> Iterator[str]:
+    """Yield the name of a table that is defined like ``name`` and has its files in a new folder."""
+    table = spark.catalog.getTable(name)
+    original, twin = (_quoted(*table.namespace, own) for own in (table.name, unique_name("draft")))
+    files.make_folder(spark, folder)
+    spark.sql(f"CREATE TABLE {twin} LIKE {original} LOCATION :folder", args={"folder": folder})
+    try:
+        yield twin
+    finally:
+        # The twin is an external table, so this takes it out of the catalog and no further.
+        spark.sql(f"DROP TABLE {twin}")
+
+
+def _fits_definition(rows: DataFrame, name: str, layout: Layout) -> bool:
+    spark = rows.sparkSession
+    return (layout_of(spark, name), _types(spark.table(name))) == (layout, _types(rows))
+
+
 def _change_suffix(spark: SparkSession, name: str, old: str, new: str) -> None:
     """Rename a table. The catalog moves a managed table's folder, so its versions go ahead."""
     table = spark.catalog.getTable(_suffixed(name, old))

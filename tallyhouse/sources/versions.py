@@ -6,16 +6,17 @@ back. The file system must rename a folder in one step, as local disks and HDFS
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import files
 from tallyhouse.sources.inputs import small_table
-from tallyhouse.workspace import scratch_folder
+from tallyhouse.workspace import scratch_folder, unique_name
 
 INCOMING = "incoming"
+PREPARED = "prepared"
 REPLACED = "replaced_"
 
 
@@ -34,23 +35,67 @@ def new_version(spark: SparkSession, location: str) -> Iterator[str]:
     recover(spark, location)
 
 
-def recover(spark: SparkSession, location: str) -> None:
-    """Put a version in place that was accepted but not yet swapped in, if there is one."""
+@contextmanager
+def new_versions(spark: SparkSession, *locations: str) -> Iterator[list[str]]:
+    """Like ``new_version`` for tables that must agree: all of them are replaced, or none.
+
+    Once every table is written, one empty file accepts them together. After a stop before it, all
+    keep their old contents. After a later stop, ``readable_folder`` gives the new contents of each
+    and ``recover`` puts them in place.
+
+    Raises:
+        ValueError: if no table is named, or one twice.
+    """
+    folders = [_versions_folder(spark, location) for location in locations]
+    if not folders or len(set(folders)) < len(folders):
+        raise ValueError(f"Expected different tables, not {list(locations)}")
+    release = unique_name("release")
+    acceptance = f"{folders[0]}/{release}.accepted"
+    for location in locations:
+        recover(spark, location)
+    with ExitStack() as stack:
+        drafts = [stack.enter_context(scratch_folder(spark, "draft", each)) for each in folders]
+        yield [f"{draft}/contents" for draft in drafts]
+        for draft, versions in zip(drafts, folders):
+            files.write_text(spark, f"{versions}/{release}", acceptance)
+            files.make_folder(spark, f"{versions}/{PREPARED}")
+            files.rename(spark, f"{draft}/contents", f"{versions}/{PREPARED}/{release}")
+    files.write_text(spark, acceptance)
+    for location in locations:
+        recover(spark, location)
+
+
+def waiting_version(spark: SparkSession, location: str) -> str | None:
+    """The folder of a version that was accepted but not yet swapped in, if there is one."""
     versions = _versions_folder(spark, location)
-    if not files.exists(spark, f"{versions}/{INCOMING}"):
+    incoming = f"{versions}/{INCOMING}"
+    return incoming if files.exists(spark, incoming) else _accepted_with_others(spark, versions)
+
+
+def recover(spark: SparkSession, location: str) -> None:
+    """Put the table's ``waiting_version`` in place, if it has one."""
+    if not (waiting := waiting_version(spark, location)):
         return
     if files.exists(spark, location):
+        versions = _versions_folder(spark, location)
         number = max(_version_numbers(spark, versions), default=0) + 1
         files.rename(spark, location, f"{versions}/{REPLACED}{number}")
-    files.rename(spark, f"{versions}/{INCOMING}", location)
+    files.rename(spark, waiting, location)
     spark.catalog.refreshByPath(location)
 
 
 def readable_folder(spark: SparkSession, location: str) -> str:
-    """Where the table's rows are: at ``location``, unless a swap has just moved them aside."""
+    """Where the table's rows are: at ``location``, unless a swap was stopped.
+
+    A table that was replaced by itself then still has its old rows. One that was accepted together
+    with others has its new rows, since those may already be in place.
+    """
+    versions = _versions_folder(spark, location)
+    if accepted := _accepted_with_others(spark, versions):
+        return accepted
     if files.exists(spark, location):
         return location
-    is_swapping = files.exists(spark, f"{_versions_folder(spark, location)}/{INCOMING}")
+    is_swapping = files.exists(spark, f"{versions}/{INCOMING}")
     return [location, *earlier_versions(spark, location)][-1] if is_swapping else location
 
 
@@ -100,6 +145,14 @@ def hand_over(spark: SparkSession, location: str, new_location: str) -> None:
         files.rename(spark, versions, _versions_folder(spark, new_location))
 
 
+def _accepted_with_others(spark: SparkSession, versions: str) -> str | None:
+    for release in files.list_names(spark, f"{versions}/{PREPARED}"):
+        note = f"{versions}/{release}"
+        if files.exists(spark, note) and files.exists(spark, files.read_text(spark, note)):
+            return f"{versions}/{PREPARED}/{release}"
+    return None
+
+
 def _versions_folder(spark: SparkSession, location: str) -> str:
     parent, _, name = files.qualified(spark, location).rpartition("/")
     return f"{parent}/_{name}.versions"
