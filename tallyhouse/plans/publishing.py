@@ -18,6 +18,8 @@ from tallyhouse.sources.tables import Table
 
 Domains = Mapping[str, Collection[object]]
 
+UNCOUNTED = (None, None, None)
+
 PUBLISH_LOG = Table(
     "publish_log",
     """attempt int, outcome string, offered_rows bigint, incomplete_rows bigint,
@@ -32,6 +34,7 @@ class Outcome(StrEnum):
     PUBLISHED = "published"
     REJECTED = "rejected"
     FAILED = "failed"
+    ROLLED_BACK = "rolled_back"
 
 
 def publish_table(
@@ -41,6 +44,7 @@ def publish_table(
     required_columns: Sequence[str] = (),
     allowed_values: Domains | None = None,
     control_key: str | None = None,
+    min_share: float = 0.0,
 ) -> DataFrame:
     """Replace a table's contents with ``rows``, unchanged, if every one of them passes the audit.
 
@@ -52,6 +56,8 @@ def publish_table(
         required_columns: a row with a null in one of these is incomplete.
         allowed_values: a row with another value than these, or than null, is off-domain.
         control_key: a column whose distinct values in the table are logged as ``table_keys``.
+        min_share: an offer with fewer rows than this share of the table's is rejected too. Sound
+            rows alone do not show that a source has delivered only a part, or nothing.
 
     Returns:
         This attempt's row of the log.
@@ -63,17 +69,18 @@ def publish_table(
         any_of("incomplete", map(required, required_columns)),
         any_of("off-domain", (in_domain(*domain) for domain in (allowed_values or {}).items())),
     )
-    outcome, counts = Outcome.FAILED, (None, None, None)
+    spark, outcome, counts = rows.sparkSession, Outcome.FAILED, UNCOUNTED
     try:
         with _staged(audit, rows, target):
             counts = (audit.row_count, *audit.violations)
             audit.require_none(f"The offer for {target} is rejected")
+            _require_share(spark, target, audit.row_count, min_share)
         outcome = Outcome.PUBLISHED
     except DataQualityError:
         outcome = Outcome.REJECTED
         raise
     finally:
-        entry = _log_attempt(_published(rows, target), log, outcome, counts, control_key)
+        entry = _log_attempt(spark, target, log, outcome, counts, control_key)
     return entry
 
 
@@ -95,15 +102,27 @@ def table_versions(spark: SparkSession, target: str) -> DataFrame:
     return versions.version_listing(spark, catalog.location_of(spark, name) if name else target)
 
 
-def roll_back_table(spark: SparkSession, target: str, version: int | None = None) -> None:
+def roll_back_table(
+    spark: SparkSession,
+    target: str,
+    version: int | None = None,
+    log: str | None = None,
+    control_key: str | None = None,
+) -> None:
     """Bring back what a table held before it was last replaced, or one of its ``table_versions``.
 
-    Nothing is lost by it: the contents that give way are kept in their turn.
+    Nothing is lost by it: the contents that give way are kept in their turn. Name the ``log`` of
+    ``publish_table``, so that its last entry still tells what the table holds.
+
+    Raises:
+        LookupError: if there is no such version. Nothing is then changed or logged.
     """
     if name := catalog_name(target):
         catalog.roll_back(spark, name, version)
     else:
         versions.roll_back(spark, target, version)
+    if log:
+        _log_attempt(spark, target, log, Outcome.ROLLED_BACK, UNCOUNTED, control_key)
 
 
 @contextmanager
@@ -125,22 +144,35 @@ def _staged(audit: Audit, rows: DataFrame, target: str) -> Iterator[None]:
             yield
 
 
-def _published(offer: DataFrame, target: str) -> DataFrame:
-    """What readers of the target see, which is nothing if it does not exist."""
-    spark, name = offer.sparkSession, catalog_name(target)
-    if name:
-        return spark.table(name) if spark.catalog.tableExists(name) else offer.limit(0)
+def _published(spark: SparkSession, target: str) -> DataFrame | None:
+    """What readers of the target see; None if there is no table to read."""
+    if name := catalog_name(target):
+        return spark.table(name) if spark.catalog.tableExists(name) else None
     folder = versions.readable_folder(spark, target)
     has_files = any(map(files.is_data, files.list_names(spark, folder)))
-    return spark.read.parquet(folder) if has_files else offer.limit(0)
+    return spark.read.parquet(folder) if has_files else None
+
+
+def _require_share(spark: SparkSession, target: str, offered: int, min_share: float) -> None:
+    table = _published(spark, target) if min_share else None
+    if table is not None and offered < min_share * (stored := table.count()):
+        raise DataQualityError(f"The offer for {target} is rejected: {offered} rows for {stored}")
 
 
 def _log_attempt(
-    table: DataFrame, log: str, outcome: Outcome, counts: tuple, control_key: str | None
+    spark: SparkSession,
+    target: str,
+    log: str,
+    outcome: Outcome,
+    counts: tuple,
+    control_key: str | None,
 ) -> DataFrame:
-    attempt = max(map(int, PUBLISH_LOG.partition_values(table.sparkSession, log)), default=0) + 1
+    attempt = max(map(int, PUBLISH_LOG.partition_values(spark, log)), default=0) + 1
     known = zip(PUBLISH_LOG.schema, (attempt, outcome.value, *counts))
-    keys = F.count_distinct(control_key) if control_key else F.lit(None).cast("bigint")
+    table, key = _published(spark, target), control_key
+    if table is None:
+        table, key = spark.range(0), "id"
+    keys = F.count_distinct(key) if control_key else F.lit(None).cast("bigint")
     entry = table.agg(
         *(F.lit(value).cast(column.dataType).alias(column.name) for column, value in known),
         F.count("*").alias("table_rows"),

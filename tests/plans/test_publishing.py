@@ -51,6 +51,31 @@ def test_only_a_sound_and_complete_offer_is_seen(spark, frame, target, publish,
     ]
 
 
+def test_an_offer_that_has_shrunk_too_far_is_rejected(spark, frame, target, tmp_path):
+    def offer(count):
+        publish_table(frame(COLUMNS, SOUND[:1] * count), target, log, min_share=0.5)
+
+    log = str(tmp_path / "log")
+    offer(4)
+    with pytest.raises(DataQualityError, match="1 rows for 4"):
+        offer(1)
+    offer(2)
+    logged = rows(PUBLISH_LOG.read(spark, log), "attempt", "outcome", "offered_rows", "table_rows")
+    assert logged == [(1, "published", 4, 4), (2, "rejected", 1, 4), (3, "published", 2, 2)]
+
+
+def test_the_log_follows_a_rollback(spark, frame, target, publish, tmp_path):
+    log = str(tmp_path / "log")
+    command = ["roll_back_table", "--target", target, "--log", log, "--control-key", "game"]
+    for contents in SOUND, SOUND[:1]:
+        publish(frame(COLUMNS, contents))
+    with pytest.raises(LookupError):
+        cli.main([*command, "--version", "9"])
+    cli.main(command)
+    entries = rows(PUBLISH_LOG.read(spark, log).drop("logged_at"))
+    assert entries[2:] == [(3, "rolled_back", None, None, None, 3, 2)]
+
+
 def test_a_partitioned_table_is_recovered_and_rolled_back(spark, frame, target, publish):
     old, new = frame(COLUMNS, SOUND), [(7, "n", "G")]
     if name := catalog_name(target):
