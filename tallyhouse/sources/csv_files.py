@@ -27,7 +27,7 @@ RECORDS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Export ``rows`` to a new folder of CSV files."""
+    """Export ``rows`` to a new folder of CSV files, of any length if ``records_per_file`` is 0."""
     rows.write.options(
         **DIALECT, timestampNTZFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=records_per_file
     ).csv(folder)
