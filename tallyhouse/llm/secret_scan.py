@@ -52,15 +52,20 @@ HEAD_DIGITS = 8
 ANY_SIGN = r"(?i:passw|secret|token|api_?key)|AKIA|[\w+/:-]{24}"
 
 
-def find_secrets(documents: DataFrame) -> DataFrame:
+def find_secrets(documents: DataFrame, whole_matches: bool = False) -> DataFrame:
     """Per row: ``doc_id`` and its ``secrets``, each with ``kind``, ``start`` and ``end``.
 
     Positions are code points from 0, with the end excluded. Secrets are sorted by start; at the
     same start the plain kinds come first, in their order. Those of different kinds may overlap.
     Null and empty texts have none, and repeated rows get a row each.
     Long texts are read whole, an empty table gives no rows, and other columns are ignored.
+
+    Args:
+        whole_matches: whether the span of an assignment starts at its keyword, such as "token",
+            instead of at its value.
     """
-    return documents.select("doc_id", text_function(_scan_secrets, SPANS)("text").alias("secrets"))
+    scan = text_function(partial(_scan_secrets, whole_matches=whole_matches), SPANS)
+    return documents.select("doc_id", scan("text").alias("secrets"))
 
 
 def redact_secrets(documents: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
@@ -73,11 +78,11 @@ def redact_secrets(documents: DataFrame, placeholder: str = PLACEHOLDER) -> Data
     return documents.withColumns({name: F.coalesce(new, name) for name, new in changes.items()})
 
 
-def secrets_in(text: str) -> list[Span]:
+def secrets_in(text: str, whole_matches: bool = False) -> list[Span]:
     """Kind, start and end of each secret in one text."""
     bare = ARMOR.sub(lambda line: "#" * len(line[0]), text)
     spans = [
-        *_plain_secrets(text),
+        *_plain_secrets(text, whole_matches),
         *_encoded_keys(bare, BASE64_RUN, BASE64_DIGITS, decode_base64, bits_per_digit=6),
         *_encoded_keys(bare, HEX_RUN, HEX_DIGITS, bytes.fromhex, bits_per_digit=4),
         *_signed_tokens(text),
@@ -85,11 +90,11 @@ def secrets_in(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: span[1])
 
 
-def _plain_secrets(text: str) -> Iterator[Span]:
+def _plain_secrets(text: str, whole_matches: bool) -> Iterator[Span]:
     for kind, (pattern, shortest) in PLAIN_PATTERNS.items():
         for match in pattern.finditer(text):
             if len(match[1]) >= shortest:
-                yield kind, *match.span(1)
+                yield kind, *match.span(0 if whole_matches else 1)
 
 
 def _signed_tokens(text: str) -> Iterator[Span]:
@@ -130,8 +135,8 @@ def _suspect_texts(texts: list[bytes]) -> Iterator[str]:
     return (text.decode(errors="replace") if sign else "" for text, sign in zip(texts, signs))
 
 
-def _scan_secrets(texts: list[bytes]) -> list[list[Span]]:
-    return [secrets_in(text) if text else [] for text in _suspect_texts(texts)]
+def _scan_secrets(texts: list[bytes], whole_matches: bool) -> list[list[Span]]:
+    return [secrets_in(text, whole_matches) if text else [] for text in _suspect_texts(texts)]
 
 
 def _redact_secrets(texts: list[bytes], placeholder: str) -> list[str | None]:

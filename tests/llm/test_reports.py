@@ -70,10 +70,10 @@ def test_quality_is_right_on_held_out_labels_and_never_sees_them(spark, sample_d
 
 
 def test_secret_spans_are_those_of_the_plain_patterns(spark, rough_corpus_dir, documents):
-    expected = []
+    opening, expected = 'token = "', []
     for doc_id, text in documents:
         tokens = [match.span() for match in re.finditer("[0-9a-f]{24,}", text or "")]
-        spans = ",".join(f"{kind}:{a}:{b}" for a, b in tokens for kind in ("assign", "hex"))
+        spans = ",".join(f"assign:{a - len(opening)}:{b},hex:{a}:{b}" for a, b in tokens)
         expected.append((doc_id, len(tokens), 0, len(tokens), sha256(spans), spans))
     assert any(row[1] for row in expected)
     assert rows(reports.secret_spans(spark, rough_corpus_dir)) == in_order(expected)
@@ -93,7 +93,7 @@ def test_each_plain_pattern_is_counted_as_a_regular_expression_finds_it(spark, c
     texts = ["".join(chance.choices(bits, k=40)) for _ in range(300)]
     for doc_id, text in enumerate(texts):
         found = [
-            [(kind, *hit.span(1)) for hit in re.finditer(pattern, text) if len(hit[1]) >= least]
+            [(kind, *hit.span()) for hit in re.finditer(pattern, text) if len(hit[1]) >= least]
             for kind, (pattern, least) in kinds.items()
         ]
         spans = sorted(sum(found, []), key=lambda span: span[1])
@@ -104,6 +104,17 @@ def test_each_plain_pattern_is_counted_as_a_regular_expression_finds_it(spark, c
     assert all(any(row[column] for row in expected) for column in (1, 2, 3))
 
 
+def test_an_assignment_is_listed_from_its_keyword_on(spark, corpus, tmp_path):
+    # These look like credentials, and are made up for the test.
+    texts = ['😀 my_API_Key" : "hunter22"', f"{'0' * 23}apikey=abcdef"]
+    listings = "assign:5:25", "hex:0:24,assign:23:36"
+    corpus(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(reports.secret_spans(spark, str(tmp_path))) == [
+        (0, 1, 0, 0, sha256(listings[0]), listings[0]),
+        (1, 1, 0, 1, sha256(listings[1]), listings[1]),
+    ]
+
+
 def test_token_digests_are_those_of_the_library(spark, rough_corpus_dir, documents):
     library, expected = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), []
     for doc_id, text in documents:
