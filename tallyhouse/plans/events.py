@@ -10,6 +10,7 @@ from tallyhouse.functions.nulls import filled
 from tallyhouse.functions.text import unicode_upper
 from tallyhouse.operators.joins import dimension_join
 from tallyhouse.operators.layout import clustered, compare_layouts, globally_sorted
+from tallyhouse.operators.sizing import evened_out, small_tasks
 from tallyhouse.sources import catalog
 from tallyhouse.sources.raw import RAW_SCHEMAS, read_raw
 from tallyhouse.sources.tables import Table
@@ -121,12 +122,16 @@ def load_enriched_events(
 ) -> DataFrame:
     """Replace the catalog table of enriched hits: a folder per year, files in date and host order.
 
-    Each task sorts only the rows it read, so the hits are not shuffled.
+    Each task sorts only the small part of the input that it read, so its memory does not grow with
+    the table. The hits are shuffled only if they cannot be read in such parts.
     """
-    catalog.create_database(web_events.sparkSession, database)
-    events = enrich_events(web_events, devices).withColumn("event_year", F.year("event_date"))
-    ordered = events.sortWithinPartitions("event_year", *FILE_ORDER)
-    stored = catalog.overwrite_table(ordered, f"{database}.{table}", partition_by=["event_year"])
+    spark, name = web_events.sparkSession, f"{database}.{table}"
+    catalog.create_database(spark, database)
+    with small_tasks(spark):
+        events = evened_out(enrich_events(web_events, devices))
+        by_year = events.withColumn("event_year", F.year("event_date"))
+        ordered = by_year.sortWithinPartitions("event_year", *FILE_ORDER)
+        stored = catalog.overwrite_table(ordered, name, partition_by=["event_year"])
     return stored.drop("event_year")
 
 

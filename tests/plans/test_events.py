@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.operators import sizing
 from tallyhouse.plans import events, events_sql
 from tallyhouse.session import overridden, shuffle_partitions
 from tallyhouse.sources.raw import read_raw
@@ -55,6 +56,20 @@ def test_every_load_leaves_one_copy_in_sorted_files_by_year(inputs, sample_dir):
             assert all(f"event_year={day.year}" in file for day, _ in keys if day)
 
 
+@pytest.mark.parametrize("row_group_size", [500, 20_000])
+def test_no_task_sorts_more_than_a_bounded_part(frame, tmp_path, monkeypatch, row_group_size):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 16 * 1024)
+    hits = [hit(i, f"2023-01-{i % 28 + 1:02}", host=str(i % 997)) for i in range(20_000)]
+    hits, devices = frame("web_events", hits), frame("devices")
+    pq.write_table(hits.toArrow(), tmp_path / "web_events.parquet", row_group_size=row_group_size)
+    one_file = read_raw(hits.sparkSession, str(tmp_path), "web_events")
+    stored = events.load_enriched_events(one_file, devices, unique_name("events"))
+    assert rows(stored) == rows(events.enrich_events(hits, devices))
+    for keys in map(sort_keys, stored.inputFiles()):
+        assert len(keys) <= 4000 and keys == in_order(keys)
+
+
 def test_the_layout_report_is_true_of_the_files(spark, inputs, location):
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         events.compare_event_layouts(*inputs, location)
