@@ -4,7 +4,7 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
-from itertools import count
+from itertools import count, takewhile
 from pathlib import Path
 
 import duckdb
@@ -72,6 +72,21 @@ def metric(steps, node_name, name):
     return sum(each.apply(name).value() for each in metrics if each.contains(name))
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Yield a list that gets the plans of the block's actions, writes included, when it ends."""
+
+    def latest_first():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (runs.apply(index) for index in reversed(range(runs.size())))
+
+    plans, last = [], next((run.executionId() for run in latest_first()), -1)
+    yield plans
+    new_runs = takewhile(lambda run: run.executionId() > last, latest_first())
+    plans.extend(run.physicalPlanDescription() for run in new_runs)
+
+
 def stored_files(folder):
     """The Parquet files below a folder. Rewriting a partition changes their names."""
     return sorted(Path(folder.removeprefix("file:")).rglob("*.parquet"))

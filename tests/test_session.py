@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from threading import Barrier
 
 from tallyhouse.session import overridden, side_by_side
@@ -19,3 +20,12 @@ def test_settings_are_put_back(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("spark.trial.setting", None) is None
+
+
+def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(overridden(spark, {"spark.trial.setting": "first"}))
+        second.enter_context(overridden(spark, {"spark.trial.setting": "second"}))
+        first.close()
+        assert spark.conf.get("spark.trial.setting", None) == "second"
+    assert spark.conf.get("spark.trial.setting", None) is None
