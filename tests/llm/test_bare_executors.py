@@ -1,16 +1,19 @@
 """The operators that run Python in tasks, in a session whose workers cannot import the package."""
 
+import json
 import os
 import subprocess
 import sys
 from pathlib import Path
 
 import corpus_pipeline
+from tests.conftest import SMALL_DATA_SETTINGS
 
 SCRIPT = """
+import json
 import sys
 
-root, data_dir = sys.argv[1:]
+root, data_dir, small_data_settings = sys.argv[1:]
 sys.path.insert(0, root)
 
 import corpus_pipeline
@@ -18,10 +21,9 @@ from tallyhouse.llm import reports
 from tallyhouse.llm.periodic_runs import find_runs
 from tallyhouse.llm.tables import read_table
 from tallyhouse.session import build_session
-from tests.conftest import SMALL_DATA_SETTINGS
 
 settings = {"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"}
-spark = build_session("bare executors", settings | SMALL_DATA_SETTINGS)
+spark = build_session("bare executors", settings | json.loads(small_data_settings))
 for report in (
     corpus_pipeline.run,
     reports.license_notices,
@@ -37,6 +39,6 @@ assert find_runs(read_table(spark, data_dir, "documents")).collect()
 def test_tasks_carry_all_the_code_that_they_need(data_root, tmp_path):
     root, data_dir = Path(corpus_pipeline.__file__).parent, data_root / "sf0.001"
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    command = [sys.executable, "-c", SCRIPT, root, data_dir]
+    command = [sys.executable, "-c", SCRIPT, root, data_dir, json.dumps(SMALL_DATA_SETTINGS)]
     run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True)
     assert run.returncode == 0, run.stderr[-3000:]
