@@ -6,11 +6,21 @@ Questions about the network of meetings do not need pairs; see :mod:`tallyhouse.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import filled
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import shuffle_partitions
 
 MEMBERS_PER_BLOCK = 256
 FEW_EVENTS = 10_000
+SIZE_ERROR = 0.2
+
+
+def estimated_meetings(attendance: DataFrame, event: str, member: str) -> int:
+    """About how many meetings there are, without forming any. Repeats and nulls do not count."""
+    events = attendance.where(filled(event, member)).groupBy(event)
+    sizes = events.agg(F.approx_count_distinct(member, rsd=SIZE_ERROR).alias("members"))
+    pairs = F.col("members") * (F.col("members") - 1) / 2
+    return round(sizes.agg(F.sum(pairs)).first()[0] or 0)
 
 
 def meetings(
@@ -19,6 +29,7 @@ def meetings(
     member: str,
     size_source: DataFrame | None = None,
     members_per_block: int = MEMBERS_PER_BLOCK,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Each meeting of two members at an event, as the structs ``subject`` and ``object``.
 
@@ -30,9 +41,10 @@ def meetings(
     Args:
         size_source: rows to estimate each event's members from, if some are cheaper to compute
             than ``attendance``. They affect only the size of tiles, never the result.
+        partitions: how many tasks share the tiles; by default as many as in any shuffle.
     """
     counted = attendance if size_source is None else size_source
-    needed = F.ceil(F.approx_count_distinct(member, rsd=0.2) / members_per_block)
+    needed = F.ceil(F.approx_count_distinct(member, rsd=SIZE_ERROR) / members_per_block)
     oversized = counted.groupBy(event).agg(needed.alias("_blocks")).where(F.col("_blocks") > 1)
     # There are usually few such events or none. A list shows that, so that they can be broadcast.
     listed = oversized.limit(FEW_EVENTS + 1).toArrow()
@@ -50,7 +62,7 @@ def meetings(
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
     )
     # A tile is small to shuffle but dear to unroll, so partitions must not be merged by size.
-    partitions = shuffle_partitions(attendance.sparkSession)
+    partitions = partitions or shuffle_partitions(attendance.sparkSession)
     tile = F.struct(event, F.least(own, other), F.greatest(own, other))
     spread = copies.withColumn("_tile", tile).repartition(partitions, "_tile")
     entries = F.collect_list(F.struct("_row", "_own", "_other"))

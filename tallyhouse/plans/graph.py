@@ -20,7 +20,7 @@ from tallyhouse.operators.graph import (
     with_properties,
 )
 from tallyhouse.operators.joins import lookup_join, union_all, upsert
-from tallyhouse.operators.pairs import meetings
+from tallyhouse.operators.pairs import estimated_meetings, meetings
 from tallyhouse.operators.quality import (
     Audit,
     any_of,
@@ -30,6 +30,7 @@ from tallyhouse.operators.quality import (
     require_none,
     required,
 )
+from tallyhouse.operators.sizing import partitions_for, small_tasks
 from tallyhouse.plans.games import game_lines, merged_games
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import catalog
@@ -128,7 +129,12 @@ def player_team_edges(game_details: DataFrame) -> DataFrame:
 
 
 def player_pair_edges(game_details: DataFrame) -> DataFrame:
-    """Per two players, an edge for their games as teammates and one for those as opponents."""
+    """Per two players, an edge for their games as teammates and one for those as opponents.
+
+    The number of tasks follows the number of meetings, so each sums up a bounded share of them.
+    """
+    expected = estimated_meetings(game_details, "game_id", "player_id")
+    partitions = partitions_for(game_details.sparkSession, expected)
     lines = game_lines(
         game_details, "pts", "team_id", "team_abbreviation", "start_position", "player_name"
     ).drop("team_id", "start_position")
@@ -142,18 +148,22 @@ def player_pair_edges(game_details: DataFrame) -> DataFrame:
     }
     # Names are grouped on before they are compared: sums alone can be hashed instead of sorted.
     pairs = (
-        meetings(lines, "game_id", "player_id", size_source=game_details)
-        .groupBy(
+        meetings(lines, "game_id", "player_id", size_source=game_details, partitions=partitions)
+        .select(
             F.col("subject.player_id").alias("subject_id"),
             F.col("object.player_id").alias("object_id"),
             F.when(same_team, "shares_team").otherwise("plays_against").alias("relation"),
             F.col("subject.player_name").alias("subject_name"),
             F.col("object.player_name").alias("object_name"),
+            F.col("subject.pts").alias("subject_pts"),
+            F.col("object.pts").alias("object_pts"),
         )
+        .repartition(partitions, "subject_id", "object_id")
+        .groupBy("subject_id", "object_id", "relation", "subject_name", "object_name")
         .agg(
             F.count("*").alias("games"),
-            F.sum("subject.pts").alias("subject_pts"),
-            F.sum("object.pts").alias("object_pts"),
+            F.sum("subject_pts").alias("subject_pts"),
+            F.sum("object_pts").alias("object_pts"),
         )
         .groupBy("subject_id", "object_id", "relation")
         .agg(*[value.alias(name) for name, value in totals.items()])
@@ -214,7 +224,8 @@ def build_graph(
 
     Each table is written once, beside the stored one. Null keys and undeclared types are counted
     in that write; only the search for repeated keys reads the new keys again. Both tables are
-    accepted in one step, so a stop cannot pair new edges with old vertices.
+    accepted in one step, so a stop cannot pair new edges with old vertices. Every step is
+    divided into tasks by the number of its rows, so a larger graph takes more tasks, not larger.
 
     Raises:
         DataQualityError: if the new graph is invalid. The stored one is then left as it was.
@@ -232,15 +243,22 @@ def build_graph(
         in_domain("edge_type", EDGE_TYPES, "undeclared edge type"),
     )
     with new_versions(spark, vertices_location, edges_location) as (vertex_draft, edge_draft):
-        staged = side_by_side(
-            spark,
-            lambda: VERTICES.write(vertex_audit.watch(vertices), vertex_draft),
-            lambda: EDGES.write(edge_audit.watch(edges), edge_draft),
-        )
+        with small_tasks(spark, game_details.count()):
+            staged = side_by_side(
+                spark,
+                lambda: VERTICES.write(vertex_audit.watch(vertices), vertex_draft),
+                lambda: EDGES.write(edge_audit.watch(edges), edge_draft),
+            )
         for audit in vertex_audit, edge_audit:
             audit.require_none(INVALID_GRAPH)
-        _require_valid(_bad_keys(*staged))
-    return inventory(VERTICES.read(spark, vertices_location), EDGES.read(spark, edges_location))
+        elements = vertex_audit.row_count + edge_audit.row_count
+        with small_tasks(spark, elements):
+            _require_valid(_bad_keys(*staged))
+    stored = VERTICES.read(spark, vertices_location), EDGES.read(spark, edges_location)
+    # The report has a row per declared type, and is computed here for these limits to apply.
+    with small_tasks(spark, elements):
+        report = inventory(*stored)
+        return spark.createDataFrame(report.toArrow(), report.schema)
 
 
 def validate_graph(vertices: DataFrame, edges: DataFrame) -> None:
